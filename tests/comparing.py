@@ -52,8 +52,9 @@ def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
-    """A result has the columns and rows of a statement."""
+def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> int:
+    """A result has the columns and rows of a statement. Returns the number of rows."""
     names, rows = run_sql(statement, folder)
     assert result.columns == names
     assert_same_rows(result, rows)
+    return len(rows)

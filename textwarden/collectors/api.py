@@ -73,7 +73,10 @@ def page_texts(article_pages: DataFrame) -> DataFrame:
 def candidates(
     api_pages: DataFrame, article_pages: DataFrame, settings: CollectorSettings = CollectorSettings()
 ) -> DataFrame:
-    """Every listed article and unreadable listing, with its original JSON as ``payload``."""
+    """Every listed article and unreadable listing.
+
+    ``payload`` is an article's whole JSON value in compact form, or the unreadable body as it came.
+    """
     listed = _articles_and_bad_listings(api_pages).select(
         "*", once(published=parse_iso_time("published_at"))
     )

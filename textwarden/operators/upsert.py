@@ -16,10 +16,10 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFr
     return untouched.select(*stored.columns).unionByName(incoming.select(*stored.columns))
 
 
-def newer_than(
+def without_stale(
     incoming: DataFrame, stored: DataFrame, key: Sequence[str], sequence: Sequence[str]
 ) -> DataFrame:
-    """The incoming rows whose key is new or whose ``sequence`` columns exceed the stored ones."""
+    """The incoming rows, except those whose key is stored with greater ``sequence`` columns."""
     marks = stored.select(F.struct(*key).alias("_key"), F.struct(*sequence).alias("_sequence"))
-    stale = (F.struct(*key) == F.col("_key")) & (F.struct(*sequence) <= F.col("_sequence"))
+    stale = (F.struct(*key) == F.col("_key")) & (F.struct(*sequence) < F.col("_sequence"))
     return incoming.join(marks, stale, "left_anti")

@@ -12,6 +12,7 @@ from textwarden.operators.matching import Matcher
 from textwarden.schemas import ENRICHED_FIELDS, LEXICON, MATCH_FIELDS
 from textwarden.scratch import materialise
 from textwarden.sources.keyed_table import KeyedTable
+from textwarden.sources.warehouse import TEXT_VERSION
 
 log = logging.getLogger(__name__)
 
@@ -26,13 +27,13 @@ def enrich(documents: DataFrame, matcher: Matcher, *, keep_benign: bool = True)
 
 def register(enriched: DataFrame) -> DataFrame:
     """Make enriched rows available as ``enriched_table``, and return the table of that name."""
-    enriched.createOrReplaceTempView(ENRICHED_VIEW)
+    enriched.select(*ENRICHED_FIELDS).createOrReplaceTempView(ENRICHED_VIEW)
     return enriched.sparkSession.table(ENRICHED_VIEW)
 
 
 def backfill(documents: DataFrame, matcher: Matcher, table: KeyedTable) -> DataFrame:
     """Replace the enriched table, benign rows included, and make it available by name."""
-    rows = table.replace(enrich(documents, matcher))
+    rows = table.replace(enrich(documents, matcher).withColumn(TEXT_VERSION, F.lit(0)))
     log.info("%d enriched rows written to %s", rows, table.path)
     return register(table.read())
 
@@ -55,16 +56,16 @@ def lexicon_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return compared.where(F.isnotnull("change"))
 
 
-def rescan(documents: DataFrame, old: DataFrame, new: DataFrame, table: KeyedTable) -> DataFrame:
-    """Bring an enriched table from the ``old`` lexicon to the ``new``; return the matches changed.
+def rescan(table: KeyedTable, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Bring the enriched table from the ``old`` lexicon to the ``new``; return the matches changed.
 
-    All documents are searched for the changed entries only. Just those that hold one are matched
-    against the whole new lexicon and rewritten.
+    The stored texts are searched for the changed entries only. Just the documents that hold one
+    are matched against the whole new lexicon and rewritten.
     """
     changes = materialise(lexicon_changes(old, new))
-    searched = Matcher(changes).annotate(documents.select("id", "source", "content", "created_at_utc"))
-    affected = materialise(searched.where(F.size("matches") > 0))
-    rows = table.upsert(enrich(affected.drop("matches"), Matcher(new)))
+    searched = Matcher(changes).annotate(table.read().drop(*MATCH_FIELDS))
+    affected = materialise(searched.where(F.size("matches") > 0).dropDuplicates(["id"]))
+    rows = table.upsert(Matcher(new).match(affected.drop("matches"), keep_benign=True))
     log.info("the lexicon change rewrote %d rows of %s", rows, table.path)
     changed_matches = affected.select("id", F.inline("matches"))
     return lookup(changed_matches, changes.withColumnRenamed("pattern", "keyword"), MATCH_FIELDS)

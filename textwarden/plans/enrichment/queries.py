@@ -75,8 +75,7 @@ def threat_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescan_after_mapping_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move a stored enriched table to the newest lexicon; return the matches gained and lost."""
     inputs, table = Inputs(spark, data_dir), Warehouse.scratch(spark).enriched
-    documents, old = inputs.read("text_table"), inputs.read("threat_mapping")
-    revisions = inputs.read("mapping_files")
+    old, revisions = inputs.read("threat_mapping"), inputs.read("mapping_files")
     new = old if readable_revisions(revisions).isEmpty() else current_lexicon(revisions)
-    table.replace(enriched_table.enrich(documents, Matcher(old)))
-    return enriched_table.rescan(documents, old, new, table)
+    enriched_table.backfill(inputs.read("text_table"), Matcher(old), table)
+    return enriched_table.rescan(table, old, new)

@@ -54,13 +54,16 @@ class TopicModel:
     def fit(cls, documents: DataFrame, topics: int = TOPICS, seed: int = 1) -> TopicModel:
         """Learn the topics from the ``content`` of the documents."""
         size = documents.count()
+        if not size:
+            # Spark can't fit on no rows. An empty text gives the model that knows no word.
+            return cls.fit(documents.sparkSession.sql("SELECT '' AS content"), topics, seed)
         texts = _with_words(documents.select("content"))
         vocabulary = _fit_vocabulary(texts, size)
         allocation = LDA(
             k=topics,
             seed=seed,
             maxIter=_ITERATIONS,
-            subsamplingRate=min(1.0, max(_PASSES / _ITERATIONS, _MIN_BATCH_DOCUMENTS / max(size, 1))),
+            subsamplingRate=min(1.0, max(_PASSES / _ITERATIONS, _MIN_BATCH_DOCUMENTS / size)),
             learningOffset=1.0,
             optimizeDocConcentration=False,
         )

@@ -10,16 +10,15 @@ from pyspark.sql import DataFrame
 from textwarden.collectors.rules import CollectorSettings
 from textwarden.operators.matching import Matcher
 from textwarden.plans.collection.jobs import SOURCES, collect
-from textwarden.plans.enrichment.enriched_table import register
+from textwarden.plans.enrichment.enriched_table import lexicon_changes, register, rescan
 from textwarden.plans.ingestion.lexicon import reload_lexicon
 from textwarden.plans.ingestion.text import ingest, ingest_chunks
 from textwarden.plans.reports import daily
-from textwarden.schemas import ENRICHED_FIELDS
 from textwarden.sources.chunk_files import ChunkFolder
 from textwarden.sources.inputs import Inputs
 from textwarden.sources.landing import LISTING_ORDER
 from textwarden.sources.warehouse import Warehouse
-from textwarden.streaming.enrichment import enriched_text_table, follow_text_table
+from textwarden.streaming.enrichment import follow_text_table
 from textwarden.streaming.runner import StreamRunner
 
 log = logging.getLogger(__name__)
@@ -57,21 +56,30 @@ def collect_and_load(
         reload_lexicon(revisions, warehouse.lexicon)
 
 
-def enrich_new_documents(warehouse: Warehouse, interval: str | None = None) -> None:
-    """Enrich what was written to the text table since the last run, by the stored lexicon."""
+def update_enriched(warehouse: Warehouse, interval: str | None = None) -> None:
+    """Bring the enriched table up to the stored lexicon, then stream what the text table gained.
+
+    The lexicon is read once, so a stream that runs at an ``interval`` takes up a new one when it
+    is restarted.
+    """
+    lexicon, applied = warehouse.lexicon.read(), warehouse.applied_lexicon.read()
+    if warehouse.enriched.exists() and not lexicon_changes(applied, lexicon).isEmpty():
+        rescan(warehouse.enriched, applied, lexicon)
+    warehouse.applied_lexicon.replace(lexicon)
     runner = StreamRunner(warehouse.checkpoint("enrichment"), interval)
-    matcher = Matcher(warehouse.lexicon.read())
-    follow_text_table(warehouse.text, matcher, enriched_text_table(warehouse), runner)
+    follow_text_table(warehouse.text, Matcher(lexicon), warehouse.enriched, runner)
 
 
-def register_enriched(warehouse: Warehouse) -> DataFrame:
-    """Make the warehouse's current enriched rows available to SQL as ``enriched_table``."""
-    return register(enriched_text_table(warehouse).read().select(*ENRICHED_FIELDS))
+def register_views(warehouse: Warehouse) -> None:
+    """Make ``text_table``, ``threat_mapping`` and ``enriched_table`` available to SQL."""
+    warehouse.text.read_by_day().createOrReplaceTempView("text_table")
+    warehouse.lexicon.read().createOrReplaceTempView("threat_mapping")
+    register(warehouse.enriched.read())
 
 
 def deliver_reports(warehouse: Warehouse, as_of: datetime | None = None) -> dict[str, DataFrame]:
     """Store the three standing reports in the warehouse, and return them by name."""
-    enriched = register_enriched(warehouse)
+    enriched = register(warehouse.enriched.read())
     reports = {
         "daily_threat_counts": daily.threat_counts(enriched),
         "daily_threat_ratio": daily.threat_ratio(enriched),
@@ -94,6 +102,6 @@ def monitor(
     with stage("reload lexicon"):
         reload_lexicon(revisions, warehouse.lexicon)
     with stage("enrich"):
-        enrich_new_documents(warehouse)
+        update_enriched(warehouse)
     with stage("report"):
         return deliver_reports(warehouse, as_of)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from textwarden.functions.times import utc_date
-from textwarden.operators.upsert import newer_than, upsert
+from textwarden.operators.upsert import upsert, without_stale
 from textwarden.schemas import DATE, LONG, struct
 from textwarden.sources import folders
 from textwarden.sources.inputs import file_stream
@@ -46,8 +46,8 @@ class KeyedTable:
     and published by one rename, so a failed write leaves the table as it was. A table has one
     writer at a time.
 
-    A ``key`` may have several rows, which are replaced together. With ``sequence``, an upsert only
-    replaces rows that are older by those columns, so data may arrive in any order.
+    A ``key`` may have several rows, which are replaced together. With ``sequence``, an upsert
+    leaves rows that are newer by those columns in place, so data may arrive in any order.
     """
 
     spark: SparkSession
@@ -104,7 +104,7 @@ class KeyedTable:
         if len(change_sets) >= self.max_change_sets:
             self._publish(self._merged(change_sets), _CHANGES + _COMPACTED)
         if self.sequence:
-            rows = newer_than(rows, self.read(), self.key, self.sequence)
+            rows = without_stale(rows, self.read(), self.key, self.sequence)
         return self._publish(rows, _CHANGES)
 
     def compact(self) -> int:

@@ -8,13 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from textwarden.schemas import DAILY_COUNTS, DOCUMENT, ENRICHED, INPUT_TABLES, LEXICON
+from textwarden.schemas import DAILY_COUNTS, DOCUMENT, ENRICHED, INPUT_TABLES, LEXICON, LONG, struct
 from textwarden.scratch import scratch_folder
 from textwarden.sources.chunk_files import ChunkFolder
 from textwarden.sources.keyed_table import ByDay, KeyedTable
 from textwarden.sources.landing import RawFolder
 
 BY_PUBLICATION_DAY = ByDay("event_date", "created_at_utc")
+# The column of the enriched table that says which version of the text table a row reflects.
+TEXT_VERSION = "text_version"
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,13 @@ class Warehouse:
     @property
     def enriched(self) -> KeyedTable:
         """The matches of each document, or one benign row. They are replaced together."""
-        return self.table("enriched_table", ENRICHED, ["id"])
+        schema = struct(ENRICHED, **{TEXT_VERSION: LONG})
+        return self.table("enriched_table", schema, ["id"], [TEXT_VERSION])
+
+    @property
+    def applied_lexicon(self) -> KeyedTable:
+        """The lexicon that the enriched table reflects."""
+        return self.table("enriched_lexicon", LEXICON)
 
     @property
     def matches(self) -> KeyedTable:

@@ -13,7 +13,7 @@ from textwarden.plans.enrichment.enriched_table import enrich
 from textwarden.schemas import ENRICHED, LONG, MATCH, MATCH_FIELDS, STRING, TIMESTAMP, struct
 from textwarden.sources.keyed_table import VERSION, KeyedTable
 from textwarden.sources.lexicon_files import lexicon_rows, readable_revisions
-from textwarden.sources.warehouse import Warehouse
+from textwarden.sources.warehouse import TEXT_VERSION, Warehouse
 from textwarden.streaming.runner import StreamRunner
 
 
@@ -37,12 +37,6 @@ def enriched_deliveries_table(warehouse: Warehouse) -> KeyedTable:
     return warehouse.table("enriched_deliveries", schema, ["id"], DELIVERY_ORDER)
 
 
-def enriched_text_table(warehouse: Warehouse) -> KeyedTable:
-    """An enriched table that follows the text table, and remembers which version it reflects."""
-    schema = struct(ENRICHED, text_version=LONG)
-    return warehouse.table("enriched_text", schema, ["id"], ["text_version"])
-
-
 def keep_current(
     versions: DataFrame, matcher: Matcher, table: KeyedTable, runner: StreamRunner
 ) -> None:
@@ -63,8 +57,8 @@ def keep_current(
 def follow_text_table(
     text: KeyedTable, matcher: Matcher, enriched: KeyedTable, runner: StreamRunner
 ) -> None:
-    """Keep an ``enriched_text_table`` current with everything that is written to a text table."""
-    keep_current(text.stream().withColumnRenamed(VERSION, "text_version"), matcher, enriched, runner)
+    """Keep the enriched table current with everything that is written to a text table."""
+    keep_current(text.stream().withColumnRenamed(VERSION, TEXT_VERSION), matcher, enriched, runner)
 
 
 def revision_matches_table(warehouse: Warehouse) -> KeyedTable:

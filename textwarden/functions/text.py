@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Words are runs of Unicode letters and numbers. Underscores and hyphens separate them.
-WORD = r"[\p{L}\p{N}]+"
 NOT_WORD = r"[^\p{L}\p{N}]"
 
 
@@ -15,7 +14,7 @@ def is_empty(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The lower-cased words of a text, in order, repeats included."""
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+    return F.array_remove(F.split(F.lower(text), f"{NOT_WORD}+"), "")
 
 
 def has_whole_word(text: Column | str, literal: Column | str) -> Column:

@@ -4,36 +4,25 @@ A pattern matches if it occurs literally in the text, both lower-cased: no wildc
 boundaries. Patterns that overlap each match, and several occurrences give one match.
 """
 
-import json
-from collections import defaultdict
 from dataclasses import dataclass
-from itertools import accumulate, chain
 
-import ahocorasick
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from textwarden.functions.evaluation import bind, once
-from textwarden.operators.dedupe import first_per_key
-from textwarden.operators.joins import lookup
-from textwarden.schemas import MATCH, MATCH_FIELDS, STRING, struct
-from textwarden.scratch import materialise
-
-# category, keyword and severity
-Entry = tuple[str, str, str | None]
+from textwarden.operators.anchor_join import AnchorJoin
+from textwarden.operators.automaton import BroadcastAutomaton
+from textwarden.schemas import MATCH_FIELDS
 
 
 @dataclass(frozen=True)
-class MatchLimits:
-    """The lexicon sizes at which ``Matcher`` changes its method. Results don't depend on them."""
+class BroadcastLimits:
+    """The largest lexicon that is broadcast. A larger one is joined, with the same result.
+
+    The defaults keep the automaton that each Python worker holds below about 250 MB.
+    """
 
-    # Up to about here, one JVM search per pattern is as fast as one automaton pass in Python.
-    scan_entries: int = 24
-    # These keep the automaton that each Python worker holds below about 250 MB.
-    broadcast_entries: int = 200_000
-    broadcast_characters: int = 6_000_000
+    entries: int = 200_000
+    characters: int = 6_000_000
 
 
 def usable_entries(lexicon: DataFrame) -> DataFrame:
@@ -49,115 +38,26 @@ def distinct_keywords(lexicon: DataFrame) -> DataFrame:
     return usable_entries(lexicon).select("keyword").distinct()
 
 
-def _confirmed(text: Column, candidates: Column) -> Column:
-    """The ``entry`` of each candidate whose lower-cased keyword, ``needle``, is in the text."""
-    found = bind(
-        F.lower(text), lambda lowered: F.filter(candidates, lambda it: lowered.contains(it["needle"]))
-    )
-    return found["entry"]
-
-
-class _Scan:
-    """A few entries: they are a constant of the plan, and each is searched for in the JVM."""
-
-    name = "scan"
-
-    def __init__(self, entries: list[Entry]):
-        candidates = [
-            {"needle": entry[1].lower(), "entry": dict(zip(MATCH_FIELDS, entry))} for entry in entries
-        ]
-        shape = ArrayType(struct(needle=STRING, entry=MATCH))
-        self._candidates = F.from_json(F.lit(json.dumps(candidates)), shape)
-
-    def annotate(self, rows: DataFrame, text: Column) -> DataFrame:
-        return rows.select("*", once(matches=_confirmed(text, self._candidates)))
-
+def _nulls_first(row: Row) -> list[tuple]:
+    return [(value is not None, value) for value in row]
 
-class _Automaton:
-    """Many entries: a broadcast Aho-Corasick automaton finds all of them in one pass."""
-
-    name = "automaton"
-
-    def __init__(self, spark: SparkSession, entries: list[Entry]):
-        numbers = defaultdict(list)
-        for number, (_, keyword, _) in enumerate(entries):
-            numbers[keyword.lower()].append(number)
-        automaton = ahocorasick.Automaton()
-        for needle, listed in numbers.items():
-            automaton.add_word(needle, listed)
-        automaton.make_automaton()
-        entry_type = pa.struct([(name, pa.string()) for name in MATCH_FIELDS])
-        shared = spark.sparkContext.broadcast((automaton, pa.array(entries, entry_type)))
-
-        @F.arrow_udf(ArrayType(MATCH))
-        def find_entries(texts: pa.Array) -> pa.Array:
-            searcher, table = shared.value
-            found = [
-                sorted({n for _, listed in searcher.iter((text or "").lower()) for n in listed})
-                for text in texts.to_pylist()
-            ]
-            offsets = pa.array(accumulate(map(len, found), initial=0), pa.int32())
-            chosen = pa.array(chain.from_iterable(found), pa.int32())
-            return pa.ListArray.from_arrays(offsets, table.take(chosen))
-
-        self._find_entries = find_entries
-
-    def annotate(self, rows: DataFrame, text: Column) -> DataFrame:
-        return rows.select("*", once(matches=self._find_entries(text)))
-
-
-class _AnchorJoin:
-    """Too many entries to broadcast: texts and entries meet in a shuffle.
-
-    Each entry is filed under its anchor, the run of bytes of its keyword that is rarest in the
-    lexicon. A text can only hold the entries whose anchor it holds, and those are then confirmed.
-    """
 
-    name = "join"
-    _ANCHOR_BYTES = 8
-
-    def __init__(self, entries: DataFrame):
-        needle = F.lower("keyword")
-        width = F.least(F.octet_length(needle), F.lit(self._ANCHOR_BYTES))
-        candidate = F.struct("rank", F.struct(*MATCH_FIELDS).alias("entry"), needle.alias("needle"))
-        runs = entries.select(
-            candidate.alias("candidate"),
-            width.alias("width"),
-            F.explode(self._runs(needle, width)).alias("anchor"),
-        )
-        counted = lookup(runs, runs.groupBy("anchor").count(), ["anchor"])
-        self._anchored = materialise(first_per_key(counted, ["candidate"], ["count", "anchor"]))
-        widths = self._anchored.agg(F.collect_set("width")).first()[0]
-        self._widths = widths or [self._ANCHOR_BYTES]
-
-    @staticmethod
-    def _runs(text: Column, width: Column) -> Column:
-        def hashes(data: Column) -> Column:
-            starts = F.sequence(F.lit(1), F.greatest(F.length(data) - width + 1, F.lit(1)))
-            return F.transform(starts, lambda start: F.xxhash64(F.substring(data, start, width)))
-
-        return F.array_distinct(bind(text.cast("binary"), hashes))
-
-    def annotate(self, rows: DataFrame, text: Column) -> DataFrame:
-        # Texts that share a hash merely share candidates, so collisions are harmless.
-        keyed = rows.withColumn("_text", F.xxhash64(text))
-        runs = F.concat(*(self._runs(F.lower(text), F.lit(width)) for width in self._widths))
-        candidates = (
-            keyed.select("_text", F.explode(runs).alias("anchor"))
-            .join(self._anchored, "anchor")
-            .groupBy("_text")
-            .agg(F.sort_array(F.collect_set("candidate")).alias("_candidates"))
-        )
-        matches = F.coalesce(_confirmed(text, F.col("_candidates")), F.array())
-        return lookup(keyed, candidates, ["_text"]).select(*rows.columns, once(matches=matches))
+def _method_for(entries: DataFrame, limits: BroadcastLimits) -> AnchorJoin | BroadcastAutomaton:
+    head = entries.head(limits.entries + 1)
+    characters = sum(len(row[name] or "") for row in head for name in MATCH_FIELDS)
+    if len(head) > limits.entries or characters > limits.characters:
+        return AnchorJoin(entries)
+    ordered = sorted(set(head), key=_nulls_first)
+    listed = [(row.category, row.keyword, row.severity) for row in ordered]
+    return BroadcastAutomaton(entries.sparkSession, listed)
 
 
 class Matcher:
     """Matches texts against a lexicon of ``category``, ``pattern`` and ``severity``.
 
-    The lexicon is read once, when the matcher is made, and its size decides the method. Within
-    ``limits``, matching needs no shuffle and gives the matches of a row as a list on that row,
-    so that facts about a document need no grouping by id.
+    The lexicon is read once, when the matcher is made, and its size decides the method. Either
+    method gives the matches of a row as a list on that row, so that facts about a document need
+    no grouping by id.
 
     Repeated entries count once, and matches come in order of category, keyword and severity. With
     ``order_by``, a column that numbers the entries, they come in that order, repeats included.
@@ -168,25 +68,15 @@ class Matcher:
         lexicon: DataFrame,
         *,
         order_by: str | None = None,
-        limits: MatchLimits = MatchLimits(),
+        limits: BroadcastLimits = BroadcastLimits(),
     ):
         rank = F.col(order_by) if order_by else F.lit(0)
         entries = usable_entries(lexicon).select(rank.alias("rank"), *MATCH_FIELDS)
-        head = entries.head(limits.broadcast_entries + 1)
-        characters = sum(len(value or "") for row in head for value in row[1:])
-        if len(head) > limits.broadcast_entries or characters > limits.broadcast_characters:
-            self._method = _AnchorJoin(entries)
-            return
-        ordered = sorted(set(head), key=lambda row: [(value is not None, value) for value in row])
-        listed = [row[1:] for row in ordered]
-        if len(listed) <= limits.scan_entries:
-            self._method = _Scan(listed)
-        else:
-            self._method = _Automaton(lexicon.sparkSession, listed)
+        self._method = _method_for(entries, limits)
 
     @property
     def method(self) -> str:
-        """The method in use: ``scan``, ``automaton`` or ``join``."""
+        """The method in use: ``automaton``, which needs no shuffle, or ``join``."""
         return self._method.name
 
     def annotate(self, rows: DataFrame, text: Column | str = "content") -> DataFrame:
@@ -195,7 +85,8 @@ class Matcher:
 
     def flag(self, rows: DataFrame, text: Column | str = "content") -> DataFrame:
         """Add ``flagged``: whether the text holds any keyword."""
-        return self.annotate(rows, text).withColumn("flagged", F.size("matches") > 0).drop("matches")
+        annotated = self.annotate(rows, text)
+        return annotated.withColumn("flagged", F.size("matches") > 0).drop("matches")
 
     def flagged(self, rows: DataFrame) -> DataFrame:
         """The rows whose content holds any keyword."""

@@ -1,13 +1,26 @@
-"""Giving every core work when the input has few files."""
+"""Fitting the tasks of a scan to the cluster when its files are very few or very small."""
 
 from pyspark.sql import DataFrame
 
+# Spark counts a file as 4 MB at least, and so puts at most 32 small ones in a split.
+_SPLITS_PER_TASK = 32
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan's rows out to all cores if it has too few splits to keep half of them busy.
 
-    It is meant for steps that cost far more per row than a shuffle does. A large input has
-    enough splits, and is returned as it is.
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan's rows out to all cores if its few small files might leave most of them idle.
+
+    A Parquet row group is read by one task, however many splits its file has. This is meant for
+    steps that cost far more per row than a shuffle does. A large input is returned as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    cores = _cores(scan)
+    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) * 2 <= cores
+    return scan.repartition(cores) if is_small else scan
+
+
+def gather(scan: DataFrame) -> DataFrame:
+    """Give each task of a scan about a thousand small files, but keep all cores busy."""
+    return scan.coalesce(max(_cores(scan), scan.rdd.getNumPartitions() // _SPLITS_PER_TASK))

@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from textwarden.functions.evaluation import bind, once
 from textwarden.functions.payloads import parse_json
+from textwarden.operators.parallelism import gather
 from textwarden.schemas import RECORD
 from textwarden.sources import folders
 from textwarden.sources.inputs import file_stream
@@ -25,8 +26,13 @@ from textwarden.sources.inputs import file_stream
 FILE_ORDER = ("written_at", "file_id", "item_position")
 
 # Files are read whole and parsed strictly, because Spark's multi-line JSON reader accepts
-# damaged files in part and forgets a record's place in its array.
-_WHOLE_FILES = {"wholetext": True, "pathGlobFilter": "*.json"}
+# damaged files in part and forgets a record's place in its array. Of the readers of whole files,
+# the binary one costs the least per file.
+_WHOLE_FILES = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length long, content binary",
+    "pathGlobFilter": "*.json",
+}
 # A restored file keeps its original time (epoch microseconds) and its id in its name.
 _RESTORED_NAME = r"\Arestored_(-?\d+)_(-?\d+)\.json\z"
 
@@ -51,15 +57,15 @@ def corrupt_files(parsed_files: DataFrame) -> DataFrame:
     return parsed_files.where(F.col("records").isNull()).drop("records")
 
 
-def _describe(texts: DataFrame) -> DataFrame:
+def _describe(files: DataFrame) -> DataFrame:
     name = F.col("_metadata.file_name")
     modified_at = F.col("_metadata.file_modification_time")
     micros, file_id = (F.regexp_extract(name, _RESTORED_NAME, n).try_cast("long") for n in (1, 2))
-    return texts.select(
+    return files.select(
         F.coalesce(file_id, F.xxhash64(name, modified_at)).alias("file_id"),
         name.alias("file_name"),
         F.coalesce(F.timestamp_micros(micros), modified_at).alias("written_at"),
-        F.col("value").alias("body"),
+        F.col("content").cast("string").alias("body"),
     )
 
 
@@ -72,12 +78,11 @@ class ChunkFolder:
 
     def read(self) -> DataFrame:
         """The table of the folder's files."""
-        return _describe(self.spark.read.format("text").options(**_WHOLE_FILES).load(self.path))
+        return gather(_describe(self.spark.read.load(self.path, **_WHOLE_FILES)))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The same table as a stream that reads each file once."""
-        reader = file_stream(self.spark, files_per_batch).format("text")
-        return _describe(reader.options(**_WHOLE_FILES).load(self.path))
+        return _describe(file_stream(self.spark, files_per_batch).load(self.path, **_WHOLE_FILES))
 
     def restore(self, files: DataFrame) -> int:
         """Unpack an archived table of files into the folder, and return their number.

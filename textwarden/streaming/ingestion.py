@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from textwarden.operators.cleaning import latest_documents
+from textwarden.operators.parallelism import gather
 from textwarden.schemas import DOCUMENT, LONG, TIMESTAMP, struct
 from textwarden.sources.chunk_files import FILE_ORDER, corrupt_files, parse_files, records_of
 from textwarden.sources.keyed_table import KeyedTable
@@ -31,10 +32,10 @@ def ingest_files(
     """Upsert the records of a stream of files by id, and copy corrupt files to the quarantine."""
 
     def write(batch: DataFrame, number: int) -> int:
-        parsed = parse_files(batch).persist()
+        parsed = parse_files(gather(batch)).persist()
         try:
             if corrupt := quarantine.upsert(corrupt_files(parsed)):
-                log.warning("batch %d: %d corrupt files copied to %s", number, corrupt, quarantine.path)
+                log.warning("batch %d: %d corrupt files were set aside", number, corrupt)
             return table.upsert(latest_documents(records_of(parsed), FILE_ORDER))
         finally:
             parsed.unpersist()

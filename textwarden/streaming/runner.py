@@ -1,16 +1,30 @@
 """Running a stream batch by batch."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
 # Takes a batch and its number, writes it, and returns the number of rows written.
 BatchWriter = Callable[[DataFrame, int], int]
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """A stream started in here keeps the setting. By default it runs a task per file it lists."""
+    before = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, min(int(before), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(_LISTING_TASKS, before)
+
 
 @dataclass(frozen=True)
 class StreamRunner:
@@ -24,14 +38,15 @@ class StreamRunner:
     interval: str | None = None
 
     def run(self, name: str, stream: DataFrame, write_batch: BatchWriter) -> None:
-        """Write each batch. A failure stops the stream and is raised; a restart redoes that batch."""
+        """Write each batch. A failure stops the stream and is raised; a restart tries again."""
 
         def write_and_log(batch: DataFrame, number: int) -> None:
             log.info("%s: batch %d wrote %d rows", name, number, write_batch(batch, number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(write_and_log).trigger(**trigger)
-        query = writer.option("checkpointLocation", self.checkpoint).start()
+        with _one_listing_task_per_core(stream.sparkSession):
+            query = writer.option("checkpointLocation", self.checkpoint).start()
         try:
             query.awaitTermination()
         finally:

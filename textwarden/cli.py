@@ -41,6 +41,12 @@ _OPTIONS = {
         "default": CollectorSettings.min_length,
         "help": "skip articles of this many characters or fewer (%(default)s)",
     },
+    "--sources": {
+        "nargs": 3,
+        "default": (),
+        "metavar": ("API", "BLOG", "FORUM"),
+        "help": "your names for the three sources; they start the ids of the documents",
+    },
     "--interval": {"help": "keep running, and look for input this often, as in '30 seconds'"},
     "--as-of": {"type": _instant, "help": "count the last seven days from this time, not now"},
     "--output": {"help": "new folder for the whole result as Parquet; else a preview is shown"},
@@ -56,7 +62,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn fetched pages into records, ingest them and reload the lexicon."""
-    settings = CollectorSettings(args.lookback_days, args.min_length)
+    settings = CollectorSettings(args.lookback_days, args.min_length, *args.sources)
     revisions, warehouse = read_revisions(spark, args.lexicon), Warehouse(spark, args.warehouse)
     runs.collect_and_load(Inputs(spark, args.data), revisions, warehouse, settings)
 
@@ -66,6 +72,12 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_chunks(ChunkFolder(spark, args.chunks), Warehouse(spark, args.warehouse).text)
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ingest only the files that no earlier run has read, and quarantine the corrupt ones."""
+    warehouse = Warehouse(spark, args.warehouse)
+    runs.ingest_new_files(ChunkFolder(spark, args.chunks), warehouse, args.interval)
+
+
 def _lexicon(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the lexicon table by the newest readable configuration file."""
     table = Warehouse(spark, args.warehouse).lexicon
@@ -109,9 +121,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(all_queries()[args.name](spark, args.data), args.output)
 
 
+_COLLECTOR_OPTIONS = ("--lookback-days", "--min-length", "--sources")
 _COMMANDS = {
-    "collect": (_collect, "--data", "--lexicon", "--warehouse", "--lookback-days", "--min-length"),
+    "collect": (_collect, "--data", "--lexicon", "--warehouse", *_COLLECTOR_OPTIONS),
     "ingest": (_ingest, "--chunks", "--warehouse"),
+    "watch": (_watch, "--chunks", "--warehouse", "--interval"),
     "lexicon": (_lexicon, "--lexicon", "--warehouse"),
     "enrich": (_enrich, "--warehouse", "--interval"),
     "report": (_report, "--warehouse", "--as-of"),

@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType, DataType
 
 from textwarden.collectors import rules
 from textwarden.collectors.article_pages import markup_if_it_names, with_latest_page
-from textwarden.collectors.rules import CollectorSettings
+from textwarden.collectors.rules import DEFAULTS, CollectorSettings
 from textwarden.functions import html
 from textwarden.functions.evaluation import once
 from textwarden.functions.payloads import parse_json
@@ -14,7 +14,6 @@ from textwarden.functions.text import is_empty
 from textwarden.functions.times import parse_iso_time, utc_date
 from textwarden.schemas import LONG, STRING, STRINGS, struct
 
-SOURCE = "api_example"
 # The value of ``type_of`` that marks an article; listings hold other kinds of item too.
 ARTICLE = "article"
 # The attributes that every listed article should have.
@@ -31,6 +30,7 @@ _ITEM = struct(
     user=struct(name=STRING),
 )
 _BODY_ID = "article-body"
+_BODY = html.Selector("div", attributes={"id": _BODY_ID})
 
 
 def listed_items(item: DataType = _ITEM) -> Column:
@@ -64,14 +64,14 @@ def articles(api_pages: DataFrame) -> DataFrame:
 
 def page_texts(article_pages: DataFrame) -> DataFrame:
     """Per fetch, the paragraphs of the article body as ``content``; null if there is no body."""
-    body = html.first(markup_if_it_names(_BODY_ID), html.Selector("div", attributes={"id": _BODY_ID}))
+    body = html.first(markup_if_it_names(_BODY_ID), _BODY)
     return article_pages.where(F.col("html").isNotNull()).select(
         "fetch_id", F.lit(True).alias("has_page"), once(content=html.lines(html.paragraphs(body)))
     )
 
 
 def candidates(
-    api_pages: DataFrame, article_pages: DataFrame, settings: CollectorSettings = CollectorSettings()
+    api_pages: DataFrame, article_pages: DataFrame, settings: CollectorSettings = DEFAULTS
 ) -> DataFrame:
     """Every listed article and unreadable listing.
 
@@ -94,8 +94,8 @@ def candidates(
         with_latest_page(listed, article_pages, page_texts(article_pages)),
         reason,
         F.col("payload"),
-        id=rules.record_id(SOURCE, F.col("id")),
-        source=F.lit(SOURCE),
+        id=rules.record_id(settings.api_source, F.col("id")),
+        source=F.lit(settings.api_source),
         author=F.nullif("user.name", F.lit("")),
         article_url=F.col("url"),
         title=F.col("title"),

@@ -5,15 +5,13 @@ from pyspark.sql import functions as F
 
 from textwarden.collectors import rules
 from textwarden.collectors.article_pages import markup_if_it_names, with_latest_page
-from textwarden.collectors.rules import CollectorSettings
+from textwarden.collectors.rules import DEFAULTS, CollectorSettings
 from textwarden.functions import html
 from textwarden.functions.evaluation import once
 from textwarden.functions.html import Selector
 from textwarden.functions.text import is_empty
 from textwarden.functions.times import parse_iso_time
 
-SOURCE = "blog_example"
-
 # The layout of an archive page.
 _ARCHIVE = Selector("div", attributes={"id": "content"})
 _ENTRY = Selector("article")
@@ -67,9 +65,7 @@ def page_fields(article_pages: DataFrame) -> DataFrame:
 
 
 def candidates(
-    blog_pages: DataFrame,
-    article_pages: DataFrame,
-    settings: CollectorSettings = CollectorSettings(),
+    blog_pages: DataFrame, article_pages: DataFrame, settings: CollectorSettings = DEFAULTS
 ) -> DataFrame:
     """Every archived article and unreadable archive. The lookback applies to the archive's day."""
     updated_at = parse_iso_time("updated")
@@ -90,8 +86,8 @@ def candidates(
     return rules.as_candidates(
         with_latest_page(archive_entries(blog_pages), article_pages, page_fields(article_pages)),
         reason,
-        id=rules.record_id(SOURCE, F.col("post_id")),
-        source=F.lit(SOURCE),
+        id=rules.record_id(settings.blog_source, F.col("post_id")),
+        source=F.lit(settings.blog_source),
         author=F.col("author"),
         article_url=F.col("url"),
         title=F.col("title"),

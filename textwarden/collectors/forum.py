@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from textwarden.collectors import rules
-from textwarden.collectors.rules import CollectorSettings
+from textwarden.collectors.rules import DEFAULTS, CollectorSettings
 from textwarden.functions.evaluation import bind, once
 from textwarden.functions.payloads import parse_json
 from textwarden.functions.text import is_empty
 from textwarden.functions.times import from_epoch_seconds, utc_date
 from textwarden.schemas import DOUBLE, STRING, struct
 
-SOURCE = "forum_example"
 # The attributes that every listed post should have.
 EXPECTED_ATTRIBUTES = ("created_utc", "author", "title", "id", "permalink")
 
@@ -49,7 +48,7 @@ def posts(forum_pages: DataFrame) -> DataFrame:
     return _posts_and_bad_listings(forum_pages).where(~rules.is_bad_listing())
 
 
-def candidates(forum_pages: DataFrame, settings: CollectorSettings = CollectorSettings()) -> DataFrame:
+def candidates(forum_pages: DataFrame, settings: CollectorSettings = DEFAULTS) -> DataFrame:
     """Every listed post and unreadable listing, with its ``channel`` and the forum's ``post_id``.
 
     A post needs some text, but no minimum length applies.
@@ -68,8 +67,8 @@ def candidates(forum_pages: DataFrame, settings: CollectorSettings = CollectorSe
         reason,
         F.col("channel"),
         F.col("id").alias("post_id"),
-        id=rules.record_id(SOURCE, F.col("id")),
-        source=F.lit(SOURCE),
+        id=rules.record_id(settings.forum_source, F.col("id")),
+        source=F.lit(settings.forum_source),
         author=F.nullif("author", F.lit("")),
         article_url=F.col("permalink"),
         title=F.col("title"),

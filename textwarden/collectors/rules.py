@@ -13,6 +13,8 @@ ID_SEPARATOR = "__"
 # The item id of an item that has none.
 PLACEHOLDER_ITEM = "0"
 
+# The outcome of a candidate that is not skipped.
+KEPT = "kept"
 # Why a candidate may be skipped.
 REASONS = (
     "bad_listing",
@@ -33,10 +35,17 @@ REASONS = (
 
 @dataclass(frozen=True)
 class CollectorSettings:
-    """What collectors keep: items of the last days, and articles longer than the minimum."""
+    """What collectors keep, and what they call their sources.
+
+    They keep items of the last days, and articles longer than the minimum. A source's name starts
+    the ids of its documents, so it must stay the same from run to run.
+    """
 
     lookback_days: int = 5
     min_length: int = 50
+    api_source: str = "api_example"
+    blog_source: str = "blog_example"
+    forum_source: str = "forum_example"
 
     def too_old(self, day: Column) -> Column:
         """Whether ``day`` lies more than the lookback before the UTC day of ``fetched_at``."""
@@ -47,6 +56,9 @@ class CollectorSettings:
         return F.length(content) <= self.min_length
 
 
+DEFAULTS = CollectorSettings()
+
+
 def successful(pages: DataFrame) -> DataFrame:
     """The requests that were answered with status 200."""
     return pages.where(F.col("status") == 200)
@@ -65,6 +77,11 @@ def first_reason(**checks: Column) -> Column:
     return F.coalesce(*(F.when(check, reason) for reason, check in checks.items()))
 
 
+def outcome() -> Column:
+    """What became of a candidate: the reason for skipping it, or ``KEPT``."""
+    return F.coalesce("reason", F.lit(KEPT))
+
+
 def unnest_listings(listings: DataFrame) -> DataFrame:
     """One row per element of ``items``, as ``item``, with its ``item_position`` from 1.
 

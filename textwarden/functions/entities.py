@@ -40,7 +40,7 @@ def decode_entities(text: Column, *, bare_names: bool = True) -> Column:
     """
 
     def decode(token: Column, named: Column) -> Column:
-        readings = [F.try_element_at(named, token)]
+        readings = [F.when(token.endswith(";"), F.try_element_at(named, token))]
         if bare_names:
             name = F.regexp_extract(token, _BARE_NAME, 0)
             readings.append(F.replace(token, name, F.try_element_at(named, name)))

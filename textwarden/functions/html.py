@@ -79,6 +79,12 @@ def mark_tags(page: Column | str) -> Column:
     return F.regexp_replace(page, _HTML_TOKEN, f"{_START}$2{_END}")
 
 
+def _cut_before(markup: Column, tag: str) -> Column:
+    """The markup from its first tag on, cut before each tag that fits the expression ``tag``."""
+    # Unlike ``split``, this compiles its expression once per task, not once per row.
+    return F.regexp_extract_all(markup, F.lit(rf"\x01(?:[^\x01]++|(?!{tag})\x01)*+"), 0)
+
+
 def _positions(pieces: Column, test: Callable[[Column], Column]) -> Column:
     return F.array_compact(F.transform(pieces, lambda piece, index: F.when(test(piece), index)))
 
@@ -119,7 +125,7 @@ def elements(markup: Column, selector: Selector) -> Column:
             lambda openers: F.transform(starts, lambda start: balanced(pieces, openers, start)),
         )
 
-    return bind(F.split(markup, rf"(?=\x01/?{name})"), selected)
+    return bind(_cut_before(markup, rf"\x01/?{name}"), selected)
 
 
 def first(markup: Column, *path: Selector) -> Column:
@@ -174,5 +180,5 @@ def child_lines(element: Column) -> Column:
         outermost = F.filter(_positions(pieces, _closes), lambda at, nth: at == nth * 2 + 2)
         return F.array_join(bind(outermost, lambda it: end_nodes(pieces, it)), "")
 
-    with_own_tag = text(bind(F.split(element, f"(?={_PAIRED_TAG})"), with_newlines))
+    with_own_tag = text(bind(_cut_before(element, _PAIRED_TAG), with_newlines))
     return F.substr(with_own_tag, F.lit(2))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType
 
 from textwarden.functions.evaluation import bind
 from textwarden.schemas import BOOLEAN, STRING, struct
@@ -19,8 +19,13 @@ def parse_json(body: Column | str, shape: DataType) -> Column:
 
     Absent fields are null and unknown ones are ignored. On its own, ``from_json`` overlooks
     anything after the first value, takes a lone object for a list of one and keeps the readable
-    part of a misshapen value. Parsing the body as a field of an envelope closes all three gaps.
+    part of a misshapen value. Parsing the body as the only item in an envelope closes these gaps.
     """
-    envelope = F.concat(F.lit('{"value":'), body, F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, struct(value=shape, complete=BOOLEAN, damage=STRING), _STRICT)
-    return bind(parsed, lambda it: F.when(it["complete"] & it["damage"].isNull(), it["value"]))
+    envelope = F.concat(F.lit('{"items":['), body, F.lit('],"complete":true}'))
+    fields = struct(items=ArrayType(shape), complete=BOOLEAN, damage=STRING)
+
+    def only_item(parsed: Column) -> Column:
+        is_sound = parsed["complete"] & parsed["damage"].isNull() & (F.size(parsed["items"]) == 1)
+        return F.when(is_sound, parsed["items"][0])
+
+    return bind(F.from_json(envelope, fields, _STRICT), only_item)

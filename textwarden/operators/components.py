@@ -26,7 +26,8 @@ def _contract_batches(edges: DataFrame) -> DataFrame:
                 low, high = sorted(root(above, node) for node in pair)
                 above[high] = low
             children = [node for node in above if above[node] != node]
-            yield pa.record_batch([children, [root(above, node) for node in children]], batch.schema)
+            parents = [root(above, node) for node in children]
+            yield pa.record_batch([children, parents], batch.schema)
 
     return edges.mapInArrow(contract, edges.schema)
 

@@ -1,4 +1,4 @@
-"""Joining rows to per-key facts."""
+"""Joins that stand up to hot keys and keep texts out of the shuffle."""
 
 import operator
 from collections.abc import Sequence
@@ -7,6 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The 8-byte hashes of this many keys make a broadcast table of about 250 MB.
+MAX_BROADCAST_KEYS = 4_000_000
+
 
 def lookup(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """``rows`` with the other columns of the ``facts`` of equal key; null equals null.
@@ -19,3 +22,17 @@ def lookup(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "le
     renamed = {name: f"_fact_{name}" for name in key}
     equal = reduce(operator.and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in renamed.items()))
     return rows.join(facts.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+def prefilter(
+    rows: DataFrame, wanted: DataFrame, key: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """Drop rows whose key is not in ``wanted`` during their scan, ahead of an exact join.
+
+    ``wanted`` is counted first. If it has more than ``max_keys`` rows, nothing is broadcast and
+    all ``rows`` go on to the join.
+    """
+    if wanted.count() > max_keys:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(*key).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(*key) == F.col("_wanted"), "left_semi")

@@ -1,6 +1,6 @@
 """Fitting the tasks of a scan to the cluster when its files are very few or very small."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 # Spark counts a file as 4 MB at least, and so puts at most 32 small ones in a split.
 _SPLITS_PER_TASK = 32
@@ -10,15 +10,15 @@ def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan's rows out to all cores if its few small files might leave most of them idle.
+def spread(scan: DataFrame, *key: Column | str) -> DataFrame:
+    """Deal a scan's rows out by ``key`` if its few small files might leave most cores idle.
 
     A Parquet row group is read by one task, however many splits its file has. This is meant for
     steps that cost far more per row than a shuffle does. A large input is returned as it is.
     """
     cores = _cores(scan)
     is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) * 2 <= cores
-    return scan.repartition(cores) if is_small else scan
+    return scan.repartition(cores, *key) if is_small else scan
 
 
 def gather(scan: DataFrame) -> DataFrame:

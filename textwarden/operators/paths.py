@@ -71,7 +71,8 @@ def _shortcut(edges: DataFrame, longest: int) -> DataFrame:
         (F.col("hops") + F.when(single, F.col("lead")).otherwise(0)).alias("hops"),
     )
     useful = ~F.col("origin").eqNullSafe(F.col("target")) & (F.col("hops") <= longest)
-    return extended.where(useful).groupBy("graph", "origin", "target").agg(F.min("hops").alias("hops"))
+    parallel = extended.where(useful).groupBy("graph", "origin", "target")
+    return parallel.agg(F.min("hops").alias("hops"))
 
 
 def _search_by_joins(edges: DataFrame, longest: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textwarden.operators.joins import lookup
@@ -21,9 +21,9 @@ def exact_percentiles(
     ordered = Sequences.of(counts, key, [value])
     sizes = ordered.rows.groupBy(*key).agg(F.sum("_ties").alias("count"))
     ranked = lookup(ordered.with_running_total("_rank", F.col("_ties")).rows, sizes, key)
-    return ranked.groupBy(*key, "count").agg(
-        *(
-            F.min(F.when(F.col("_rank") * 100 >= F.col("count") * percent, F.col(value))).alias(name)
-            for name, percent in percents.items()
-        )
-    )
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(F.col("_rank") * 100 >= F.col("count") * percent, F.col(value)))
+
+    columns = (percentile(percent).alias(name) for name, percent in percents.items())
+    return ranked.groupBy(*key, "count").agg(*columns)

@@ -31,7 +31,7 @@ class Sequences:
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Sequences:
-        """Arrange narrow ``rows``. Rows equal in ``key`` and ``order`` are copies and count once."""
+        """Arrange narrow ``rows``. Those equal in ``key`` and ``order`` count once, as copies."""
         # Range bounds are sampled rows, so no range before the last is empty. They differ from
         # one evaluation to the next, hence the result is stored.
         ranged = rows.dropDuplicates([*key, *order]).repartitionByRange(*key, *order)

@@ -16,10 +16,12 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFr
     return untouched.select(*stored.columns).unionByName(incoming.select(*stored.columns))
 
 
-def without_stale(
-    incoming: DataFrame, stored: DataFrame, key: Sequence[str], sequence: Sequence[str]
+def without_superseded(
+    rows: DataFrame, rivals: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """The incoming rows, except those whose key is stored with greater ``sequence`` columns."""
-    marks = stored.select(F.struct(*key).alias("_key"), F.struct(*sequence).alias("_sequence"))
-    stale = (F.struct(*key) == F.col("_key")) & (F.struct(*sequence) < F.col("_sequence"))
-    return incoming.join(marks, stale, "left_anti")
+    """``rows``, except those for whose key a rival has greater ``order`` columns."""
+    marks = rivals.select(
+        *(F.col(name).alias(f"_rival_{name}") for name in key), F.struct(*order).alias("_order")
+    )
+    same_key = [F.col(name) == F.col(f"_rival_{name}") for name in key]
+    return rows.join(marks, [*same_key, F.struct(*order) < F.col("_order")], "left_anti")

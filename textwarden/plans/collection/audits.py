@@ -1,18 +1,18 @@
 """Early warnings that a source has changed its payloads or layout, or is failing."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, VariantType
 
-from textwarden.collectors import api, blog, forum
-from textwarden.collectors.rules import is_bad_listing, successful
+from textwarden.collectors import api, blog, forum, rules
+from textwarden.collectors.rules import DEFAULTS, CollectorSettings, outcome, successful
 from textwarden.functions import html
 from textwarden.functions.evaluation import once
 from textwarden.functions.times import parse_iso_time, utc_date
 from textwarden.operators.joins import lookup
-from textwarden.plans.collection.jobs import KEPT
 from textwarden.schemas import STRING
 from textwarden.scratch import materialise
 
@@ -28,28 +28,35 @@ def _fetch_date() -> Column:
     return utc_date("fetched_at").alias("fetch_date")
 
 
-def payload_items(api_pages: DataFrame, forum_pages: DataFrame) -> DataFrame:
-    """Every listed article and post as an ``item`` map, with its ``source`` and ``fetch_date``."""
+def payload_items(
+    api_pages: DataFrame, forum_pages: DataFrame, settings: CollectorSettings = DEFAULTS
+) -> DataFrame:
+    """Every listed article and post as an ``item`` map.
+
+    Each comes with its ``source``, its ``fetch_date`` and the attributes ``expected`` of it.
+    """
 
-    def unnest(pages: DataFrame, source: str, items: Column) -> DataFrame:
+    def unnest(pages: DataFrame, source: str, expected: Sequence[str], items: Column) -> DataFrame:
         return successful(pages).select(
-            F.lit(source).alias("source"), _fetch_date(), F.explode(items).alias("item")
+            F.lit(source).alias("source"),
+            _fetch_date(),
+            F.lit(list(expected)).alias("expected"),
+            F.explode(items).alias("item"),
         )
 
+    listed, posted = api.listed_items(_ANY_ITEM), forum.parsed_listing(_ANY_ITEM)["items"]
+    api_items = unnest(api_pages, settings.api_source, api.EXPECTED_ATTRIBUTES, listed)
+    posts = unnest(forum_pages, settings.forum_source, forum.EXPECTED_ATTRIBUTES, posted)
     kind = F.try_variant_get(F.col("item")["type_of"], "$", "string")
-    articles = unnest(api_pages, api.SOURCE, api.listed_items(_ANY_ITEM)).where(kind == api.ARTICLE)
-    return articles.union(unnest(forum_pages, forum.SOURCE, forum.parsed_listing(_ANY_ITEM)["items"]))
+    return api_items.where(kind == api.ARTICLE).union(posts)
 
 
 def missing_attributes(items: DataFrame) -> DataFrame:
     """Per source, day and expected attribute, the items that lack it and that leave it empty."""
-    expected = F.when(F.col("source") == api.SOURCE, F.lit(list(api.EXPECTED_ATTRIBUTES))).otherwise(
-        F.lit(list(forum.EXPECTED_ATTRIBUTES))
-    )
     present = F.map_contains_key("item", F.col("attribute"))
     value = F.coalesce(F.to_json(F.try_element_at("item", "attribute")), F.lit("null"))
     return (
-        items.withColumn("attribute", F.explode(expected))
+        items.withColumn("attribute", F.explode("expected"))
         .groupBy("source", "fetch_date", "attribute")
         .agg(
             F.count("*").alias("item_count"),
@@ -87,12 +94,14 @@ def key_drift(items: DataFrame) -> DataFrame:
     )
 
 
-def missing_blog_markup(article_pages: DataFrame) -> DataFrame:
+def missing_blog_markup(
+    article_pages: DataFrame, settings: CollectorSettings = DEFAULTS
+) -> DataFrame:
     """Per day, the fetched blog pages that lack each element the collector needs."""
     page, updated = F.col("page"), F.col("updated")
     pages = (
         successful(article_pages)
-        .where((F.col("source") == blog.SOURCE) & F.isnotnull("html"))
+        .where((F.col("source") == settings.blog_source) & F.isnotnull("html"))
         .select(_fetch_date(), once(page=html.mark_tags("html")))
         .select("*", once(updated=html.first_tag(page, blog.UPDATED)))
         .select("*", once(datetime=html.attribute(updated, "datetime")))
@@ -114,13 +123,14 @@ def request_outcomes(
     api_pages: DataFrame,
     forum_pages: DataFrame,
     blog_pages: DataFrame,
+    settings: CollectorSettings = DEFAULTS,
     retry_limit: int = RETRY_LIMIT,
 ) -> DataFrame:
     """Per source and day, how listing requests ended. The blog answers 404 for an empty day."""
     good_statuses = (
-        (api.SOURCE, api_pages, [200]),
-        (forum.SOURCE, forum_pages, [200]),
-        (blog.SOURCE, blog_pages, [200, 404]),
+        (settings.api_source, api_pages, [200]),
+        (settings.forum_source, forum_pages, [200]),
+        (settings.blog_source, blog_pages, [200, 404]),
     )
     requests = (
         pages.select(
@@ -148,21 +158,17 @@ def request_outcomes(
     )
 
 
-def _outcome() -> Column:
-    return F.coalesce("reason", F.lit(KEPT)).alias("outcome")
-
-
 def post_outcomes(forum_candidates: DataFrame) -> DataFrame:
-    """Per day and channel, the listed posts that were kept and that were skipped for each reason."""
+    """Per day and channel, the listed posts that were kept, and skipped for each reason."""
     return (
-        forum_candidates.where(~is_bad_listing())
-        .groupBy(_fetch_date(), "channel", _outcome())
+        forum_candidates.where(~rules.is_bad_listing())
+        .groupBy(_fetch_date(), "channel", outcome().alias("outcome"))
         .agg(F.count("*").alias("posts"), F.count_if(F.isnull("post_id")).alias("without_id"))
     )
 
 
 def item_outcomes(*candidates: DataFrame) -> DataFrame:
-    """Per source and day, the listed items that were kept and that were skipped for each reason."""
-    outcomes = (rows.select("source", _fetch_date(), _outcome()) for rows in candidates)
-    pooled = reduce(DataFrame.union, outcomes)
+    """Per source and day, the listed items that were kept, and skipped for each reason."""
+    columns = "source", _fetch_date(), outcome().alias("outcome")
+    pooled = reduce(DataFrame.union, (rows.select(*columns) for rows in candidates))
     return pooled.groupBy(*pooled.columns).agg(F.count("*").alias("items"))

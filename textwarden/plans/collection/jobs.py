@@ -1,57 +1,80 @@
 """Collector runs: land what is kept and account for what is not."""
 
 import logging
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from textwarden.collectors import api, blog, forum
-from textwarden.collectors.rules import REASONS, CollectorSettings
+from textwarden.collectors.rules import DEFAULTS, KEPT, REASONS, CollectorSettings, outcome
 from textwarden.functions import html
 from textwarden.functions.evaluation import once
-from textwarden.schemas import INT, LONG, STRING, struct
+from textwarden.schemas import INT, LONG, RECORD_FIELDS, STRING, struct
 from textwarden.sources.inputs import Inputs
 from textwarden.sources.keyed_table import KeyedTable
-from textwarden.sources.landing import RawFolder
+from textwarden.sources.landing import LISTING_ORDER, RawFolder
 from textwarden.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-KEPT = "kept"
-SOURCES = (api.SOURCE, blog.SOURCE, forum.SOURCE)
+# Turns the fetched pages of a data folder into candidates.
+Collector = Callable[[Inputs, CollectorSettings], DataFrame]
 
 _DEAD_LETTER = struct(fetch_id=LONG, item_position=INT, url=STRING, reason=STRING, payload=STRING)
 
 
-def candidates_of(
-    source: str, inputs: Inputs, settings: CollectorSettings = CollectorSettings()
-) -> DataFrame:
-    """What the collector of one of the ``SOURCES`` makes of the fetched pages."""
-    if source == api.SOURCE:
-        return api.candidates(inputs.read("api_pages"), inputs.read("article_pages"), settings)
-    if source == blog.SOURCE:
-        return blog.candidates(inputs.read("blog_pages"), inputs.read("article_pages"), settings)
-    if source == forum.SOURCE:
-        return forum.candidates(inputs.read("forum_pages"), settings)
-    raise ValueError(f"no collector for {source!r}; there are {', '.join(SOURCES)}")
+def from_api(inputs: Inputs, settings: CollectorSettings = DEFAULTS) -> DataFrame:
+    """The candidates of the article API."""
+    return api.candidates(inputs.read("api_pages"), inputs.read_spread("article_pages"), settings)
 
 
-def collect(
-    source: str, inputs: Inputs, raw: RawFolder, settings: CollectorSettings = CollectorSettings()
-) -> dict[str, int]:
-    """Land a source's records, and return how many items were kept and skipped for each reason.
+def from_blog(inputs: Inputs, settings: CollectorSettings = DEFAULTS) -> DataFrame:
+    """The candidates of the blog."""
+    archives, articles = inputs.read_spread("blog_pages"), inputs.read_spread("article_pages")
+    return blog.candidates(archives, articles, settings)
+
+
+def from_forum(inputs: Inputs, settings: CollectorSettings = DEFAULTS) -> DataFrame:
+    """The candidates of the forum."""
+    return forum.candidates(inputs.read("forum_pages"), settings)
+
+
+# A new source takes part in every run and account once its collector is listed here.
+COLLECTORS: dict[str, Collector] = {"api": from_api, "blog": from_blog, "forum": from_forum}
 
-    The counts are gathered during the write, so the pages are parsed once.
+
+def kept_records(*candidates: DataFrame) -> DataFrame:
+    """The records that collectors keep, in one table, each with its place in its listing."""
+    columns = *LISTING_ORDER, *RECORD_FIELDS
+    kept = (rows.where(F.isnull("reason")).select(*columns) for rows in candidates)
+    return reduce(DataFrame.union, kept)
+
+
+def collect(
+    inputs: Inputs,
+    raw: RawFolder,
+    settings: CollectorSettings = DEFAULTS,
+    names: Sequence[str] = tuple(COLLECTORS),
+) -> dict[str, dict[str, int]]:
+    """Land the records of the named collectors, and return each one's items per outcome.
+
+    All of them share one write, during which the items are counted, so pages are parsed once.
     """
-    outcome = F.coalesce("reason", F.lit(KEPT))
-    outcomes = Observation()
-    counted = candidates_of(source, inputs, settings).observe(
-        outcomes, *(F.count_if(outcome == name).alias(name) for name in (KEPT, *REASONS))
-    )
-    raw.land(counted.where(F.isnull("reason")), collected_at="fetched_at")
-    counts = {name: count for name, count in outcomes.get.items() if count}
-    log.info("collected %s: %s", source, counts or "nothing was listed")
-    return counts
+    result = outcome()
+    counts = [F.count_if(result == name).alias(name) for name in (KEPT, *REASONS)]
+    observed = {name: Observation() for name in names}
+    counted = [
+        COLLECTORS[name](inputs, settings).observe(observation, *counts)
+        for name, observation in observed.items()
+    ]
+    raw.land(kept_records(*counted), collected_at="fetched_at")
+    report = {}
+    for name, observation in observed.items():
+        report[name] = {ending: count for ending, count in observation.get.items() if count}
+        log.info("collected %s: %s", name, report[name] or "nothing was listed")
+    return report
 
 
 def dead_letter_table(warehouse: Warehouse) -> KeyedTable:
@@ -67,7 +90,7 @@ def store_dead_letters(api_candidates: DataFrame, table: KeyedTable) -> int:
     return count
 
 
-def paragraph_texts(pages: DataFrame, settings: CollectorSettings = CollectorSettings()) -> DataFrame:
+def paragraph_texts(pages: DataFrame, settings: CollectorSettings = DEFAULTS) -> DataFrame:
     """The paragraph text of pages of any layout, and whether it is long enough to collect."""
     found = F.coalesce(html.paragraphs(html.mark_tags("html")), F.array())
     texts = pages.select("page_id", once(found=found)).select(

@@ -1,21 +1,25 @@
-"""What the listings offer beyond their records: new articles, crossposts and page order."""
+"""What fetches tell beyond their records: what is left to fetch, crossposts and page order."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textwarden.collectors import api, forum
-from textwarden.collectors.rules import record_id
+from textwarden.collectors.rules import DEFAULTS, CollectorSettings, record_id
 from textwarden.operators.joins import lookup
 from textwarden.operators.paths import MAX_EDGES_IN_TASK, hop_counts
 from textwarden.scratch import materialise
 from textwarden.sources.landing import LISTING_ORDER
 
 
-def unseen_articles(api_pages: DataFrame, documents: DataFrame) -> DataFrame:
+def unseen_articles(
+    api_pages: DataFrame, documents: DataFrame, settings: CollectorSettings = DEFAULTS
+) -> DataFrame:
     """The listed articles that are not among ``documents``, with the url they had last."""
     listed = api.articles(api_pages).where(F.isnotnull("id") & (F.col("url") != ""))
     return (
-        listed.withColumn("id", record_id(api.SOURCE, F.col("id")))
+        listed.withColumn("id", record_id(settings.api_source, F.col("id")))
         .groupBy("id")
         .agg(
             F.max_by("url", F.struct(*LISTING_ORDER)).alias("url"),
@@ -26,7 +30,7 @@ def unseen_articles(api_pages: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
-def crossposts(forum_pages: DataFrame) -> DataFrame:
+def crossposts(forum_pages: DataFrame, settings: CollectorSettings = DEFAULTS) -> DataFrame:
     """The posts listed in several channels, with all of those channels and the earliest one."""
     return (
         forum.posts(forum_pages)
@@ -39,7 +43,7 @@ def crossposts(forum_pages: DataFrame) -> DataFrame:
             F.min("fetched_at").alias("first_listed_at"),
         )
         .where(F.size("channels") > 1)
-        .withColumn("id", record_id(forum.SOURCE, F.col("id")))
+        .withColumn("id", record_id(settings.forum_source, F.col("id")))
     )
 
 
@@ -69,3 +73,42 @@ def cursor_chains(forum_pages: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_
         depth.cast("int").alias("depth"),
         (F.isnotnull("target") & F.isnull("sent")).alias("next_missing"),
     )
+
+
+def unanswered_requests(
+    api_pages: DataFrame, forum_pages: DataFrame, blog_pages: DataFrame, article_pages: DataFrame
+) -> DataFrame:
+    """The requests that no attempt in their crawl got a usable answer to, for fetching again.
+
+    ``target`` is the page number, cursor, day or url that was asked for. A JSON listing that came
+    back cut is no answer, while a 404 is one: there is nothing to fetch.
+    """
+    kinds = {
+        "api_listing": (api_pages, "page_num", api.listed_items()),
+        "forum_listing": (forum_pages, "after_cursor", forum.parsed_listing()["items"]),
+        "blog_archive": (blog_pages, "for_date", F.col("html")),
+        "article": (article_pages, "url", F.col("html")),
+    }
+    status = F.col("status")
+    attempts = (
+        pages.select(
+            F.lit(kind).alias("kind"),
+            "crawl_id",
+            F.col(target).cast("string").alias("target"),
+            F.struct("fetched_at", "fetch_id", status).alias("attempt"),
+            ((status == 404) | ((status == 200) & answer.isNotNull())).alias("answered"),
+        )
+        for kind, (pages, target, answer) in kinds.items()
+    )
+    return (
+        reduce(DataFrame.union, attempts)
+        .groupBy("kind", "crawl_id", "target")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.max("attempt")["status"].alias("last_status"),
+            F.max("attempt")["fetched_at"].alias("last_tried_at"),
+            F.count_if("answered").alias("answers"),
+        )
+        .where(F.col("answers") == 0)
+        .drop("answers")
+    )

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textwarden.collectors import api, blog, forum
+from textwarden.collectors import blog
+from textwarden.collectors.rules import DEFAULTS, is_bad_listing
 from textwarden.operators.cleaning import parse_created_at
 from textwarden.plans.collection import audits, jobs, listings
 from textwarden.schemas import RECORD_FIELDS
@@ -10,12 +11,16 @@ from textwarden.sources.inputs import Inputs
 from textwarden.sources.warehouse import Warehouse
 
 
-def _collect(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+def _collect(spark: SparkSession, data_dir: str, collector: str) -> DataFrame:
     raw = Warehouse.scratch(spark).raw
-    jobs.collect(source, Inputs(spark, data_dir), raw)
+    jobs.collect(Inputs(spark, data_dir), raw, names=[collector])
     return parse_created_at(raw.read().select(*RECORD_FIELDS))
 
 
+def _all_candidates(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [collector(Inputs(spark, data_dir), DEFAULTS) for collector in jobs.COLLECTORS.values()]
+
+
 def _payload_items(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return audits.payload_items(inputs.read("api_pages"), inputs.read("forum_pages"))
@@ -23,29 +28,46 @@ def _payload_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_api_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the API's recent articles with the text of their pages, and return the records."""
-    return _collect(spark, data_dir, api.SOURCE)
+    return _collect(spark, data_dir, "api")
 
 
 def collect_forum_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the forum's recent posts, and return the records."""
-    return _collect(spark, data_dir, forum.SOURCE)
+    return _collect(spark, data_dir, "forum")
 
 
 def collect_blog_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the articles of the blog's recent day archives, and return the records."""
-    return _collect(spark, data_dir, blog.SOURCE)
+    return _collect(spark, data_dir, "blog")
+
+
+def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that a run of all collectors would land, for a look before anything is stored."""
+    return jobs.kept_records(*_all_candidates(spark, data_dir)).select(*RECORD_FIELDS)
+
+
+def html_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry of the blog's archives as it stands there: id, title, link and summary."""
+    entries = blog.archive_entries(Inputs(spark, data_dir).read_spread("blog_pages"))
+    return entries.where(~is_bad_listing()).drop("crawl_id", "fetched_at")
+
+
+def normalise_html(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The author, tags, time and text of every fetched blog page, earlier fetches included."""
+    fields = blog.page_fields(Inputs(spark, data_dir).read_spread("article_pages"))
+    return fields.dropna(subset=["content"]).drop("has_page")
 
 
 def rejected_api_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the skipped API articles as dead letters, and return each with its reason."""
     table = jobs.dead_letter_table(Warehouse.scratch(spark))
-    jobs.store_dead_letters(jobs.candidates_of(api.SOURCE, Inputs(spark, data_dir)), table)
+    jobs.store_dead_letters(jobs.from_api(Inputs(spark, data_dir)), table)
     return table.read().drop("payload")
 
 
 def html_paragraph_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paragraph text of arbitrary web pages, and whether it is long enough to keep."""
-    return jobs.paragraph_texts(Inputs(spark, data_dir).read("pages"))
+    return jobs.paragraph_texts(Inputs(spark, data_dir).read_spread("pages"))
 
 
 def attribute_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +82,7 @@ def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blog_markup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many blog pages lack each needed element, per day; a jump means a new layout."""
-    return audits.missing_blog_markup(Inputs(spark, data_dir).read("article_pages"))
+    return audits.missing_blog_markup(Inputs(spark, data_dir).read_spread("article_pages"))
 
 
 def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,13 +93,12 @@ def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forum_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every listed forum post, per day and channel."""
-    return audits.post_outcomes(jobs.candidates_of(forum.SOURCE, Inputs(spark, data_dir)))
+    return audits.post_outcomes(jobs.from_forum(Inputs(spark, data_dir)))
 
 
 def reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every listed item of all three sources, per source and day."""
-    inputs = Inputs(spark, data_dir)
-    return audits.item_outcomes(*(jobs.candidates_of(source, inputs) for source in jobs.SOURCES))
+    return audits.item_outcomes(*_all_candidates(spark, data_dir))
 
 
 def unseen_article_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +107,12 @@ def unseen_article_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.unseen_articles(inputs.read("api_pages"), inputs.read("text_table"))
 
 
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings and articles that a crawl asked for and never got, to be fetched again."""
+    tables = ("api_pages", "forum_pages", "blog_pages", "article_pages")
+    return listings.unanswered_requests(*map(Inputs(spark, data_dir).read, tables))
+
+
 def crossposted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forum posts listed in several channels, with the channels that deduplication would lose."""
     return listings.crossposts(Inputs(spark, data_dir).read("forum_pages"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textwarden.operators.matching import Matcher
-from textwarden.plans.enrichment import edits, enriched_table, occurrences
+from textwarden.plans.enrichment import disguises, edits, enriched_table, occurrences
 from textwarden.schemas import MATCH_FIELDS
 from textwarden.sources.inputs import Inputs
 from textwarden.sources.lexicon_files import current_lexicon, readable_revisions
@@ -34,14 +34,14 @@ def threat_match_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches of the watchlist's thousands of hosts, handles and names."""
     inputs = Inputs(spark, data_dir)
-    matches = inputs.matcher("watchlist").match(inputs.read("text_table"))
+    matches = inputs.matcher("watchlist").match(inputs.read_spread("text_table"))
     return matches.select("id", "source", *MATCH_FIELDS)
 
 
 def match_whole_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which matches stand as whole words, and which only occur inside longer ones."""
     inputs = Inputs(spark, data_dir)
-    return occurrences.whole_word_matches(inputs.read("text_table"), inputs.matcher())
+    return occurrences.whole_word_matches(inputs.read_spread("text_table"), inputs.matcher())
 
 
 def match_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +50,13 @@ def match_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return occurrences.field_matches(inputs.read("text_table"), inputs.matcher())
 
 
+def match_disguised(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keywords that slip past literal matching through odd spacing, accents or look-alikes."""
+    inputs = Inputs(spark, data_dir)
+    documents, lexicon = inputs.read_spread("text_table"), inputs.read("threat_mapping")
+    return disguises.disguised_matches(documents, lexicon)
+
+
 def match_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occurrence of a keyword with the text around it, for a quick review."""
     inputs = Inputs(spark, data_dir)

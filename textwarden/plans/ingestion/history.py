@@ -63,7 +63,8 @@ def document_versions(raw_records: DataFrame) -> DataFrame:
     are worked out on digests, and only each one's first delivery is joined back for its text.
     """
     deliveries = drop_incomplete(raw_records)
-    digests = deliveries.select("id", *DELIVERY_ORDER, fingerprint("title", "content").alias("digest"))
+    digest = fingerprint("title", "content")
+    digests = deliveries.select("id", *DELIVERY_ORDER, digest.alias("digest"))
     differs = ~F.col("digest").eqNullSafe(F.col("previous"))
     numbered = (
         Sequences.of(digests, ["id"], DELIVERY_ORDER)

@@ -5,12 +5,12 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from textwarden.collectors import api, blog
-from textwarden.collectors.rules import ID_SEPARATOR, PLACEHOLDER_ITEM, CollectorSettings
+from textwarden.collectors.rules import DEFAULTS, ID_SEPARATOR, PLACEHOLDER_ITEM, CollectorSettings
 from textwarden.functions.evaluation import once
 from textwarden.functions.text import is_empty
 from textwarden.functions.times import parse_iso_time, utc_date
 from textwarden.operators.cleaning import is_complete
+from textwarden.operators.joins import lookup
 from textwarden.schemas import DATE, INPUT_TABLES, LONG, STRINGS, struct
 from textwarden.scratch import materialise
 from textwarden.sources.chunk_files import parse_files
@@ -52,7 +52,7 @@ def _record_checks(settings: CollectorSettings) -> dict[str, Column]:
     """Each check by name, true where a record fails it. ``created`` is the parsed time."""
     document_id, source, created = F.col("id"), F.col("source"), F.col("created")
     prefix = F.concat(source, F.lit(ID_SEPARATOR))
-    has_minimum = source.isin(api.SOURCE, blog.SOURCE)
+    has_minimum = source.isin(settings.api_source, settings.blog_source)
     return {
         "missing_id": document_id.isNull(),
         "missing_source": source.isNull(),
@@ -74,7 +74,7 @@ def failed_records_table(warehouse: Warehouse) -> KeyedTable:
 
 
 def check_records(
-    raw_records: DataFrame, quarantine: KeyedTable, settings: CollectorSettings = CollectorSettings()
+    raw_records: DataFrame, quarantine: KeyedTable, settings: CollectorSettings = DEFAULTS
 ) -> dict[str, int]:
     """Copy the records that fail any check to the quarantine; return the failures per check."""
     checks = _record_checks(settings)
@@ -95,21 +95,28 @@ def check_records(
 
 
 def colliding_ids(raw_records: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ids that were seen with several urls, whose records would overwrite one another."""
+    """The ids that were seen with several urls, whose records would overwrite one another.
+
+    Few ids collide. They are found first, and only their rows go into the distinct counts.
+    """
     fields = ("id", "article_url", "author")
-    landed = raw_records.select(*fields, "record_id").distinct()
-    pooled = landed.unionByName(stored.select(*fields), allowMissingColumns=True)
+    pooled = (
+        raw_records.select(*fields, "record_id")
+        .unionByName(stored.select(*fields), allowMissingColumns=True)
+        .dropna(subset=["id", "article_url"])
+    )
+    urls = pooled.select("id", "article_url").distinct()
+    colliding = urls.groupBy("id").agg(F.count("*").alias("url_count")).where("url_count > 1")
+    stored_rows = F.count_if(F.isnull("record_id"))
     return (
-        pooled.dropna(subset=["id", "article_url"])
-        .groupBy("id")
+        lookup(pooled, colliding, ["id"], "inner")
+        .groupBy("id", "url_count")
         .agg(
-            F.count_distinct("article_url").alias("url_count"),
-            F.count("*").alias("record_count"),
+            (F.count_distinct("record_id") + stored_rows).alias("record_count"),
             F.count_distinct("author").alias("author_count"),
             F.min("article_url").alias("example_url"),
-            F.bool_or(F.isnull("record_id")).alias("stored"),
+            (stored_rows > 0).alias("stored"),
         )
-        .where(F.col("url_count") > 1)
     )
 
 

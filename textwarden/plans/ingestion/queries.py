@@ -5,18 +5,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textwarden.functions.times import utc_date
 from textwarden.operators.cleaning import latest_documents
+from textwarden.operators.parallelism import spread
 from textwarden.plans.ingestion import history, lexicon, profiles, quality, text
 from textwarden.schemas import RECORD_FIELDS
 from textwarden.sources.chunk_files import parse_files, records_of
 from textwarden.sources.inputs import Inputs
 from textwarden.sources.warehouse import Warehouse
 
+# The day of a data folder's seventh daily run.
+FIRST_WEEK_END = date(2025, 3, 7)
+
 
 def land_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the records to a raw folder by source and day, and return them as read back."""
-    raw = Warehouse.scratch(spark).raw
-    raw.land(Inputs(spark, data_dir).read("raw_records"), collected_at="collected_at")
+    records, raw = Inputs(spark, data_dir).read("raw_records"), Warehouse.scratch(spark).raw
+    raw.land(spread(records, "source", utc_date("collected_at")), collected_at="collected_at")
     return raw.read().select("ingest_date", *RECORD_FIELDS)
 
 
@@ -82,7 +87,7 @@ def text_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.document_versions(Inputs(spark, data_dir).read("raw_records"))
 
 
-def text_table_as_of(spark: SparkSession, data_dir: str, day: date = date(2025, 3, 7)) -> DataFrame:
+def text_table_as_of(spark: SparkSession, data_dir: str, day: date = FIRST_WEEK_END) -> DataFrame:
     """Store all daily runs, and return the text table as it stood at the end of one day."""
     inputs = Inputs(spark, data_dir)
     runs = history.RunHistory.in_warehouse(Warehouse.scratch(spark))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from textwarden.functions.text import fingerprint
 from textwarden.operators.cleaning import DELIVERY_ORDER, drop_incomplete, latest_documents
+from textwarden.operators.joins import prefilter
 from textwarden.operators.upsert import upsert
 from textwarden.schemas import DOCUMENT, RECORD_FIELDS, STRING, struct
 from textwarden.sources.chunk_files import FILE_ORDER, ChunkFolder, parse_files, records_of
@@ -39,10 +40,10 @@ def ingest_chunks(chunks: ChunkFolder, table: KeyedTable) -> int:
 def changed_documents(stored: DataFrame, raw_records: DataFrame) -> DataFrame:
     """Each id's last delivery if it is new (``change`` is insert) or differs (update).
 
-    The stored documents cross the shuffle as digests, not with their text.
+    Stored documents cross the shuffle as digests, never with their text.
     """
     digest = fingerprint(*RECORD_FIELDS)
-    digests = stored.select("id", digest.alias("stored_digest"))
+    digests = prefilter(stored, raw_records, ["id"]).select("id", digest.alias("stored_digest"))
     compared = latest_documents(raw_records).join(digests, "id", "left")
     change = F.when(F.isnull("stored_digest"), "insert").otherwise("update")
     changed = compared.where(~digest.eqNullSafe(F.col("stored_digest")))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textwarden.functions.text import words
+from textwarden.operators.joins import prefilter
 from textwarden.operators.labels import latest_labels
 from textwarden.scratch import materialise
 
@@ -33,6 +34,13 @@ def _with_words(documents: DataFrame) -> DataFrame:
     return documents.withColumn("words", F.array_append(F.array_distinct(words("content")), ""))
 
 
+def _training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    texts = _with_words(prefilter(documents, labels, ["id"])).select("id", "words")
+    # Labelled rows are a sliver of each scan task. Rebalancing them saves tasks in every iteration.
+    examples = texts.join(labels, "id").hint("rebalance", "id").sortWithinPartitions("id")
+    return materialise(examples.select("words", "label"))
+
+
 @dataclass(frozen=True)
 class TextClassifier:
     """Elastic-net logistic regression on the set of words in a document's content."""
@@ -40,13 +48,13 @@ class TextClassifier:
     model: PipelineModel
 
     @classmethod
-    def train(cls, examples: DataFrame, path: str) -> TextClassifier | None:
-        """Learn from the train rows of ``labelled_examples``, and save the model to a new folder.
+    def train(cls, documents: DataFrame, labels: DataFrame, path: str) -> TextClassifier | None:
+        """Learn from the train rows of ``split_labels``, and save the model to a new folder.
 
         Without train rows nothing is saved and the result is ``None``.
         """
-        rows = examples.where(F.col("split") == "train")
-        size, labels = rows.agg(F.count("*"), F.sort_array(F.collect_set("label"))).first()
+        rows = _training_rows(documents, labels.where(F.col("split") == "train"))
+        size, names = rows.agg(F.count("*"), F.sort_array(F.collect_set("label"))).first()
         if not size:
             log.warning("there are no train rows, so no model was written to %s", path)
             return None
@@ -64,10 +72,10 @@ class TextClassifier:
                 standardization=False,
                 maxIter=_ITERATIONS,
             ),
-            IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
+            IndexToString(inputCol="prediction", outputCol="predicted", labels=names),
         ]
-        index = (F.array_position(F.lit(labels), F.col("label")) - 1).cast("double")
-        Pipeline(stages=stages).fit(_with_words(rows).withColumn("label_index", index)).save(path)
+        index = (F.array_position(F.lit(names), F.col("label")) - 1).cast("double")
+        Pipeline(stages=stages).fit(rows.withColumn("label_index", index)).save(path)
         # The fitted model holds the session through its training summary, and Spark can't send a
         # session that has observed metrics to executors. The saved model has no summary.
         return cls.load(path)
@@ -88,57 +96,51 @@ class TextClassifier:
         )
 
 
-def labelled_examples(
-    documents: DataFrame, reviews: DataFrame, label: str, test_from: datetime
-) -> DataFrame:
-    """The reviewed documents with their ``label`` as text, and their ``split``.
+def split_labels(reviews: DataFrame, label: str, test_from: datetime) -> DataFrame:
+    """Each reviewed id with its latest ``label``, as text, and its ``split``.
 
     Those last reviewed from ``test_from`` on are test rows, as the future would be in real use.
     """
     split = F.when(F.col("reviewed_at") < F.lit(test_from), "train").otherwise("test")
-    reviewed = documents.join(latest_labels(reviews, label), "id")
-    return materialise(
-        reviewed.select("id", "content", F.col(label).cast("string").alias("label"), split.alias("split"))
-    )
+    columns = "id", split.alias("split"), F.col(label).cast("string").alias("label")
+    return materialise(latest_labels(reviews, label).select(*columns))
 
 
-def with_split(results: DataFrame, examples: DataFrame) -> DataFrame:
-    """Add each id's ``split``, which is "unlabelled" for those that are not among the examples."""
-    joined = results.join(examples.select("id", "split"), "id", "left").fillna({"split": "unlabelled"})
-    return joined.select("id", "split", *results.drop("id").columns)
+def with_labels(predictions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Store predictions with each id's ``split`` and ``label``, to be both measured and used."""
+    joined = predictions.join(labels, "id", "left").fillna({"split": "unlabelled"})
+    return materialise(joined.select(*labels.columns, *predictions.drop("id").columns))
 
 
 def score_threats(documents: DataFrame, classifier: TextClassifier | None) -> DataFrame:
-    """Add ``threat_score``, the probability of a true verdict; one half without a classifier."""
+    """Each id's ``threat_score``, the probability of a true verdict; one half without a model."""
     if classifier is None:
-        return documents.withColumn("threat_score", F.lit(0.5))
+        return documents.select("id", F.lit(0.5).alias("threat_score"))
     score = F.zeroifnull(F.try_element_at("probabilities", F.lit("true")))
-    return classifier.classify(documents).select(*documents.columns, score.alias("threat_score"))
+    return classifier.classify(documents).select("id", score.alias("threat_score"))
 
 
 def detect_emotions(documents: DataFrame, classifier: TextClassifier | None) -> DataFrame:
-    """Add the likeliest ``emotion``; null without a classifier."""
+    """Each id's likeliest ``emotion``; null without a model."""
     if classifier is None:
-        return documents.withColumn("emotion", F.lit(None).cast("string"))
-    return classifier.classify(documents).select(*documents.columns, F.col("predicted").alias("emotion"))
+        return documents.select("id", F.lit(None).cast("string").alias("emotion"))
+    return classifier.classify(documents).select("id", F.col("predicted").alias("emotion"))
 
 
-def threat_quality(examples: DataFrame, classifier: TextClassifier | None) -> float | None:
+def threat_quality(scores: DataFrame) -> float | None:
     """The area under the ROC curve on the test rows; ``None`` unless they have both verdicts."""
-    held_out = examples.where(F.col("split") == "test")
+    verdict = (F.col("label") == "true").cast("double")
+    held_out = scores.where(F.col("split") == "test").withColumn("label", verdict)
     area = None
     if held_out.agg(F.min("label") != F.max("label")).first()[0]:
-        scored = score_threats(held_out, classifier).select(
-            "threat_score", (F.col("label") == "true").cast("double").alias("label")
-        )
-        area = BinaryClassificationEvaluator(rawPredictionCol="threat_score").evaluate(scored)
+        area = BinaryClassificationEvaluator(rawPredictionCol="threat_score").evaluate(held_out)
     log.info("threat classifier: area under the ROC curve on test rows is %s", area)
     return area
 
 
-def emotion_quality(examples: DataFrame, classifier: TextClassifier | None) -> float | None:
+def emotion_quality(emotions: DataFrame) -> float | None:
     """The share of test rows that get the analysts' label; ``None`` if there are none."""
-    detected = detect_emotions(examples.where(F.col("split") == "test"), classifier)
-    accuracy = detected.agg(F.avg(F.col("emotion").eqNullSafe(F.col("label")).cast("int"))).first()[0]
+    is_right = F.col("emotion").eqNullSafe(F.col("label")).cast("int")
+    accuracy = emotions.where(F.col("split") == "test").agg(F.avg(is_right)).first()[0]
     log.info("emotion detection: accuracy on test rows is %s", accuracy)
     return accuracy

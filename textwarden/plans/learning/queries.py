@@ -1,5 +1,6 @@
 """Learned enrichment, run on a data folder."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,31 +15,34 @@ from textwarden.sources.warehouse import Warehouse
 TEST_FROM = datetime(2025, 2, 15, tzinfo=UTC)
 
 
+def _learn(
+    inputs: Inputs, label: str, predict: Callable[[DataFrame, TextClassifier | None], DataFrame]
+) -> DataFrame:
+    documents = inputs.read_spread("text_table")
+    labels = classifiers.split_labels(inputs.read("review_labels"), label, TEST_FROM)
+    path = Warehouse.scratch(inputs.spark).path(f"models/{label}")
+    classifier = TextClassifier.train(documents, labels, path)
+    return classifiers.with_labels(predict(documents, classifier), labels)
+
+
 def threat_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the analysts' verdicts, save the model, and score every document."""
-    inputs = Inputs(spark, data_dir)
-    documents, reviews = inputs.read("text_table"), inputs.read("review_labels")
-    examples = classifiers.labelled_examples(documents, reviews, "is_threat", TEST_FROM)
-    classifier = TextClassifier.train(examples, Warehouse.scratch(spark).path("models/threats"))
-    classifiers.threat_quality(examples, classifier)
-    scores = classifiers.score_threats(documents, classifier).select("id", "threat_score")
-    return classifiers.with_split(scores, examples)
+    scores = _learn(Inputs(spark, data_dir), "is_threat", classifiers.score_threats)
+    classifiers.threat_quality(scores)
+    return scores.drop("label")
 
 
 def emotion_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the analysts' emotion labels, save the model, and label every document."""
-    inputs = Inputs(spark, data_dir)
-    documents, reviews = inputs.read("text_table"), inputs.read("review_labels")
-    examples = classifiers.labelled_examples(documents, reviews, "emotion", TEST_FROM)
-    classifier = TextClassifier.train(examples, Warehouse.scratch(spark).path("models/emotions"))
-    classifiers.emotion_quality(examples, classifier)
-    emotions = classifiers.detect_emotions(documents, classifier).select("id", "emotion")
-    return classifiers.with_split(emotions, examples)
+    emotions = _learn(Inputs(spark, data_dir), "emotion", classifiers.detect_emotions)
+    classifiers.emotion_quality(emotions)
+    return emotions.drop("label")
 
 
 def topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn eight topics, save them with their leading words, and return each document's mix."""
-    documents, warehouse = Inputs(spark, data_dir).read("text_table"), Warehouse.scratch(spark)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    documents = inputs.read_spread("text_table")
     model = TopicModel.fit(documents)
     model.save(warehouse.path("models/topics"))
     leading_words = model.leading_words()
@@ -48,4 +52,4 @@ def topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_linking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mention of a person, organisation or product, linked across its spellings."""
-    return entities.link_entities(Inputs(spark, data_dir).read("text_table"))
+    return entities.link_entities(Inputs(spark, data_dir).read_spread("text_table"))

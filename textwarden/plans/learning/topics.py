@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from textwarden.functions.evaluation import once
 from textwarden.functions.text import words
-from textwarden.operators.parallelism import spread
 
 TOPICS = 8
 
@@ -32,7 +31,7 @@ _MIN_BATCH_DOCUMENTS = 3_000
 
 def _with_words(documents: DataFrame) -> DataFrame:
     # Counting each word once keeps a few very long texts from deciding the topics.
-    return spread(documents).withColumn("words", F.array_distinct(words("content")))
+    return documents.withColumn("words", F.array_distinct(words("content")))
 
 
 def _fit_vocabulary(texts: DataFrame, size: int) -> CountVectorizerModel:
@@ -92,7 +91,8 @@ class TopicModel:
         """Each id's leading ``topic`` and the ``weights`` of all; even without any known word."""
         inferred = self.model.transform(_with_words(documents.select("id", "content")))
         mix = F.col("mix")
-        weights = F.when(F.array_max(mix) > 0, mix).otherwise(F.array_repeat(1 / F.size(mix), F.size(mix)))
+        even = F.array_repeat(1 / F.size(mix), F.size(mix))
+        weights = F.when(F.array_max(mix) > 0, mix).otherwise(even)
         topic = F.array_position(weights, F.array_max(weights)).cast("int") - 1
         mixes = inferred.select("id", once(mix=vector_to_array("topicDistribution")))
         return mixes.select("id", topic.alias("topic"), weights.alias("weights"))

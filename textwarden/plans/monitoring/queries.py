@@ -21,5 +21,6 @@ def monitor_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     warehouse.text.copy_from(inputs.read("text_table"))
     warehouse.chunks.restore(inputs.read("raw_files"))
-    reports = runs.monitor(warehouse.chunks, inputs.read("mapping_files"), warehouse, END_OF_HISTORY)
+    revisions = inputs.read("mapping_files")
+    reports = runs.monitor(warehouse.chunks, revisions, warehouse, END_OF_HISTORY)
     return reports["daily_threat_counts"]

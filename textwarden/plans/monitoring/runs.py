@@ -7,9 +7,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from textwarden.collectors.rules import CollectorSettings
+from textwarden.collectors.rules import DEFAULTS, CollectorSettings
 from textwarden.operators.matching import Matcher
-from textwarden.plans.collection.jobs import SOURCES, collect
+from textwarden.plans.collection.jobs import collect
 from textwarden.plans.enrichment.enriched_table import lexicon_changes, register, rescan
 from textwarden.plans.ingestion.lexicon import reload_lexicon
 from textwarden.plans.ingestion.text import ingest, ingest_chunks
@@ -19,6 +19,7 @@ from textwarden.sources.inputs import Inputs
 from textwarden.sources.landing import LISTING_ORDER
 from textwarden.sources.warehouse import Warehouse
 from textwarden.streaming.enrichment import follow_text_table
+from textwarden.streaming.ingestion import ingest_files
 from textwarden.streaming.runner import StreamRunner
 
 log = logging.getLogger(__name__)
@@ -44,18 +45,25 @@ def collect_and_load(
     inputs: Inputs,
     revisions: DataFrame,
     warehouse: Warehouse,
-    settings: CollectorSettings = CollectorSettings(),
+    settings: CollectorSettings = DEFAULTS,
 ) -> None:
     """Land the records of all sources, ingest the raw folder, and reload the lexicon."""
-    for source in SOURCES:
-        with stage(f"collect {source}"):
-            collect(source, inputs, warehouse.raw, settings)
+    with stage("collect"):
+        collect(inputs, warehouse.raw, settings)
     with stage("ingest records"):
         ingest(warehouse.raw.read(), warehouse.text, LISTING_ORDER)
     with stage("reload lexicon"):
         reload_lexicon(revisions, warehouse.lexicon)
 
 
+def ingest_new_files(
+    chunks: ChunkFolder, warehouse: Warehouse, interval: str | None = None
+) -> None:
+    """Upsert the files that no earlier call has read into the text table, as they turn up."""
+    runner = StreamRunner(warehouse.checkpoint("ingestion"), interval)
+    ingest_files(chunks.stream(), warehouse.text, warehouse.corrupt_files, runner)
+
+
 def update_enriched(warehouse: Warehouse, interval: str | None = None) -> None:
     """Bring the enriched table up to the stored lexicon, then stream what the text table gained.
 

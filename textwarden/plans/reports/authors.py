@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textwarden.functions.text import words
 from textwarden.functions.times import MICROS_PER_HOUR
 from textwarden.operators.matching import Matcher
 from textwarden.operators.sequences import Sequences
@@ -59,7 +60,8 @@ def repeat_offences(
 
     def event(time: Column, delta: int) -> Column:
         # Ordering by ``turn`` includes both ends of the period, and all ties.
-        return F.struct(time.alias("time"), F.lit(-delta).alias("turn"), F.lit(delta).alias("delta"))
+        turn = F.lit(-delta).alias("turn")
+        return F.struct(time.alias("time"), turn, F.lit(delta).alias("delta"))
 
     time = F.unix_micros("created_at_utc")
     life = F.array(event(time, 1), event(time, 0), event(time + hours * MICROS_PER_HOUR, -1))
@@ -69,3 +71,24 @@ def repeat_offences(
     return counted.where((F.col("delta") == 0) & (F.col("flagged_in_week") >= at_least)).select(
         "id", *AUTHOR_KEY, F.timestamp_micros("time").alias("created_at_utc"), "flagged_in_week"
     )
+
+
+def copied_texts(documents: DataFrame, matcher: Matcher) -> DataFrame:
+    """Per flagged text that stands under several ids: how far and for how long it was spread.
+
+    Texts are the same if their words are, whatever the case, spacing and punctuation. They are
+    grouped by digest, and each task sums a text's copies per author before the shuffle.
+    """
+    digest = F.sha2(F.array_join(words("content"), " "), 256)
+    return (
+        matcher.flagged(documents)
+        .groupBy(digest.alias("text_digest"))
+        .agg(
+            F.count("*").alias("documents"),
+            F.count_distinct("author").alias("authors"),
+            F.min("created_at_utc").alias("first_seen"),
+            F.max("created_at_utc").alias("last_seen"),
+            F.min("id").alias("example_id"),
+        )
+        .where(F.col("documents") > 1)
+    )

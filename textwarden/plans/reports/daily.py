@@ -9,6 +9,7 @@ from textwarden.functions.ratios import rounded_ratio
 from textwarden.functions.times import utc_date
 from textwarden.operators.cleaning import DELIVERY_ORDER, clean
 from textwarden.operators.dedupe import last_per_key
+from textwarden.operators.joins import prefilter
 from textwarden.operators.matching import Matcher
 from textwarden.scratch import materialise
 from textwarden.sources.keyed_table import KeyedTable
@@ -24,8 +25,8 @@ def event_date() -> Column:
 
 def threat_counts(enriched: DataFrame) -> DataFrame:
     """The number of matches per day, source and category."""
-    matches = enriched.where(F.isnotnull("category"))
-    return matches.groupBy(event_date(), "source", "category").agg(F.count("*").alias("threat_count"))
+    groups = enriched.where(F.isnotnull("category")).groupBy(event_date(), "source", "category")
+    return groups.agg(F.count("*").alias("threat_count"))
 
 
 def threat_ratio(enriched: DataFrame) -> DataFrame:
@@ -74,7 +75,8 @@ def _count_changes(stored: DataFrame, raw_records: DataFrame, matcher: Matcher)
 
     deliveries = clean(raw_records)
     arrived = last_per_key(categorised(deliveries, *DELIVERY_ORDER), ["id"], DELIVERY_ORDER)
-    replaced = categorised(stored.join(deliveries.select("id").distinct(), "id", "left_semi"))
+    flagged = categorised(prefilter(stored, raw_records, ["id"])).where(F.size("categories") > 0)
+    replaced = flagged.join(deliveries.select("id").distinct(), "id")
     return deltas(arrived, 1).union(deltas(replaced, -1))
 
 
@@ -83,8 +85,9 @@ def refresh_counts(
 ) -> DataFrame:
     """Correct the count report over ``stored`` for new deliveries; return the counts that changed.
 
-    Only delivered documents and the rows they replace are matched. Groups that fall to zero leave
-    the report. Call it once per set of deliveries, with the documents as they were before.
+    Delivered documents add their matches and the rows they replace take theirs away; no text is
+    shuffled. Groups that fall to zero leave the report. Call it once per set of deliveries, with
+    the documents as they were before.
     """
     before = report.read().withColumnRenamed("threat_count", "old_count")
     old_count = F.zeroifnull(F.sum("old_count"))
@@ -96,5 +99,5 @@ def refresh_counts(
             (old_count + F.zeroifnull(F.sum("delta"))).alias("new_count"),
         )
     )
-    report.replace(counts.where(F.col("new_count") > 0).withColumnRenamed("new_count", "threat_count"))
+    report.replace(counts.where("new_count > 0").withColumnRenamed("new_count", "threat_count"))
     return counts.where(F.col("old_count") != F.col("new_count"))

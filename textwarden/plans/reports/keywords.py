@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textwarden.functions.text import words
+from textwarden.operators.joins import prefilter
 from textwarden.operators.labels import latest_labels
 from textwarden.operators.matching import Matcher, distinct_keywords
 from textwarden.scratch import materialise
@@ -32,7 +33,8 @@ def cooccurrence(documents: DataFrame, matcher: Matcher) -> DataFrame:
     Documents with the same keywords are counted together first, so pairs are formed per distinct
     keyword list, and only pairs that the result holds. The lexicon bounds each window group.
     """
-    lists = matcher.with_keywords(documents).where(F.size("keywords") > 0).groupBy("keywords").count()
+    flagged = matcher.with_keywords(documents).where(F.size("keywords") > 0)
+    lists = flagged.groupBy("keywords").count()
     # A keyword also pairs with itself, which counts its own documents in the same pass.
     partners = F.slice("keywords", F.col("index") + 1, F.size("keywords"))
     pairs = (
@@ -50,14 +52,18 @@ def cooccurrence(documents: DataFrame, matcher: Matcher) -> DataFrame:
     )
 
 
+def _judged(documents: DataFrame, matcher: Matcher, reviews: DataFrame) -> DataFrame:
+    """The documents that have a verdict, with their ``keywords`` in place of the content."""
+    matched = matcher.with_keywords(prefilter(documents, reviews, ["id"])).drop("content")
+    return matched.join(latest_labels(reviews, "is_threat"), "id")
+
+
 def precision_and_recall(documents: DataFrame, lexicon: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per keyword, how it fares against the analysts' latest verdicts."""
-    judged = documents.join(latest_labels(reviews, "is_threat"), "id")
     # Each document also counts under a null keyword, which gives the total of true verdicts.
     keyword = F.explode(F.array_append("keywords", F.lit(None).cast("string")))
     counts = materialise(
-        Matcher(lexicon)
-        .with_keywords(judged)
+        _judged(documents, Matcher(lexicon), reviews)
         .withColumn("keyword", keyword)
         .groupBy("keyword")
         .agg(F.count("*").alias("reviewed"), F.count_if("is_threat").alias("confirmed"))
@@ -72,6 +78,12 @@ def precision_and_recall(documents: DataFrame, lexicon: DataFrame, reviews: Data
     )
 
 
+def misses(documents: DataFrame, matcher: Matcher, reviews: DataFrame) -> DataFrame:
+    """The documents that analysts last judged to be threats, though they hold no keyword."""
+    unflagged = _judged(documents, matcher, reviews).where(F.size("keywords") == 0)
+    return unflagged.where("is_threat").select("id", "source", "author", "title", "reviewed_at")
+
+
 def suggestions(
     documents: DataFrame, lexicon: DataFrame, how_many: int = 100, min_flagged: int = 5
 ) -> DataFrame:

@@ -86,10 +86,17 @@ def keyword_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.precision_and_recall(*tables)
 
 
+def missed_threats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed threats that no keyword flags: the reading list for extending the lexicon."""
+    inputs = Inputs(spark, data_dir)
+    documents, reviews = inputs.read("text_table"), inputs.read("review_labels")
+    return keywords.misses(documents, inputs.matcher(), reviews)
+
+
 def keyword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred words most typical of flagged documents that the lexicon doesn't have yet."""
     inputs = Inputs(spark, data_dir)
-    return keywords.suggestions(inputs.read("text_table"), inputs.read("threat_mapping"))
+    return keywords.suggestions(inputs.read_spread("text_table"), inputs.read("threat_mapping"))
 
 
 def threat_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +129,12 @@ def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     return authors.repeat_offences(inputs.read("text_table"), inputs.matcher())
 
 
+def copied_threats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged texts that were posted several times, so that analysts judge each only once."""
+    inputs = Inputs(spark, data_dir)
+    return authors.copied_texts(inputs.read_spread("text_table"), inputs.matcher())
+
+
 def tag_threat_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagged share of each tag or channel, compared with that of its source."""
     inputs = Inputs(spark, data_dir)

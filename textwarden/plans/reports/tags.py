@@ -64,11 +64,12 @@ def propagated_risk(
     links = rates.select("author", "tag", own_risk.alias("own_risk"))
     tagged = links.where(F.isnotnull("tag")).drop("own_risk")
 
-    authors = links.where(F.isnull("tag")).select("author", "own_risk", F.col("own_risk").alias("risk"))
+    authors = links.where(F.isnull("tag")).drop("tag").withColumn("risk", F.col("own_risk"))
     own = F.max("own_risk")
     blended = F.coalesce(own * own_weight + F.avg("tag_risk") * (1 - own_weight), own)
     for _ in range(iterations):
-        tags = lookup(tagged, authors, ["author"]).groupBy("tag").agg(F.avg("risk").alias("tag_risk"))
+        users = lookup(tagged, authors, ["author"]).groupBy("tag")
+        tags = users.agg(F.avg("risk").alias("tag_risk"))
         authors = (
             lookup(links, tags, ["tag"])
             .groupBy("author")

@@ -23,8 +23,8 @@ def _category_days(documents: DataFrame, matcher: Matcher) -> DataFrame:
     return annotated.select(category, event_date(), "author")
 
 
-def _calendar_days(first: int, last: int) -> WindowSpec:
-    return Window.partitionBy("category").orderBy(F.unix_date("event_date")).rangeBetween(first, last)
+def _calendar_days(key: str, day: str, first: int, last: int) -> WindowSpec:
+    return Window.partitionBy(key).orderBy(F.unix_date(day)).rangeBetween(first, last)
 
 
 def spikes(
@@ -37,7 +37,8 @@ def spikes(
         .agg(F.count("*").alias("documents"))
     )
     today = F.col("documents")
-    week_before = F.zeroifnull(F.sum(today).over(_calendar_days(-_WEEK, -1)))
+    earlier = _calendar_days("category", "event_date", -_WEEK, -1)
+    week_before = F.zeroifnull(F.sum(today).over(earlier))
     is_spike = (today >= min_documents) & (today * _WEEK > week_before * factor)
     return daily.withColumns({"baseline": week_before / _WEEK, "is_spike": is_spike})
 
@@ -74,9 +75,7 @@ def rising_keywords(documents: DataFrame, matcher: Matcher, per_week: int = 10)
         .groupBy(utc_week_start("created_at_utc").alias("week_start"), "keyword")
         .agg(F.count("*").alias("documents"))
     )
-    week_before = (
-        Window.partitionBy("keyword").orderBy(F.unix_date("week_start")).rangeBetween(-_WEEK, -_WEEK)
-    )
+    week_before = _calendar_days("keyword", "week_start", -_WEEK, -_WEEK)
     rise = F.col("documents") - F.col("previous_documents")
     by_rise = Window.partitionBy("week_start").orderBy(rise.desc(), "keyword")
     return (

@@ -43,7 +43,8 @@ def most_severe_documents(
         F.desc("top_severity"), F.size("keywords").desc(), "id"
     )
     placed = flagged.withColumn("place", F.row_number().over(urgency))
-    return placed.where(F.col("place") <= per_day).select("event_date", "place", *flagged.columns[1:])
+    leading = placed.where(F.col("place") <= per_day)
+    return leading.select("event_date", "place", *flagged.columns[1:])
 
 
 def match_cube(documents: DataFrame, matcher: Matcher) -> DataFrame:

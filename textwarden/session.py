@@ -15,6 +15,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy INT96 encoding, this one lets time filters skip Parquet row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -22,5 +24,6 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("textwarden").config(map={**_DEFAULTS, **(settings or {})})
+    chosen = {**_DEFAULTS, **(settings or {})}
+    builder = SparkSession.builder.appName("textwarden").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()

@@ -16,6 +16,12 @@ def full_uri(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder of that path."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it doesn't exist."""
     file_system, path = _resolve(spark, folder)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from textwarden.operators.matching import Matcher
+from textwarden.operators.parallelism import spread
 from textwarden.schemas import INPUT_TABLES
+from textwarden.sources import folders
 
 # A backlog is worked off in batches of this size, so that a failure repeats only one of them.
 _BATCH_BYTES = 256 * 1024**3
@@ -26,12 +28,22 @@ class Inputs:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        """Where the table of that name lies."""
+        return f"{self.folder}/{name}.parquet"
+
     def read(self, name: str) -> DataFrame:
         """The table as it is now."""
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
+
+    def read_spread(self, name: str) -> DataFrame:
+        """The same for work that costs much per row: even a single small file uses all cores."""
+        return spread(self.read(name), INPUT_TABLES[name].names[0])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream: first the files it has, then those that are added."""
+        if not folders.exists(self.spark, self.path(name)):
+            raise FileNotFoundError(self.path(name))
         reader = file_stream(self.spark, files_per_batch).schema(INPUT_TABLES[name])
         # A file stream refuses the path of a single file, but takes a glob that names it.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")

@@ -1,27 +1,25 @@
 """Parquet tables that take upserts and never change a file that was published."""
 
-import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from textwarden.functions.times import utc_date
-from textwarden.operators.upsert import upsert, without_stale
+from textwarden.operators.upsert import without_superseded
 from textwarden.schemas import DATE, LONG, struct
 from textwarden.sources import folders
 from textwarden.sources.inputs import file_stream
+from textwarden.sources.versions import NEW_ROWS_GLOB, Kind, Version, Versions
 
 VERSION = "table_version"
 
-# A snapshot holds the whole table and a change set the rows of one upsert. Their compacted forms
-# hold nothing new, so streams pass over them.
-_SNAPSHOT, _CHANGES, _COMPACTED = "snapshot", "changes", "-compacted"
-_VERSION_FOLDER = re.compile(rf"v(\d+)-({_SNAPSHOT}|{_CHANGES})({_COMPACTED})?")
+# What a row of a broadcast hash table takes up besides the text of its key.
+_ROW_OVERHEAD_BYTES = 64
 
 
 class ByDay(NamedTuple):
@@ -31,23 +29,19 @@ class ByDay(NamedTuple):
     time: str
 
 
-class _Version(NamedTuple):
-    number: int
-    is_snapshot: bool
-    compacted: bool
-    path: str
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """A folder of numbered versions: a snapshot, then the change sets that readers merge into it.
 
-    An upsert writes only its own rows, however large the table is. Each version is written aside
-    and published by one rename, so a failed write leaves the table as it was. A table has one
-    writer at a time.
+    An upsert writes only its own rows and doesn't read the snapshot, however large that is. Each
+    version is written aside and published by one rename, so a failed write leaves the table as it
+    was. A table has one writer at a time.
 
-    A ``key`` may have several rows, which are replaced together. With ``sequence``, an upsert
-    leaves rows that are newer by those columns in place, so data may arrive in any order.
+    A ``key``, which is never null, may have several rows; they are replaced together. With
+    ``sequence``, the rows that are greatest by those columns count, whichever were written last.
+
+    While the changed keys fit in ``max_broadcast_bytes``, reading doesn't shuffle the snapshot.
+    Beyond that it shuffles the columns that are read, until the table is compacted.
     """
 
     spark: SparkSession
@@ -57,10 +51,11 @@ class KeyedTable:
     sequence: Sequence[str] = ()
     partition: ByDay | None = None
     max_change_sets: int = 32
+    max_broadcast_bytes: int = 256 * 1024**2
 
     def exists(self) -> bool:
         """Whether any version has been published."""
-        return bool(self._versions())
+        return self._versions().snapshot is not None
 
     def read(self) -> DataFrame:
         """The current rows; none if the table doesn't exist yet."""
@@ -68,11 +63,13 @@ class KeyedTable:
 
     def read_by_day(self) -> DataFrame:
         """The current rows with the partition column, a filter on which skips whole folders."""
-        snapshot, change_sets = self._current()
-        if snapshot is None:
+        versions = self._versions()
+        if versions.snapshot is None:
             return folders.no_rows(self.spark, self._stored_schema).drop(VERSION)
-        rows = self._scan(snapshot).drop(VERSION)
-        return upsert(rows, self._merged(change_sets), self.key) if change_sets else rows
+        rows = self._scan([versions.snapshot])
+        if versions.change_sets:
+            rows = self._with_changes(rows, versions.change_sets)
+        return rows.drop(VERSION)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Every row that was or will be written, with the ``table_version`` that wrote it."""
@@ -80,16 +77,16 @@ class KeyedTable:
             file_stream(self.spark, files_per_batch)
             .schema(struct(self.schema, **{VERSION: LONG}))
             .option("recursiveFileLookup", True)
-            .parquet(f"{self.path}/v*-{{{_SNAPSHOT},{_CHANGES}}}")
+            .parquet(f"{self.path}/{NEW_ROWS_GLOB}")
         )
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, and return their number."""
-        return self._publish(rows, _SNAPSHOT, lay_out=True)
+        return self._publish(rows, Kind.SNAPSHOT, lay_out=True)
 
     def copy_from(self, rows: DataFrame) -> int:
         """Like ``replace``, but without the shuffle into day folders, which ``compact`` makes."""
-        return self._publish(rows, _SNAPSHOT)
+        return self._publish(rows, Kind.SNAPSHOT)
 
     def upsert(self, rows: DataFrame) -> int:
         """Replace or insert the keys of ``rows``, and return the number of rows written.
@@ -98,64 +95,67 @@ class KeyedTable:
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
-        snapshot, change_sets = self._current()
-        if snapshot is None:
+        versions = self._versions()
+        if versions.snapshot is None:
             return self.replace(rows)
-        if len(change_sets) >= self.max_change_sets:
-            self._publish(self._merged(change_sets), _CHANGES + _COMPACTED)
-        if self.sequence:
-            rows = without_stale(rows, self.read(), self.key, self.sequence)
-        return self._publish(rows, _CHANGES)
+        if len(versions.change_sets) >= self.max_change_sets:
+            newest = versions.worth_folding()
+            self._publish(self._merged(newest), Kind.FOLDED, since=newest[0].number)
+        return self._publish(rows, Kind.CHANGES)
 
     def compact(self) -> int:
         """Fold all change sets into a fresh snapshot. Readers see the same rows as before."""
-        return self._publish(self.read(), _SNAPSHOT + _COMPACTED, lay_out=True)
+        return self._publish(self.read(), Kind.COMPACTED, lay_out=True)
 
     def superseded_paths(self) -> list[str]:
-        """Versions that ``read`` no longer needs. They may go once every stream has read them."""
-        snapshot, change_sets = self._current()
-        return [it.path for it in self._versions() if it != snapshot and it not in change_sets]
+        """Versions that ``read`` no longer needs. A stream that has yet to read them does."""
+        return [version.path for version in sorted(self._versions().superseded)]
 
     @property
     def _stored_schema(self) -> StructType:
         day = {self.partition.name: DATE} if self.partition else {}
         return struct(self.schema, **{VERSION: LONG}, **day)
 
-    def _versions(self) -> list[_Version]:
-        found = map(_VERSION_FOLDER.fullmatch, folders.names_in(self.spark, self.path))
-        return sorted(
-            _Version(int(name[1]), name[2] == _SNAPSHOT, bool(name[3]), f"{self.path}/{name[0]}")
-            for name in found
-            if name
-        )
+    @property
+    def _order(self) -> list[str]:
+        return [*self.sequence, VERSION]
+
+    def _versions(self) -> Versions:
+        return Versions(self.path, folders.names_in(self.spark, self.path))
 
-    def _current(self) -> tuple[_Version | None, list[_Version]]:
-        snapshot, change_sets = None, []
-        for version in self._versions():
-            if version.is_snapshot:
-                snapshot, change_sets = version, []
-            elif version.compacted:
-                change_sets = [version]
-            else:
-                change_sets.append(version)
-        return snapshot, change_sets
-
-    def _scan(self, *versions: _Version) -> DataFrame:
+    def _scan(self, versions: list[Version]) -> DataFrame:
         return self.spark.read.schema(self._stored_schema).parquet(*(it.path for it in versions))
 
-    def _merged(self, change_sets: list[_Version]) -> DataFrame:
-        rows = self._scan(*change_sets)
+    def _merged(self, change_sets: list[Version]) -> DataFrame:
+        rows = self._scan(change_sets)
         if len(change_sets) == 1:
             return rows
         # A key's rows appear once per change set at most, so these window groups are small.
-        newest = F.max(VERSION).over(Window.partitionBy(*self.key))
-        return rows.withColumn("_current", F.col(VERSION) == newest).where("_current")
-
-    def _publish(self, rows: DataFrame, kind: str, *, lay_out: bool = False) -> int:
+        order = F.struct(*self._order)
+        is_last = order == F.max(order).over(Window.partitionBy(*self.key))
+        return rows.withColumn("_is_last", is_last).where("_is_last").drop("_is_last")
+
+    def _with_changes(self, snapshot: DataFrame, change_sets: list[Version]) -> DataFrame:
+        changed_keys = self._scan(change_sets).select(*self.key, *self._order)
+        if sum(version.key_bytes for version in change_sets) <= self.max_broadcast_bytes:
+            changed_keys = F.broadcast(changed_keys)
+        changes = self._merged(change_sets)
+        if self.sequence:
+            rivals = snapshot.join(changed_keys, list(self.key), "left_semi")
+            changes = without_superseded(changes, rivals, self.key, self._order)
+        unchanged = without_superseded(snapshot, changed_keys, self.key, self._order)
+        return unchanged.unionByName(changes)
+
+    def _key_bytes(self) -> Column:
+        text = F.concat_ws("", *(F.col(name).cast("string") for name in self.key))
+        return F.zeroifnull(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES))
+
+    def _publish(
+        self, rows: DataFrame, kind: Kind, *, lay_out: bool = False, since: int | None = None
+    ) -> int:
         before = self._versions()
-        number = before[-1].number + 1 if before else 1
         rows = rows.select(*self.schema.names).to(self.schema)
-        rows = rows.withColumn(VERSION, F.lit(number).cast(LONG))
+        rows = rows.withColumn(VERSION, F.lit(before.next_number).cast("long"))
         day_folders = []
         if self.partition:
             rows = rows.withColumn(self.partition.name, utc_date(self.partition.time))
@@ -166,9 +166,10 @@ class KeyedTable:
 
         staging = f"{self.path}/staging/{uuid.uuid4().hex}"
         written = Observation()
-        counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
-        counted.write.partitionBy(day_folders).parquet(staging)
-        if self._versions() != before:
+        measures = F.count("*").alias("rows"), self._key_bytes().alias("key_bytes")
+        rows.observe(written, *measures).write.partitionBy(day_folders).parquet(staging)
+        if self._versions().next_number != before.next_number:
             raise RuntimeError(f"another writer changed {self.path}; nothing was published")
-        folders.rename(self.spark, staging, f"{self.path}/v{number:08d}-{kind}")
-        return written.get["rows"]
+        size = written.get
+        folders.rename(self.spark, staging, before.next_path(kind, size["key_bytes"], since))
+        return size["rows"]

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textwarden.functions.times import utc_date
@@ -13,9 +13,14 @@ from textwarden.sources import folders
 _LISTING = struct(fetched_at=TIMESTAMP, fetch_id=LONG, item_position=INT)
 LISTING_ORDER = tuple(_LISTING.names)
 
-# Folder names can't tell a null source from an empty one, so they hold a copy of it.
+# Not every source can be a folder name, so the records keep theirs and the folders get a label.
 _FOLDERS = struct(feed=STRING, ingest_date=DATE)
 _ISO_UTC = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
+_MAX_LABEL_LENGTH = 100
+
+
+def _folder_label(text: str) -> Column:
+    return F.substring(F.regexp_replace(text, r"[^\w.-]", "_"), 1, _MAX_LABEL_LENGTH)
 
 
 @dataclass(frozen=True)
@@ -34,7 +39,7 @@ class RawFolder:
         landed = records.select(
             *RECORD_FIELDS,
             *(name for name in LISTING_ORDER if name in records.columns),
-            F.col("source").alias("feed"),
+            _folder_label("source").alias("feed"),
             utc_date(collected_at).alias("ingest_date"),
         )
         writer = landed.write.mode("append").partitionBy(*_FOLDERS.names)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textwarden.operators.cleaning import drop_incomplete
+from textwarden.operators.joins import prefilter
 from textwarden.operators.matching import Matcher
 from textwarden.schemas import LONG, STRING, struct
 from textwarden.sources.keyed_table import KeyedTable
 from textwarden.sources.warehouse import Warehouse
-from textwarden.streaming.runner import StreamRunner
+from textwarden.streaming.runner import StreamRunner, cached
 
 _KEY = ["id", "keyword"]
 _HIT = struct(id=STRING, keyword=STRING)
@@ -44,10 +45,11 @@ def raise_first_alerts(
         return matcher.with_keywords(documents).withColumn("keyword", F.explode("keywords"))
 
     def write(batch: DataFrame, _: int) -> int:
-        found = hits(drop_incomplete(batch)).groupBy(_KEY).agg(F.min("record_id").alias("record_id"))
-        old = known.read().union(alerts.read().select(_KEY))
-        return alerts.upsert(found.join(old, _KEY, "left_anti"))
+        first = F.min("record_id").alias("record_id")
+        with cached(hits(batch).groupBy(_KEY).agg(first)) as found:
+            old = prefilter(known.read().union(alerts.read().select(_KEY)), found, _KEY)
+            return alerts.upsert(found.join(old, _KEY, "left_anti"))
 
     if not known.exists():
         known.replace(hits(stored))
-    runner.run("alerts", raw_records, write)
+    runner.run("alerts", drop_incomplete(raw_records).select("record_id", "id", "content"), write)

@@ -17,6 +17,10 @@ from textwarden.sources.warehouse import TEXT_VERSION, Warehouse
 from textwarden.streaming.runner import StreamRunner
 
 
+def _document_columns(documents: DataFrame, table: KeyedTable) -> DataFrame:
+    return documents.select(*(name for name in table.schema.names if name not in MATCH_FIELDS))
+
+
 def upsert_matches(
     documents: DataFrame, matcher: Matcher, table: KeyedTable, runner: StreamRunner
 ) -> None:
@@ -28,7 +32,7 @@ def upsert_matches(
     def write(batch: DataFrame, _: int) -> int:
         return table.upsert(enrich(batch, matcher, keep_benign=False))
 
-    runner.run("enrichment", documents, write)
+    runner.run("enrichment", _document_columns(documents, table), write)
 
 
 def enriched_deliveries_table(warehouse: Warehouse) -> KeyedTable:
@@ -47,11 +51,10 @@ def keep_current(
     """
 
     def write(batch: DataFrame, _: int) -> int:
-        needed = batch.select(*(name for name in table.schema.names if name not in MATCH_FIELDS))
-        latest = last_per_key(needed, ["id"], table.sequence)
+        latest = last_per_key(batch, ["id"], table.sequence)
         return table.upsert(matcher.match(latest, keep_benign=True))
 
-    runner.run("enrichment", versions, write)
+    runner.run("enrichment", _document_columns(versions, table), write)
 
 
 def follow_text_table(
@@ -90,8 +93,9 @@ def match_by_revision(raw_records: DataFrame, timeline: DataFrame) -> DataFrame:
     started = F.isnull("saved_at") | (F.col("saved_at") <= collected_at)
     running = F.isnull("replaced_at") | (collected_at < F.col("replaced_at"))
     matches = Matcher(timeline).match(drop_incomplete(raw_records))
-    dated = lookup(matches, usable_entries(timeline), MATCH_FIELDS, "inner").where(started & running)
-    return dated.select("record_id", "id", "revision", *MATCH_FIELDS).distinct()
+    dated = lookup(matches, usable_entries(timeline), MATCH_FIELDS, "inner")
+    in_force = dated.where(started & running)
+    return in_force.select("record_id", "id", "revision", *MATCH_FIELDS).distinct()
 
 
 def follow_revisions(
@@ -101,9 +105,10 @@ def follow_revisions(
     table: KeyedTable,
     runner: StreamRunner,
 ) -> None:
-    """Match a stream of records while the lexicon changes, reading the revisions for every batch."""
+    """Match a stream of records while the lexicon changes; each batch reads the revisions."""
 
     def write(batch: DataFrame, _: int) -> int:
         return table.upsert(match_by_revision(batch, lexicon_timeline(read_revisions(), initial)))
 
-    runner.run("enrichment by revision", raw_records, write)
+    texts = raw_records.select("id", "content", *DELIVERY_ORDER)
+    runner.run("enrichment by revision", texts, write)

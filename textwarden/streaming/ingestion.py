@@ -10,7 +10,7 @@ from textwarden.schemas import DOCUMENT, LONG, TIMESTAMP, struct
 from textwarden.sources.chunk_files import FILE_ORDER, corrupt_files, parse_files, records_of
 from textwarden.sources.keyed_table import KeyedTable
 from textwarden.sources.warehouse import BY_PUBLICATION_DAY, Warehouse
-from textwarden.streaming.runner import StreamRunner
+from textwarden.streaming.runner import StreamRunner, cached
 
 log = logging.getLogger(__name__)
 
@@ -32,12 +32,9 @@ def ingest_files(
     """Upsert the records of a stream of files by id, and copy corrupt files to the quarantine."""
 
     def write(batch: DataFrame, number: int) -> int:
-        parsed = parse_files(gather(batch)).persist()
-        try:
+        with cached(parse_files(gather(batch))) as parsed:
             if corrupt := quarantine.upsert(corrupt_files(parsed)):
                 log.warning("batch %d: %d corrupt files were set aside", number, corrupt)
             return table.upsert(latest_documents(records_of(parsed), FILE_ORDER))
-        finally:
-            parsed.unpersist()
 
     runner.run("file ingestion", files, write)

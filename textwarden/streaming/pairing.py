@@ -13,7 +13,7 @@ from textwarden.functions.times import MICROS_PER_MINUTE
 from textwarden.schemas import INT, LONG, STRING, struct
 from textwarden.sources.keyed_table import KeyedTable
 from textwarden.sources.warehouse import Warehouse
-from textwarden.streaming.runner import StreamRunner
+from textwarden.streaming.runner import StreamRunner, cached
 
 _ARTICLE_KEY = ["listing_fetch_id", "item_position"]
 _PAIR = struct(listing_fetch_id=LONG, item_position=INT, page_fetch_id=LONG)
@@ -48,7 +48,7 @@ class PagePairing:
 
     A stream-to-stream outer join needs a watermark, so it would drop late rows and hold back the
     last unpaired articles. Instead, both sides are stored without their bodies, and each batch is
-    joined to what is stored.
+    joined to what is stored for the period that it covers.
     """
 
     sightings: KeyedTable
@@ -58,8 +58,10 @@ class PagePairing:
     @classmethod
     def in_warehouse(cls, warehouse: Warehouse) -> PagePairing:
         """The pairing kept in a warehouse."""
+        # With the time in the key, a filter on it reaches the files of every change set.
+        sighting_key = ["fetch_id", "item_position", "micros"]
         return cls(
-            warehouse.table("pairing/sightings", _SIGHTING, ["fetch_id", "item_position"]),
+            warehouse.table("pairing/sightings", _SIGHTING, sighting_key),
             warehouse.table("pairing/pairs", _PAIR, _PAIR.names),
         )
 
@@ -67,16 +69,13 @@ class PagePairing:
         """Read both streams and store the pairs that each batch completes."""
 
         def write(batch: DataFrame, _: int) -> int:
-            earlier = self.sightings.read()
-            batch.persist()
-            try:
+            with cached(batch):
                 self.sightings.upsert(batch)
-                of_new_articles = self._paired(_articles(batch), _pages(self.sightings.read()))
-                of_new_pages = self._paired(_articles(earlier), _pages(batch))
-                # A redone batch is already among the earlier sightings, and finds its pairs twice.
+                stored = self._stored_around(batch)
+                of_new_articles = self._paired(_articles(batch), _pages(stored))
+                of_new_pages = self._paired(_articles(stored), _pages(batch))
+                # A pair whose two sides came in this batch is found from either.
                 return self.pairs.upsert(of_new_articles.union(of_new_pages).distinct())
-            finally:
-                batch.unpersist()
 
         runner.run("page pairing", _sightings(api_pages, article_pages), write)
 
@@ -85,8 +84,17 @@ class PagePairing:
         articles = _articles(self.sightings.read()).select(*_ARTICLE_KEY, "url")
         return articles.join(self.pairs.read(), _ARTICLE_KEY, "left")
 
+    @property
+    def _deadline(self) -> int:
+        return self.deadline_minutes * MICROS_PER_MINUTE
+
+    def _stored_around(self, batch: DataFrame) -> DataFrame:
+        first, last = batch.agg(F.min("micros"), F.max("micros")).fillna(0).first()
+        in_reach = F.col("micros").between(first - self._deadline, last + self._deadline)
+        return self.sightings.read().where(in_reach)
+
     def _paired(self, articles: DataFrame, pages: DataFrame) -> DataFrame:
-        deadline = self.deadline_minutes * MICROS_PER_MINUTE
+        deadline = self._deadline
 
         def slot(micros: str) -> Column:
             return F.col(micros) - F.pmod(micros, deadline)

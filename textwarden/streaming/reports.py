@@ -53,7 +53,7 @@ def count_daily_threats(
     def write(batch: DataFrame, number: int) -> int:
         return _add_counts(report, threat_counts(matcher.match(batch)), COUNT_KEY, number)
 
-    runner.run("daily counts", documents, write)
+    runner.run("daily counts", documents.select("source", "created_at_utc", "content"), write)
 
 
 def severe_windows_table(warehouse: Warehouse) -> KeyedTable:
@@ -63,7 +63,11 @@ def severe_windows_table(warehouse: Warehouse) -> KeyedTable:
 
 
 def track_severe_windows(
-    documents: DataFrame, lexicon: DataFrame, report: KeyedTable, runner: StreamRunner, hours: int = 6
+    documents: DataFrame,
+    lexicon: DataFrame,
+    report: KeyedTable,
+    runner: StreamRunner,
+    hours: int = 6,
 ) -> None:
     """Count documents with a high or critical match per category, in windows that start hourly."""
     matcher = Matcher(lexicon.where(F.col("severity").isin("high", "critical")))
@@ -71,16 +75,19 @@ def track_severe_windows(
 
     def write(batch: DataFrame, number: int) -> int:
         windows = (
-            matcher.annotate(batch.where(F.isnotnull("created_at_utc")))
+            matcher.annotate(batch)
             .withColumn("category", F.explode(F.array_distinct("matches.category")))
             .withColumn("is_critical", F.array_contains(critical, F.col("category")))
             .groupBy(F.window("created_at_utc", f"{hours} hours", "1 hour"), "category")
-            .agg(F.count("*").alias("documents"), F.count_if("is_critical").alias("critical_documents"))
+            .agg(
+                F.count("*").alias("documents"),
+                F.count_if("is_critical").alias("critical_documents"),
+            )
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         )
         return _add_counts(report, windows.drop("window"), _WINDOW_KEY.names, number)
 
-    runner.run("severe windows", documents, write)
+    runner.run("severe windows", documents.select("created_at_utc", "content").dropna(), write)
 
 
 def batch_metrics_table(warehouse: Warehouse) -> KeyedTable:
@@ -107,7 +114,7 @@ def record_batch_metrics(
         )
         return metrics.upsert(counts.withColumn(BATCH, F.lit(number)))
 
-    runner.run("batch metrics", documents, write)
+    runner.run("batch metrics", documents.select("source", "content"), write)
 
 
 def metric_totals(batch_metrics: DataFrame) -> DataFrame:
@@ -152,10 +159,12 @@ def record_activity(
         )
         return activity.upsert(_spans(flagged, *activity.key))
 
-    runner.run("author activity", documents, write)
+    runner.run("author activity", documents.select(*AUTHOR_KEY, time, "content"), write)
 
 
-def bursts(activity: DataFrame, gap_minutes: int = BURST_GAP_MINUTES, at_least: int = 2) -> DataFrame:
+def bursts(
+    activity: DataFrame, gap_minutes: int = BURST_GAP_MINUTES, at_least: int = 2
+) -> DataFrame:
     """Runs of an author's flagged documents in which neighbours are at most the gap apart.
 
     Unlike a session window, this sees one row per slot, so the calendar bounds the work for the

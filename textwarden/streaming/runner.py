@@ -17,7 +17,7 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 @contextmanager
 def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
-    """A stream started in here keeps the setting. By default it runs a task per file it lists."""
+    """By default, a file stream runs one task per file of a batch just to look up its size."""
     before = spark.conf.get(_LISTING_TASKS)
     spark.conf.set(_LISTING_TASKS, min(int(before), spark.sparkContext.defaultParallelism))
     try:
@@ -26,6 +26,15 @@ def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_LISTING_TASKS, before)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that one batch uses several times, and release them when it is done."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @dataclass(frozen=True)
 class StreamRunner:
     """Where a stream records its progress, and for how long it runs.
@@ -38,7 +47,10 @@ class StreamRunner:
     interval: str | None = None
 
     def run(self, name: str, stream: DataFrame, write_batch: BatchWriter) -> None:
-        """Write each batch. A failure stops the stream and is raised; a restart tries again."""
+        """Write each batch. A failure stops the stream and is raised; a restart tries again.
+
+        What ``write_batch`` selects and filters doesn't reach the scan, so narrow ``stream`` first.
+        """
 
         def write_and_log(batch: DataFrame, number: int) -> None:
             log.info("%s: batch %d wrote %d rows", name, number, write_batch(batch, number))
@@ -47,7 +59,7 @@ class StreamRunner:
         writer = stream.writeStream.foreachBatch(write_and_log).trigger(**trigger)
         with _one_listing_task_per_core(stream.sparkSession):
             query = writer.option("checkpointLocation", self.checkpoint).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()

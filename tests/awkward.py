@@ -35,7 +35,7 @@ _PHRASES = (
 )
 _AUTHORS = ("hot", "hot", "hot", "hot", "Hot", "ann", "bo", "cy", "dee", "Éd", "😀", "ｚ", "", None)
 _SOURCES = ("api_example", "api_example", "forum_example", "blog_example", "a/b=c", "", None)
-_TAGS = ("news", "news", "news", "News", "grab", "one", "two", "t1", "t2", "t3", "t4", " ", "", None)
+_TAGS = (*["news"] * 3, "News", "grab", "one", "two", "t1", "t2", "t3", "t4", " ", "", None)
 _TIME_TEXTS = (
     *("2025-03-01T10:00:00", "2025-03-01T12:00:00+02:00", "2025-03-01T10:00:00.000001Z"),
     *("2025-03-06T23:30:00-05:00", "2025-03-09T02:30:00", "2025-03-08T00:00:00.5+05:30"),
@@ -53,6 +53,7 @@ _STEPS = (
 _RUN_TIMES = tuple(
     map(utc, ("2025-03-01T10:00", "2025-03-07T23:59:59.999999", "2025-03-08", "2025-03-09T10:00"))
 )
+_POST_TIMES = (1740873600, 1740873599.75, 1741000000.123456)
 _ABSENT = object()
 
 
@@ -130,6 +131,10 @@ def _api_item(pick: random.Random) -> dict:
     )
 
 
+def _api_listing(pick: random.Random) -> list[dict]:
+    return [_api_item(pick) for _ in range(pick.randint(0, 7))]
+
+
 def _forum_listing(pick: random.Random) -> dict:
     posts = [
         _present(
@@ -138,9 +143,7 @@ def _forum_listing(pick: random.Random) -> dict:
             title=pick.choice(("A title", "", _ABSENT)),
             permalink=pick.choice(("/p", None, _ABSENT)),
             selftext=_mostly(pick, _text(pick), " ", None, _ABSENT),
-            created_utc=_mostly(
-                pick, pick.choice((1740873600, 1740873599.75, 1741000000.123456)), 0, -5, None, _ABSENT
-            ),
+            created_utc=_mostly(pick, pick.choice(_POST_TIMES), 0, -5, None, _ABSENT),
         )
         for _ in range(pick.randint(0, 4))
     ]
@@ -150,7 +153,7 @@ def _forum_listing(pick: random.Random) -> dict:
 
 _BLOCKS = (
     "<p>A paragraph that is long enough to be kept, all on its own.</p>",
-    "<P\nclass=lead>Fish &amp; chips &amp;lt; &eacute;&#233;&#xE9;&#128013; &#150; &nope; a < b</P>",
+    "<P\nclass=x>Fish &amp; chips &amp;lt; &eacute;&#233;&#xE9;&#128013; &#150; &nope; a < b</P>",
     '<p><a title="a > b" href=/x>link</a><!-- <p>hidden</p> --><br/>rest</p>',
     '<div class="note"><div><p>nested</p></div><script>w("</div><p>no")</script></div>',
     "<pre>not a paragraph</pre><picture><img src='a.png'></picture>",
@@ -183,9 +186,11 @@ def _article_page(pick: random.Random, number: int) -> dict:
             f'<footer class="entry-meta">{tags}</footer>',
         )
         decoys = '<div class="pf-content">no</div><a rel="category tag">no</a>'
-        page = decoys + "".join(_mostly(pick, part, part, f"<script>{part[:60]}</script>") for part in parts)
+        shown = (_mostly(pick, part, part, f"<script>{part[:60]}</script>") for part in parts)
+        page = decoys + "".join(shown)
         source, url = "blog_example", f"/blog?n={pick.randint(0, 13)}&x=1"
-    return _fetch(pick, number) | {"source": source, "url": url, "html": _mostly(pick, page, page, None)}
+    request = _fetch(pick, number) | {"source": source, "url": url}
+    return request | {"html": _mostly(pick, page, page, None)}
 
 
 def _archive(pick: random.Random) -> str:
@@ -195,7 +200,8 @@ def _archive(pick: random.Random) -> str:
         summary = _mostly(pick, "<p>First &hellip;</p><p>Second</p>", "<p></p>", "")
         return (
             f'<article {identity}><a href="/no">no</a><h2 class="wide entry-title"><a {href}>'
-            f"A <em>title</em></a></h2><div class=entry-summary><div></div>{summary}</div></article>"
+            "A <em>title</em></a></h2>"
+            f"<div class=entry-summary><div></div>{summary}</div></article>"
         )
 
     entries = "".join(entry() for _ in range(pick.randint(0, 5)))
@@ -228,7 +234,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         ]
         for _ in range(30)
     ]
-    revised = [*LEXICON[3:], *lexicon_rows(("theft", "grab kit", "low"), ("new", "filler", "high")) * 2]
+    additions = lexicon_rows(("theft", "grab kit", "low"), ("new", "filler", "high"))
+    revised = LEXICON[3:] + additions * 2
     return {
         "text_table": documents,
         "raw_records": landed + pick.choices(landed, k=20) + [landed[9]] * 30,
@@ -263,10 +270,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         ],
         "api_pages": [
             _fetch(pick, number)
-            | {
-                "page_num": 1,
-                "body": _sometimes_damaged(pick, [_api_item(pick) for _ in range(pick.randint(0, 7))]),
-            }
+            | {"page_num": 1, "body": _sometimes_damaged(pick, _api_listing(pick))}
             for number in range(40)
         ],
         "forum_pages": [
@@ -285,7 +289,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         ],
         "article_pages": [_article_page(pick, number) for number in range(160)],
         "pages": [
-            {"page_id": number, "html": "".join(pick.choices((*_BLOCKS, "<p>open"), k=number)) or None}
-            for number in range(20)
+            {"page_id": n, "html": "".join(pick.choices((*_BLOCKS, "<p>open"), k=n)) or None}
+            for n in range(20)
         ],
     }

@@ -6,6 +6,7 @@ from collections import defaultdict
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from html.parser import HTMLParser
+from operator import itemgetter
 from statistics import fmean
 
 from tests.building import read_rows
@@ -126,11 +127,16 @@ def _answered(folder: str, name: str) -> list[dict]:
 
 
 def _latest_pages(folder: str) -> dict:
-    fetches = sorted(read_rows(folder, "article_pages"), key=lambda r: (r["fetched_at"], r["fetch_id"]))
+    fetches = sorted(read_rows(folder, "article_pages"), key=itemgetter("fetched_at", "fetch_id"))
     return {(row["crawl_id"], row["url"]): row["html"] for row in fetches}
 
 
-def _lines(nodes: list[Node]) -> str:
+def tags_in(footer: Node | None) -> list[str] | None:
+    links = footer and footer.select("a")
+    return links and [a.text for a in links if a.attributes.get("rel") == "category tag"]
+
+
+def lines(nodes: list[Node]) -> str:
     return "".join(node.text + "\n" for node in nodes)
 
 
@@ -148,7 +154,7 @@ def api_articles(folder: str) -> tuple[dict, list]:
             url, time = item.get("url"), instant(item.get("published_at"))
             page = pages.get((listing["crawl_id"], url))
             body = tree(page).first("div#article-body")
-            content = _lines(body.select("p")) if body else ""
+            content = lines(body.select("p")) if body else ""
             failures = {
                 "missing_url": not url,
                 "missing_time": not item.get("published_at"),
@@ -180,15 +186,15 @@ def _blog_record(entry: Node, pages: dict, crawl_id: int) -> tuple | None:
     url = link and link.attributes.get("href")
     page = tree(pages.get((crawl_id, url)))
     author, footer = page.first("span.author.vcard a"), page.first("footer.entry-meta")
-    stamp, body = page.first("time.entry-date.updated"), page.first("div.entry-content div.pf-content")
+    stamp = page.first("time.entry-date.updated")
+    body = page.first("div.entry-content div.pf-content")
     time = stamp and instant(stamp.attributes.get("datetime"))
     if not all(("id" in entry.attributes, url, summary, author, footer, time, body)):
         return None
-    tags = [a.text for a in footer.select("a") if a.attributes.get("rel") == "category tag"]
     identity = "blog_example__" + entry.attributes["id"].removeprefix("post-")
-    content = _lines(body.children)
-    record = (identity, "blog_example", author.text, url, link.text, summary.text, time, tags, content)
-    return record if len(content) > 50 else None
+    content = lines(body.children)
+    heading = identity, "blog_example", author.text, url, link.text, summary.text
+    return (*heading, time, tags_in(footer), content) if len(content) > 50 else None
 
 
 def blog_articles(folder: str) -> dict:
@@ -234,7 +240,7 @@ def blog_markup(folder: str) -> list[tuple]:
         if row["source"] == "blog_example" and row["html"] is not None:
             page = tree(row["html"])
             stamp = page.first("time.entry-date.updated")
-            needed = ("span.author.vcard a", "footer.entry-meta", "div.entry-content div.pf-content")
+            needed = "span.author.vcard a", "footer.entry-meta", "div.entry-content div.pf-content"
             bad_time = bool(stamp) and not instant(stamp.attributes.get("datetime"))
             counts = (1, *(not page.first(selector) for selector in needed), not stamp, bad_time)
             days[row["fetched_at"].date()].append(counts)
@@ -260,12 +266,22 @@ def cursor_chains(folder: str) -> list[tuple]:
     ]
 
 
+def matches(text: str | None, lexicon: list[dict]) -> list[tuple]:
+    """The entries that a text holds, in the lexicon's order, repeats included."""
+    lowered = (text or "").lower()
+    return [
+        (entry["category"], entry["pattern"], entry["severity"])
+        for entry in lexicon
+        if entry["pattern"] and entry["pattern"].lower() in lowered
+    ]
+
+
 def author_risks(folder: str) -> list[tuple]:
-    patterns = [row["pattern"].lower() for row in read_rows(folder, "threat_mapping") if row["pattern"]]
+    lexicon = read_rows(folder, "threat_mapping")
     flags, tags_of, authors_of = defaultdict(list), defaultdict(set), defaultdict(set)
     for row in read_rows(folder, "text_table"):
         if row["author"] is not None:
-            flags[row["author"]].append(any(it in row["content"].lower() for it in patterns))
+            flags[row["author"]].append(bool(matches(row["content"], lexicon)))
             for tag in filter(None, row["tags"] or []):
                 tags_of[row["author"]].add(tag.lower())
                 authors_of[tag.lower()].add(row["author"])

@@ -1,5 +1,6 @@
 """Building small tables and data folders. A row is a dict, and what it leaves out is null."""
 
+import json
 import os
 from datetime import UTC, datetime
 from pathlib import Path
@@ -55,3 +56,11 @@ def write_folder(folder: Path, **tables: list[dict]) -> str:
 
 def read_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()
+
+
+def write_json(path: Path, value, minute: int = 0) -> None:
+    """A JSON file, or a text as it is, that was last modified in the given minute of a day."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    body = value if isinstance(value, str) else json.dumps(value, indent=2, ensure_ascii=False)
+    path.write_text(body, encoding="utf-8")
+    os.utime(path, (1_750_000_000 + 60 * minute,) * 2)

@@ -2,7 +2,9 @@
 
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -47,7 +49,8 @@ def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:
             path = Path(folder, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
         result = connection.execute(statement)
         return [column[0] for column in result.description], result.fetchall()
 
@@ -58,3 +61,10 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> int:
     assert result.columns == names
     assert_same_rows(result, rows)
     return len(rows)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it; the final one if ``result`` was collected."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()

@@ -53,6 +53,38 @@ def test_blog_articles(spark, folder):
     assert_same_rows(queries.collect_blog_articles(spark, folder), kept.values())
 
 
+def test_archive_entries(spark, awkward):
+    expected = []
+    for page in read_rows(awkward, "blog_pages"):
+        entries = brute_force.tree(page["html"]).select("div#content article")
+        for position, entry in enumerate(entries if page["status"] == 200 else [], start=1):
+            link, summary = entry.first("h2.entry-title a"), entry.first("div.entry-summary p")
+            post_id = entry.attributes.get("id", "").removeprefix("post-") or None
+            fields = post_id, link.text, link.attributes.get("href"), summary and summary.text
+            expected.append((page["fetch_id"], page["for_date"], position, *fields))
+    assert_same_rows(queries.html_articles(spark, awkward), expected)
+
+
+def test_blog_page_fields(spark, awkward):
+    expected = []
+    for row in read_rows(awkward, "article_pages"):
+        page = brute_force.tree(row["html"])
+        if body := page.first("div.entry-content div.pf-content"):
+            author, footer = page.first("span.author.vcard a"), page.first("footer.entry-meta")
+            stamp = page.first("time.entry-date.updated")
+            time, tags = stamp and stamp.attributes.get("datetime"), brute_force.tags_in(footer)
+            content = brute_force.lines(body.children)
+            expected.append((row["fetch_id"], author and author.text, tags, time, content))
+    assert_same_rows(queries.normalise_html(spark, awkward), expected)
+
+
+def test_all_sources_give_the_same_kind_of_record(spark, awkward):
+    articles, _ = brute_force.api_articles(awkward)
+    sources = articles, brute_force.blog_articles(awkward), brute_force.forum_posts(awkward)
+    expected = [record for kept in sources for record in kept.values()]
+    assert_same_rows(queries.union_sources(spark, awkward), expected)
+
+
 def test_blog_markup_audit(spark, folder):
     assert_same_rows(queries.blog_markup_audit(spark, folder), brute_force.blog_markup(folder))
 
@@ -77,7 +109,7 @@ def test_outcomes_account_for_the_items_of_every_source(spark, awkward):
     for row in queries.reject_counts(spark, awkward).collect():
         counts[row.source, row.outcome] += row["items"]
     kept, rejects = brute_force.api_articles(awkward)
-    of_api = {outcome: count for (source, outcome), count in counts.items() if source == api.SOURCE}
+    of_api = {outcome: n for (source, outcome), n in counts.items() if source == "api_example"}
     assert of_api == {"kept": len(kept), **Counter(reject[-1] for reject in rejects)}
     assert counts["blog_example", "kept"] == len(brute_force.blog_articles(awkward))
     assert counts["forum_example", "kept"] == len(brute_force.forum_posts(awkward))
@@ -115,7 +147,7 @@ def test_an_impossible_post_time_costs_only_that_post(spark):
 def test_a_run_reports_what_it_skips_and_lands_iso_times(spark, tmp_path, warehouse):
     tables = api_tables(("2025-03-09T01:00:00.000007+01:00", 60), ("soon", 60))
     inputs = Inputs(spark, write_folder(tmp_path / "data", **tables))
-    assert jobs.collect(api.SOURCE, inputs, warehouse.raw) == {"kept": 1, "bad_time": 1}
+    assert jobs.collect(inputs, warehouse.raw, names=["api"]) == {"api": {"kept": 1, "bad_time": 1}}
     (file,) = Path(warehouse.raw.path).rglob("*.json")
     line = file.read_text(encoding="utf-8")
     assert json.loads(line)["created_at_utc"] == "2025-03-09T00:00:00.000007+00:00"
@@ -124,14 +156,16 @@ def test_a_run_reports_what_it_skips_and_lands_iso_times(spark, tmp_path, wareho
 
 def test_a_run_that_keeps_nothing_writes_no_file(spark, tmp_path, warehouse):
     inputs = Inputs(spark, write_folder(tmp_path / "data", forum_pages=[forum_page({})]))
-    assert jobs.collect(forum.SOURCE, inputs, warehouse.raw) == {"missing_text": 1}
+    report = jobs.collect(inputs, warehouse.raw)
+    assert report == {"api": {}, "blog": {}, "forum": {"missing_text": 1}}
     assert not list(Path(warehouse.raw.path).rglob("*.json"))
 
 
 def test_dead_letters_keep_their_original_json(spark, warehouse):
     item = '{"type_of": "article",  "unknown": [1.50, "é"]}'
     compact = json.dumps(json.loads(item), separators=(",", ":"), ensure_ascii=False)
-    pages = [FETCH | {"body": f'[{{"type_of": "video"}}, {item}]'}, FETCH | {"fetch_id": 2, "body": "[{"}]
+    body = f'[{{"type_of": "video"}}, {item}]'
+    pages = [FETCH | {"body": body}, FETCH | {"fetch_id": 2, "body": "[{"}]
     candidates = api.candidates(table(spark, "api_pages", pages), table(spark, "article_pages", []))
     letters = jobs.dead_letter_table(warehouse)
     for _ in range(2):
@@ -141,7 +175,8 @@ def test_dead_letters_keep_their_original_json(spark, warehouse):
 
 
 def test_values_of_any_type_can_be_empty(spark):
-    empty, filled = [None, False, 0, 0.0, "", [], {}], [" ", "0", "null", True, 0.5, [0], {"a": None}]
+    empty = [None, False, 0, 0.0, "", [], {}]
+    filled = [" ", "0", "null", True, 0.5, [0], {"a": None}]
     page = forum_page({}, *({"title": value} for value in empty + filled))
     items = audits.payload_items(table(spark, "api_pages", []), table(spark, "forum_pages", [page]))
     title = audits.missing_attributes(items).where("attribute = 'title'").first()

@@ -1,11 +1,12 @@
 """Every query that has a SQL statement returns what DuckDB returns for that statement."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 import textwarden
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 from textwarden.catalogue import all_queries
 from textwarden.plans.statements import statement
 
@@ -21,6 +22,7 @@ STATEMENTS = {
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_statement(spark, folder, name):
     result = QUERIES[name](spark, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
     assert assert_matches_sql(result, STATEMENTS[name], folder), "no rows prove nothing"
 
 

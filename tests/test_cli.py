@@ -50,13 +50,13 @@ def test_monitoring_follows_edits_and_lexicon_changes(spark, run, warehouse, tmp
     assert_same_rows(spark.read.parquet(str(output)), [(3, 5)])
 
 
-def test_watching_reads_each_file_once(run, warehouse, tmp_path):
+def test_watching_reads_each_file_once_however_old_it_is(run, warehouse, tmp_path):
     chunks = tmp_path / "chunks"
     write_json(chunks / "1.json", records(a="first", b="first"), minute=1)
     run("watch", "--chunks", chunks)
     write_json(chunks / "1.json", records(b="not read again"), minute=1)
     write_json(chunks / "2.json", records(a="second"), minute=2)
-    write_json(chunks / "3.json", "[{", minute=3)
+    write_json(chunks / "3.json", "[{", minute=-100 * 24 * 60)
     run("watch", "--chunks", chunks)
     documents = warehouse.text.read().select("id", "content")
     assert_same_rows(documents, [("a", "second"), ("b", "first")])

@@ -13,6 +13,7 @@ from textwarden.collectors import api, forum
 from textwarden.collectors.rules import CollectorSettings
 from textwarden.plans.collection import audits, jobs, listings, queries
 from textwarden.plans.monitoring.queries import collect_and_ingest
+from textwarden.plans.monitoring.runs import collect_and_load
 from textwarden.sources.inputs import Inputs
 
 FETCH = {"fetch_id": 1, "crawl_id": 1, "fetched_at": utc("2025-03-10T00:00"), "status": 200}
@@ -147,7 +148,8 @@ def test_an_impossible_post_time_costs_only_that_post(spark):
 def test_a_run_reports_what_it_skips_and_lands_iso_times(spark, tmp_path, warehouse):
     tables = api_tables(("2025-03-09T01:00:00.000007+01:00", 60), ("soon", 60))
     inputs = Inputs(spark, write_folder(tmp_path / "data", **tables))
-    assert jobs.collect(inputs, warehouse.raw, names=["api"]) == {"api": {"kept": 1, "bad_time": 1}}
+    report = jobs.collect(inputs, warehouse.raw, names=["api"])
+    assert report == ({"api": {"kept": 1, "bad_time": 1}}, FETCH["fetched_at"].date())
     (file,) = Path(warehouse.raw.path).rglob("*.json")
     line = file.read_text(encoding="utf-8")
     assert json.loads(line)["created_at_utc"] == "2025-03-09T00:00:00.000007+00:00"
@@ -157,10 +159,23 @@ def test_a_run_reports_what_it_skips_and_lands_iso_times(spark, tmp_path, wareho
 def test_a_run_that_keeps_nothing_writes_no_file(spark, tmp_path, warehouse):
     inputs = Inputs(spark, write_folder(tmp_path / "data", forum_pages=[forum_page({})]))
     report = jobs.collect(inputs, warehouse.raw)
-    assert report == {"api": {}, "blog": {}, "forum": {"missing_text": 1}}
+    assert report == ({"api": {}, "blog": {}, "forum": {"missing_text": 1}}, None)
     assert not list(Path(warehouse.raw.path).rglob("*.json"))
 
 
+def test_pages_that_come_late_lose_to_those_listed_after_them(spark, tmp_path, warehouse):
+    def run(day: str, *ids: str) -> None:
+        posts = ({"id": it, "selftext": day, "created_utc": utc(day).timestamp()} for it in ids)
+        pages = [forum_page(*posts) | {"fetched_at": utc(day)}]
+        inputs = Inputs(spark, write_folder(tmp_path / day, forum_pages=pages))
+        collect_and_load(inputs, inputs.read("mapping_files"), warehouse)
+
+    run("2025-03-02", "a")
+    run("2025-03-01", "a", "b")
+    expected = [("forum_example__a", "2025-03-02"), ("forum_example__b", "2025-03-01")]
+    assert_same_rows(warehouse.text.read().select("id", "content"), expected)
+
+
 def test_dead_letters_keep_their_original_json(spark, warehouse):
     item = '{"type_of": "article",  "unknown": [1.50, "é"]}'
     compact = json.dumps(json.loads(item), separators=(",", ":"), ensure_ascii=False)

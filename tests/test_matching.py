@@ -62,6 +62,20 @@ def test_the_end_of_a_long_text_is_searched(spark, limits):
     assert found.first().keywords == ["c++"]
 
 
+def test_space_delimited_patterns_can_be_joined_by_their_words(spark):
+    pick = random.Random(2)
+
+    def phrase(longest: int) -> str:
+        return " ".join(["", *pick.choices(("a", "A", "ab", "é"), k=pick.randint(1, longest)), ""])
+
+    texts = [*(phrase(12) for _ in range(50)), "a", "", None]
+    lexicon = lexicon_rows(*sorted({("name", phrase(4), "low") for _ in range(60)}))
+    entries = table(spark, "threat_mapping", lexicon)
+    matcher = Matcher(entries, space_delimited=True, limits=METHODS["join"])
+    found = matcher.annotate(texts_table(spark, texts)).drop("id")
+    assert_same_rows(found, [(text, brute_force.matches(text, lexicon)) for text in texts])
+
+
 def test_a_lexicon_without_patterns_flags_nothing(spark):
     entries = lexicon_rows(("x", "", None), ("x", None, None))
     matcher = Matcher(table(spark, "threat_mapping", entries))

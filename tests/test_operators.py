@@ -53,8 +53,8 @@ def test_previous_values_and_running_totals_cross_ranges(spark):
     value = F.col("value")
     result = sequences.with_previous("previous", value).with_running_total("total", value)
     assert_same_rows(result.rows, expected)
-    largest_range = sequences.ranged.groupBy("_range").count().agg(F.max("count")).first()[0]
-    assert largest_range < len(rows) / 5
+    tasks = result.rows.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in tasks).values()) < len(rows) / 5
 
 
 def test_exact_percentiles(spark):

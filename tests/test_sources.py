@@ -23,7 +23,7 @@ def test_a_later_landing_adds_to_an_earlier_one_whatever_the_source_is_called(sp
     assert all(path.stat().st_size for path in Path(warehouse.raw.path).rglob("*.json"))
 
 
-def test_the_last_record_of_the_newest_readable_file_wins(warehouse):
+def test_the_last_record_of_the_newest_readable_file_wins(warehouse, caplog):
     folder = Path(warehouse.chunks.path)
     write_json(folder / "z.json", [{"id": "a", "content": "old"}, {"id": "b", "content": ""}], 1)
     write_json(folder / "a.json", [{"id": "a", "content": it} for it in ("first", "läst", None)], 2)
@@ -32,6 +32,13 @@ def test_the_last_record_of_the_newest_readable_file_wins(warehouse):
     for _ in range(2):
         assert text.ingest_chunks(warehouse.chunks, warehouse.text) == 2
     assert_same_rows(warehouse.text.read().select("id", "content"), [("a", "läst"), ("b", "")])
+    assert "1 corrupt files" in caplog.text
+
+
+def test_nothing_but_corrupt_files_gives_an_empty_table(warehouse):
+    write_json(Path(warehouse.chunks.path, "cut.json"), "[{")
+    assert text.ingest_chunks(warehouse.chunks, warehouse.text) == 0
+    assert warehouse.text.exists() and warehouse.text.read().isEmpty()
 
 
 def test_corrupt_files_are_quarantined_with_their_bodies(spark, awkward, warehouse):

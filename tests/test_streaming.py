@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import dataclass, field
 from datetime import timedelta
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -98,6 +99,22 @@ def test_a_restart_reads_only_what_is_new(spark, tmp_path, warehouse, lexicon):
     assert_same_rows(warehouse.matches.read().select("id"), [("a",), ("b",)])
 
 
+def test_enrichment_can_start_after_old_versions_were_archived(spark, tmp_path, warehouse, lexicon):
+    def store(**contents: str) -> None:
+        rows = [{"id": identity, "content": text} for identity, text in contents.items()]
+        warehouse.text.upsert(table(spark, "text_table", rows))
+
+    store(a="grab", b="grab", c="grab")
+    store(b="withdrawn")
+    warehouse.text.compact()
+    Path(warehouse.text.superseded_paths()[-1]).rename(tmp_path / "archived")
+    store(c="withdrawn")
+    runner = StreamRunner(warehouse.checkpoint("enrichment"))
+    enrichment.follow_text_table(warehouse.text, Matcher(lexicon), warehouse.enriched, runner)
+    found = warehouse.enriched.read().select("id", "keyword")
+    assert_same_rows(found, [("a", "grab"), ("b", None), ("c", None)])
+
+
 def test_a_late_document_joins_two_bursts(spark, tmp_path, warehouse, lexicon):
     activity = reports.activity_table(warehouse)
     runner = StreamRunner(warehouse.checkpoint("bursts"))

@@ -26,5 +26,6 @@ def with_latest_page(items: DataFrame, article_pages: DataFrame, extracted: Data
     """
     fetches = article_pages.select(*_PAGE_KEY, "fetched_at", F.col("fetch_id").alias("page_id"))
     latest = last_per_key(fetches, _PAGE_KEY, ["fetched_at", "page_id"]).drop("fetched_at")
-    pages = extracted.withColumnRenamed("fetch_id", "page_id")
+    # Pages compress so well that Spark, going by file size, might otherwise broadcast their text.
+    pages = extracted.withColumnRenamed("fetch_id", "page_id").hint("merge")
     return lookup(items, latest, _PAGE_KEY).join(pages, "page_id", "left")

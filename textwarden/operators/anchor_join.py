@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from textwarden.functions.evaluation import bind, once
 from textwarden.operators.dedupe import first_per_key
-from textwarden.operators.joins import lookup
+from textwarden.operators.joins import lookup, prefilter
 from textwarden.schemas import MATCH_FIELDS
 from textwarden.scratch import materialise
 
@@ -31,37 +31,46 @@ def _confirmed(text: Column, candidates: Column) -> Column:
     return bind(F.lower(text), held_by)["entry"]
 
 
+def _word_hashes(text: Column) -> Column:
+    """The distinct hashes of what stands between the spaces of a text."""
+    pieces = F.array_remove(F.split(text, " "), "")
+    return F.array_distinct(F.transform(pieces, lambda word: F.xxhash64(word)))
+
+
 class AnchorJoin:
     """Brings texts and entries together in a shuffle. Entries have a ``rank`` that orders them.
 
     Each entry is filed under its anchor, the run of bytes of its keyword that is rarest in the
     lexicon. A text can only hold the entries whose anchor it holds, and those are then confirmed.
+    With ``by_words``, the anchors are words, of which a text has ten times fewer.
     """
 
     name = "join"
 
-    def __init__(self, entries: DataFrame):
+    def __init__(self, entries: DataFrame, by_words: bool = False):
         needle = F.lower("keyword")
-        width = F.least(F.octet_length(needle), F.lit(_ANCHOR_BYTES))
+        if by_words:
+            own_anchors, self._anchors_in = _word_hashes(needle), _word_hashes
+        else:
+            width = F.least(F.octet_length(needle), F.lit(_ANCHOR_BYTES))
+            widths = entries.agg(F.collect_set(width)).first()[0] or [_ANCHOR_BYTES]
+            own_anchors = _runs(needle, width)
+            self._anchors_in = lambda text: F.concat(*(_runs(text, F.lit(it)) for it in widths))
+
         candidate = F.struct("rank", F.struct(*MATCH_FIELDS).alias("entry"), needle.alias("needle"))
-        runs = entries.select(
-            candidate.alias("candidate"),
-            width.alias("width"),
-            F.explode(_runs(needle, width)).alias("anchor"),
-        )
-        counted = lookup(runs, runs.groupBy("anchor").count(), ["anchor"])
+        filed = entries.select(candidate.alias("candidate"), F.explode(own_anchors).alias("anchor"))
+        counted = lookup(filed, filed.groupBy("anchor").count(), ["anchor"])
         self._anchored = materialise(first_per_key(counted, ["candidate"], ["count", "anchor"]))
-        widths = self._anchored.agg(F.collect_set("width")).first()[0]
-        self._widths = widths or [_ANCHOR_BYTES]
 
     def annotate(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add ``matches``, the entries that ``text`` holds, in order of rank."""
         # Texts that share a hash merely share candidates, so collisions are harmless.
         keyed = rows.withColumn("_text", F.xxhash64(text))
-        runs = F.concat(*(_runs(F.lower(text), F.lit(width)) for width in self._widths))
+        anchors = keyed.select("_text", F.explode(self._anchors_in(F.lower(text))).alias("anchor"))
+        # Spark takes exploded rows for as small as their source, and might broadcast them.
         candidates = (
-            keyed.select("_text", F.explode(runs).alias("anchor"))
-            .join(self._anchored, "anchor")
+            prefilter(anchors, self._anchored, ["anchor"])
+            .join(self._anchored.hint("merge"), "anchor")
             .groupBy("_text")
             .agg(F.sort_array(F.collect_set("candidate")).alias("_candidates"))
         )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from textwarden.operators.anchor_join import AnchorJoin
-from textwarden.operators.automaton import BroadcastAutomaton
+from textwarden.operators.automaton import BroadcastAutomaton, Entry
 from textwarden.schemas import MATCH_FIELDS
 
 
@@ -42,14 +42,12 @@ def _nulls_first(row: Row) -> list[tuple]:
     return [(value is not None, value) for value in row]
 
 
-def _method_for(entries: DataFrame, limits: BroadcastLimits) -> AnchorJoin | BroadcastAutomaton:
+def _listed_if_within(entries: DataFrame, limits: BroadcastLimits) -> list[Entry] | None:
     head = entries.head(limits.entries + 1)
     characters = sum(len(row[name] or "") for row in head for name in MATCH_FIELDS)
     if len(head) > limits.entries or characters > limits.characters:
-        return AnchorJoin(entries)
-    ordered = sorted(set(head), key=_nulls_first)
-    listed = [(row.category, row.keyword, row.severity) for row in ordered]
-    return BroadcastAutomaton(entries.sparkSession, listed)
+        return None
+    return [(it.category, it.keyword, it.severity) for it in sorted(set(head), key=_nulls_first)]
 
 
 class Matcher:
@@ -61,6 +59,9 @@ class Matcher:
 
     Repeated entries count once, and matches come in order of category, keyword and severity. With
     ``order_by``, a column that numbers the entries, they come in that order, repeats included.
+
+    If every pattern is one or more words with a space at either end, ``space_delimited`` says so
+    and makes the join much cheaper.
     """
 
     def __init__(
@@ -68,11 +69,16 @@ class Matcher:
         lexicon: DataFrame,
         *,
         order_by: str | None = None,
+        space_delimited: bool = False,
         limits: BroadcastLimits = BroadcastLimits(),
     ):
         rank = F.col(order_by) if order_by else F.lit(0)
         entries = usable_entries(lexicon).select(rank.alias("rank"), *MATCH_FIELDS)
-        self._method = _method_for(entries, limits)
+        listed = _listed_if_within(entries, limits)
+        if listed is None:
+            self._method = AnchorJoin(entries, by_words=space_delimited)
+        else:
+            self._method = BroadcastAutomaton(lexicon.sparkSession, listed)
 
     @property
     def method(self) -> str:

@@ -36,7 +36,9 @@ class Sequences:
         # one evaluation to the next, hence the result is stored.
         ranged = rows.dropDuplicates([*key, *order]).repartitionByRange(*key, *order)
         stored = materialise(ranged.withColumn(_RANGE, F.spark_partition_id()))
-        return cls(stored, tuple(key), tuple(order))
+        # One task per range, where hashing might bring several ranges of a hot key together again.
+        tasks = max(1, len(stored.inputFiles()))
+        return cls(stored.repartitionById(tasks, _RANGE), tuple(key), tuple(order))
 
     @property
     def rows(self) -> DataFrame:

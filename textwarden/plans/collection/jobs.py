@@ -2,7 +2,9 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from textwarden.collectors import api, blog, forum
 from textwarden.collectors.rules import DEFAULTS, KEPT, REASONS, CollectorSettings, outcome
 from textwarden.functions import html
 from textwarden.functions.evaluation import once
+from textwarden.functions.times import utc_date
 from textwarden.schemas import INT, LONG, RECORD_FIELDS, STRING, struct
 from textwarden.sources.inputs import Inputs
 from textwarden.sources.keyed_table import KeyedTable
@@ -52,13 +55,20 @@ def kept_records(*candidates: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, kept)
 
 
+class Landing(NamedTuple):
+    """Each collector's number of items per outcome, and the earliest day that gained records."""
+
+    outcomes: dict[str, dict[str, int]]
+    first_day: date | None
+
+
 def collect(
     inputs: Inputs,
     raw: RawFolder,
     settings: CollectorSettings = DEFAULTS,
     names: Sequence[str] = tuple(COLLECTORS),
-) -> dict[str, dict[str, int]]:
-    """Land the records of the named collectors, and return each one's items per outcome.
+) -> Landing:
+    """Land the records of the named collectors, and report what they kept and skipped.
 
     All of them share one write, during which the items are counted, so pages are parsed once.
     """
@@ -69,12 +79,14 @@ def collect(
         COLLECTORS[name](inputs, settings).observe(observation, *counts)
         for name, observation in observed.items()
     ]
-    raw.land(kept_records(*counted), collected_at="fetched_at")
+    landed = Observation()
+    records = kept_records(*counted).observe(landed, F.min(utc_date("fetched_at")).alias("day"))
+    raw.land(records, collected_at="fetched_at")
     report = {}
     for name, observation in observed.items():
         report[name] = {ending: count for ending, count in observation.get.items() if count}
         log.info("collected %s: %s", name, report[name] or "nothing was listed")
-    return report
+    return Landing(report, landed.get["day"])
 
 
 def dead_letter_table(warehouse: Warehouse) -> KeyedTable:

@@ -86,6 +86,6 @@ def document_versions(raw_records: DataFrame) -> DataFrame:
         )
     )
     texts = deliveries.select("record_id", "title", "content").dropDuplicates(["record_id"])
-    return spans.join(texts, "record_id").select(
+    return spans.join(texts.hint("merge"), "record_id").select(
         "id", "version", "title", "content", "valid_from", "valid_to", "deliveries"
     )

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from textwarden.functions.text import fingerprint
@@ -34,7 +34,15 @@ def ingest(records: DataFrame, table: KeyedTable, order: Sequence[str] = DELIVER
 
 def ingest_chunks(chunks: ChunkFolder, table: KeyedTable) -> int:
     """Ingest a folder of chunk files. A corrupt file gives no records and stops nothing."""
-    return ingest(records_of(parse_files(chunks.read())), table, FILE_ORDER)
+    seen, corrupt = Observation(), F.count_if(F.isnull("records")).alias("corrupt")
+    files = parse_files(chunks.read()).observe(seen, corrupt)
+    ready = ingest(records_of(files), table, FILE_ORDER)
+    # Adaptive execution drops a stage that yields no rows from the plan, and its count with it.
+    if not ready:
+        log.warning("no file in %s has a usable record", chunks.path)
+    elif skipped := seen.get["corrupt"]:
+        log.warning("%d corrupt files in %s were skipped", skipped, chunks.path)
+    return ready
 
 
 def changed_documents(stored: DataFrame, raw_records: DataFrame) -> DataFrame:

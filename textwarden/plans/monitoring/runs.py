@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from textwarden.collectors.rules import DEFAULTS, CollectorSettings
 from textwarden.operators.matching import Matcher
@@ -47,11 +48,15 @@ def collect_and_load(
     warehouse: Warehouse,
     settings: CollectorSettings = DEFAULTS,
 ) -> None:
-    """Land the records of all sources, ingest the raw folder, and reload the lexicon."""
+    """Land the records of all sources, ingest them from the raw folder, and reload the lexicon.
+
+    Days before this run's first are not read again, as nothing listed then can win.
+    """
     with stage("collect"):
-        collect(inputs, warehouse.raw, settings)
+        first_day = collect(inputs, warehouse.raw, settings).first_day
     with stage("ingest records"):
-        ingest(warehouse.raw.read(), warehouse.text, LISTING_ORDER)
+        records = warehouse.raw.read().where(F.col("ingest_date") >= F.lit(first_day))
+        ingest(records, warehouse.text, LISTING_ORDER)
     with stage("reload lexicon"):
         reload_lexicon(revisions, warehouse.lexicon)
 

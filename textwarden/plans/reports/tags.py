@@ -9,6 +9,9 @@ from textwarden.operators.joins import lookup
 from textwarden.operators.matching import Matcher
 from textwarden.scratch import materialise
 
+# Longer plans take disproportionately long to optimise, and to redo when an executor is lost.
+_ITERATIONS_PER_PLAN = 4
+
 
 def _flagged_by_tag(documents: DataFrame, matcher: Matcher, owner: str) -> DataFrame:
     """Documents and flagged ones per ``owner`` and tag; the null tag stands for all documents."""
@@ -55,8 +58,8 @@ def propagated_risk(
     """Each author's flagged share, and a ``risk`` that also reflects the tags they write under.
 
     In each iteration a tag takes the mean risk of its authors; then an author blends their own
-    share with the mean risk of their tags. All iterations are one plan, so the links between
-    authors and tags are shuffled once by either key and reused.
+    share with the mean risk of their tags. The iterations of one plan share the shuffles of
+    the links between authors and tags.
     """
     rates = _flagged_by_tag(documents.where(F.isnotnull("author")), matcher, "author")
     # The null tag's row carries the author's own share, and keeps authors who have no tags.
@@ -67,7 +70,9 @@ def propagated_risk(
     authors = links.where(F.isnull("tag")).drop("tag").withColumn("risk", F.col("own_risk"))
     own = F.max("own_risk")
     blended = F.coalesce(own * own_weight + F.avg("tag_risk") * (1 - own_weight), own)
-    for _ in range(iterations):
+    for done in range(iterations):
+        if done and done % _ITERATIONS_PER_PLAN == 0:
+            authors = materialise(authors)
         users = lookup(tagged, authors, ["author"]).groupBy("tag")
         tags = users.agg(F.avg("risk").alias("tag_risk"))
         authors = (

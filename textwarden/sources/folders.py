@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _resolve(spark: SparkSession, folder: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    path = _java(spark, "org.apache.hadoop.fs.Path")(folder)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -27,7 +31,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(path)]
+    # Joined in the JVM, the paths come over in one call rather than in two per name.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+    listing = _java(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    return [entry.rpartition("/")[2] for entry in listing.mkString("\0").split("\0") if entry]
 
 
 def rename(spark: SparkSession, folder: str, target: str) -> None:

@@ -12,13 +12,16 @@ from textwarden.sources import folders
 
 # A backlog is worked off in batches of this size, so that a failure repeats only one of them.
 _BATCH_BYTES = 256 * 1024**3
+# By default, Spark passes over a new file whose time is a week before that of the newest it read.
+_MAX_FILE_AGE = "36500d"
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A stream reader whose batches are bounded by their bytes, or by ``files_per_batch``."""
+    reader = spark.readStream.option("maxFileAge", _MAX_FILE_AGE)
     if files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return spark.readStream.option("maxBytesPerTrigger", _BATCH_BYTES)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", _BATCH_BYTES)
 
 
 @dataclass(frozen=True)

@@ -80,6 +80,13 @@ class KeyedTable:
             .parquet(f"{self.path}/{NEW_ROWS_GLOB}")
         )
 
+    def missed_by_stream(self) -> DataFrame | None:
+        """What a new stream has to start from if versions were removed: all current rows."""
+        versions = self._versions()
+        if versions.none_removed:
+            return None
+        return self.read().withColumn(VERSION, F.lit(versions.next_number - 1))
+
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, and return their number."""
         return self._publish(rows, Kind.SNAPSHOT, lay_out=True)

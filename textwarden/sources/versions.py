@@ -48,6 +48,7 @@ class Versions:
         self.snapshot = current[0] if current else None
         self.change_sets = current[1:]
         self.next_number = current[-1].number + 1 if current else 1
+        self.none_removed = len(current) + len(self.superseded) == self.next_number - 1
 
     def next_path(self, kind: Kind, key_bytes: int, since: int | None = None) -> str:
         """Where the next version is published."""

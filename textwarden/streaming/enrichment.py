@@ -61,6 +61,9 @@ def follow_text_table(
     text: KeyedTable, matcher: Matcher, enriched: KeyedTable, runner: StreamRunner
 ) -> None:
     """Keep the enriched table current with everything that is written to a text table."""
+    if not enriched.exists() and (missed := text.missed_by_stream()) is not None:
+        documents = missed.withColumnRenamed(VERSION, TEXT_VERSION)
+        enriched.replace(matcher.match(documents, keep_benign=True))
     keep_current(text.stream().withColumnRenamed(VERSION, TEXT_VERSION), matcher, enriched, runner)
 
 

@@ -11,6 +11,7 @@ from tests.building import frame, lexicon_rows, read_rows, table
 from tests.comparing import assert_same_rows, plan_of
 from textwarden.operators.matching import BroadcastLimits, Matcher
 from textwarden.plans.enrichment.disguises import disguised_matches
+from textwarden.plans.enrichment.occurrences import snippets
 from textwarden.sources.inputs import Inputs
 
 METHODS = {"automaton": BroadcastLimits(), "join": BroadcastLimits(entries=0)}
@@ -62,6 +63,13 @@ def test_the_end_of_a_long_text_is_searched(spark, limits):
     assert found.first().keywords == ["c++"]
 
 
+def test_bytes_that_are_not_utf8_stop_nothing(spark):
+    damaged = frame(spark, "id int, content binary", [(1, b"\xff GRAB\xc3")])
+    documents = damaged.withColumn("content", F.col("content").cast("string"))
+    matcher = Matcher(table(spark, "threat_mapping", lexicon_rows(("theft", "grab", "low"))))
+    assert_same_rows(snippets(documents, matcher), [(1, "grab", 1, 3, "\ufffd GRAB\ufffd")])
+
+
 def test_space_delimited_patterns_can_be_joined_by_their_words(spark):
     pick = random.Random(2)
 

@@ -4,6 +4,8 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,10 +38,12 @@ def test_one_whole_row_per_key(spark):
     assert_same_rows(first_per_key(rows, ["key"], ["time"]), [("a", 1, 5), (None, 1, 7)])
 
 
-def test_an_upsert_replaces_all_rows_of_a_key_and_deletes_no_other(spark):
+@pytest.mark.parametrize("limit", [100, 1_000])
+def test_an_upsert_replaces_all_rows_of_a_key_and_deletes_no_other(spark, limit):
     stored = frame(spark, COLUMNS, [("a", 1, 1), ("a", 2, 2), ("b", 1, 3)])
     incoming = [("a", 0, None), ("c", 1, 4)]
-    merged = upsert(stored, frame(spark, COLUMNS, incoming), ["key"])
+    merged = upsert(stored, frame(spark, COLUMNS, incoming), ["key"], limit)
+    assert ("Broadcast" in plan_of(merged)) == (limit == 1_000)
     assert_same_rows(merged, [("b", 1, 3), *incoming])
 
 
@@ -91,12 +95,13 @@ def test_a_prefilter_broadcasts_only_within_its_limit(spark, max_keys, expected)
     assert_same_rows(kept, zip(expected))
 
 
-@pytest.mark.parametrize("files_per_core", [0, 2])
-def test_only_a_scan_of_few_files_is_spread(spark, tmp_path, files_per_core):
-    cores, path = spark.sparkContext.defaultParallelism, str(tmp_path / "rows")
-    spark.range(1_000, numPartitions=files_per_core * cores or 1).write.parquet(path)
+@pytest.mark.parametrize("row_groups", [1, 500])
+def test_only_a_scan_of_few_row_groups_is_spread(spark, settings, tmp_path, row_groups):
+    settings({"spark.sql.files.openCostInBytes": "1"})
+    path = str(tmp_path / "rows.parquet")
+    pq.write_table(pa.table({"id": range(100_000)}), path, row_group_size=100_000 // row_groups)
     is_shuffled = "Exchange" in plan_of(spread(spark.read.parquet(path), "id"))
-    assert is_shuffled == (cores > 1 and not files_per_core)
+    assert is_shuffled == (row_groups == 1 and spark.sparkContext.defaultParallelism > 1)
 
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark, settings):

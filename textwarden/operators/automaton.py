@@ -61,12 +61,13 @@ class BroadcastAutomaton:
         def find_entries(texts: pa.Array) -> pa.Array:
             searcher, all_entries = shared.value
 
-            def numbers_in(text: str) -> list[int]:
-                hits = searcher.iter(text.lower()) if searcher else ()
+            def numbers_in(text: bytes) -> list[int]:
+                hits = searcher.iter(text.decode(errors="replace").lower()) if searcher else ()
                 return sorted({number for _, numbers in hits for number in numbers})
 
             suspects = pc.indices_nonzero(pc.match_substring_regex(texts, screen, ignore_case=True))
-            found = list(map(numbers_in, texts.take(suspects).to_numpy(zero_copy_only=False)))
+            as_bytes = texts.take(suspects).cast(pa.binary()).to_numpy(zero_copy_only=False)
+            found = list(map(numbers_in, as_bytes))
             sizes = np.zeros(len(texts), np.int32)
             sizes[suspects.to_numpy()] = list(map(len, found))
             offsets = pa.array(np.append(0, sizes.cumsum()), pa.int32())

@@ -1,24 +1,33 @@
 """Fitting the tasks of a scan to the cluster when its files are very few or very small."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Spark counts a file as 4 MB at least, and so puts at most 32 small ones in a split.
 _SPLITS_PER_TASK = 32
+_AMPLE_TASKS_PER_CORE = 4
 
 
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def _leaves_cores_idle(scan: DataFrame) -> bool:
+    cores, tasks = _cores(scan), scan.rdd.getNumPartitions()
+    if cores / 2 < tasks <= cores * _AMPLE_TASKS_PER_CORE:
+        # A Parquet row group is read by one task, however many splits it spans. Finding the tasks
+        # that get any rows reads no column.
+        tasks = len(scan.select(F.spark_partition_id()).distinct().collect())
+    return tasks <= cores / 2
+
+
 def spread(scan: DataFrame, *key: Column | str) -> DataFrame:
-    """Deal a scan's rows out by ``key`` if its few small files might leave most cores idle.
+    """Deal a scan's rows out by ``key`` if it would keep no more than half of the cores busy.
 
-    A Parquet row group is read by one task, however many splits its file has. This is meant for
-    steps that cost far more per row than a shuffle does. A large input is returned as it is.
+    This is meant for steps that cost far more per row than a shuffle does. A scan of many files or
+    row groups is returned as it is.
     """
-    cores = _cores(scan)
-    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) * 2 <= cores
-    return scan.repartition(cores, *key) if is_small else scan
+    return scan.repartition(_cores(scan), *key) if _leaves_cores_idle(scan) else scan
 
 
 def gather(scan: DataFrame) -> DataFrame:

@@ -2,17 +2,35 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 256 * 1024**2
+# What a row of a broadcast hash table takes up besides the text of its key.
+_ROW_OVERHEAD_BYTES = 64
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+
+def key_bytes(key: Sequence[str]) -> Column:
+    """An aggregate: the size of a broadcast of the ``key`` columns."""
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in key))
+    return F.zeroifnull(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES))
+
+
+def upsert(
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
     """``stored``, with all rows of each incoming key replaced by that key's incoming rows.
 
-    New keys are inserted and nothing else is deleted. Key columns must not be null. Only the
-    incoming keys join the stored rows, so a small batch doesn't make the table shuffle.
+    New keys are inserted and nothing else is deleted. Key columns must not be null. The incoming
+    keys are measured first; if they can be broadcast, the stored rows aren't shuffled.
     """
-    untouched = stored.join(incoming.select(*key), list(key), "left_anti")
+    keys = incoming.select(*key)
+    if keys.agg(key_bytes(key)).first()[0] <= max_broadcast_bytes:
+        keys = F.broadcast(keys)
+    untouched = stored.join(keys, list(key), "left_anti")
     return untouched.select(*stored.columns).unionByName(incoming.select(*stored.columns))
 
 

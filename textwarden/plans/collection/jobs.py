@@ -41,7 +41,7 @@ def from_blog(inputs: Inputs, settings: CollectorSettings = DEFAULTS) -> DataFra
 
 def from_forum(inputs: Inputs, settings: CollectorSettings = DEFAULTS) -> DataFrame:
     """The candidates of the forum."""
-    return forum.candidates(inputs.read("forum_pages"), settings)
+    return forum.candidates(inputs.read_spread("forum_pages"), settings)
 
 
 # A new source takes part in every run and account once its collector is listed here.

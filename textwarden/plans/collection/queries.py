@@ -23,7 +23,7 @@ def _all_candidates(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def _payload_items(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    return audits.payload_items(inputs.read("api_pages"), inputs.read("forum_pages"))
+    return audits.payload_items(inputs.read_spread("api_pages"), inputs.read_spread("forum_pages"))
 
 
 def collect_api_articles(spark: SparkSession, data_dir: str) -> DataFrame:

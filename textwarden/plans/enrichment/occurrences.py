@@ -89,4 +89,4 @@ def snippets(documents: DataFrame, matcher: Matcher, margin: int = SNIPPET_MARGI
         return pa.array([list(row) for row in rows], pa.list_(pa.struct(fields)))
 
     flagged = matcher.with_keywords(documents).where(F.size("keywords") > 0)
-    return flagged.select("id", F.inline(locate("content", "keywords")))
+    return flagged.select("id", F.inline(locate(F.make_valid_utf8("content"), "keywords")))

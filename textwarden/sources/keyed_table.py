@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from textwarden.functions.times import utc_date
-from textwarden.operators.upsert import without_superseded
+from textwarden.operators.upsert import MAX_BROADCAST_BYTES, key_bytes, without_superseded
 from textwarden.schemas import DATE, LONG, struct
 from textwarden.sources import folders
 from textwarden.sources.inputs import file_stream
@@ -18,9 +18,6 @@ from textwarden.sources.versions import NEW_ROWS_GLOB, Kind, Version, Versions
 
 VERSION = "table_version"
 
-# What a row of a broadcast hash table takes up besides the text of its key.
-_ROW_OVERHEAD_BYTES = 64
-
 
 class ByDay(NamedTuple):
     """A partition column that holds the UTC day of a time column."""
@@ -51,7 +48,7 @@ class KeyedTable:
     sequence: Sequence[str] = ()
     partition: ByDay | None = None
     max_change_sets: int = 32
-    max_broadcast_bytes: int = 256 * 1024**2
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 
     def exists(self) -> bool:
         """Whether any version has been published."""
@@ -153,10 +150,6 @@ class KeyedTable:
         unchanged = without_superseded(snapshot, changed_keys, self.key, self._order)
         return unchanged.unionByName(changes)
 
-    def _key_bytes(self) -> Column:
-        text = F.concat_ws("", *(F.col(name).cast("string") for name in self.key))
-        return F.zeroifnull(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES))
-
     def _publish(
         self, rows: DataFrame, kind: Kind, *, lay_out: bool = False, since: int | None = None
     ) -> int:
@@ -173,7 +166,7 @@ class KeyedTable:
 
         staging = f"{self.path}/staging/{uuid.uuid4().hex}"
         written = Observation()
-        measures = F.count("*").alias("rows"), self._key_bytes().alias("key_bytes")
+        measures = F.count("*").alias("rows"), key_bytes(self.key).alias("key_bytes")
         rows.observe(written, *measures).write.partitionBy(day_folders).parquet(staging)
         if self._versions().next_number != before.next_number:
             raise RuntimeError(f"another writer changed {self.path}; nothing was published")

@@ -77,7 +77,7 @@ def stream_daily_threat_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse, runner = _fresh_run(spark, data_dir)
     report = reports.running_counts_table(warehouse)
     reports.count_daily_threats(inputs.stream("text_table"), inputs.matcher(), report, runner)
-    return report.read().drop(reports.BATCH)
+    return reports.current_counts(report)
 
 
 def stream_severe_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def stream_severe_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse, runner = _fresh_run(spark, data_dir)
     report, lexicon = reports.severe_windows_table(warehouse), inputs.read("threat_mapping")
     reports.track_severe_windows(inputs.stream("text_table"), lexicon, report, runner)
-    return report.read().drop(reports.BATCH)
+    return reports.current_counts(report)
 
 
 def stream_author_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from textwarden.functions.text import fingerprint
 from textwarden.functions.times import MICROS_PER_MINUTE, micros_between
 from textwarden.operators.matching import Matcher
 from textwarden.plans.reports.authors import AUTHOR_KEY, flagged_with_author
@@ -17,32 +19,42 @@ from textwarden.streaming.runner import StreamRunner
 BATCH = "batch_number"
 BURST_GAP_MINUTES = 30
 
+# A group's columns may be null, which a table's key may not, so their digest is the key.
+_GROUP = "group_digest"
 _BATCH_COLUMN = struct(**{BATCH: LONG})
+_BOOKKEEPING = struct(_BATCH_COLUMN, **{_GROUP: STRING})
 _WINDOW_KEY = struct(window_start=TIMESTAMP, window_end=TIMESTAMP, category=STRING)
 _BATCH_COUNTS = struct(documents=LONG, flagged_documents=LONG, match_rows=LONG)
 
 
-def _summed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    counts = (name for name in rows.columns if name not in key)
-    return rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counts))
+def _running_report(warehouse: Warehouse, name: str, columns: StructType) -> KeyedTable:
+    return warehouse.table(f"reports/{name}", struct(columns, _BOOKKEEPING), [_GROUP])
 
 
 def _add_counts(report: KeyedTable, counts: DataFrame, key: Sequence[str], number: int) -> int:
-    """Add a batch's counts to a report, unless it has them already.
+    """Add a batch's counts to the groups of a report, unless they have them already.
 
-    The report is replaced in one step together with the number of the last batch in it, which is
-    how a redone batch is recognised. It has a row per period and category, so that is cheap.
+    Only those groups are written, each with the batch's number, by which a redone batch is known.
     """
-    stored = report.read()
-    if report.exists() and not stored.where(F.col(BATCH) >= number).isEmpty():
-        return 0
-    totals = _summed(counts.unionByName(stored.drop(BATCH)), key)
-    return report.replace(totals.withColumn(BATCH, F.lit(number)))
+    sums = (F.sum(name).alias(name) for name in counts.columns if name not in key)
+    is_due = F.bool_or(F.isnull(BATCH)) & (F.count_if(F.col(BATCH) >= number) == 0)
+    return report.upsert(
+        counts.unionByName(report.read(), allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(*sums, is_due.alias("is_due"))
+        .where("is_due")
+        .withColumns({_GROUP: F.hex(fingerprint(*key)), BATCH: F.lit(number)})
+    )
+
+
+def current_counts(report: KeyedTable) -> DataFrame:
+    """The rows of a running report, without what its stream notes in them."""
+    return report.read().drop(*_BOOKKEEPING.names)
 
 
 def running_counts_table(warehouse: Warehouse) -> KeyedTable:
-    """Matches per day, source and category, up to the batch in ``batch_number``."""
-    return warehouse.table("reports/running_threat_counts", struct(DAILY_COUNTS, _BATCH_COLUMN))
+    """The running report of matches per day, source and category."""
+    return _running_report(warehouse, "running_threat_counts", DAILY_COUNTS)
 
 
 def count_daily_threats(
@@ -57,9 +69,9 @@ def count_daily_threats(
 
 
 def severe_windows_table(warehouse: Warehouse) -> KeyedTable:
-    """Severe documents per sliding window and category, up to the batch in ``batch_number``."""
+    """The running report of severe documents per sliding window and category."""
     counts = struct(documents=LONG, critical_documents=LONG)
-    return warehouse.table("reports/severe_windows", struct(_WINDOW_KEY, counts, _BATCH_COLUMN))
+    return _running_report(warehouse, "severe_windows", struct(_WINDOW_KEY, counts))
 
 
 def track_severe_windows(
@@ -119,7 +131,8 @@ def record_batch_metrics(
 
 def metric_totals(batch_metrics: DataFrame) -> DataFrame:
     """The recorded counts of all batches, per source."""
-    return _summed(batch_metrics.drop(BATCH), ["source"])
+    sums = (F.sum(name).alias(name) for name in _BATCH_COUNTS.names)
+    return batch_metrics.groupBy("source").agg(*sums)
 
 
 def activity_table(warehouse: Warehouse) -> KeyedTable:

@@ -1,6 +1,7 @@
 """Stored tables: upserts, failures, folding and compaction."""
 
 import random
+import re
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -62,6 +63,17 @@ def test_changed_keys_are_broadcast_only_within_the_limit(spark, like_a_cluster,
     assert "Broadcast" not in plan_of(replace(stored, max_broadcast_bytes=1_000).read())
 
 
+@pytest.mark.parametrize("changed", ["ac", "d"], ids=["edits", "only an insert"])
+def test_days_without_edits_stay_out_of_a_shuffled_merge(spark, like_a_cluster, stored, changed):
+    before = [("a", DAYS[1], 0), ("b", DAYS[2], 0), ("c", None, 0), ("e", None, 0)]
+    stored.upsert(frame(spark, COLUMNS, before))
+    stored.upsert(rows_of(spark, *changed, value=1))
+    merged = replace(stored, max_broadcast_bytes=0).read()
+    assert re.search(r"PartitionFilters: .*isnotnull\(day", plan_of(merged))
+    kept = [row for row in before if row[0] not in changed]
+    assert_same_rows(merged, kept + [(key, DAYS[0], 1) for key in changed])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, stored):
     stored.upsert(rows_of(spark, "a"))
     fails_on_b = F.assert_true(F.col("key") == "a").isNull()

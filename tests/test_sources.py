@@ -10,6 +10,7 @@ from tests.building import read_rows, table, utc, write_json
 from tests.comparing import assert_same_rows
 from textwarden.plans.ingestion import lexicon, quality, text
 from textwarden.scratch import materialise, scratch_folder
+from textwarden.sources.chunk_files import ChunkFolder
 from textwarden.sources.inputs import Inputs
 from textwarden.sources.lexicon_files import read_revisions
 
@@ -41,6 +42,14 @@ def test_nothing_but_corrupt_files_gives_an_empty_table(warehouse):
     assert warehouse.text.exists() and warehouse.text.read().isEmpty()
 
 
+def test_restoring_files_twice_leaves_each_once(spark, awkward, tmp_path):
+    files = Inputs(spark, awkward).read("raw_files").where(F.col("body") != "")
+    chunks = ChunkFolder(spark, str(tmp_path / "with space and 100%"))
+    for _ in range(2):
+        chunks.restore(files)
+    assert_same_rows(chunks.read().drop("file_name"), files.drop("file_name"))
+
+
 def test_corrupt_files_are_quarantined_with_their_bodies(spark, awkward, warehouse):
     audit = quality.audit_files(Inputs(spark, awkward).read("raw_files"), warehouse.corrupt_files)
     corrupt = {row.file_id for row in audit.where("corrupt").collect()}

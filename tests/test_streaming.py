@@ -1,7 +1,9 @@
 """Streams give the result of their SQL statement whatever the batches and wherever they fail."""
 
 import json
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import timedelta
 from operator import itemgetter
@@ -13,8 +15,9 @@ from pyspark.errors import StreamingQueryException
 from tests import brute_force
 from tests.awkward import LEXICON, awkward_tables
 from tests.building import add_file, lexicon_rows, table, utc
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
 from textwarden.operators.matching import Matcher
+from textwarden.plans.monitoring.runs import update_enriched
 from textwarden.plans.statements import statement
 from textwarden.sources.chunk_files import ChunkFolder
 from textwarden.sources.inputs import Inputs
@@ -99,6 +102,40 @@ def test_a_restart_reads_only_what_is_new(spark, tmp_path, warehouse, lexicon):
     assert_same_rows(warehouse.matches.read().select("id"), [("a",), ("b",)])
 
 
+def test_batches_are_written_with_adaptive_execution(spark, awkward, warehouse):
+    plans = []
+
+    def write(batch, _) -> int:
+        plans.append(plan_of(batch.hint("rebalance", "author")))
+        return 0
+
+    documents = Inputs(spark, awkward).stream("text_table")
+    StreamRunner(warehouse.checkpoint("plans")).run("plans", documents, write)
+    assert "AdaptiveSparkPlan" in plans[0] and "REBALANCE" in plans[0]
+
+
+def test_a_running_stream_follows_a_table_that_is_created_and_edited(spark, warehouse, lexicon):
+    def store_and_await(content: str):
+        warehouse.text.upsert(table(spark, "text_table", [{"id": "a", "content": content}]))
+        # The first wait may be ended by a look for input that began before the upsert.
+        for _ in range(2):
+            spark.streams.active[0].processAllAvailable()
+        return warehouse.enriched.read().select("id", "keyword")
+
+    warehouse.lexicon.replace(lexicon)
+    with ThreadPoolExecutor() as background:
+        service = background.submit(update_enriched, warehouse, "200 milliseconds")
+        while not (spark.streams.active or service.done()):
+            time.sleep(0.1)
+        try:
+            assert_same_rows(store_and_await("grab"), [("a", "grab")])
+            assert_same_rows(store_and_await("withdrawn"), [("a", None)])
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        service.result()
+
+
 def test_enrichment_can_start_after_old_versions_were_archived(spark, tmp_path, warehouse, lexicon):
     def store(**contents: str) -> None:
         rows = [{"id": identity, "content": text} for identity, text in contents.items()]

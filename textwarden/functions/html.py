@@ -20,10 +20,10 @@ from textwarden.functions.evaluation import bind
 
 # In markup, the control characters 1 and 2 replace the angle brackets of real tags.
 _START, _END = "\x01", "\x02"
-_TAG = r"\x01[^\x02]*+\x02"
+_TAG = r"\x01[^\x02]*\x02"
 _NAME_END = r"(?=[\s/\x02])"
 
-_TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+_TAG_BODY = r"""(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?+)*+"""
 _HTML_TOKEN = (
     r"(?is)<(?:!--.*?(?:-->|\z)"  # a comment
     rf"|(script|style)(?=[\s/>]){_TAG_BODY}>.*?(?:</\1\s*>|\z)"  # a script or style, whole
@@ -69,20 +69,27 @@ class Selector:
         checks = "".join(
             rf"(?={_up_to_attribute(name)}\s*=\s*(?:{values}))" for name, values in conditions
         )
-        return rf"\x01(?i:{self.tag}){_NAME_END}{checks}[^\x02]*+\x02"
+        return rf"\x01(?i:{self.tag}){_NAME_END}{checks}[^\x02]*\x02"
 
 
 def mark_tags(page: Column | str) -> Column:
     """The markup of a page. Comments, scripts and styles become nameless, empty tags."""
+    page = escaped = F.col(page) if isinstance(page, str) else page
     for marker in (_START, _END):
-        page = F.replace(page, F.lit(marker), F.lit(f"&#{ord(marker)};"))
-    return F.regexp_replace(page, _HTML_TOKEN, f"{_START}$2{_END}")
+        escaped = F.replace(escaped, F.lit(marker), F.lit(f"&#{ord(marker)};"))
+    # Looking for the markers is several times cheaper than replacing none.
+    unmarked = F.when(page.contains(_START) | page.contains(_END), escaped).otherwise(page)
+    return F.regexp_replace(unmarked, _HTML_TOKEN, f"{_START}$2{_END}")
+
+
+def _up_to(tag: str) -> str:
+    return rf"(?:[^\x01]+|(?!{tag})\x01)*+"
 
 
 def _cut_before(markup: Column, tag: str) -> Column:
     """The markup from its first tag on, cut before each tag that fits the expression ``tag``."""
     # Unlike ``split``, this compiles its expression once per task, not once per row.
-    return F.regexp_extract_all(markup, F.lit(rf"\x01(?:[^\x01]++|(?!{tag})\x01)*+"), 0)
+    return F.regexp_extract_all(markup, F.lit(rf"\x01{_up_to(tag)}"), 0)
 
 
 def _positions(pieces: Column, test: Callable[[Column], Column]) -> Column:
@@ -94,7 +101,7 @@ def _closes(piece: Column) -> Column:
 
 
 def _inside(element: Column) -> Column:
-    return F.regexp_extract(element, rf"(?s)\A{_TAG}(.*+)", 1)
+    return F.substr(element, F.instr(element, _END) + 1)
 
 
 def elements(markup: Column, selector: Selector) -> Column:
@@ -106,8 +113,10 @@ def elements(markup: Column, selector: Selector) -> Column:
     name = rf"(?i:{selector.tag}){_NAME_END}"
     opening = selector.opening_tag
     if selector.tag in _NEVER_NESTED:
-        closed_or_rest = rf"(?s)(?={opening})(?:(.*?)\x01/{name}|.*+)"
-        return F.array_remove(F.regexp_extract_all(markup, F.lit(closed_or_rest), 1), "")
+        up_to_closing = _up_to(rf"\x01/{name}")
+        # Cutting off what follows the last closing tag keeps the search linear.
+        closed = F.regexp_extract(markup, rf"(?s)\A.*\x01/{name}.", 0)
+        return F.regexp_extract_all(closed, F.lit(opening + up_to_closing), 0)
 
     def balanced(pieces: Column, openers: Column, start: Column) -> Column:
         # Each opening tag met before the presumed end moves that end two tags further.
@@ -171,7 +180,7 @@ def child_lines(element: Column) -> Column:
             pieces,
             lambda piece, index: F.when(
                 (index == 0) | F.array_contains(outermost, index),
-                F.regexp_replace(piece, rf"{_TAG}|[^\x01]++", "$0\n"),
+                F.regexp_replace(piece, rf"{_TAG}|[^\x01]+", "$0\n"),
             ).otherwise(piece),
         )
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Words are runs of Unicode letters and numbers. Underscores and hyphens separate them.
+_WORD = r"[\p{L}\p{N}]"
 NOT_WORD = r"[^\p{L}\p{N}]"
 
 
@@ -14,13 +15,15 @@ def is_empty(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The lower-cased words of a text, in order, repeats included."""
-    return F.array_remove(F.split(F.lower(text), f"{NOT_WORD}+"), "")
+    return F.regexp_extract_all(F.lower(text), F.lit(f"{_WORD}+"), 0)
 
 
 def has_whole_word(text: Column | str, literal: Column | str) -> Column:
     """Whether ``literal`` occurs in ``text`` with no letter or number directly beside it."""
     escaped = F.regexp_replace(literal, r"\p{Punct}", r"\\$0")
-    pattern = F.concat(F.lit(rf"(?:\A|{NOT_WORD})"), escaped, F.lit(rf"(?:{NOT_WORD}|\z)"))
+    # Starting with the literal makes the search fast. Java looks back in UTF-16 units, of which a
+    # letter may have two.
+    pattern = F.format_string(f"%1$s(?!{_WORD})(?<!{_WORD}{{1,2}}%1$s)", escaped)
     return F.regexp_like(text, pattern)
 
 

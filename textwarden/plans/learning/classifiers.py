@@ -76,6 +76,7 @@ class TextClassifier:
         ]
         index = (F.array_position(F.lit(names), F.col("label")) - 1).cast("double")
         Pipeline(stages=stages).fit(rows.withColumn("label_index", index)).save(path)
+        log.info("a classifier trained on %d rows was saved to %s", size, path)
         # The fitted model holds the session through its training summary, and Spark can't send a
         # session that has observed metrics to executors. The saved model has no summary.
         return cls.load(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from textwarden.functions.evaluation import once
 from textwarden.functions.text import words
 
+log = logging.getLogger(__name__)
+
 TOPICS = 8
 
 # The vocabulary bounds the size of the model, which every executor holds.
@@ -76,6 +79,7 @@ class TopicModel:
     def save(self, path: str) -> None:
         """Write the model to a folder that doesn't exist yet."""
         self.model.save(path)
+        log.info("the topic model was saved to %s", path)
 
     def leading_words(self, per_topic: int = 15) -> DataFrame:
         """Each ``topic`` with its likeliest ``words`` and their ``weights``."""

@@ -38,7 +38,8 @@ class KeyedTable:
     ``sequence``, the rows that are greatest by those columns count, whichever were written last.
 
     While the changed keys fit in ``max_broadcast_bytes``, reading doesn't shuffle the snapshot.
-    Beyond that it shuffles the columns that are read, until the table is compacted.
+    Beyond that, and until the table is compacted, it shuffles the days that hold a changed key,
+    or all rows if there is no ``partition``.
     """
 
     spark: SparkSession
@@ -140,15 +141,24 @@ class KeyedTable:
         return rows.withColumn("_is_last", is_last).where("_is_last").drop("_is_last")
 
     def _with_changes(self, snapshot: DataFrame, change_sets: list[Version]) -> DataFrame:
+        changes = self._merged(change_sets)
         changed_keys = self._scan(change_sets).select(*self.key, *self._order)
         if sum(version.key_bytes for version in change_sets) <= self.max_broadcast_bytes:
-            changed_keys = F.broadcast(changed_keys)
-        changes = self._merged(change_sets)
+            return self._merge(snapshot, changes, F.broadcast(changed_keys))
+        if not self.partition:
+            return self._merge(snapshot, changes, changed_keys)
+        # Edits mostly concern recent days. A join of keys alone finds them and spares the others.
+        day = F.col(self.partition.name)
+        days = snapshot.join(changed_keys, list(self.key), "left_semi").agg(F.collect_set(day))
+        edited = day.isin(days.first()[0]) | day.isNull()
+        merged = self._merge(snapshot.where(edited), changes, changed_keys)
+        return snapshot.where(~edited).unionByName(merged)
+
+    def _merge(self, stored: DataFrame, changes: DataFrame, changed_keys: DataFrame) -> DataFrame:
         if self.sequence:
-            rivals = snapshot.join(changed_keys, list(self.key), "left_semi")
+            rivals = stored.join(changed_keys, list(self.key), "left_semi")
             changes = without_superseded(changes, rivals, self.key, self._order)
-        unchanged = without_superseded(snapshot, changed_keys, self.key, self._order)
-        return unchanged.unionByName(changes)
+        return without_superseded(stored, changed_keys, self.key, self._order).unionByName(changes)
 
     def _publish(
         self, rows: DataFrame, kind: Kind, *, lay_out: bool = False, since: int | None = None

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from textwarden.sources.chunk_files import ChunkFolder
 from textwarden.sources.keyed_table import ByDay, KeyedTable
 from textwarden.sources.landing import RawFolder
 
+log = logging.getLogger(__name__)
+
 BY_PUBLICATION_DAY = ByDay("event_date", "created_at_utc")
 # The column of the enriched table that says which version of the text table a row reflects.
 TEXT_VERSION = "text_version"
@@ -29,7 +32,9 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the cluster's shared scratch folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        root = scratch_folder(spark, "warehouse")
+        log.info("tables are stored under %s", root)
+        return cls(spark, root)
 
     def path(self, name: str) -> str:
         """The folder of that name."""

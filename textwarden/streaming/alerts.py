@@ -45,10 +45,10 @@ def raise_first_alerts(
         return matcher.with_keywords(documents).withColumn("keyword", F.explode("keywords"))
 
     def write(batch: DataFrame, _: int) -> int:
-        first = F.min("record_id").alias("record_id")
-        with cached(hits(batch).groupBy(_KEY).agg(first)) as found:
+        with cached(hits(batch).select(*_KEY, "record_id")) as found:
             old = prefilter(known.read().union(alerts.read().select(_KEY)), found, _KEY)
-            return alerts.upsert(found.join(old, _KEY, "left_anti"))
+            first = found.groupBy(_KEY).agg(F.min("record_id").alias("record_id"))
+            return alerts.upsert(first.join(old, _KEY, "left_anti"))
 
     if not known.exists():
         known.replace(hits(stored))

@@ -6,31 +6,41 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from textwarden.functions.evaluation import bind
-
+_TOKEN = r"[^&]+|&#[0-9]+;?|&#[xX][0-9a-fA-F]+;?|&[0-9a-zA-Z]*;?"
 # Spark searches a map from the front, so the entities of the commonest characters come first.
 _NAMED = json.dumps({f"&{name}": html5[name] for name in sorted(html5, key=html5.get)})
 # A few old names also count without their semicolon.
 _BARE_NAME = r"\A&(?:" + "|".join(name for name in html5 if not name.endswith(";")) + ")"
-_TOKEN = r"[^&]+|&#[0-9]+;?|&#[xX][0-9a-fA-F]+;?|&[0-9a-zA-Z]*;?"
-
 # Browsers read the numbers 128 to 159 as Windows-1252 bytes, not as control characters.
-_WINDOWS_1252 = {
-    chr(code): bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160)
-}
-
-
-def _character(code: Column) -> Column:
-    valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-    decoded = F.decode(F.unhex(F.format_string("0000feff%08x", code)), "UTF-32")
-    readable = F.translate(decoded, "".join(_WINDOWS_1252), "".join(_WINDOWS_1252.values()))
-    return F.when(valid, readable).otherwise("\N{REPLACEMENT CHARACTER}")
-
-
-def _numeric(token: Column) -> Column:
-    decimal = F.regexp_substr(token, F.lit(r"(?<=#)[0-9]+"))
-    hexadecimal = F.conv(F.regexp_extract(token, r"[xX]0*(\w{1,6});?\z", 1), 16, 10)
-    return bind(F.coalesce(decimal, hexadecimal).try_cast("int"), _character)
+_WINDOWS_1252 = "".join(bytes([it]).decode("cp1252", "ignore") or chr(it) for it in range(128, 160))
+
+# Every field of a page needs its own copy of this function. As SQL it reaches Spark in one call,
+# where column objects would take hundreds.
+_DECODE = """
+given -> array_join(transform(given.tokens, token -> CASE
+    WHEN NOT startswith(token, '&') THEN token
+    WHEN startswith(token, '&#') THEN transform(
+        array(try_cast(coalesce(
+            regexp_substr(token, '(?<=#)[0-9]+'),
+            conv(regexp_extract(token, '[xX]0*([^;]{1,6});?$'), 16, 10)
+        ) AS INT)),
+        code -> CASE
+            WHEN code BETWEEN 128 AND 159 THEN substr(given.windows_1252, code - 127, 1)
+            WHEN code BETWEEN 1 AND 1114111 AND code NOT BETWEEN 55296 AND 57343 -- no surrogates
+            THEN decode(unhex(format_string('0000feff%08x', code)), 'UTF-32')
+            ELSE '\N{REPLACEMENT CHARACTER}'
+        END
+    )[0]
+    ELSE coalesce(
+        if(endswith(token, ';'), try_element_at(given.named, token), NULL),
+        transform(
+            array(regexp_extract(token, given.bare_name, 0)),
+            name -> replace(token, name, try_element_at(given.named, name))
+        )[0],
+        token
+    )
+END), '')
+"""
 
 
 def decode_entities(text: Column, *, bare_names: bool = True) -> Column:
@@ -38,20 +48,10 @@ def decode_entities(text: Column, *, bare_names: bool = True) -> Column:
 
     Attribute values need ``bare_names=False``, or ``?a=1&copy=2`` would gain a copyright sign.
     """
-
-    def decode(token: Column, named: Column) -> Column:
-        readings = [F.when(token.endswith(";"), F.try_element_at(named, token))]
-        if bare_names:
-            name = F.regexp_extract(token, _BARE_NAME, 0)
-            readings.append(F.replace(token, name, F.try_element_at(named, name)))
-        return (
-            F.when(~token.startswith("&"), token)
-            .when(token.startswith("&#"), _numeric(token))
-            .otherwise(F.coalesce(*readings, token))
-        )
-
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    return bind(
-        F.from_json(F.lit(_NAMED), "map<string,string>"),
-        lambda named: F.array_join(F.transform(tokens, lambda token: decode(token, named)), ""),
+    given = F.struct(
+        F.regexp_extract_all(text, F.lit(_TOKEN), 0).alias("tokens"),
+        F.from_json(F.lit(_NAMED), "map<string,string>").alias("named"),
+        F.lit(_BARE_NAME if bare_names else "").alias("bare_name"),
+        F.lit(_WINDOWS_1252).alias("windows_1252"),
     )
+    return F.get(F.call_function("transform", F.array(given), F.expr(_DECODE)), 0)

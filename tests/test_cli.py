@@ -50,6 +50,16 @@ def test_monitoring_follows_edits_and_lexicon_changes(spark, run, warehouse, tmp
     assert_same_rows(spark.read.parquet(str(output)), [(3, 5)])
 
 
+def test_the_stages_run_one_by_one(run, tmp_path, capsys):
+    write_json(tmp_path / "lexicon.json", configuration(theft="grab"))
+    write_json(tmp_path / "chunks/1.json", records(a="grab", b="", c="plain"))
+    run("ingest", "--chunks", tmp_path / "chunks")
+    run("lexicon", "--lexicon", tmp_path / "lexicon.json")
+    for command in ("compact", "enrich", "report"):
+        run(command)
+    assert "|2025-03-01|forum|1|3|0.333|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_watching_reads_each_file_once_however_old_it_is(run, warehouse, tmp_path):
     chunks = tmp_path / "chunks"
     write_json(chunks / "1.json", records(a="first", b="first"), minute=1)

@@ -15,7 +15,7 @@ from tests.comparing import assert_same_rows, plan_of
 from textwarden.schemas import INT, STRING, TIMESTAMP, struct
 from textwarden.sources import folders
 from textwarden.sources.keyed_table import ByDay, KeyedTable
-from textwarden.sources.versions import Kind, Versions
+from textwarden.sources.versions import Kind, Version, Versions
 
 COLUMNS = "key string, time timestamp, value int"
 DAYS = [utc(f"2025-03-0{day}T23:59") for day in range(1, 5)]
@@ -96,7 +96,8 @@ def test_compaction_moves_rows_to_their_day_and_spares_earlier_readers(spark, st
     moved = [("a", DAYS[1], 1), ("b", None, 1)]
     stored.upsert(frame(spark, COLUMNS, moved))
     earlier = stored.read()
-    stored.compact()
+    for _ in range(2):
+        stored.compact()
 
     assert_same_rows(earlier, moved)
     assert len(stored.superseded_paths()) == 2
@@ -107,26 +108,39 @@ def test_compaction_moves_rows_to_their_day_and_spares_earlier_readers(spark, st
     assert_same_rows(one_day.drop("day"), moved[:1])
 
 
+def test_upserts_and_a_fold_during_a_compaction_are_kept(spark, stored, monkeypatch):
+    def write_before_renaming(*arguments) -> None:
+        monkeypatch.undo()
+        writer = replace(stored, max_change_sets=2)
+        writer.upsert(rows_of(spark, "c", "d", value=3))
+        writer.upsert(rows_of(spark, "d", value=4))
+        folders.rename(*arguments)
+
+    stored.upsert(rows_of(spark, *"abcd", value=1))
+    stored.upsert(rows_of(spark, *"bcd", value=2))
+    monkeypatch.setattr(folders, "rename", write_before_renaming)
+    stored.compact()
+    assert_same_rows(stored.read().drop("time"), zip("abcd", (1, 2, 3, 4)))
+    assert len(stored.superseded_paths()) == 3
+
+
 def test_a_table_that_does_not_exist_reads_as_empty(stored):
     assert not stored.exists()
     assert stored.read().columns == stored.schema.names and stored.read().isEmpty()
 
 
 def test_a_long_stream_of_upserts_is_rewritten_only_a_few_times():
-    upserts, names, rewritten = 3_000, ["v00000001-0b-snapshot"], 0
+    upserts, rewritten, versions = 3_000, 0, Versions([Version(1, Kind.SNAPSHOT).name])
 
-    def publish(kind: Kind, key_bytes: int, since: int | None = None) -> Versions:
-        path = Versions("", names).next_path(kind, key_bytes, since)
-        versions = Versions("", [*names, Path(path).name])
-        names[:] = [Path(it.path).name for it in (versions.snapshot, *versions.change_sets)]
-        return versions
+    def with_version(new: Version) -> Versions:
+        return Versions(it.name for it in (versions.snapshot, *versions.change_sets, new))
 
-    for _ in range(upserts):
-        versions = publish(Kind.CHANGES, 1)
+    for number in range(2, upserts + 2):
+        versions = with_version(Version(number, Kind.CHANGES, key_bytes=1))
         if len(versions.change_sets) >= KeyedTable.max_change_sets:
             newest = versions.worth_folding()
             size = sum(it.key_bytes for it in newest)
-            versions = publish(Kind.FOLDED, size, newest[0].number)
+            versions = with_version(Version(number, Kind.FOLDED, newest[0].number, size))
             rewritten += size
     assert sum(it.key_bytes for it in versions.change_sets) == upserts
     assert rewritten < 6 * upserts

@@ -18,6 +18,8 @@ from textwarden.sources.inputs import Inputs
 from textwarden.sources.lexicon_files import read_revisions
 from textwarden.sources.warehouse import Warehouse
 
+_PREVIEW_WIDTH = 60
+
 
 def _instant(text: str) -> datetime:
     time = datetime.fromisoformat(text)
@@ -57,7 +59,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:
-        result.show(truncate=60)
+        result.show(truncate=_PREVIEW_WIDTH)
 
 
 def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -91,8 +93,10 @@ def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Store the daily count, daily ratio and latest-per-category reports."""
-    runs.deliver_reports(Warehouse(spark, args.warehouse), args.as_of)
+    """Store the daily count, daily ratio and latest-per-category reports, and preview them."""
+    for name, report in runs.deliver_reports(Warehouse(spark, args.warehouse), args.as_of).items():
+        print(name)
+        report.orderBy(report.columns[0], ascending=False).show(truncate=_PREVIEW_WIDTH)
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -105,9 +109,9 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fold the text and enriched tables into fresh snapshots, and list what they supersede."""
     warehouse = Warehouse(spark, args.warehouse)
     for table in (warehouse.text, warehouse.enriched):
-        if table.exists():
-            table.compact()
-            print(*table.superseded_paths(), sep="\n")
+        table.compact()
+        for path in table.superseded_paths():
+            print(path)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:

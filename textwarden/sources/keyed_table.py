@@ -14,7 +14,7 @@ from textwarden.operators.upsert import MAX_BROADCAST_BYTES, key_bytes, without_
 from textwarden.schemas import DATE, LONG, struct
 from textwarden.sources import folders
 from textwarden.sources.inputs import file_stream
-from textwarden.sources.versions import NEW_ROWS_GLOB, Kind, Version, Versions
+from textwarden.sources.versions import WRITES, WRITES_GLOB, Kind, Version, Versions
 
 VERSION = "table_version"
 
@@ -32,7 +32,7 @@ class KeyedTable:
 
     An upsert writes only its own rows and doesn't read the snapshot, however large that is. Each
     version is written aside and published by one rename, so a failed write leaves the table as it
-    was. A table has one writer at a time.
+    was. A table has one writer at a time, beside which ``compact`` may run.
 
     A ``key``, which is never null, may have several rows; they are replaced together. With
     ``sequence``, the rows that are greatest by those columns count, whichever were written last.
@@ -61,13 +61,7 @@ class KeyedTable:
 
     def read_by_day(self) -> DataFrame:
         """The current rows with the partition column, a filter on which skips whole folders."""
-        versions = self._versions()
-        if versions.snapshot is None:
-            return folders.no_rows(self.spark, self._stored_schema).drop(VERSION)
-        rows = self._scan([versions.snapshot])
-        if versions.change_sets:
-            rows = self._with_changes(rows, versions.change_sets)
-        return rows.drop(VERSION)
+        return self._rows(self._versions()).drop(VERSION)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Every row that was or will be written, with the ``table_version`` that wrote it."""
@@ -75,23 +69,23 @@ class KeyedTable:
             file_stream(self.spark, files_per_batch)
             .schema(struct(self.schema, **{VERSION: LONG}))
             .option("recursiveFileLookup", True)
-            .parquet(f"{self.path}/{NEW_ROWS_GLOB}")
+            .parquet(f"{self.path}/{WRITES_GLOB}")
         )
 
     def missed_by_stream(self) -> DataFrame | None:
         """What a new stream has to start from if versions were removed: all current rows."""
         versions = self._versions()
-        if versions.none_removed:
+        if versions.has_every_write():
             return None
-        return self.read().withColumn(VERSION, F.lit(versions.next_number - 1))
+        return self.read().withColumn(VERSION, F.lit(versions.last_number))
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, and return their number."""
-        return self._publish(rows, Kind.SNAPSHOT, lay_out=True)
+        return self._publish(rows, self._next(Kind.SNAPSHOT), lay_out=True)
 
     def copy_from(self, rows: DataFrame) -> int:
         """Like ``replace``, but without the shuffle into day folders, which ``compact`` makes."""
-        return self._publish(rows, Kind.SNAPSHOT)
+        return self._publish(rows, self._next(Kind.SNAPSHOT))
 
     def upsert(self, rows: DataFrame) -> int:
         """Replace or insert the keys of ``rows``, and return the number of rows written.
@@ -105,16 +99,20 @@ class KeyedTable:
             return self.replace(rows)
         if len(versions.change_sets) >= self.max_change_sets:
             newest = versions.worth_folding()
-            self._publish(self._merged(newest), Kind.FOLDED, since=newest[0].number)
-        return self._publish(rows, Kind.CHANGES)
+            folded = Version(versions.last_number, Kind.FOLDED, since=newest[0].number)
+            self._publish(self._merged(newest), folded)
+        return self._publish(rows, Version(versions.last_number + 1, Kind.CHANGES))
 
-    def compact(self) -> int:
-        """Fold all change sets into a fresh snapshot. Readers see the same rows as before."""
-        return self._publish(self.read(), Kind.COMPACTED, lay_out=True)
+    def compact(self) -> None:
+        """Fold the change sets so far into a fresh snapshot. Readers see no difference."""
+        versions = self._versions()
+        if versions.change_sets or (versions.snapshot and versions.snapshot.kind in WRITES):
+            compacted = Version(versions.last_number, Kind.COMPACTED)
+            self._publish(self._rows(versions), compacted, lay_out=True)
 
     def superseded_paths(self) -> list[str]:
         """Versions that ``read`` no longer needs. A stream that has yet to read them does."""
-        return [version.path for version in sorted(self._versions().superseded)]
+        return list(map(self._folder, self._versions().superseded()))
 
     @property
     def _stored_schema(self) -> StructType:
@@ -126,10 +124,22 @@ class KeyedTable:
         return [*self.sequence, VERSION]
 
     def _versions(self) -> Versions:
-        return Versions(self.path, folders.names_in(self.spark, self.path))
+        return Versions(folders.names_in(self.spark, self.path))
+
+    def _next(self, kind: Kind) -> Version:
+        return Version(self._versions().last_number + 1, kind)
+
+    def _folder(self, version: Version) -> str:
+        return f"{self.path}/{version.name}"
 
     def _scan(self, versions: list[Version]) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(*(it.path for it in versions))
+        return self.spark.read.schema(self._stored_schema).parquet(*map(self._folder, versions))
+
+    def _rows(self, versions: Versions) -> DataFrame:
+        if versions.snapshot is None:
+            return folders.no_rows(self.spark, self._stored_schema)
+        rows = self._scan([versions.snapshot])
+        return self._with_changes(rows, versions.change_sets) if versions.change_sets else rows
 
     def _merged(self, change_sets: list[Version]) -> DataFrame:
         rows = self._scan(change_sets)
@@ -160,12 +170,9 @@ class KeyedTable:
             changes = without_superseded(changes, rivals, self.key, self._order)
         return without_superseded(stored, changed_keys, self.key, self._order).unionByName(changes)
 
-    def _publish(
-        self, rows: DataFrame, kind: Kind, *, lay_out: bool = False, since: int | None = None
-    ) -> int:
-        before = self._versions()
+    def _publish(self, rows: DataFrame, version: Version, *, lay_out: bool = False) -> int:
         rows = rows.select(*self.schema.names).to(self.schema)
-        rows = rows.withColumn(VERSION, F.lit(before.next_number).cast("long"))
+        rows = rows.withColumn(VERSION, F.lit(version.number).cast("long"))
         day_folders = []
         if self.partition:
             rows = rows.withColumn(self.partition.name, utc_date(self.partition.time))
@@ -178,8 +185,9 @@ class KeyedTable:
         written = Observation()
         measures = F.count("*").alias("rows"), key_bytes(self.key).alias("key_bytes")
         rows.observe(written, *measures).write.partitionBy(day_folders).parquet(staging)
-        if self._versions().next_number != before.next_number:
+        if version.kind in WRITES and version != self._next(version.kind):
             raise RuntimeError(f"another writer changed {self.path}; nothing was published")
         size = written.get
-        folders.rename(self.spark, staging, before.next_path(kind, size["key_bytes"], since))
+        published = self._folder(version._replace(key_bytes=size["key_bytes"]))
+        folders.rename(self.spark, staging, published)
         return size["rows"]

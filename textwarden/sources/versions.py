@@ -1,6 +1,7 @@
 """The version folders of a keyed table. Their names are all the metadata that a table has.
 
-``v00000007-5120b-changes`` is the seventh version, an upsert whose keys take 5,120 bytes.
+``v00000007-5120b-changes`` is the seventh write, an upsert whose keys take 5,120 bytes. A folder
+that only repackages earlier writes has the number of the last of them.
 """
 
 import re
@@ -10,49 +11,66 @@ from typing import NamedTuple
 
 
 class Kind(StrEnum):
-    """What a version holds."""
+    """What a version holds. Of versions with one number, each kind replaces those before it."""
 
     SNAPSHOT = "snapshot"  # the whole table, written anew
-    COMPACTED = "compacted"  # the whole table, as the versions before it gave it
     CHANGES = "changes"  # the rows of one upsert
-    FOLDED = "folded"  # the change sets since the version whose number ends the name, in one
+    FOLDED = "folded"  # the change sets since the number that ends the name, in one
+    COMPACTED = "compacted"  # the whole table, as the versions up to its number gave it
 
 
-# Compacted and folded versions hold nothing new, so streams pass over them.
-NEW_ROWS_GLOB = f"v*-{{{Kind.SNAPSHOT},{Kind.CHANGES}}}"
+# The kinds that hold new rows. Streams pass over the others.
+WRITES = (Kind.SNAPSHOT, Kind.CHANGES)
+WRITES_GLOB = f"v*-{{{','.join(WRITES)}}}"
 
 _NAME = re.compile(rf"v(\d+)-(\d+)b-({'|'.join(Kind)})(\d*)")
 
 
 class Version(NamedTuple):
-    """A published folder of Parquet files."""
+    """A folder of Parquet files."""
 
     number: int
-    path: str
-    key_bytes: int
+    kind: Kind
+    since: int = 0
+    key_bytes: int = 0
+
+    @property
+    def name(self) -> str:
+        """The name of the folder."""
+        return f"v{self.number:08d}-{self.key_bytes}b-{self.kind}{self.since or ''}"
+
+
+def _in_order(names: Iterable[str]) -> list[Version]:
+    parts = (match.groups() for match in map(_NAME.fullmatch, names) if match)
+    found = (
+        Version(int(number), Kind(kind), int(since or 0), int(key_bytes))
+        for number, key_bytes, kind, since in parts
+    )
+    return sorted(found, key=lambda it: (it.number, list(Kind).index(it.kind), -it.since))
 
 
 class Versions:
     """The folders of a table, sorted into the current snapshot, its change sets and the rest."""
 
-    def __init__(self, table_path: str, names: Iterable[str]):
-        self._table_path = table_path
-        self.superseded: list[Version] = []
-        current: list[Version] = []
-        for name in sorted(filter(None, map(_NAME.fullmatch, names)), key=lambda it: int(it[1])):
-            number, key_bytes, kind, since = name.groups()
-            replaces_from = 0 if kind in (Kind.SNAPSHOT, Kind.COMPACTED) else int(since or number)
-            while current and current[-1].number >= replaces_from:
-                self.superseded.append(current.pop())
-            current.append(Version(int(number), f"{table_path}/{name[0]}", int(key_bytes)))
-        self.snapshot = current[0] if current else None
-        self.change_sets = current[1:]
-        self.next_number = current[-1].number + 1 if current else 1
-        self.none_removed = len(current) + len(self.superseded) == self.next_number - 1
-
-    def next_path(self, kind: Kind, key_bytes: int, since: int | None = None) -> str:
-        """Where the next version is published."""
-        return f"{self._table_path}/v{self.next_number:08d}-{key_bytes}b-{kind}{since or ''}"
+    def __init__(self, names: Iterable[str]):
+        self._all = _in_order(names)
+        self.last_number = self._all[-1].number if self._all else 0
+        self.snapshot: Version | None = None
+        self.change_sets: list[Version] = []
+        for version in self._all:
+            if version.kind in (Kind.SNAPSHOT, Kind.COMPACTED):
+                self.snapshot, self.change_sets = version, []
+            else:
+                first = version.since or version.number
+                self.change_sets = [it for it in self.change_sets if it.number < first] + [version]
+
+    def superseded(self) -> list[Version]:
+        """The versions that the current rows don't depend on."""
+        return [it for it in self._all if it != self.snapshot and it not in self.change_sets]
+
+    def has_every_write(self) -> bool:
+        """Whether a stream that starts now finds all rows that were ever written."""
+        return sum(version.kind in WRITES for version in self._all) == self.last_number
 
     def worth_folding(self) -> list[Version]:
         """The newest change sets, from the first that is no larger than all after it together.

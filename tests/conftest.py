@@ -13,7 +13,8 @@ from textwarden.sources.warehouse import Warehouse
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

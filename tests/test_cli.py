@@ -12,9 +12,13 @@ from textwarden.cli import main
 from textwarden.plans.monitoring.runs import StageFailed
 
 
-@pytest.fixture
-def run(spark, warehouse, monkeypatch):
+@pytest.fixture(autouse=True)
+def shared_session(spark, monkeypatch):
     monkeypatch.setattr("textwarden.cli.build_session", lambda: spark)
+
+
+@pytest.fixture
+def run(warehouse):
     return lambda *arguments: main([*map(str, arguments), "--warehouse", warehouse.root])
 
 
@@ -92,7 +96,18 @@ def test_a_failed_stage_stops_the_later_ones(run, warehouse, tmp_path):
     assert not Path(warehouse.root).exists()
 
 
+def test_a_query_runs_with_another_date(spark, awkward, tmp_path):
+    arguments = ["--data", awkward, "--date", "2025-03-01", "--output", str(tmp_path / "result")]
+    main(["query", "text_table_as_of", *arguments])
+    run_dates = spark.read.parquet(arguments[-1]).select("run_date").distinct()
+    assert_same_rows(run_dates, [(None,), (utc("2025-03-01").date(),)])
+    with pytest.raises(SystemExit, match="takes no --date"):
+        main(["query", "fetch_health", *arguments])
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert list(listed) == list(all_queries())
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in listed if f"`{name}`" not in readme] == []

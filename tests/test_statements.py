@@ -4,11 +4,13 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 import textwarden
 from tests.comparing import assert_matches_sql, plan_of
 from textwarden.catalogue import all_queries
 from textwarden.plans.statements import statement
+from textwarden.sources.inputs import Inputs
 
 PACKAGE = Path(textwarden.__file__).parent
 QUERIES = all_queries()
@@ -26,6 +28,24 @@ def test_query_matches_its_statement(spark, folder, name):
     assert assert_matches_sql(result, STATEMENTS[name], folder), "no rows prove nothing"
 
 
+@pytest.mark.parametrize(
+    "name", ["land_raw_records", "ingest_text_files", "text_version_history", "author_rings"]
+)
+def test_tasks_that_are_lost_at_their_end_leave_no_trace(spark, awkward, monkeypatch, name):
+    def fail_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("staged loss of a task")
+
+    def read_unreliably(inputs: Inputs, table: str):
+        rows = read(inputs, table)
+        return rows.mapInArrow(fail_at_first_attempt, rows.schema)
+
+    read = Inputs.read
+    monkeypatch.setattr(Inputs, "read", read_unreliably)
+    assert assert_matches_sql(QUERIES[name](spark, awkward), STATEMENTS[name], awkward)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_an_empty_result(spark, empty, name):
     assert QUERIES[name](spark, empty).collect() == []

@@ -1,4 +1,7 @@
-"""Streams give the result of their SQL statement whatever the batches and wherever they fail."""
+"""Streams give the result of their SQL statement whatever the batches and wherever they fail.
+
+The documents and the failures are made up for the tests.
+"""
 
 import json
 import time

@@ -1,6 +1,7 @@
 """Collect texts, keep them in a warehouse, match them against a lexicon and report on threats."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -51,6 +52,7 @@ _OPTIONS = {
     },
     "--interval": {"help": "keep running, and look for input this often, as in '30 seconds'"},
     "--as-of": {"type": _instant, "help": "count the last seven days from this time, not now"},
+    "--date": {"type": _instant, "help": "replaces the query's as-of or hold-out time"},
     "--output": {"help": "new folder for the whole result as Parquet; else a preview is shown"},
 }
 
@@ -122,7 +124,10 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a data folder."""
-    _deliver(all_queries()[args.name](spark, args.data), args.output)
+    query, dates = all_queries()[args.name], [args.date] if args.date else []
+    if dates and len(inspect.signature(query).parameters) == 2:
+        raise SystemExit(f"{args.name} takes no --date")
+    _deliver(query(spark, args.data, *dates), args.output)
 
 
 _COLLECTOR_OPTIONS = ("--lookback-days", "--min-length", "--sources")
@@ -136,7 +141,7 @@ _COMMANDS = {
     "monitor": (_monitor, "--chunks", "--lexicon", "--warehouse", "--as-of"),
     "compact": (_compact, "--warehouse"),
     "sql": (_sql, "statement", "--warehouse", "--output"),
-    "query": (_query, "name", "--data", "--output"),
+    "query": (_query, "name", "--data", "--date", "--output"),
 }
 
 

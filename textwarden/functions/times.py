@@ -11,7 +11,7 @@ _SECONDS_PER_DAY = 86_400
 # Epoch seconds of the years 1 to 9999, which is what ISO-8601 text can hold.
 _ISO_RANGE = (-62_135_596_800, 253_402_300_799)
 
-_LOCAL_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?"
+_LOCAL_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
 _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 
 
@@ -21,11 +21,12 @@ def parse_iso_time(text: Column | str) -> Column:
     No offset means UTC. The form is checked first because Spark's cast also accepts bare years,
     bare times of day and zone names.
     """
-    text = F.regexp_replace(text, r"T\d\d:\d\d(?!:)", "$0:00")
-    zoned = F.when(text.rlike(rf"\A{_LOCAL_TIME}{_ZONE}\z"), text).when(
-        text.rlike(rf"\A{_LOCAL_TIME}\z"), F.concat(text, F.lit("Z"))
-    )
-    return zoned.try_cast("timestamp")
+    in_full = F.lit(rf"\A{_LOCAL_TIME}{_ZONE}\z")
+    with_seconds = F.regexp_replace(text, r"T\d\d:\d\d(?!:)", "$0:00")
+    completed = F.regexp_replace(with_seconds, rf"\A{_LOCAL_TIME}\z", "$0Z")
+    # Most times come in full and cost only the first check.
+    readable = F.coalesce(F.regexp_substr(text, in_full), F.regexp_substr(completed, in_full))
+    return readable.try_cast("timestamp")
 
 
 def from_epoch_seconds(seconds: Column) -> Column:

@@ -1,6 +1,6 @@
 """Ingestion jobs and checks, run on a data folder."""
 
-from datetime import date
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from textwarden.sources.inputs import Inputs
 from textwarden.sources.warehouse import Warehouse
 
 # The day of a data folder's seventh daily run.
-FIRST_WEEK_END = date(2025, 3, 7)
+FIRST_WEEK_END = datetime(2025, 3, 7, tzinfo=UTC)
 
 
 def land_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,13 +87,15 @@ def text_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.document_versions(Inputs(spark, data_dir).read("raw_records"))
 
 
-def text_table_as_of(spark: SparkSession, data_dir: str, day: date = FIRST_WEEK_END) -> DataFrame:
-    """Store all daily runs, and return the text table as it stood at the end of one day."""
+def text_table_as_of(
+    spark: SparkSession, data_dir: str, as_of: datetime = FIRST_WEEK_END
+) -> DataFrame:
+    """Store all daily runs, and return the text table as it stood at the end of a UTC day."""
     inputs = Inputs(spark, data_dir)
     runs = history.RunHistory.in_warehouse(Warehouse.scratch(spark))
     runs.baseline.replace(inputs.read("text_table"))
     runs.record(inputs.read("raw_records"))
-    return runs.as_of(day)
+    return runs.as_of(as_of.astimezone(UTC).date())
 
 
 def raw_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

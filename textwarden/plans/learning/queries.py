@@ -14,27 +14,31 @@ from textwarden.sources.warehouse import Warehouse
 # Documents last reviewed from this moment on are held out to measure a model.
 TEST_FROM = datetime(2025, 2, 15, tzinfo=UTC)
 
+_Prediction = Callable[[DataFrame, TextClassifier | None], DataFrame]
 
-def _learn(
-    inputs: Inputs, label: str, predict: Callable[[DataFrame, TextClassifier | None], DataFrame]
-) -> DataFrame:
+
+def _learn(inputs: Inputs, label: str, predict: _Prediction, test_from: datetime) -> DataFrame:
     documents = inputs.read_spread("text_table")
-    labels = classifiers.split_labels(inputs.read("review_labels"), label, TEST_FROM)
+    labels = classifiers.split_labels(inputs.read("review_labels"), label, test_from)
     path = Warehouse.scratch(inputs.spark).path(f"models/{label}")
     classifier = TextClassifier.train(documents, labels, path)
     return classifiers.with_labels(predict(documents, classifier), labels)
 
 
-def threat_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def threat_classifier(
+    spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM
+) -> DataFrame:
     """Learn from the analysts' verdicts, save the model, and score every document."""
-    scores = _learn(Inputs(spark, data_dir), "is_threat", classifiers.score_threats)
+    scores = _learn(Inputs(spark, data_dir), "is_threat", classifiers.score_threats, test_from)
     classifiers.threat_quality(scores)
     return scores.drop("label")
 
 
-def emotion_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def emotion_detection(
+    spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM
+) -> DataFrame:
     """Learn from the analysts' emotion labels, save the model, and label every document."""
-    emotions = _learn(Inputs(spark, data_dir), "emotion", classifiers.detect_emotions)
+    emotions = _learn(Inputs(spark, data_dir), "emotion", classifiers.detect_emotions, test_from)
     classifiers.emotion_quality(emotions)
     return emotions.drop("label")
 

@@ -130,7 +130,7 @@ def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copied_threats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagged texts that were posted several times, so that analysts judge each only once."""
+    """Flagged texts that were posted several times, so that analysts read each only once."""
     inputs = Inputs(spark, data_dir)
     return authors.copied_texts(inputs.read_spread("text_table"), inputs.matcher())
 

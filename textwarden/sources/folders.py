@@ -26,6 +26,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_file_below(spark: SparkSession, location: str, size: int) -> bool:
+    """Whether a path is a single file of fewer than ``size`` bytes."""
+    file_system, path = _resolve(spark, location)
+    status = file_system.getFileStatus(path)
+    return status.isFile() and status.getLen() < size
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it doesn't exist."""
     file_system, path = _resolve(spark, folder)

@@ -14,6 +14,8 @@ from textwarden.sources import folders
 _BATCH_BYTES = 256 * 1024**3
 # By default, Spark passes over a new file whose time is a week before that of the newest it read.
 _MAX_FILE_AGE = "36500d"
+# One task is done with a smaller file sooner than a shuffle would be.
+_MIN_SPREAD_BYTES = 1024**2
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -40,8 +42,11 @@ class Inputs:
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
 
     def read_spread(self, name: str) -> DataFrame:
-        """The same for work that costs much per row: even a single small file uses all cores."""
-        return spread(self.read(name), INPUT_TABLES[name].names[0])
+        """The same for work that costs much per row: even a single row group uses all cores."""
+        rows = self.read(name)
+        if folders.is_file_below(self.spark, self.path(name), _MIN_SPREAD_BYTES):
+            return rows
+        return spread(rows, INPUT_TABLES[name].names[0])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream: first the files it has, then those that are added."""

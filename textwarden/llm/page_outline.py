@@ -140,7 +140,12 @@ class Outline:
         if not (is_container or is_furniture):
             return parent
         child = Container(parent, (*parent.path, step)[-_PATH_STEPS:], is_furniture)
-        child.discount = parent.discount * (_IN_FURNITURE if is_furniture else 1)
+        # A class, or a form, may well wrap a whole page. The other marks leave no doubt, unless an
+        # article inside shows that an end tag is missing.
+        is_certain = is_hidden or tag in marks and tag != "form"
+        child.discount = parent.discount * (0 if is_certain else _IN_FURNITURE if is_furniture else 1)
+        if tag in ("article", "main"):
+            child.discount = child.discount or _IN_FURNITURE**2
         if tag == "article":
             child.bonus = _ARTICLE_BONUS
         elif tag == "main" or names & _ARTICLE_NAMES:
@@ -186,7 +191,7 @@ class Outline:
 
     def best_path(self) -> str | None:
         """The path of the container with the best score; none if only furniture has text."""
-        candidates = [each for each in self.containers if each.chars and not each.is_furniture]
+        candidates = [each for each in self.containers if each.score and not each.is_furniture]
         return ">".join(max(candidates, key=lambda each: each.score).path) if candidates else None
 
     def text_at(self, paths: Sequence[str | None]) -> str:

@@ -47,7 +47,7 @@ def test_the_query_returns_each_article(spark, sample):
         ("<article>a<ul><li><a href=1>no</a><li><a href=2>no</a></ul><ul><li>b<li>c</ul>", "a b c"),
         ("<article><p><a href=1>a</a> b</p><table><tr><td>c<td>d</table></article>", "a b c d"),
         ("<form><div class='has-sidebar'><div><p>a</div><nav>no</nav></div></form>", "a"),
-        (f"<main><p>a short post</main><div id=comments><div class=comment>{FILLER}", "a short post"),
+        (f"<main><p>short post</main><div id=comments><div class=comment>{FILLER}", "short post"),
         ("<nav>no</nav><footer>no</footer>", ""),
         ("<footer><div><p>no</div></footer><article></article>", ""),
     ],
@@ -64,7 +64,7 @@ def test_very_long_and_broken_pages_take_linear_time(unit):
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 10_000], ids=["salted join", "broadcast"])
-def test_the_host_overrules_a_page_whose_article_is_short(spark, like_a_cluster, max_broadcast_bytes):
+def test_the_host_overrules_a_page_with_a_short_article(spark, like_a_cluster, max_broadcast_bytes):
     articles = [" ".join(prose(n, 200)) if n < 3 else f"Brief {n}." for n in range(10)]
     pages = [
         (n, f"https://user@News.example:8080/{n}", themed_page(n, article, FILLER))

@@ -13,7 +13,7 @@ from textwarden.llm import queries
 from textwarden.llm.language_id import fit_mixtures, identify_languages, learn_languages
 
 LABELLED = "lang string, text string"
-SYLLABLES = {"ka": ["ka", "ri", "to", "mu"], "sz": ["sz", "cz", "wy", "rz"], "жи": ["жи", "ло", "да"]}
+SYLLABLES = {"ka": "ka ri to mu".split(), "sz": "sz cz wy rz".split(), "жи": "жи ло да".split()}
 
 
 def speech(language: str, size: int, seed: int = 0) -> str:
@@ -67,7 +67,7 @@ def test_expectation_maximisation_finds_the_best_mixture():
 
 def test_nulls_letterless_texts_repeated_rows_and_clashing_columns(spark, model):
     letterless = [(1, None), (2, ""), (2, ""), (3, "12 € 🐍 ...")]
-    rows = with_clashes(with_ids(spark, [(None, "szwy"), *letterless]), "score", "lang_pred", "lang")
+    rows = with_clashes(with_ids(spark, [(None, "szwy"), *letterless]), "score", "lang_pred")
     found = identify_languages(rows, model).select("doc_id", "lang_pred", "score")
     assert_same_rows(found, [(None, "sz", 1.0), *((row[0], "und", 0.0) for row in letterless)])
 

@@ -42,7 +42,8 @@ def test_the_query_returns_every_document_from_its_shard(spark, sample):
     for row in read_rows(sample, "documents"):
         digest = xxhash.xxh64_digest(row["doc_id"].to_bytes(8, "little"), seed=42)
         slot = int.from_bytes(digest, signed=True) % len(owners)
-        expected.append((row["doc_id"], owners[slot], slot, sha256(row["text"].encode()).hexdigest()))
+        checksum = sha256(row["text"].encode()).hexdigest()
+        expected.append((row["doc_id"], owners[slot], slot, checksum))
     assert_same_rows(queries.sharding(spark, sample), expected)
 
 

@@ -25,11 +25,12 @@ def signatures(text: str | None, chain: int = 3, distance: int = 1) -> set[tuple
     words = re.sub(f"[{re.escape(string.punctuation)}]", " ", (text or "").lower()).split()
     spots = [at for at, word in enumerate(words) if word in COMMON_WORDS] or range(len(words))
     following = ([word for word in words[at + 1 :] if word not in COMMON_WORDS] for at in spots)
-    return {(words[at], *rest[distance - 1 :: distance][:chain]) for at, rest in zip(spots, following)}
+    chains = (rest[distance - 1 :: distance][:chain] for rest in following)
+    return {(words[at], *links) for at, links in zip(spots, chains)}
 
 
 def jumbles(seed: int, count: int) -> list[str]:
-    pick, words = random.Random(seed), ["The", "the", "of,", "é", "É.", "kite", "hill", "(sky)", "-"]
+    pick, words = random.Random(seed), "The the of, é É. kite hill (sky) -".split()
     return [" ".join(pick.choices(words, k=pick.randint(0, 25))) for _ in range(count)]
 
 

@@ -178,7 +178,7 @@ class Tokenizer:
         return chunked_udf(lambda texts: codec().encode(texts).binary(), "binary")(text)
 
     def decode(self, ids: Column | str) -> Column:
-        """The tokens of ids, joined by spaces. Unknown ids are skipped; null gives an empty text."""
+        """The tokens of ids, joined by spaces. Unknown ids are skipped; null has no tokens."""
         codec = self.codec
         return chunked_udf(lambda rows: codec().decode(Ragged.of(rows, TOKEN)), "string")(ids)
 

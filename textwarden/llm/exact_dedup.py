@@ -79,7 +79,8 @@ def find_copies(
     A repeated row is one more copy, and a null id loses against any other. Other columns are
     ignored, and an empty table gives no rows.
     """
-    scanned = stored(map_batches(_sorted_by_content(documents, keep, normalise), _scan_range, _RUNS))
+    in_order = _sorted_by_content(documents, keep, normalise)
+    scanned = stored(map_batches(in_order, _scan_range, _RUNS))
     # Two rows per range: the number of shuffle partitions bounds this window and its broadcast.
     cut_runs = scanned.where(F.col("position").isNull()).select(
         "run", F.min("run").over(Window.partitionBy("content")).alias("first_run")

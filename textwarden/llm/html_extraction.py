@@ -87,7 +87,7 @@ def extract_articles(pages: DataFrame, max_broadcast_bytes: int = 64 * 1024**2)
     references decoded and without menus, notices, adverts, forms, comments or code. The whole
     ``html`` is read, however long. If it is null or holds no article, the text is empty. A page
     without a host, or with none of its host's paths, is extracted at its own best container, the
-    first of equals. Repeated rows repeat, other columns are ignored, and an empty table stays empty.
+    first of equals. Repeated rows repeat, other columns are ignored, and no rows give no rows.
     """
     pages = pages.select("page_id", "url", "html")
     elected = stored(elect_paths(pages))

@@ -138,7 +138,7 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
     def _evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each segment's log-likelihood by language, less the greatest; and each text's segments."""
+        """Each segment's log-likelihoods, less the greatest, and each text's bounds among them."""
         letters = _letters(texts)
         counts = np.maximum(letters.sizes // _SEGMENT_BYTES, 1)
         starts = np.repeat(letters.bounds[:-1], counts) + _SEGMENT_BYTES * ranges(0, counts)
@@ -165,7 +165,8 @@ class LanguageModel:
         present = shares > 0
         parts = pa.record_batch({"lang": names.take(order[present]), "share": shares[present]})
         mixtures = pa.ListArray.from_arrays(bounds_of(present.sum(axis=1)), parts.to_struct_array())
-        return pa.StructArray.from_arrays([names.take(order[:, 0]), shares[:, 0], mixtures], _FIELDS)
+        main = names.take(order[:, 0]), shares[:, 0]
+        return pa.StructArray.from_arrays([*main, mixtures], _FIELDS)
 
 
 def learn_languages(labelled: DataFrame) -> LanguageModel:
@@ -200,9 +201,9 @@ def identify_languages(
 
     The score is that language's proportion. ``penalty`` is the log-likelihood that each further
     language must gain. A text that is null or has no letter, and any text if the model knows no
-    language, is ``und`` with score 0. Of equal proportions, the first by name leads. Rows are handled
-    alone, so repeated ones repeat and an empty table stays empty. The three columns replace any of
-    the same names.
+    language, is ``und`` with score 0. Of equal proportions, the first by name leads. Rows are
+    handled alone, so repeated ones repeat and an empty table stays empty. The three columns replace
+    any of the same names.
     """
     result = chunked_udf(lambda texts: model.identify(texts, penalty), _RESULT)("text")
     return with_fields(documents, result, _FIELDS)

@@ -1,10 +1,10 @@
 """Packing encoded documents into training sequences of a fixed length, online and in bounded space.
 
 Each task keeps a fixed number of sequences open. A document fills whole sequences as far as it
-can, and its remainder goes, uncut, into the open one that it fits best. If it fits none, the fullest
-is emitted and a new one opened (Csirik and Johnson, "Bounded Space On-Line Bin Packing: Best is
-Better than First", 2001). Only what is still open when a task ends is shuffled, to be merged with
-the leftovers of its neighbours.
+can, and its remainder goes, uncut, into the open one that it fits best. If it fits none, the
+fullest is emitted and a new one opened (Csirik and Johnson, "Bounded Space On-Line Bin Packing:
+Best is Better than First", 2001). Only what is still open when a task ends is shuffled, to be
+merged with the leftovers of other tasks.
 """
 
 from __future__ import annotations

@@ -36,9 +36,9 @@ _FURNITURE_TAGS = frozenset(
 )
 _FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar social "
-    "sponsor sponsored subscribe widget header".split()
+    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
+    "social sponsor sponsored subscribe widget".split()
 )
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 
@@ -52,7 +52,7 @@ _MAX_LINK_SHARE = 0.8
 
 @dataclass(eq=False)
 class Container:
-    """An element that may hold an article. Its ``path`` has the tags and classes that lead to it."""
+    """An element that may hold an article. Its ``path`` has the tags and classes leading to it."""
 
     parent: Container | None
     path: tuple[str, ...]
@@ -130,7 +130,7 @@ class Outline:
         self._depths[tag] += 1
 
     def _child(self, parent: Container, tag: str, attributes: str, is_container: bool) -> Container:
-        """The container that an element opens; others than containers open one only as furniture."""
+        """The container that an element opens. Any element can open one as furniture."""
         step, names, is_hidden = _describe(tag, attributes) if attributes else (tag, set(), False)
         marks = names & _FURNITURE_NAMES | {tag} & _FURNITURE_TAGS
         if self._depths["article"]:
@@ -143,7 +143,8 @@ class Outline:
         # A class, or a form, may well wrap a whole page. The other marks leave no doubt, unless an
         # article inside shows that an end tag is missing.
         is_certain = is_hidden or tag in marks and tag != "form"
-        child.discount = parent.discount * (0 if is_certain else _IN_FURNITURE if is_furniture else 1)
+        own_discount = 0 if is_certain else _IN_FURNITURE if is_furniture else 1
+        child.discount = parent.discount * own_discount
         if tag in ("article", "main"):
             child.discount = child.discount or _IN_FURNITURE**2
         if tag == "article":

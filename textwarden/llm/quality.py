@@ -132,7 +132,7 @@ def _judged(network: GatedAttention) -> Column:
 
 
 def score_quality(documents: DataFrame, network: GatedAttention) -> DataFrame:
-    """Add each ``text``'s ``score`` from 0 to 1, and the ``key_passage``, from 0, that weighed most.
+    """Add each ``text``'s ``score``, 0 to 1, and the ``key_passage``, from 0, that weighed most.
 
     All passages of a text count, however many; of equal weights the first is named. Null and empty
     texts are scored as one passage without features. Rows are handled alone, so repeated ones

@@ -83,14 +83,16 @@ def _gather(parcels: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[
     tokens, owners = _unpack(parcels)
     order = np.argsort(owners["doc_id"])
     bounds = run_bounds(owners["doc_id"][order])
-    sets, owners = Ragged(tokens[order].view(np.int64), bounds).as_sets(), owners[order[bounds[:-1]]]
+    sets = Ragged(tokens[order].view(np.int64), bounds).as_sets()
+    owners = owners[order[bounds[:-1]]]
     size = owners["size"].astype(np.int64)
     least_overlap = -(-size * threshold.numerator // threshold.denominator)
     last_of_prefix = np.repeat(sets.bounds[1:] - least_overlap, sets.sizes)
     prefixes = sets.where(np.arange(len(sets.values)) <= last_of_prefix)
     prefix = pa.ListArray.from_arrays(prefixes.bounds, prefixes.values)
     hopeful = np.flatnonzero(prefixes.sizes)
-    yield [column.take(hopeful) for column in (owners["doc_id"], size, sets.sizes, sets.binary(), prefix)]
+    columns = owners["doc_id"], size, sets.sizes, sets.binary(), prefix
+    yield [column.take(hopeful) for column in columns]
 
 
 def overlap(one: np.ndarray, other: np.ndarray) -> int:
@@ -101,7 +103,7 @@ def overlap(one: np.ndarray, other: np.ndarray) -> int:
 
 
 def overlap_bound(one: np.ndarray, other: np.ndarray) -> int:
-    """The suffix filter: with both sets cut at a few pivots, each part shares at most its smaller."""
+    """The suffix filter: with both sets cut at a few pivots, two parts share the lesser at most."""
     cuts = np.arange(0, len(one), len(one) // _SUFFIX_PARTS + 1)
     own, others = np.append(cuts, len(one)), np.append(other.searchsorted(one[cuts]), len(other))
     return np.minimum(own[1:] - own[:-1], others[1:] - others[:-1]).sum()
@@ -217,7 +219,7 @@ class SetJoin:
         return by_length & by_position & (F.col("doc_id") != F.col("other_doc_id"))
 
     def _meetings(self, larger: DataFrame, smaller: DataFrame) -> DataFrame:
-        """Join postings with those of sets that are no larger, of which a shorter prefix will do."""
+        """Join postings with those of sets that are no larger, of which a shorter prefix does."""
         indexed = smaller.where(F.col("rest") >= self._needed(F.col("size"), F.col("size")))
         in_order = F.struct("size", "doc_id") > F.struct(
             F.col("other_size").alias("size"), F.col("other_doc_id").alias("doc_id")

@@ -107,10 +107,10 @@ def match_fingerprints(
     """The ``doc_id`` and ``group_id`` of each document whose fingerprint is like another's.
 
     Fingerprints are partitioned by length and compared only where they share a rare signature and
-    can still reach ``threshold``, which loses no match. A group holds all that such matches connect,
-    and is named by its smallest id. Empty fingerprints and rows without an id match nothing. Of rows
-    that share an id, the greatest text counts. Other columns are ignored, and an empty table gives
-    no rows.
+    can still reach ``threshold``, which loses no match. A group holds all that such matches
+    connect, and is named by its smallest id. Empty fingerprints and rows without an id match
+    nothing. Of rows that share an id, the greatest text counts. Other columns are ignored, and an
+    empty table gives no rows.
     """
     texts = one_per_id(identified_texts(documents))
     join = SetJoin.of(texts, spotter, threshold, lambda size: length_partitions(size, threshold))

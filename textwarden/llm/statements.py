@@ -1,6 +1,8 @@
 """SQL for DuckDB that states what the deduplicating queries return, with no regard for speed."""
 
-_FOLDED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_FOLDED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _WORD = r"'[^\x20\x09-\x0D]+'"
 
 EQUAL_TEXTS_SQL = f"""
@@ -37,7 +39,8 @@ SHINGLE_COMPONENTS_SQL = f"""
 WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all({_FOLDED}, {_WORD}) AS words FROM documents
 ), words AS (
-    SELECT doc_id, len(words) AS total, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    SELECT doc_id, len(words) AS total,
+           unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM split
 ), shingles AS (
     SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle

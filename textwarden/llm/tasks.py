@@ -26,7 +26,7 @@ def _chunks(texts: pa.Array, size: int) -> Iterator[slice]:
 
 
 def chunked_udf(work: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
-    """A column function that hands ``work`` chunks of its arguments, cut by the first one's size."""
+    """A column function that hands ``work`` chunks of its arguments, cut by the first's size."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def run(*columns: pa.Array) -> pa.Array:

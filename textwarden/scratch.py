@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from textwarden.sources import folders
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -25,13 +29,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 
     They are written as a table, which, unlike a checkpointed RDD, is compressed, can be read
     column by column and tells the optimiser its real size.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def interim(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialise`` for rows that are of no use after the block, which deletes their files."""
+    own_folder = scratch_folder(spark, "interim")
+    try:
+        yield lambda rows: _written(rows, f"{own_folder}/{uuid.uuid4().hex}")
+    finally:
+        folders.remove(spark, own_folder)

@@ -58,6 +58,12 @@ def create(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run made itself, with all that is in it."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """What a folder that doesn't exist yet reads as."""
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)

@@ -1,8 +1,9 @@
 """Steps on tables of documents that several operators share."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textwarden.operators.joins import MAX_BROADCAST_KEYS
@@ -11,18 +12,24 @@ from textwarden.scratch import materialise
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared scratch folder and have Spark free the shuffles behind them.
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffles behind each write as soon as that is done.
 
     Otherwise the shuffle files of all phases of an operator would fill the disks at the same time.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialise(rows)
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared scratch folder, where they outlive any executor."""
+    with freeing_shuffles(rows.sparkSession):
+        return materialise(rows)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from textwarden.llm.arrays import Ragged, mix, run_bounds
 from textwarden.llm.census import take_census
-from textwarden.llm.corpus import stored
+from textwarden.llm.corpus import freeing_shuffles, stored
 from textwarden.llm.tasks import (
     DEALING_BYTES,
     bucket_count,
@@ -35,11 +35,13 @@ from textwarden.llm.tasks import (
 )
 from textwarden.operators.components import connected_components
 from textwarden.operators.joins import lookup
+from textwarden.scratch import interim
 
 SetsOf = Callable[[pa.Array], Ragged]
 
 _POSTINGS_PER_BUCKET = 1_500_000
 _POSTINGS = "bucket int, elements binary, owners binary"
+_SETS = "doc_id long, size long, shared long, tokens binary, prefix array<long>"
 _OWNER = np.dtype([("doc_id", "<i8"), ("size", "<i4")])
 _HASH_BITS = 56
 _SUFFIX_PARTS = 16
@@ -95,6 +97,19 @@ def _gather(parcels: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[
     yield [column.take(hopeful) for column in columns]
 
 
+def _with_digest(sets: DataFrame) -> DataFrame:
+    """Only a set that shares all its elements can have a copy, and only those get a ``digest``."""
+    is_all_shared = F.col("shared") == F.col("size")
+    return sets.withColumn("digest", F.when(is_all_shared, F.unhex(F.sha2("tokens", 256))))
+
+
+def _copies(sets: DataFrame) -> DataFrame:
+    digests = sets.select("doc_id", "digest").dropna()
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("other_doc_id"))
+    pairs = lookup(digests, firsts, ["digest"]).drop("digest")
+    return pairs.where(F.col("doc_id") != F.col("other_doc_id"))
+
+
 def overlap(one: np.ndarray, other: np.ndarray) -> int:
     """The number of values that two ascending sets have in common."""
     if len(other) == 0:
@@ -122,6 +137,19 @@ def _as_other(rows: DataFrame, *unchanged: str) -> DataFrame:
     return rows.toDF(*(name if name in unchanged else f"other_{name}" for name in rows.columns))
 
 
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links, "doc_id", "other_doc_id").toDF("doc_id", "component_id")
+
+
+def _contested(postings: DataFrame, components: DataFrame) -> DataFrame:
+    """The postings of tokens that several components have, with the ``largest`` of those."""
+    grouped = postings.join(components, "doc_id", "left")
+    grouped = grouped.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    per_token = grouped.groupBy("token", "component_id").count().groupBy("token")
+    largest = F.when(F.count("*") > 1, F.max_by("component_id", F.struct("count", "component_id")))
+    return lookup(grouped, per_token.agg(largest.alias("largest")).dropna(), ["token"], "inner")
+
+
 @dataclass(frozen=True)
 class SetJoin:
     """The sets of a corpus, ranked and stored, ready to be joined.
@@ -152,23 +180,18 @@ class SetJoin:
         if not 0 < threshold <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")
         exact = Fraction(threshold).limit_denominator(10_000)
-        census = take_census(texts, sets_of)
-        buckets = bucket_count(texts.sparkSession, census.total, _POSTINGS_PER_BUCKET)
+        spark, census = texts.sparkSession, take_census(texts, sets_of)
+        buckets = bucket_count(spark, census.total, _POSTINGS_PER_BUCKET)
         post = partial(_post, sets_of=sets_of, common=census.common, buckets=buckets)
-        postings = map_chunks(texts, post, _POSTINGS, DEALING_BYTES)
         rank = partial(_rank, common=census.common, buckets=buckets)
-        shared = stored(map_buckets(postings, rank, _POSTINGS))
-        schema = "doc_id long, size long, shared long, tokens binary, prefix array<long>"
-        sets = map_buckets(shared, partial(_gather, threshold=exact), schema)
-        digest = F.when(F.col("shared") == F.col("size"), F.unhex(F.sha2("tokens", 256)))
-        sets = stored(sets.withColumn("digest", digest))
-
-        whole = sets.select("doc_id", "digest").dropna()
-        firsts = whole.groupBy("digest").agg(F.min("doc_id").alias("other_doc_id"))
-        copies = lookup(whole, firsts, ["digest"]).where(F.col("doc_id") != F.col("other_doc_id"))
-        copies = stored(copies.drop("digest"))
-        distinct = sets.drop("digest").join(copies, "doc_id", "left_anti")
-        return cls(census.sizes, copies, stored(distinct), exact, partitions_of)
+        with freeing_shuffles(spark), interim(spark) as store:
+            postings = map_chunks(texts, post, _POSTINGS, DEALING_BYTES)
+            shared = store(map_buckets(postings, rank, _POSTINGS))
+            gathered = map_buckets(shared, partial(_gather, threshold=exact), _SETS)
+            sets = store(_with_digest(gathered))
+            copies = stored(_copies(sets))
+            distinct = stored(sets.drop("digest").join(copies, "doc_id", "left_anti"))
+        return cls(census.sizes, copies, distinct, exact, partitions_of)
 
     def links(self) -> DataFrame:
         """Every similar pair of distinct sets, as ``doc_id`` and a smaller ``other_doc_id``.
@@ -185,13 +208,12 @@ class SetJoin:
         connects nearly every group. The prefix join then runs in full, but only for the pairs that
         are still in different components, since no other link can change the result.
         """
-        postings = self._postings()
-        first_links = stored(self._verified(self._pivot_meetings(postings)))
-        groups = connected_components(first_links, "doc_id", "other_doc_id")
-        groups = stored(groups.toDF("doc_id", "group"))
-        links = self._verified(self._unsettled_meetings(postings, groups))
-        edges = links.union(groups).union(self.copies)
-        return connected_components(edges, "doc_id", "other_doc_id").toDF("doc_id", "component_id")
+        spark, postings = self.sets.sparkSession, self._postings()
+        with freeing_shuffles(spark), interim(spark) as store:
+            groups = store(_components(self._verified(self._pivot_meetings(postings))))
+            contested = store(_contested(postings, groups))
+            links = self._verified(self._meetings_across(contested))
+            return _components(links.union(groups).union(self.copies))
 
     def _postings(self) -> DataFrame:
         """Each prefix ``token`` with the ``rest``: how many tokens its set has from there on."""
@@ -235,19 +257,12 @@ class SetJoin:
         met = lookup(postings, _as_other(pivots, "token"), ["token"], "inner")
         return met.where(self._may_be_similar())
 
-    def _unsettled_meetings(self, postings: DataFrame, groups: DataFrame) -> DataFrame:
-        """The meetings across groups. A token's largest group is never joined with itself."""
-        grouped = postings.join(groups, "doc_id", "left")
-        grouped = grouped.withColumn("group", F.coalesce("group", "doc_id"))
-        per_token = grouped.groupBy("token", "group").count().groupBy("token")
-        contested = per_token.agg(
-            F.max_by("group", "count").alias("largest"), F.count("*").alias("groups")
-        ).where(F.col("groups") > 1)
-        left = stored(lookup(grouped, contested.drop("groups"), ["token"], "inner"))
-        is_major = F.col("group") == F.col("largest")
-        major, minor = left.where(is_major), left.where(~is_major)
-        met = self._meetings(minor, left).union(self._meetings(major, minor))
-        return met.where(F.col("group") != F.col("other_group"))
+    def _meetings_across(self, contested: DataFrame) -> DataFrame:
+        """The meetings across components. A token's largest is never joined with itself."""
+        is_major = F.col("component_id") == F.col("largest")
+        major, minor = contested.where(is_major), contested.where(~is_major)
+        met = self._meetings(minor, contested).union(self._meetings(major, minor))
+        return met.where(F.col("component_id") != F.col("other_component_id"))
 
     def _verified(self, meetings: DataFrame) -> DataFrame:
         pairs = meetings.select(

@@ -1,6 +1,7 @@
 """Connected components of an undirected graph."""
 
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,27 +10,34 @@ from pyspark.sql import functions as F
 from textwarden.operators.joins import lookup
 from textwarden.scratch import materialise
 
+# The links of this many nodes take about 50 MB in a task.
+_NODES_PER_TASK = 400_000
 
-def _contract_batches(edges: DataFrame) -> DataFrame:
-    """Point each node at the least node it is joined to within one Arrow batch of edges."""
+
+def _contracted(edges: DataFrame) -> DataFrame:
+    """Point each node at the least node it is joined to within a bounded share of stored edges."""
+    max_nodes = _NODES_PER_TASK
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def root(above: dict, node):
+        def root(node):
             while above.setdefault(node, node) != node:
                 above[node] = above[above[node]]
                 node = above[node]
             return node
 
-        for batch in batches:
+        for first in batches:
             above = {}
-            for pair in zip(batch["child"].to_pylist(), batch["parent"].to_pylist()):
-                low, high = sorted(root(above, node) for node in pair)
-                above[high] = low
+            for batch in chain([first], batches):
+                for pair in zip(batch["child"].to_pylist(), batch["parent"].to_pylist()):
+                    low, high = sorted(map(root, pair))
+                    above[high] = low
+                if len(above) >= max_nodes:
+                    break
             children = [node for node in above if above[node] != node]
-            parents = [root(above, node) for node in children]
-            yield pa.record_batch([children, parents], batch.schema)
+            yield pa.record_batch([children, list(map(root, children))], first.schema)
 
-    return edges.mapInArrow(contract, edges.schema)
+    tasks = 2 * edges.count() // max_nodes + 1
+    return edges.coalesce(tasks).mapInArrow(contract, edges.schema)
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
@@ -64,14 +72,14 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
 
     This is the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014). Its passes grow with the logarithm of a chain's length, the edges never
-    grow in number, and no component is gathered in one task. Contracting each batch of edges on
-    its way to storage plays the part of a partial aggregate and saves passes.
+    grow in number, and no task holds more than a fixed number. Contracting a bounded share of the
+    edges in each task plays the part of a partial aggregate and saves passes.
     """
     edges = edges.select(
         F.greatest(one_end, other_end).alias("child"), F.least(one_end, other_end).alias("parent")
     ).where(F.col("child") != F.col("parent"))
     while True:
-        edges = materialise(_contract_batches(edges))
+        edges = materialise(_contracted(materialise(edges)))
         labels = _labels(edges)
         if labels.where(~F.col("settled")).isEmpty():
             return labels.drop("settled")

@@ -16,21 +16,19 @@ from pyspark.sql.types import ArrayType
 from textwarden.functions.evaluation import once
 from textwarden.schemas import MATCH, MATCH_FIELDS
 
-# category, keyword and severity
-Entry = tuple[str, str, str | None]
+# category, keyword, severity and the keyword as Spark lower-cases it
+Entry = tuple[str, str, str | None, str]
 
 # At two to three times this size, the expression outgrows RE2's memory and runs 30 times slower.
 _MAX_SCREEN_BYTES = 5_000
-# The one letter that doesn't match its own lower case when RE2 ignores case.
-_DOTTED_CAPITAL_I = "İ"
 
 
 def screening_pattern(needles: Iterable[str]) -> str:
-    """A regular expression that, ignoring case, matches at least the texts that hold a needle.
+    """A regular expression that matches at least the texts that hold a needle.
 
     For too many needles it is the empty expression, which matches every text.
     """
-    pattern = "|".join(map(re.escape, [*sorted(needles), _DOTTED_CAPITAL_I]))
+    pattern = "|".join(map(re.escape, sorted(needles)))
     return pattern if len(pattern.encode()) <= _MAX_SCREEN_BYTES else ""
 
 
@@ -39,15 +37,16 @@ class BroadcastAutomaton:
 
     Most texts hold no keyword. Arrow's regular expressions rule those out in native code, so only
     the others become Python strings. The two together beat Spark's ``contains`` even for two
-    keywords, and their cost hardly grows with the lexicon.
+    keywords, and their cost hardly grows with the lexicon. Lower-casing is left to Spark, whose
+    Unicode tables may differ from Python's.
     """
 
     name = "automaton"
 
     def __init__(self, spark: SparkSession, entries: Sequence[Entry]):
         entry_numbers = defaultdict(list)
-        for number, (_, keyword, _) in enumerate(entries):
-            entry_numbers[keyword.lower()].append(number)
+        for number, (*_, needle) in enumerate(entries):
+            entry_numbers[needle].append(number)
         automaton = ahocorasick.Automaton()
         for needle, numbers in entry_numbers.items():
             automaton.add_word(needle, numbers)
@@ -55,17 +54,18 @@ class BroadcastAutomaton:
 
         screen = screening_pattern(entry_numbers)
         entry_type = pa.struct([(name, pa.string()) for name in MATCH_FIELDS])
-        shared = spark.sparkContext.broadcast((automaton, pa.array(entries, entry_type)))
+        as_written = pa.array([entry[:-1] for entry in entries], entry_type)
+        shared = self._shared = spark.sparkContext.broadcast((automaton, as_written))
 
         @F.arrow_udf(ArrayType(MATCH))
         def find_entries(texts: pa.Array) -> pa.Array:
             searcher, all_entries = shared.value
 
             def numbers_in(text: bytes) -> list[int]:
-                hits = searcher.iter(text.decode(errors="replace").lower()) if searcher else ()
+                hits = searcher.iter(text.decode(errors="replace")) if searcher else ()
                 return sorted({number for _, numbers in hits for number in numbers})
 
-            suspects = pc.indices_nonzero(pc.match_substring_regex(texts, screen, ignore_case=True))
+            suspects = pc.indices_nonzero(pc.match_substring_regex(texts, screen))
             as_bytes = texts.take(suspects).cast(pa.binary()).to_numpy(zero_copy_only=False)
             found = list(map(numbers_in, as_bytes))
             sizes = np.zeros(len(texts), np.int32)
@@ -78,4 +78,8 @@ class BroadcastAutomaton:
 
     def annotate(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add ``matches``, the entries that ``text`` holds, in the order they were given."""
-        return rows.select("*", once(matches=self._find_entries(text)))
+        return rows.select("*", once(matches=self._find_entries(F.lower(text))))
+
+    def release(self) -> None:
+        """Free the automaton on the driver and on all executors."""
+        self._shared.destroy()

@@ -43,11 +43,11 @@ def _nulls_first(row: Row) -> list[tuple]:
 
 
 def _listed_if_within(entries: DataFrame, limits: BroadcastLimits) -> list[Entry] | None:
-    head = entries.head(limits.entries + 1)
-    characters = sum(len(row[name] or "") for row in head for name in MATCH_FIELDS)
-    if len(head) > limits.entries or characters > limits.characters:
+    lengths = entries.select(F.length(F.concat_ws("", *MATCH_FIELDS))).head(limits.entries + 1)
+    if len(lengths) > limits.entries or sum(row[0] for row in lengths) > limits.characters:
         return None
-    return [(it.category, it.keyword, it.severity) for it in sorted(set(head), key=_nulls_first)]
+    rows = entries.withColumn("needle", F.lower("keyword")).collect()
+    return [row[1:] for row in sorted(set(rows), key=_nulls_first)]
 
 
 class Matcher:
@@ -85,6 +85,11 @@ class Matcher:
         """The method in use: ``automaton``, which needs no shuffle, or ``join``."""
         return self._method.name
 
+    def release(self) -> None:
+        """Free the broadcast lexicon, after which no result of this matcher can be computed."""
+        if isinstance(self._method, BroadcastAutomaton):
+            self._method.release()
+
     def annotate(self, rows: DataFrame, text: Column | str = "content") -> DataFrame:
         """Add ``matches``, the list of entries found in ``text``. It is never null."""
         return self._method.annotate(rows, F.col(text) if isinstance(text, str) else text)

@@ -75,18 +75,19 @@ def snippets(documents: DataFrame, matcher: Matcher, margin: int = SNIPPET_MARGI
     }
 
     @F.arrow_udf("array<struct<keyword:string,occurrence:int,start_position:int,snippet:string>>")
-    def locate(contents: pa.Array, keyword_lists: pa.Array) -> pa.Array:
-        def occurrences(content: str, keywords: list[str]):
-            lowered = content.lower()
-            for keyword in keywords:
-                needle, end = keyword.lower(), 0
+    def locate(searches: pa.Array) -> pa.Array:
+        def occurrences(content: str, lowered: str, keywords: list[str], needles: list[str]):
+            for keyword, needle in zip(keywords, needles):
+                end = 0
                 for number, gap in enumerate(lowered.split(needle)[:-1], start=1):
                     start = end + len(gap)
                     end = start + len(needle)
                     yield keyword, number, start + 1, content[max(start - margin, 0) : end + margin]
 
-        rows = map(occurrences, contents.to_pylist(), keyword_lists.to_pylist())
+        rows = map(occurrences, *(field.to_pylist() for field in searches.flatten()))
         return pa.array([list(row) for row in rows], pa.list_(pa.struct(fields)))
 
     flagged = matcher.with_keywords(documents).where(F.size("keywords") > 0)
-    return flagged.select("id", F.inline(locate(F.make_valid_utf8("content"), "keywords")))
+    content, needles = F.make_valid_utf8("content"), F.transform("keywords", lambda it: F.lower(it))
+    search = F.struct(content, F.lower(content), "keywords", needles)
+    return flagged.select("id", F.inline(locate(search)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.building import frame
 from tests.comparing import assert_same_rows, plan_of
+from textwarden.operators import components
 from textwarden.operators.components import connected_components
 from textwarden.operators.dedupe import first_per_key, last_per_key
 from textwarden.operators.heavy_hitters import heavy_hitters
@@ -104,7 +105,9 @@ def test_only_a_scan_of_few_row_groups_is_spread(spark, settings, tmp_path, row_
     assert is_shuffled == (row_groups == 1 and spark.sparkContext.defaultParallelism > 1)
 
 
-def test_components_of_a_long_chain_a_star_and_a_cycle(spark, settings):
+@pytest.mark.parametrize("nodes_per_task", [8, 1_000])
+def test_components_of_a_chain_a_star_and_a_cycle(spark, settings, monkeypatch, nodes_per_task):
+    monkeypatch.setattr(components, "_NODES_PER_TASK", nodes_per_task)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "8"})
     nodes = [f"n{number}" for number in range(260)]
     random.Random(1).shuffle(nodes)
@@ -128,11 +131,10 @@ def test_hops_are_the_same_in_a_task_and_by_joins(spark):
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("max_counters", [0, 10_000], ids=["exact", "sketch"])
-def test_heavy_hitters_among_more_values_than_counters(spark, max_counters):
+def test_heavy_hitters_among_more_values_than_counters(spark):
     number, rare = F.col("id"), F.col("id").cast("string")
     value = F.when(number % 3 == 0, "hot").when(number % 30 == 1, "").otherwise(rare)
     kinds = {"value": F.array(value), "nothing": F.lit(None).cast("array<string>")}
-    found = heavy_hitters(spark.range(90_000), kinds, 0.02, 0.005, max_counters).collect()
+    found = heavy_hitters(spark.range(90_000), kinds, 0.02, 0.005).collect()
     estimates = {row.value: row.estimated_rows for row in found}
     assert estimates == pytest.approx({"hot": 30_000, "": 3_000}, abs=90_000 * 0.005)

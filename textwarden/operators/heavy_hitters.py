@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 # A frequent-items sketch with m counters is off by less than 4 / m of all the values it has seen.
 _ERROR_FACTOR = 4
-# Beyond this size the sketches cost more than an exact count.
-MAX_COUNTERS = 200_000
 # Sketches are merged in two steps, so that no task receives those of the whole cluster.
 _MERGE_GROUPS = 256
 
@@ -28,17 +26,13 @@ def _sketched_counts(values: DataFrame, counters: int) -> DataFrame:
 
 
 def heavy_hitters(
-    rows: DataFrame,
-    kinds: Mapping[str, Column],
-    share: float,
-    error: float,
-    max_counters: int = MAX_COUNTERS,
+    rows: DataFrame, kinds: Mapping[str, Column], share: float, error: float
 ) -> DataFrame:
     """The ``kind``, ``value`` and ``estimated_rows`` of values estimated in ``share`` of the rows.
 
     ``kinds`` gives each row's list of distinct values per kind; nulls are ignored. An estimate is
     off by at most ``error`` times the number of rows. A first pass counts the values to size the
-    sketch for that bound; if it would need more than ``max_counters``, counting is exact.
+    sketch for that bound; Spark refuses one of more than a million counters.
     """
     present = {kind: F.array_compact(values) for kind, values in kinds.items()}
     sizes = (F.zeroifnull(F.sum(F.array_size(values))) for values in present.values())
@@ -49,9 +43,5 @@ def heavy_hitters(
     values = rows.select(F.explode(lists).alias("kind", "values")).select(
         "kind", F.explode("values").alias("value")
     )
-    if counters <= max_counters:
-        counts = _sketched_counts(values, counters)
-    else:
-        counts = values.groupBy("kind", "value").count()
-    heavy = counts.where(F.col("count") >= share * row_count)
+    heavy = _sketched_counts(values, counters).where(F.col("count") >= share * row_count)
     return heavy.withColumnRenamed("count", "estimated_rows")

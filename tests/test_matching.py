@@ -1,6 +1,7 @@
 """Both matching methods against plain substring search. Texts and lexicons are made up."""
 
 import random
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,21 @@ def test_the_end_of_a_long_text_is_searched(spark, limits):
     assert found.first().keywords == ["c++"]
 
 
+def test_both_methods_lower_case_every_letter_as_spark_does(spark):
+    uncased = "Cs", "Lo"
+    letters = [it for it in map(chr, range(0x1F000)) if unicodedata.category(it) not in uncased]
+    lowered = texts_table(spark, letters).select("content", F.lower("content").alias("pattern"))
+    cased = lowered.where(F.col("content") != F.col("pattern")).collect()
+    lexicon = table(spark, "threat_mapping", lexicon_rows(*(("x", it.pattern) for it in cased)))
+    texts = texts_table(spark, [it.content for it in cased])
+    by_automaton, by_join = (
+        set(Matcher(lexicon, limits=limits).match(texts).select("content", "keyword").collect())
+        for limits in METHODS.values()
+    )
+    assert by_automaton == by_join >= set(cased)
+    assert snippets(texts, Matcher(lexicon)).count() == len(by_join)
+
+
 def test_bytes_that_are_not_utf8_stop_nothing(spark):
     damaged = frame(spark, "id int, content binary", [(1, b"\xff GRAB\xc3")])
     documents = damaged.withColumn("content", F.col("content").cast("string"))
@@ -108,10 +124,20 @@ def test_disguised_keywords(spark):
     disguised = (
         *("grab\N{NO-BREAK SPACE} kit", "GRAB-KIT", "gr@b k1t", "gráb ki\N{ZERO WIDTH SPACE}t"),
         *("gra\N{COMBINING ACUTE ACCENT}b_kit", "gr\N{CYRILLIC SMALL LETTER A}b kit"),
+        *("g r a b kit", "gr ab kit", "grabkit", "(g.r.a.b.k.i.t)", "@grab-kit", "ｇｒａｂ ｋｉｔ"),
     )
-    others = ("grab kit and gr@b kit", "grabkit", "!!! ???", "GROSS", "", None)
+    others = ("grab kit and gr@b kit", "grab-kitten", "megrab-kit", "!!! ???", "GROSS", "", None)
     documents = table(spark, "text_table", [{"id": it, "content": it} for it in disguised + others])
     kit, gross = ("theft", "Grab kit", None), ("noise", "groß", "low")
     entries = lexicon_rows(kit, kit, gross, ("noise", "?!", "low"), ("noise", None, "low"))
     found = disguised_matches(documents, table(spark, "threat_mapping", entries))
     assert_same_rows(found, [("GROSS", None, *gross), *((it, None, *kit) for it in disguised)])
+
+
+def test_a_disguised_keyword_keeps_its_own_symbols(spark):
+    expected = {"in C + + now": "c++", "#z4pmuk first": "#zapmuk", "a [ x ]^\\": "[x]^\\"}
+    texts = (*expected, "nice music today", "basic + +", "a zapmuk later", "zapmuk first")
+    documents = table(spark, "text_table", [{"id": it, "content": it} for it in texts])
+    lexicon = table(spark, "threat_mapping", lexicon_rows(*(("x", it) for it in expected.values())))
+    found = disguised_matches(documents, lexicon)
+    assert_same_rows(found.select("id", "keyword"), expected.items())

@@ -1,56 +1,89 @@
-"""Keywords that were spelled so that literal matching misses them."""
+"""Keywords that were spelled so that literal matching misses them.
+
+A text holds a keyword in disguise if it has the keyword's characters in order, where
+
+- case, accents, invisible characters, and Cyrillic or full-width look-alikes make no difference;
+- a letter may be written as a digit or symbol that resembles it;
+- spaces and punctuation may stand between any two, and the keyword's own spaces, hyphens and
+  underscores may be missing, while its other symbols, as in ``c++``, must be there;
+- the first and the last are not inside a longer word.
+"""
 
 import unicodedata
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textwarden.functions.evaluation import once
 from textwarden.functions.text import NOT_WORD
 from textwarden.operators.joins import lookup
 from textwarden.operators.matching import Matcher
 from textwarden.schemas import LEXICON
 
-# Digits, symbols and Cyrillic letters, and the Latin letters that they pass for.
-_LOOK_ALIKES = {**dict(zip("013457@$", "oieastas")), **dict(zip("аеорсух", "aeopcyx"))}
+# Cyrillic letters, and the Latin ones that they pass for.
+_CYRILLIC = dict(zip("аеіјкорсухѕ", "aeijkopcyxs"))
+_FULL_WIDTH = {chr(code + 0xFEE0): chr(code) for code in range(ord("!"), ord("~") + 1)}
 _ACCENTED = {
     letter: plain
-    for letter in map(chr, range(0xE0, 0x250))
+    for letter in map(chr, (*range(0xE0, 0x250), *range(0x1E00, 0x1F00)))
     if letter.islower() and (plain := unicodedata.normalize("NFD", letter)[0]).isascii()
 }
-_PLAIN = _LOOK_ALIKES | _ACCENTED
+_PLAIN = _CYRILLIC | _FULL_WIDTH | _ACCENTED
+# Letters, and the digits and symbols that are written for them.
+_STAND_INS = {"a": "4@", "e": "3", "i": "1", "l": "1", "o": "0", "s": "5$", "t": "7"}
+_NOT_MID_WORD = r"(?!(?<=[\p{L}\p{N}])[\p{L}\p{N}])"
 
 
 def undisguised(text: Column | str) -> Column:
-    """A text without case, accents, invisible characters or look-alikes.
-
-    Whatever stands between two words becomes one space.
-    """
+    """A text without case, accents, invisible characters or letters that pass for others."""
     visible = F.regexp_replace(F.lower(text), r"[\p{M}\p{Cf}]", "")
     plain = F.translate(visible, "".join(_PLAIN), "".join(_PLAIN.values()))
-    return F.regexp_replace(F.replace(plain, F.lit("ß"), F.lit("ss")), f"{NOT_WORD}+", " ")
+    return F.replace(plain, F.lit("ß"), F.lit("ss"))
+
+
+def _skeleton(plain: Column | str) -> Column:
+    """What all disguises of a text share: its letters run together, with ``l`` as ``i``."""
+    letters = {sign: letter for letter, signs in _STAND_INS.items() for sign in signs}
+    letters |= dict.fromkeys("1l", "i")
+    lettered = F.translate(plain, "".join(letters), "".join(letters.values()))
+    return F.regexp_replace(lettered, f"{NOT_WORD}+", "")
+
+
+def _expression(plain_pattern: Column) -> Column:
+    """The regular expression for all disguises of a pattern in an undisguised text."""
+    stand_ins = F.create_map(*(F.lit(part) for pair in _STAND_INS.items() for part in pair))
+
+    def with_gap_before(character: Column, index: Column) -> Column:
+        escaped = F.regexp_replace(character, r"\p{Punct}", r"\\$0")
+        written = F.concat_ws("", escaped, F.try_element_at(stand_ins, character))
+        gap = F.when(index > 0, F.format_string(r"[^\p{L}\p{N}@$%s]*+", escaped))
+        return F.concat_ws("", gap, F.format_string("[%s]", written))
+
+    characters = F.regexp_extract_all(plain_pattern, F.lit(r"[^\s\h_-]"), 0)
+    edge = F.lit(_NOT_MID_WORD)
+    return F.concat_ws("", edge, F.transform(characters, with_gap_before), edge)
 
 
 def disguised_matches(documents: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Per document, the entries that it holds only once text and pattern are undisguised.
+    """Per document, the entries that it holds in disguise but not literally.
 
-    A pattern of nothing but symbols would then match any gap between words, so it is left out.
+    One search for the skeletons of all patterns finds the few candidates that are then confirmed.
+    A pattern of nothing but symbols has no skeleton and is left out.
     """
-    entries = (
-        lexicon.select(*LEXICON.names)
-        .distinct()
-        .withColumns({"as_written": F.col("pattern"), "pattern": undisguised("pattern")})
-        .where(F.trim("pattern") != "")
-    )
-    suspects = (
-        Matcher(entries)
-        .annotate(documents, undisguised("content"))
-        .where(F.size("matches") > 0)
-        .withColumnRenamed("matches", "suspected")
+    plain_pattern = undisguised("pattern")
+    entries = lexicon.select(*LEXICON.names).distinct().withColumns(
+        {
+            "as_written": F.col("pattern"),
+            "pattern": _skeleton(plain_pattern),
+            "expression": _expression(plain_pattern),
+        }
     )
-    found = F.inline("suspected").alias(*LEXICON.names)
-    suspected = Matcher(lexicon).with_keywords(suspects).select("id", "source", "keywords", found)
+    texts = documents.select("id", "source", "content", once(plain=undisguised("content")))
+    suspects = Matcher(entries).annotate(texts, _skeleton("plain"))
+    suspected = suspects.select(*texts.columns, F.inline("matches").alias(*LEXICON.names))
+    is_literal = F.contains(F.lower("content"), F.lower("as_written"))
     return (
         lookup(suspected, entries, LEXICON.names, "inner")
-        .where(~F.array_contains("keywords", F.col("as_written")))
+        .where(~is_literal & F.regexp_like("plain", "expression"))
         .select("id", "source", "category", F.col("as_written").alias("keyword"), "severity")
     )

@@ -51,10 +51,13 @@ def match_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_disguised(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keywords that slip past literal matching through odd spacing, accents or look-alikes."""
+    """Keywords that slip past literal matching through odd spacing, accents or look-alikes.
+
+    It searches the stored documents and the texts that readers reported.
+    """
     inputs = Inputs(spark, data_dir)
-    documents, lexicon = inputs.read_spread("text_table"), inputs.read("threat_mapping")
-    return disguises.disguised_matches(documents, lexicon)
+    documents = inputs.read_spread("text_table").union(inputs.read_spread("reported_texts"))
+    return disguises.disguised_matches(documents, inputs.read("threat_mapping"))
 
 
 def match_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +70,7 @@ def merge_enriched_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the text table's matches, upsert those of all deliveries, and return the table."""
     inputs, table = Inputs(spark, data_dir), Warehouse.scratch(spark).matches
     matcher = inputs.matcher()
-    table.replace(enriched_table.enrich(inputs.read("text_table"), matcher, keep_benign=False))
+    table.copy_from(enriched_table.enrich(inputs.read("text_table"), matcher, keep_benign=False))
     enriched_table.merge_matches(inputs.read("raw_records"), matcher, table)
     return table.read()
 

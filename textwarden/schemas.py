@@ -35,6 +35,10 @@ RECORD_FIELDS = tuple(RECORD.names)
 # A row of the text table.
 DOCUMENT = struct(RECORD, created_at_utc=TIMESTAMP)
 
+# How a document arrived: when, whether landed or in a chunk file, in which fetch, record or file,
+# and where in it. Of two versions of a document, the one with the greater delivery counts.
+DELIVERY = struct(time=TIMESTAMP, is_landed=BOOLEAN, number=LONG, position=INT)
+
 LEXICON = struct(category=STRING, pattern=STRING, severity=STRING)
 # The known severities, from least to most severe.
 SEVERITIES = ("low", "medium", "high", "critical")
@@ -64,6 +68,16 @@ INPUT_TABLES = {
     "review_labels": struct(
         review_id=LONG, id=STRING, reviewed_at=TIMESTAMP, is_threat=BOOLEAN, emotion=STRING
     ),
+    "reported_texts": DOCUMENT,
+    "mention_labels": struct(
+        label_id=LONG,
+        id=STRING,
+        labelled_at=TIMESTAMP,
+        start_position=INT,
+        end_position=INT,
+        entity_type=STRING,
+        entity=STRING,
+    ),
     "threat_mapping": LEXICON,
     "watchlist": LEXICON,
     "mapping_files": struct(revision=LONG, saved_at=TIMESTAMP, body=STRING),

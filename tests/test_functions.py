@@ -1,5 +1,6 @@
 """Column functions. The texts are made up for the tests, and some are damaged on purpose."""
 
+import time
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from html import unescape
@@ -14,11 +15,11 @@ from tests.comparing import assert_same_rows
 from textwarden.functions import html
 from textwarden.functions.entities import decode_entities
 from textwarden.functions.html import Selector
-from textwarden.functions.payloads import parse_json
+from textwarden.functions.payloads import parse_json, parse_text_records
 from textwarden.functions.ratios import rounded_ratio
 from textwarden.functions.text import fingerprint, has_whole_word, words
 from textwarden.functions.times import from_epoch_seconds, parse_iso_time, utc_date, utc_week_start
-from textwarden.schemas import LONG, struct
+from textwarden.schemas import LONG, STRING, STRINGS, struct
 
 VALUE = "value"
 
@@ -65,6 +66,19 @@ def test_json_is_read_whole_or_not_at_all(spark):
     assert_gives(spark, parse_json(VALUE, ArrayType(struct(n=LONG))), cases)
 
 
+def test_no_body_escapes_its_envelope(spark):
+    escapes = ('[]],"x":[1', '[]],"x":[[]', '[]],"body":[[]', "[]]}} ", '[]]},"x":{"body":[[]')
+    assert_gives(spark, parse_json(VALUE, ArrayType(struct(n=LONG))), dict.fromkeys(escapes))
+
+
+def test_only_texts_pass_for_texts(spark):
+    sound = '[{"a": "1", "b": ["{}", null], "c": 1}, {"a": null}]'
+    cases = {sound: [("1", ["{}", None]), (None, None)]}
+    misshapen = ('{"a": {"k": 1}}', '{"a": 1}', '{"a": true}', '{"b": [1]}', '{"b": "x"}', "null")
+    cases |= dict.fromkeys(f"[{item}]" for item in misshapen)
+    assert_gives(spark, parse_text_records(VALUE, struct(a=STRING, b=STRINGS)), cases)
+
+
 def test_ratios_round_exact_halves_up(spark):
     def exact(part: int, whole: int) -> float:
         return float((Decimal(part) / whole).quantize(Decimal("0.001"), ROUND_HALF_UP))
@@ -133,3 +147,26 @@ def test_a_long_and_deeply_nested_page_is_read_whole(spark):
     body = html.first(html.mark_tags(VALUE), Selector("div", attributes={"id": "x"}))
     texts = F.array(html.child_lines(body), html.lines(html.paragraphs(body)))
     assert_gives(spark, texts, {page: ("\n" + "a & b\n" * 5_000, "a & b\n" * 5_000)})
+
+
+def test_elements_come_in_page_order_even_if_nested_or_unclosed(spark):
+    cases = {
+        "<div>a<div>b</div><div>c</div></div>no<div>d</div>": ["abc", "b", "c", "d"],
+        "</div><div>a<div>b</div>c": ["abc", "b"],
+        "<p>none</p>": [],
+    }
+    found = html.elements(html.mark_tags(VALUE), Selector("div"))
+    assert_gives(spark, F.transform(found, html.text), cases)
+
+
+def test_the_time_for_a_page_grows_with_its_length_not_its_square(spark):
+    def seconds(blocks: int) -> float:
+        started = time.perf_counter()
+        page = F.concat(F.lit("<main>"), F.repeat(F.lit("<div>a</div>"), F.col("id").cast("int")))
+        markup = html.mark_tags(page)
+        sizes = F.length(html.child_lines(markup)), F.size(html.elements(markup, Selector("div")))
+        assert spark.range(blocks, blocks + 1).select(*sizes).first() == (2 * blocks, blocks)
+        return time.perf_counter() - started
+
+    short = seconds(5_000)
+    assert seconds(80_000) < 16 * short

@@ -40,6 +40,8 @@ _PAIRED_TAG = rf"\x01(?!\x02|/?(?i:{_VOID}){_NAME_END}|{_SELF_CLOSING})"
 
 # HTML elements that can't hold one of their own kind, so that the next closing tag ends them.
 _NEVER_NESTED = {"a", "footer", "h1", "h2", "h3", "h4", "h5", "h6", "header", "p", "title"}
+# More than twice any position in an array.
+_LEVEL = 2**32
 
 
 def _up_to_attribute(name: str) -> str:
@@ -78,8 +80,15 @@ def mark_tags(page: Column | str) -> Column:
     for marker in (_START, _END):
         escaped = F.replace(escaped, F.lit(marker), F.lit(f"&#{ord(marker)};"))
     # Looking for the markers is several times cheaper than replacing none.
-    unmarked = F.when(page.contains(_START) | page.contains(_END), escaped).otherwise(page)
-    return F.regexp_replace(unmarked, _HTML_TOKEN, f"{_START}$2{_END}")
+    plain = F.when(page.contains(_START) | page.contains(_END), escaped).otherwise(page)
+    return F.regexp_replace(plain, _HTML_TOKEN, f"{_START}$2{_END}")
+
+
+def unmarked(markup: Column) -> Column:
+    """Markup as HTML again, without the comments, scripts and styles that it has lost."""
+    for marker, bracket in {_START + _END: "", _START: "<", _END: ">"}.items():
+        markup = F.replace(markup, F.lit(marker), F.lit(bracket))
+    return markup
 
 
 def _up_to(tag: str) -> str:
@@ -100,6 +109,27 @@ def _closes(piece: Column) -> Column:
     return piece.startswith(f"{_START}/")
 
 
+def _joined(pieces: Column, start: Column, end: Column) -> Column:
+    """The pieces from ``start`` up to ``end``. ``slice`` would copy all of them on every call."""
+    between = F.transform(F.sequence(start, end - 1), lambda at: F.get(pieces, at))
+    return F.when(start < end, F.array_join(between, "")).otherwise("")
+
+
+def _by_level(pieces: Column) -> Column:
+    """Each piece as ``level * _LEVEL + position``, sorted: a closing tag follows its opening one.
+
+    How many tags of its own kind precede a tag tells how many of the other kind do.
+    """
+    opening = _positions(pieces, lambda piece: ~_closes(piece))
+    closing = _positions(pieces, _closes)
+    return F.sort_array(
+        F.concat(
+            F.transform(opening, lambda at, nth: (2 * nth - at) * _LEVEL + at),
+            F.transform(closing, lambda at, nth: (at - 2 * nth - 1) * _LEVEL + at),
+        )
+    )
+
+
 def _inside(element: Column) -> Column:
     return F.substr(element, F.instr(element, _END) + 1)
 
@@ -118,21 +148,19 @@ def elements(markup: Column, selector: Selector) -> Column:
         closed = F.regexp_extract(markup, rf"(?s)\A.*\x01/{name}.", 0)
         return F.regexp_extract_all(closed, F.lit(opening + up_to_closing), 0)
 
-    def balanced(pieces: Column, openers: Column, start: Column) -> Column:
-        # Each opening tag met before the presumed end moves that end two tags further.
-        end = F.aggregate(
-            openers,
-            start + 1,
-            lambda end, at: F.when(at.between(start + 1, end), end + 2).otherwise(end),
-        )
-        return F.array_join(F.slice(pieces, start + 1, end - start), "")
-
     def selected(pieces: Column) -> Column:
-        starts = _positions(pieces, lambda piece: piece.rlike(rf"\A{opening}"))
-        return bind(
-            _positions(pieces, lambda piece: ~_closes(piece)),
-            lambda openers: F.transform(starts, lambda start: balanced(pieces, openers, start)),
+        def element(key: Column, following: Column) -> Column:
+            start = F.pmod(key, _LEVEL).cast("int")
+            # An unclosed element is followed by another level or by nothing, and runs to the end.
+            end = F.least(start + following - key, F.size(pieces)).cast("int")
+            found = F.struct(start.alias("start"), _joined(pieces, start, end).alias("markup"))
+            return F.when(F.get(pieces, start).rlike(rf"\A{opening}"), found)
+
+        found = bind(
+            _by_level(pieces),
+            lambda keys: F.transform(keys, lambda key, nth: element(key, F.get(keys, nth + 1))),
         )
+        return F.sort_array(F.array_compact(found))["markup"]
 
     return bind(_cut_before(markup, rf"\x01/?{name}"), selected)
 
@@ -176,13 +204,12 @@ def child_lines(element: Column) -> Column:
     """The text of each child node of an element, bare text included, followed by a newline."""
 
     def end_nodes(pieces: Column, outermost: Column) -> Column:
-        return F.transform(
-            pieces,
-            lambda piece, index: F.when(
-                (index == 0) | F.array_contains(outermost, index),
-                F.regexp_replace(piece, rf"{_TAG}|[^\x01]+", "$0\n"),
-            ).otherwise(piece),
-        )
+        def up_to_next(start: Column, end: Column) -> Column:
+            ended = F.regexp_replace(F.get(pieces, start), rf"{_TAG}|[^\x01]+", "$0\n")
+            return F.concat(ended, _joined(pieces, start + 1, end))
+
+        starts, ends = F.array_prepend(outermost, 0), F.array_append(outermost, F.size(pieces))
+        return F.zip_with(starts, ends, up_to_next)
 
     def with_newlines(pieces: Column) -> Column:
         # A closing tag ends a child if exactly half of the inner tags up to it are closing ones.

@@ -1,17 +1,21 @@
 """Strict parsing of JSON payloads."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from textwarden.functions.evaluation import bind
-from textwarden.schemas import BOOLEAN, STRING, struct
+from textwarden.schemas import STRING, struct
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
+# No body can know this name, and so none can close its envelope early and forge the rest.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def parse_json(body: Column | str, shape: DataType) -> Column:
@@ -21,11 +25,36 @@ def parse_json(body: Column | str, shape: DataType) -> Column:
     anything after the first value, takes a lone object for a list of one and keeps the readable
     part of a misshapen value. Parsing the body as the only item in an envelope closes these gaps.
     """
-    envelope = F.concat(F.lit('{"items":['), body, F.lit('],"complete":true}'))
-    fields = struct(items=ArrayType(shape), complete=BOOLEAN, damage=STRING)
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":{{"body":['), body, F.lit(f'],"{_SEAL}":[]}}}}'))
+    fields = struct(**{_SEAL: MapType(STRING, ArrayType(shape))}, damage=STRING)
 
     def only_item(parsed: Column) -> Column:
-        is_sound = parsed["complete"] & parsed["damage"].isNull() & (F.size(parsed["items"]) == 1)
-        return F.when(is_sound, parsed["items"][0])
+        items = F.get(F.map_values(parsed[_SEAL]), 0)
+        is_sealed = F.map_keys(parsed[_SEAL]) == F.lit(["body", _SEAL])
+        return F.when(parsed["damage"].isNull() & is_sealed & (F.size(items) == 1), items[0])
 
     return bind(F.from_json(envelope, fields, _STRICT), only_item)
+
+
+def parse_text_records(body: Column | str, record: StructType) -> Column:
+    """An array of objects whose fields are texts or lists of texts; null for any other ``body``.
+
+    Where it expects a text, ``parse_json`` also takes a number or an object, as its JSON.
+    """
+    lists = [field.name for field in record if isinstance(field.dataType, ArrayType)]
+    texts = [name for name in record.names if name not in lists]
+    any_value = VariantType()
+    untyped = dict.fromkeys(texts, any_value) | dict.fromkeys(lists, ArrayType(any_value))
+
+    def is_text(value: Column) -> Column:
+        return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
+
+    def is_record(item: Column) -> Column:
+        listed = (F.coalesce(item[name], F.array()) for name in lists)
+        values = F.concat(F.array(*(item[name] for name in texts)), *listed)
+        return item.isNotNull() & F.forall(values, is_text)
+
+    return bind(
+        parse_json(body, ArrayType(struct(record, **untyped))),
+        lambda items: F.when(F.forall(items, is_record), items.cast(ArrayType(record))),
+    )

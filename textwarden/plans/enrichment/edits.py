@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textwarden.operators.cleaning import DELIVERY_ORDER, drop_incomplete
+from textwarden.operators.joins import prefilter
 from textwarden.operators.matching import Matcher
 from textwarden.operators.sequences import Sequences
 
@@ -19,11 +20,12 @@ def keyword_edits(stored: DataFrame, raw_records: DataFrame, matcher: Matcher) -
 
     A document's first known version is no edit. Only keyword lists are shuffled, never texts.
     """
+    edited = prefilter(stored, raw_records, ["id"])
     # A stored row has no delivery time, and so sorts before the deliveries of its id.
     versions = (
         drop_incomplete(raw_records)
         .select("id", "content", *DELIVERY_ORDER)
-        .unionByName(stored.select("id", "content"), allowMissingColumns=True)
+        .unionByName(edited.select("id", "content"), allowMissingColumns=True)
     )
     history = Sequences.of(matcher.with_keywords(versions).drop("content"), ["id"], DELIVERY_ORDER)
     changes = F.concat(

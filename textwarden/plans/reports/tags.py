@@ -62,12 +62,11 @@ def propagated_risk(
     the links between authors and tags.
     """
     rates = _flagged_by_tag(documents.where(F.isnotnull("author")), matcher, "author")
-    # The null tag's row carries the author's own share, and keeps authors who have no tags.
-    own_risk = F.when(F.isnull("tag"), F.col("threat_rate"))
-    links = rates.select("author", "tag", own_risk.alias("own_risk"))
-    tagged = links.where(F.isnotnull("tag")).drop("own_risk")
+    tagged = rates.where(F.isnotnull("tag")).select("author", "tag")
+    own_risk = F.col("threat_rate").alias("own_risk")
+    own_risks = rates.where(F.isnull("tag")).select("author", own_risk)
 
-    authors = links.where(F.isnull("tag")).drop("tag").withColumn("risk", F.col("own_risk"))
+    authors = own_risks.withColumn("risk", F.col("own_risk"))
     own = F.max("own_risk")
     blended = F.coalesce(own * own_weight + F.avg("tag_risk") * (1 - own_weight), own)
     for done in range(iterations):
@@ -76,7 +75,8 @@ def propagated_risk(
         users = lookup(tagged, authors, ["author"]).groupBy("tag")
         tags = users.agg(F.avg("risk").alias("tag_risk"))
         authors = (
-            lookup(links, tags, ["tag"])
+            lookup(tagged, tags, ["tag"])
+            .unionByName(own_risks, allowMissingColumns=True)
             .groupBy("author")
             .agg(own.alias("own_risk"), blended.alias("risk"))
         )

@@ -5,12 +5,14 @@ from operator import itemgetter
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import read_rows, table, utc
 from tests.comparing import assert_same_rows
 from textwarden.plans.learning import classifiers, entities, queries
 from textwarden.plans.learning.classifiers import TextClassifier
 from textwarden.plans.learning.topics import TopicModel
+from textwarden.sources.inputs import Inputs
 
 
 def held_out(folder: str, label: str, result) -> list[tuple]:
@@ -61,7 +63,8 @@ def test_a_saved_classifier_knows_only_the_train_labels(spark, tmp_path, emotion
     labels = classifiers.split_labels(reviews, "emotion", queries.TEST_FROM)
     TextClassifier.train(documents_of(spark, *texts * 140), labels, path)
     new, saved = documents_of(spark, "SUN, at last", "so dark"), TextClassifier.load(path)
-    assert_same_rows(classifiers.detect_emotions(new, saved), zip("01", emotions))
+    detected = classifiers.detect_emotions(new, saved).select("id", "emotion")
+    assert_same_rows(detected, zip("01", emotions))
 
 
 @pytest.mark.parametrize("data, least_purity", [("sample", 0.25), ("large_sample", 0.4)])
@@ -84,14 +87,31 @@ def test_topics_follow_the_forum_channels(spark, request, data, least_purity):
 
 def test_a_saved_topic_model_scores_new_documents(spark, tmp_path):
     subjects, path = ("sail mast harbour", "oven flour yeast"), str(tmp_path / "model")
-    TopicModel.fit(documents_of(spark, *subjects * 30, *[""] * 100), topics=2).save(path)
-    model = TopicModel.load(path)
-    leading = {row.topic: " ".join(sorted(row.words)) for row in model.leading_words(3).collect()}
+    documents = documents_of(spark, *subjects * 30, *[""] * 100)
+    TopicModel.fit(documents, topics=2).save(path)
+    model = TopicModel.load(spark, path)
+    rows = model.leading_words(documents, 3).collect()
+    leading = {row.topic: " ".join(sorted(row.words)) for row in rows}
     found = sorted(model.assign(documents_of(spark, "Mast and SAIL", "yeast, flour", "")).collect())
     assert [leading[row.topic] for row in found[:2]] == ["harbour mast sail", "flour oven yeast"]
     assert found[2].weights == [0.5, 0.5]
 
 
+def test_topics_learn_from_every_row_and_every_word(spark):
+    documents = spark.range(140_000).selectExpr("concat('the only', id) AS content")
+    assert TopicModel.fit(documents).counts.sum() == pytest.approx(2 * 140_000, abs=0.01)
+
+
+def test_a_rare_word_counts_among_more_words_than_a_model_has_weights(spark, tmp_path):
+    commoner = " ".join(f"word{number}" for number in range(300))
+    documents = documents_of(spark, *["rare", ""] * 40, *[commoner] * 100)
+    labels = documents.selectExpr("id", "'train' AS split", "string(id % 2 = 0) AS label")
+    model = TextClassifier.train(documents, labels, str(tmp_path / "model"), buckets=256)
+    scores = classifiers.score_threats(documents_of(spark, "rare", ""), model)
+    rare, other = scores.sort("id").collect()
+    assert rare.threat_score > 0.55 > 0.45 > other.threat_score
+
+
 def test_mentions_are_linked_across_spellings(spark):
     documents = documents_of(
         spark,
@@ -115,6 +135,47 @@ def test_mentions_are_linked_across_spellings(spark):
     assert_same_rows(found, expected)
 
 
+def test_short_forms_link_and_types_are_not_guessed(spark):
+    documents = documents_of(
+        spark,
+        "Ada Quill founded it. Ada Quill left.",
+        "On Monday we met Bob Marsh in New York. Marsh was late, as B. Marsh is on every Monday.",
+        "She left Vexo Data Labs for a marsh, then wrote to VDL at vexo.invalid.",
+        "So ask Anna to install Google, or ask Anna about Google. It is no Sess!on, no Sess!on.",
+    )
+    expected = [
+        *[("0", "Ada Quill", "ada_quill", "person")] * 2,
+        *[("1", "Monday", "monday", "unknown")] * 2,
+        *(("1", it, "bob_marsh", "person") for it in ("Bob Marsh", "Marsh", "B. Marsh")),
+        ("1", "New York", "new_york", "unknown"),
+        ("2", "Vexo Data Labs", "vexo_data_labs", "organisation"),
+        ("2", "VDL", "vexo_data_labs", "organisation"),
+        ("2", "vexo.invalid", "vexo_data_labs", "organisation"),
+        *[("3", "Anna", "anna", "unknown"), ("3", "Google", "google", "product")] * 2,
+    ]
+    found = entities.link_entities(documents).select("id", "mention", "entity_id", "entity_type")
+    assert_same_rows(found, expected)
+
+
+def test_linking_agrees_with_held_out_marks(spark, large_sample):
+    inputs, span = Inputs(spark, large_sample), itemgetter("id", "start_position", "end_position")
+    reports, is_held_out = inputs.read_spread("reported_texts"), F.crc32("id") % 2 == 0
+    labels = inputs.read("mention_labels").join(reports, "id", "left_semi")
+    marks = labels.where(is_held_out).collect()
+    read, marked = {it.id for it in marks}, {span(it): it for it in marks if None not in span(it)}
+    linked = entities.link_entities(reports, labels.where(~is_held_out)).collect()
+    found = {span(it): it for it in linked if it.id in read}
+    typed = {place for place, it in found.items() if it.entity_type != entities.UNKNOWN}
+    right = {it for it in typed & marked.keys() if found[it].entity_type == marked[it].entity_type}
+    assert len(right) >= 0.8 * len(typed) and len(right) >= 0.75 * len(marked)
+    assert len(found.keys() & marked.keys()) >= 0.7 * len(found)
+
+    pairs = Counter((found[it].entity_id, marked[it].entity) for it in right if marked[it].entity)
+    for side in (0, 1):
+        largest = {pair[side]: count for pair, count in reversed(pairs.most_common())}
+        assert sum(largest.values()) >= 0.9 * pairs.total()
+
+
 def test_linking_finds_the_watchlist_names_without_seeing_the_watchlist(spark, sample):
     patterns = {(row["pattern"] or "").lower() for row in read_rows(sample, "watchlist")}
     names = {it for it in patterns if it.startswith("@") or it.endswith(".invalid")}

@@ -9,29 +9,25 @@ from datetime import datetime
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, IndexToString
+from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textwarden.functions.text import words
 from textwarden.operators.joins import prefilter
 from textwarden.operators.labels import latest_labels
+from textwarden.plans.learning.features import BUCKETS, distinct_words
 from textwarden.scratch import materialise
 
 log = logging.getLogger(__name__)
 
-# The vocabulary bounds the size of the model, which every executor holds.
-_VOCABULARY = 2**17
-_MIN_DOCUMENTS_PER_WORD = 3
 # The penalty on the summed loss. Per row it fades as labels grow, which lets rarer words count.
 _PENALTY = 8.0
 _ITERATIONS = 25
 
 
 def _with_words(documents: DataFrame) -> DataFrame:
-    # Every text also has the empty word, so that the vocabulary is never empty.
-    return documents.withColumn("words", F.array_append(F.array_distinct(words("content")), ""))
+    return documents.withColumn("words", distinct_words())
 
 
 def _training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -48,7 +44,9 @@ class TextClassifier:
     model: PipelineModel
 
     @classmethod
-    def train(cls, documents: DataFrame, labels: DataFrame, path: str) -> TextClassifier | None:
+    def train(
+        cls, documents: DataFrame, labels: DataFrame, path: str, buckets: int = BUCKETS
+    ) -> TextClassifier | None:
         """Learn from the train rows of ``split_labels``, and save the model to a new folder.
 
         Without train rows nothing is saved and the result is ``None``.
@@ -59,12 +57,7 @@ class TextClassifier:
             log.warning("there are no train rows, so no model was written to %s", path)
             return None
         stages = [
-            CountVectorizer(
-                inputCol="words",
-                outputCol="features",
-                vocabSize=_VOCABULARY,
-                minDF=min(_MIN_DOCUMENTS_PER_WORD, size),
-            ),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=buckets, binary=True),
             LogisticRegression(
                 labelCol="label_index",
                 regParam=_PENALTY / size,
@@ -114,18 +107,19 @@ def with_labels(predictions: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def score_threats(documents: DataFrame, classifier: TextClassifier | None) -> DataFrame:
-    """Each id's ``threat_score``, the probability of a true verdict; one half without a model."""
+    """Add ``threat_score``, the probability of a true verdict; one half without a model."""
     if classifier is None:
-        return documents.select("id", F.lit(0.5).alias("threat_score"))
+        return documents.withColumn("threat_score", F.lit(0.5))
     score = F.zeroifnull(F.try_element_at("probabilities", F.lit("true")))
-    return classifier.classify(documents).select("id", score.alias("threat_score"))
+    return classifier.classify(documents).select(*documents.columns, score.alias("threat_score"))
 
 
 def detect_emotions(documents: DataFrame, classifier: TextClassifier | None) -> DataFrame:
-    """Each id's likeliest ``emotion``; null without a model."""
+    """Add the likeliest ``emotion``; null without a model."""
     if classifier is None:
-        return documents.select("id", F.lit(None).cast("string").alias("emotion"))
-    return classifier.classify(documents).select("id", F.col("predicted").alias("emotion"))
+        return documents.withColumn("emotion", F.lit(None).cast("string"))
+    emotion = F.col("predicted").alias("emotion")
+    return classifier.classify(documents).select(*documents.columns, emotion)
 
 
 def threat_quality(scores: DataFrame) -> float | None:

@@ -18,11 +18,11 @@ _Prediction = Callable[[DataFrame, TextClassifier | None], DataFrame]
 
 
 def _learn(inputs: Inputs, label: str, predict: _Prediction, test_from: datetime) -> DataFrame:
-    documents = inputs.read_spread("text_table")
+    documents = inputs.read_spread("text_table").select("id", "content")
     labels = classifiers.split_labels(inputs.read("review_labels"), label, test_from)
     path = Warehouse.scratch(inputs.spark).path(f"models/{label}")
     classifier = TextClassifier.train(documents, labels, path)
-    return classifiers.with_labels(predict(documents, classifier), labels)
+    return classifiers.with_labels(predict(documents, classifier).drop("content"), labels)
 
 
 def threat_classifier(
@@ -49,11 +49,18 @@ def topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = inputs.read_spread("text_table")
     model = TopicModel.fit(documents)
     model.save(warehouse.path("models/topics"))
-    leading_words = model.leading_words()
+    leading_words = model.leading_words(documents)
     warehouse.table("reports/topic_words", leading_words.schema).replace(leading_words)
-    return model.assign(documents)
+    return model.assign(documents).select("id", "topic", "weights")
 
 
 def entity_linking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mention of a person, organisation or product, linked across its spellings."""
     return entities.link_entities(Inputs(spark, data_dir).read_spread("text_table"))
+
+
+def reported_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linked mentions in readers' reports, typed by cues learned from analysts' marks."""
+    inputs = Inputs(spark, data_dir)
+    reports, labels = inputs.read_spread("reported_texts"), inputs.read("mention_labels")
+    return entities.link_entities(reports, labels)

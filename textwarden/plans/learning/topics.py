@@ -1,102 +1,150 @@
-"""The topics of the collected texts, by latent Dirichlet allocation."""
+"""The topics of the collected texts, by latent Dirichlet allocation.
+
+The model is fitted by expectation-maximisation, as in Asuncion et al., "On Smoothing and Inference
+for Topic Models" (2009). Spark's own online optimiser is not used, because it draws its documents
+at random even when it is asked for all of them.
+"""
 
 from __future__ import annotations
 
 import logging
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textwarden.functions.evaluation import once
-from textwarden.functions.text import words
+from textwarden.plans.learning.features import BUCKETS, distinct_words
+from textwarden.scratch import interim
 
 log = logging.getLogger(__name__)
 
 TOPICS = 8
 
-# The vocabulary bounds the size of the model, which every executor holds.
-_VOCABULARY = 2**16
-# Rarer words say little, and commoner ones are the filler words of whatever language it is.
-_MIN_DOCUMENTS_PER_WORD = 5
-_MAX_SHARE_OF_DOCUMENTS = 0.2
-# Online learning takes a random batch per iteration: enough to see each document twice on
-# average, and more often if the batches would otherwise be too small to learn from.
-_ITERATIONS = 12
-_PASSES = 2
-_MIN_BATCH_DOCUMENTS = 3_000
+_PASSES, _STEPS_PER_DOCUMENT = 10, 8
+# What every topic of a document, and every known bucket of a topic, is credited with beforehand.
+_TOPIC_PRIOR, _WORD_PRIOR = 0.1, 0.5
+_DOCUMENTS_AT_ONCE = 1_000
+_CELLS = "topic long, bucket long, count double"
+
+
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(BUCKETS))
+
+
+def _infer(
+    documents: pa.ListArray, probabilities: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For some documents at a time: their mixes, their buckets, and each topic's share in those."""
+    for start in range(0, len(documents), _DOCUMENTS_AT_ONCE):
+        part = documents.slice(start, _DOCUMENTS_AT_ONCE)
+        buckets, sizes = part.flatten().to_numpy(), part.value_lengths().fill_null(0).to_numpy()
+        firsts = (sizes.cumsum() - sizes)[sizes > 0]
+        likelihoods = probabilities.take(buckets, axis=1)
+        mixes = np.ones((len(probabilities), len(part)))
+        for _ in range(_STEPS_PER_DOCUMENT):
+            shares = likelihoods * mixes.repeat(sizes, axis=1)
+            shares /= shares.sum(axis=0)
+            mixes[:, sizes > 0] = np.add.reduceat(shares, firsts, axis=1) + _TOPIC_PRIOR
+        yield mixes / mixes.sum(axis=0), buckets, shares
 
 
-def _with_words(documents: DataFrame) -> DataFrame:
-    # Counting each word once keeps a few very long texts from deciding the topics.
-    return documents.withColumn("words", F.array_distinct(words("content")))
+def _as_cells(counts: np.ndarray) -> dict[str, np.ndarray]:
+    topic, bucket = map(np.ascontiguousarray, counts.nonzero())
+    return {"topic": topic, "bucket": bucket, "count": counts[topic, bucket]}
 
 
-def _fit_vocabulary(texts: DataFrame, size: int) -> CountVectorizerModel:
-    columns = {"inputCol": "words", "outputCol": "features"}
-    most = max(1, math.ceil(size * _MAX_SHARE_OF_DOCUMENTS))
-    least = min(_MIN_DOCUMENTS_PER_WORD, math.ceil(most / 10))
-    fitted = CountVectorizer(vocabSize=_VOCABULARY, minDF=least, maxDF=most, **columns).fit(texts)
-    # With no telling word at all, one that never occurs stands in, and every mix is even.
-    return fitted if fitted.vocabulary else CountVectorizerModel.from_vocabulary([""], **columns)
+def _from_cells(cells: DataFrame, topics: int) -> np.ndarray:
+    counts, (topic, bucket, count) = np.zeros((topics, BUCKETS)), cells.toArrow().columns
+    counts[topic.to_numpy(), bucket.to_numpy()] = count.to_numpy()
+    return counts
+
+
+def _expected_counts(texts: DataFrame, probabilities: np.ndarray) -> np.ndarray:
+    """One pass over all texts. Each task adds up its own counts, and Spark those of the tasks."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(probabilities.shape)
+        for batch in batches:
+            for _, buckets, shares in _infer(batch["buckets"], probabilities):
+                counts += [np.bincount(buckets, of_topic, BUCKETS) for of_topic in shares]
+        yield pa.record_batch(_as_cells(counts))
+
+    cells = texts.mapInArrow(count, _CELLS).groupBy("topic", "bucket").sum("count")
+    return _from_cells(cells, len(probabilities))
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """A vocabulary, and for each topic how likely each of its words is."""
+    """How many occurrences of each bucket of words each topic accounts for."""
 
-    model: PipelineModel
+    spark: SparkSession
+    counts: np.ndarray
 
     @classmethod
     def fit(cls, documents: DataFrame, topics: int = TOPICS, seed: int = 1) -> TopicModel:
-        """Learn the topics from the ``content`` of the documents."""
-        size = documents.count()
-        if not size:
-            # Spark can't fit on no rows. An empty text gives the model that knows no word.
-            return cls.fit(documents.sparkSession.sql("SELECT '' AS content"), topics, seed)
-        texts = _with_words(documents.select("content"))
-        vocabulary = _fit_vocabulary(texts, size)
-        allocation = LDA(
-            k=topics,
-            seed=seed,
-            maxIter=_ITERATIONS,
-            subsamplingRate=min(1.0, max(_PASSES / _ITERATIONS, _MIN_BATCH_DOCUMENTS / size)),
-            learningOffset=1.0,
-            optimizeDocConcentration=False,
-        )
-        return cls(PipelineModel([vocabulary, allocation.fit(vocabulary.transform(texts))]))
+        """Learn the topics from ``content``. Every pass reads every word of every document."""
+        spark, buckets = documents.sparkSession, F.transform(distinct_words(), _bucket)
+        probabilities = np.random.default_rng(seed).gamma(20, size=(topics, BUCKETS))
+        with interim(spark) as store:
+            texts = store(documents.select(buckets.alias("buckets")))
+            for _ in range(_PASSES):
+                model = cls(spark, _expected_counts(texts, probabilities))
+                probabilities = model.probabilities
+        return model
 
     @classmethod
-    def load(cls, path: str) -> TopicModel:
+    def load(cls, spark: SparkSession, path: str) -> TopicModel:
         """A model that an earlier run saved."""
-        return cls(PipelineModel.load(path))
+        rows = spark.read.parquet(path).toArrow().sort_by("topic")
+        return cls(spark, np.stack(rows["counts"].to_numpy()))
 
     def save(self, path: str) -> None:
-        """Write the model to a folder that doesn't exist yet."""
-        self.model.save(path)
+        """Write the model, one row per topic, to a folder that doesn't exist yet."""
+        rows = pa.table({"topic": range(len(self.counts)), "counts": list(self.counts)})
+        self.spark.createDataFrame(rows).write.parquet(path)
         log.info("the topic model was saved to %s", path)
 
-    def leading_words(self, per_topic: int = 15) -> DataFrame:
-        """Each ``topic`` with its likeliest ``words`` and their ``weights``."""
-        vocabulary, allocation = self.model.stages
-        all_words = F.split(F.lit(" ".join(vocabulary.vocabulary)), " ")
-        return allocation.describeTopics(per_topic).select(
-            "topic",
-            F.transform("termIndices", lambda index: F.get(all_words, index)).alias("words"),
-            F.col("termWeights").alias("weights"),
+    @property
+    def probabilities(self) -> np.ndarray:
+        """How likely each bucket is in each topic. One that no word fell in favours none."""
+        is_known = self.counts.any(axis=0)
+        smoothed = (self.counts + _WORD_PRIOR) * is_known
+        totals = smoothed.sum(axis=1, keepdims=True)
+        return np.divide(smoothed, totals, out=np.ones_like(smoothed), where=is_known)
+
+    def leading_words(self, documents: DataFrame, per_topic: int = 15) -> DataFrame:
+        """Each ``topic`` with the ``words`` that it favours most over the others, and by how much.
+
+        A bucket is named after the word in it that most of the ``documents`` have.
+        """
+        excess = self.probabilities - self.probabilities.mean(axis=0)
+        np.put_along_axis(excess, np.argsort(-excess)[:, per_topic:], 0, axis=1)
+        leading = self.spark.createDataFrame(pa.table(_as_cells(excess.clip(min=0))))
+        words = documents.select(F.explode(distinct_words()).alias("word"))
+        named = (
+            words.withColumn("bucket", _bucket(F.col("word")))
+            .join(F.broadcast(leading.withColumnRenamed("count", "weight")), "bucket")
+            .groupBy("topic", "bucket", "weight")
+            .agg(F.mode("word", deterministic=True).alias("word"))
         )
+        ranked = F.sort_array(F.collect_list(F.struct("weight", "word")), asc=False)
+        columns = ranked["word"].alias("words"), ranked["weight"].alias("weights")
+        return named.groupBy("topic").agg(*columns)
 
     def assign(self, documents: DataFrame) -> DataFrame:
-        """Each id's leading ``topic`` and the ``weights`` of all; even without any known word."""
-        inferred = self.model.transform(_with_words(documents.select("id", "content")))
-        mix = F.col("mix")
-        even = F.array_repeat(1 / F.size(mix), F.size(mix))
-        weights = F.when(F.array_max(mix) > 0, mix).otherwise(even)
-        topic = F.array_position(weights, F.array_max(weights)).cast("int") - 1
-        mixes = inferred.select("id", once(mix=vector_to_array("topicDistribution")))
-        return mixes.select("id", topic.alias("topic"), weights.alias("weights"))
+        """Add the leading ``topic`` and the ``weights`` of all; even without any known word."""
+        probabilities = self.probabilities
+
+        @F.arrow_udf("array<double>")
+        def mixes_of(buckets: pa.Array) -> pa.Array:
+            rows = [mix for mixes, _, _ in _infer(buckets, probabilities) for mix in mixes.T]
+            return pa.array(rows, pa.list_(pa.float64()))
+
+        inferred = documents.select("*", once(mix=mixes_of(F.transform(distinct_words(), _bucket))))
+        topic = F.array_position("mix", F.array_max("mix")).cast("int") - 1
+        weights = F.col("mix").alias("weights")
+        return inferred.select(*documents.columns, topic.alias("topic"), weights)

@@ -140,9 +140,9 @@ def lines(nodes: list[Node]) -> str:
     return "".join(node.text + "\n" for node in nodes)
 
 
-def api_articles(folder: str) -> tuple[dict, list]:
+def api_articles(folder: str, pages: dict | None = None) -> tuple[dict, list]:
     """The kept records by their place in the order of listing, and the rejects."""
-    pages, kept, rejects = _latest_pages(folder), {}, []
+    pages, kept, rejects = _latest_pages(folder) if pages is None else pages, {}, []
     for listing in _answered(folder, "api_pages"):
         items = _json(listing["body"])
         if not isinstance(items, list):
@@ -181,31 +181,74 @@ def api_articles(folder: str) -> tuple[dict, list]:
     return kept, rejects
 
 
-def _blog_record(entry: Node, pages: dict, crawl_id: int) -> tuple | None:
+def _blog_record(entry: Node, pages: dict, crawl_id: int) -> tuple | str:
+    """An entry's record, or the reason why it has none."""
     link, summary = entry.first("h2.entry-title a"), entry.first("div.entry-summary p")
     url = link and link.attributes.get("href")
-    page = tree(pages.get((crawl_id, url)))
+    page = tree(html := pages.get((crawl_id, url)))
     author, footer = page.first("span.author.vcard a"), page.first("footer.entry-meta")
     stamp = page.first("time.entry-date.updated")
     body = page.first("div.entry-content div.pf-content")
     time = stamp and instant(stamp.attributes.get("datetime"))
-    if not all(("id" in entry.attributes, url, summary, author, footer, time, body)):
-        return None
+    content = lines(body.children) if body else ""
+    needed = {
+        "missing_title": link,
+        "missing_summary": summary,
+        "missing_url": url,
+        "no_page": html is not None,
+        "no_author": author,
+        "no_footer": footer,
+        "no_time": stamp,
+        "bad_time": time,
+        "no_body": body,
+        "too_short": len(content) > 50,
+        "missing_id": "id" in entry.attributes,
+    }
+    if reasons := [reason for reason, found in needed.items() if not found]:
+        return reasons[0]
     identity = "blog_example__" + entry.attributes["id"].removeprefix("post-")
-    content = lines(body.children)
     heading = identity, "blog_example", author.text, url, link.text, summary.text
-    return (*heading, time, tags_in(footer), content) if len(content) > 50 else None
+    return *heading, time, tags_in(footer), content
 
 
-def blog_articles(folder: str) -> dict:
-    """The kept records by their place in the order of listing."""
-    pages, kept = _latest_pages(folder), {}
+def blog_outcomes(folder: str, pages: dict | None = None) -> tuple[dict, list]:
+    """The kept records by their place in the order of listing, and the rejects."""
+    pages, kept, rejects = _latest_pages(folder) if pages is None else pages, {}, []
     for listing in _answered(folder, "blog_pages"):
-        if (listing["fetched_at"].date() - listing["for_date"]).days <= 5:
-            for position, entry in enumerate(tree(listing["html"]).select("div#content article")):
-                if record := _blog_record(entry, pages, listing["crawl_id"]):
-                    kept[listing["fetched_at"], listing["fetch_id"], position] = record
-    return kept
+        archive = tree(listing["html"])
+        is_old = (listing["fetched_at"].date() - listing["for_date"]).days > 5
+        if not archive.first("div#content"):
+            rejects.append((listing["fetch_id"], 0, None, "bad_listing"))
+        for position, entry in enumerate(archive.select("div#content article"), start=1):
+            outcome = "too_old" if is_old else _blog_record(entry, pages, listing["crawl_id"])
+            if isinstance(outcome, str):
+                url = (link := entry.first("h2.entry-title a")) and link.attributes.get("href")
+                rejects.append((listing["fetch_id"], position, url, outcome))
+            else:
+                kept[listing["fetched_at"], listing["fetch_id"], position] = outcome
+    return kept, rejects
+
+
+def blog_articles(folder: str) -> dict:
+    return blog_outcomes(folder)[0]
+
+
+def recovered_articles(folder: str) -> list[tuple]:
+    """Each skipped article that some fetch of its url saves: its place, that fetch, its record."""
+    fetches, recovered = defaultdict(list), {}
+    answered = _answered(folder, "article_pages")
+    for page in sorted(answered, key=itemgetter("fetched_at", "fetch_id")):
+        fetches[page["url"]].append(page)
+    for name, collect in (("api_pages", api_articles), ("blog_pages", blog_outcomes)):
+        kept_at_once, _ = collect(folder)
+        crawls = {listing["crawl_id"] for listing in read_rows(folder, name)}
+        for turn in range(max(map(len, fetches.values()))):
+            tried = {url: pages[turn] for url, pages in fetches.items() if turn < len(pages)}
+            in_every_crawl = {(it, url): tried[url]["html"] for it in crawls for url in tried}
+            kept, _ = collect(folder, in_every_crawl)
+            for place in kept.keys() - kept_at_once.keys():
+                recovered[name, place] = *place[1:], tried[kept[place][3]]["fetch_id"], *kept[place]
+    return list(recovered.values())
 
 
 def _readable_forum_pages(folder: str) -> list[dict]:
@@ -213,6 +256,27 @@ def _readable_forum_pages(folder: str) -> list[dict]:
     return [row | body["data"] for row, body in parsed if isinstance(body, dict) and "data" in body]
 
 
+def forum_rejects(folder: str) -> list[tuple]:
+    readable = {page["fetch_id"]: page for page in _readable_forum_pages(folder)}
+    rejects = [
+        (page["fetch_id"], 0, page["channel"], None, None, "bad_listing")
+        for page in _answered(folder, "forum_pages")
+        if page["fetch_id"] not in readable
+    ]
+    for page in readable.values():
+        for position, post in enumerate((child["data"] for child in page["children"]), start=1):
+            time = datetime.fromtimestamp(post.get("created_utc") or 0, UTC)
+            failures = {
+                "missing_text": not post.get("selftext"),
+                "missing_time": not post.get("created_utc"),
+                "too_old": (page["fetched_at"].date() - time.date()).days > 5,
+            }
+            if reasons := [reason for reason, failed in failures.items() if failed]:
+                place = page["fetch_id"], position, page["channel"]
+                rejects.append((*place, post.get("id"), post.get("permalink"), reasons[0]))
+    return rejects
+
+
 def forum_posts(folder: str) -> dict:
     """The kept records by their place in the order of listing."""
     kept = {}

@@ -12,6 +12,7 @@ from tests.comparing import assert_same_rows
 from textwarden.collectors import api, forum
 from textwarden.collectors.rules import CollectorSettings
 from textwarden.plans.collection import audits, jobs, listings, queries
+from textwarden.plans.collection.dead_letters import DeadLetters
 from textwarden.plans.monitoring.queries import collect_and_ingest
 from textwarden.plans.monitoring.runs import collect_and_load
 from textwarden.sources.inputs import Inputs
@@ -49,9 +50,32 @@ def test_api_articles(spark, folder):
 
 
 def test_blog_articles(spark, folder):
-    kept = brute_force.blog_articles(folder)
-    assert kept
+    kept, rejects = brute_force.blog_outcomes(folder)
+    assert kept and rejects
     assert_same_rows(queries.collect_blog_articles(spark, folder), kept.values())
+    assert_same_rows(queries.rejected_blog_articles(spark, folder), rejects)
+
+
+def test_rejected_forum_posts(spark, folder):
+    assert_same_rows(queries.rejected_forum_posts(spark, folder), brute_force.forum_rejects(folder))
+
+
+@pytest.mark.parametrize("data", ["large_sample", "awkward"])
+def test_replayed_dead_letters(spark, request, data):
+    folder = request.getfixturevalue(data)
+    letters = queries.replay_dead_letters(spark, folder)
+    expected = brute_force.recovered_articles(folder)
+    assert expected
+    assert_same_rows(letters.where("page_fetch_id IS NOT NULL"), expected)
+    waiting = letters.where("page_fetch_id IS NULL").collect()
+    assert waiting and all(it.id and it.article_url and it.count(None) == 7 for it in waiting)
+
+
+def test_a_notice_in_place_of_an_archive_is_fetched_again(spark, tmp_path):
+    answers = {1: "<p>Back soon</p>", 2: "<div id=content></div>", 3: "<!-- <div id=content> -->"}
+    pages = [FETCH | {"fetch_id": n, "crawl_id": n, "html": html} for n, html in answers.items()]
+    plan = queries.refetch_plan(spark, write_folder(tmp_path, blog_pages=pages))
+    assert_same_rows(plan.select("kind", "crawl_id"), [("blog_archive", 1), ("blog_archive", 3)])
 
 
 def test_archive_entries(spark, awkward):
@@ -70,15 +94,26 @@ def test_blog_page_fields(spark, awkward):
     expected = []
     for row in read_rows(awkward, "article_pages"):
         page = brute_force.tree(row["html"])
-        if body := page.first("div.entry-content div.pf-content"):
+        if (row["source"], row["status"]) == ("blog_example", 200):
             author, footer = page.first("span.author.vcard a"), page.first("footer.entry-meta")
             stamp = page.first("time.entry-date.updated")
-            time, tags = stamp and stamp.attributes.get("datetime"), brute_force.tags_in(footer)
-            content = brute_force.lines(body.children)
+            time = stamp and brute_force.instant(stamp.attributes.get("datetime"))
+            body = page.first("div.entry-content div.pf-content")
+            content, tags = body and brute_force.lines(body.children), brute_force.tags_in(footer)
             expected.append((row["fetch_id"], author and author.text, tags, time, content))
     assert_same_rows(queries.normalise_html(spark, awkward), expected)
 
 
+def test_a_blog_page_without_a_body_keeps_its_other_fields(spark, tmp_path):
+    html = (
+        '<span class="author vcard"><a>Ann</a></span><footer class="entry-meta"></footer>'
+        '<time class="entry-date updated" datetime="2025-03-01T01:00:00+01:00"></time>'
+    )
+    page = FETCH | {"source": "blog_example", "html": html}
+    found = queries.normalise_html(spark, write_folder(tmp_path, article_pages=[page]))
+    assert_same_rows(found, [(1, "Ann", [], utc("2025-03-01"), None)])
+
+
 def test_all_sources_give_the_same_kind_of_record(spark, awkward):
     articles, _ = brute_force.api_articles(awkward)
     sources = articles, brute_force.blog_articles(awkward), brute_force.forum_posts(awkward)
@@ -149,7 +184,7 @@ def test_a_run_reports_what_it_skips_and_lands_iso_times(spark, tmp_path, wareho
     tables = api_tables(("2025-03-09T01:00:00.000007+01:00", 60), ("soon", 60))
     inputs = Inputs(spark, write_folder(tmp_path / "data", **tables))
     report = jobs.collect(inputs, warehouse.raw, names=["api"])
-    assert report == ({"api": {"kept": 1, "bad_time": 1}}, FETCH["fetched_at"].date())
+    assert report == {"api": {"kept": 1, "bad_time": 1}}
     (file,) = Path(warehouse.raw.path).rglob("*.json")
     line = file.read_text(encoding="utf-8")
     assert json.loads(line)["created_at_utc"] == "2025-03-09T00:00:00.000007+00:00"
@@ -159,7 +194,7 @@ def test_a_run_reports_what_it_skips_and_lands_iso_times(spark, tmp_path, wareho
 def test_a_run_that_keeps_nothing_writes_no_file(spark, tmp_path, warehouse):
     inputs = Inputs(spark, write_folder(tmp_path / "data", forum_pages=[forum_page({})]))
     report = jobs.collect(inputs, warehouse.raw)
-    assert report == ({"api": {}, "blog": {}, "forum": {"missing_text": 1}}, None)
+    assert report == {"api": {}, "blog": {}, "forum": {"missing_text": 1}}
     assert not list(Path(warehouse.raw.path).rglob("*.json"))
 
 
@@ -176,17 +211,36 @@ def test_pages_that_come_late_lose_to_those_listed_after_them(spark, tmp_path, w
     assert_same_rows(warehouse.text.read().select("id", "content"), expected)
 
 
-def test_dead_letters_keep_their_original_json(spark, warehouse):
+def test_dead_letters_keep_their_original_json_or_html(spark, tmp_path, warehouse):
     item = '{"type_of": "article",  "unknown": [1.50, "é"]}'
     compact = json.dumps(json.loads(item), separators=(",", ":"), ensure_ascii=False)
     body = f'[{{"type_of": "video"}}, {item}]'
     pages = [FETCH | {"body": body}, FETCH | {"fetch_id": 2, "body": "[{"}]
-    candidates = api.candidates(table(spark, "api_pages", pages), table(spark, "article_pages", []))
-    letters = jobs.dead_letter_table(warehouse)
-    for _ in range(2):
-        jobs.store_dead_letters(candidates, letters)
-    expected = [(1, 2, None, "missing_url", compact), (2, 0, None, "bad_listing", "[{")]
-    assert_same_rows(letters.read(), expected)
+    entry = "<article id='post-1'><p>No title &amp; no link</p>"
+    archives = [FETCH | {"html": f"<div id=content>{entry}</article></div>"}]
+    tables = {"blog_pages": archives, "forum_pages": [forum_page(None, {"other": 1})]}
+    inputs = Inputs(spark, write_folder(tmp_path / "data", api_pages=pages, **tables))
+    expected = {
+        "api": [(1, 2, "missing_url", compact), (2, 0, "bad_listing", "[{")],
+        "blog": [(1, 1, "missing_title", entry)],
+        "forum": [(1, 2, "missing_text", '{"other":1}')],
+    }
+    for collector in ("api", *expected):
+        letters = DeadLetters(warehouse).store(collector, inputs)
+        found = letters.select("fetch_id", "item_position", "reason", "payload")
+        assert_same_rows(found, expected[collector])
+
+
+def test_what_was_landed_before_a_crash_is_ingested_by_the_next_run(spark, tmp_path, warehouse):
+    def fetched_on(day: str) -> Inputs:
+        page = forum_page({"id": day, "selftext": day, "created_utc": utc(day).timestamp()})
+        pages = [page | {"fetched_at": utc(day)}]
+        return Inputs(spark, write_folder(tmp_path / day, forum_pages=pages))
+
+    jobs.collect(fetched_on("2025-03-01"), warehouse.raw, names=["forum"])
+    inputs = fetched_on("2025-03-02")
+    collect_and_load(inputs, inputs.read("mapping_files"), warehouse)
+    assert_same_rows(warehouse.documents().select("content"), [("2025-03-01",), ("2025-03-02",)])
 
 
 def test_values_of_any_type_can_be_empty(spark):

@@ -2,5 +2,6 @@
 
 Fetching itself happens elsewhere; a collector starts from tables with one row per request. Each
 turns its listings into *candidates*: one row per listed item, with the record fields, the item's
-place in its listing and, if it has to be skipped, the ``reason``.
+place in its listing and, if it has to be skipped, the ``reason``. ``payload`` is the item as it
+came, and ``awaits_page`` marks one that a better fetch of its page would save.
 """

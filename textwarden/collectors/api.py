@@ -48,12 +48,9 @@ def _articles_and_bad_listings(api_pages: DataFrame) -> DataFrame:
         once(items=listed_items()),
     )
     items = rules.unnest_listings(listings)
-    payload = F.when(rules.is_bad_listing(), F.col("body")).otherwise(
-        F.get("originals", F.col("item_position") - 1)
-    )
     wanted = items.where(rules.is_bad_listing() | (F.col("item.type_of") == ARTICLE))
     return wanted.select(
-        "fetch_id", "crawl_id", "fetched_at", "item_position", "item.*", payload.alias("payload")
+        "fetch_id", "crawl_id", "fetched_at", "item_position", "item.*", rules.json_payload()
     )
 
 
@@ -70,30 +67,39 @@ def page_texts(article_pages: DataFrame) -> DataFrame:
     )
 
 
+def _page_reason(settings: CollectorSettings) -> Column:
+    return rules.first_reason(
+        no_page=F.isnull("has_page"),
+        no_body=F.isnull("content"),
+        too_short=settings.too_short("content"),
+    )
+
+
+def usable_pages(article_pages: DataFrame, settings: CollectorSettings = DEFAULTS) -> DataFrame:
+    """The fetches with which an article is kept, and the record fields that they give it."""
+    return page_texts(article_pages).where(_page_reason(settings).isNull()).drop("has_page")
+
+
 def candidates(
     api_pages: DataFrame, article_pages: DataFrame, settings: CollectorSettings = DEFAULTS
 ) -> DataFrame:
-    """Every listed article and unreadable listing.
-
-    ``payload`` is an article's whole JSON value in compact form, or the unreadable body as it came.
-    """
+    """Every listed article and unreadable listing."""
     listed = _articles_and_bad_listings(api_pages).select(
         "*", once(published=parse_iso_time("published_at"))
     )
-    reason = rules.first_reason(
+    listing_reason = rules.first_reason(
         bad_listing=rules.is_bad_listing(),
         missing_url=is_empty("url"),
         missing_time=is_empty("published_at"),
         bad_time=F.isnull("published"),
         too_old=settings.too_old(utc_date("published")),
-        no_page=F.isnull("has_page"),
-        no_body=F.isnull("content"),
-        too_short=settings.too_short("content"),
     )
+    page_reason = _page_reason(settings)
     return rules.as_candidates(
         with_latest_page(listed, article_pages, page_texts(article_pages)),
-        reason,
+        F.coalesce(listing_reason, page_reason),
         F.col("payload"),
+        (listing_reason.isNull() & page_reason.isNotNull()).alias("awaits_page"),
         id=rules.record_id(settings.api_source, F.col("id")),
         source=F.lit(settings.api_source),
         author=F.nullif("user.name", F.lit("")),

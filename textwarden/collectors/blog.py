@@ -1,13 +1,13 @@
 """The blog: HTML archives of a day's articles, each with an HTML page of its own."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textwarden.collectors import rules
 from textwarden.collectors.article_pages import markup_if_it_names, with_latest_page
 from textwarden.collectors.rules import DEFAULTS, CollectorSettings
 from textwarden.functions import html
-from textwarden.functions.evaluation import once
+from textwarden.functions.evaluation import bind, once
 from textwarden.functions.html import Selector
 from textwarden.functions.text import is_empty
 from textwarden.functions.times import parse_iso_time
@@ -27,14 +27,20 @@ FOOTER = Selector("footer", classes=("entry-meta",))
 _TAG_LINK = Selector("a", attributes={"rel": "category tag"})
 
 
+def archive_tag() -> Column:
+    """The tag that opens the archive in ``html``; null for any other page, such as a notice."""
+    return html.first_tag(html.mark_tags("html"), _ARCHIVE)
+
+
 def archive_entries(blog_pages: DataFrame) -> DataFrame:
     """One row per article in an archive, with its ``post_id``, ``title``, ``url`` and ``summary``.
 
     What an entry lacks is null. A page that is no archive gives one row at position 0.
+    ``payload`` is the HTML of the entry, or of such a page.
     """
     entries = html.elements(html.first(html.mark_tags("html"), _ARCHIVE), _ENTRY)
     listings = rules.successful(blog_pages).select(
-        "fetch_id", "crawl_id", "fetched_at", "for_date", once(items=entries)
+        "fetch_id", "crawl_id", "fetched_at", "for_date", "html", once(items=entries)
     )
     entry, link = F.col("item"), F.col("link")
     fields = once(
@@ -44,55 +50,77 @@ def archive_entries(blog_pages: DataFrame) -> DataFrame:
         summary=html.text(html.first(entry, *_SUMMARY)),
     )
     linked = rules.unnest_listings(listings).select("*", once(link=html.first(entry, *_TITLE_LINK)))
-    return linked.select("*", fields).drop("item", "link")
+    payload = F.coalesce(html.unmarked(entry), "html").alias("payload")
+    return linked.select("*", fields, payload).drop("item", "link", "html")
 
 
-def page_fields(article_pages: DataFrame) -> DataFrame:
+def page_fields(article_pages: DataFrame, markup: Column | None = None) -> DataFrame:
     """Per fetch, its ``author``, ``tags``, ``updated`` time and ``content``; null where absent."""
-    page = F.col("page")
+    page, stamp = F.col("page"), F.col("stamp")
     tag_links = html.elements(html.first(page, FOOTER), _TAG_LINK)
     fields = once(
         author=html.text(html.first(page, *AUTHOR)),
         tags=F.transform(tag_links, html.text),
-        updated=html.attribute(html.first_tag(page, UPDATED), "datetime"),
+        updated=bind(html.attribute(stamp, "datetime"), parse_iso_time),
         content=html.child_lines(html.first(page, *BODY)),
     )
+    markup = html.mark_tags("html") if markup is None else markup
     return (
-        article_pages.where(F.col("html").isNotNull())
-        .select("fetch_id", once(page=markup_if_it_names(*BODY[-1].classes)))
-        .select("fetch_id", F.lit(True).alias("has_page"), fields)
+        article_pages.select("fetch_id", F.isnotnull("html").alias("has_page"), once(page=markup))
+        .select("*", once(stamp=html.first_tag(page, UPDATED)))
+        .select("fetch_id", "has_page", stamp.isNotNull().alias("has_time"), fields)
     )
 
 
+def _judged_pages(article_pages: DataFrame) -> DataFrame:
+    """The ``page_fields`` that decide a reason. Without an author, the others don't matter."""
+    return page_fields(article_pages, markup_if_it_names(AUTHOR[0].classes[-1]))
+
+
+def _page_reason(settings: CollectorSettings) -> Column:
+    return rules.first_reason(
+        no_page=~F.col("has_page").eqNullSafe(True),
+        no_author=F.isnull("author"),
+        no_footer=F.isnull("tags"),
+        no_time=~F.col("has_time"),
+        bad_time=F.isnull("updated"),
+        no_body=F.isnull("content"),
+        too_short=settings.too_short("content"),
+    )
+
+
+def usable_pages(article_pages: DataFrame, settings: CollectorSettings = DEFAULTS) -> DataFrame:
+    """The fetches with which an article is kept, and the record fields that they give it."""
+    usable = _judged_pages(article_pages).where(_page_reason(settings).isNull())
+    return usable.drop("has_page", "has_time").withColumnRenamed("updated", "created_at_utc")
+
+
 def candidates(
     blog_pages: DataFrame, article_pages: DataFrame, settings: CollectorSettings = DEFAULTS
 ) -> DataFrame:
     """Every archived article and unreadable archive. The lookback applies to the archive's day."""
-    updated_at = parse_iso_time("updated")
-    reason = rules.first_reason(
+    entry_reason = rules.first_reason(
         bad_listing=rules.is_bad_listing(),
         too_old=settings.too_old(F.col("for_date")),
-        missing_id=F.isnull("post_id"),
-        missing_url=is_empty("url"),
+        missing_title=F.isnull("title"),
         missing_summary=F.isnull("summary"),
-        no_page=F.isnull("has_page"),
-        no_body=F.isnull("content"),
-        no_author=F.isnull("author"),
-        no_footer=F.isnull("tags"),
-        missing_time=is_empty("updated"),
-        bad_time=updated_at.isNull(),
-        too_short=settings.too_short("content"),
+        missing_url=is_empty("url"),
     )
+    page_reason = _page_reason(settings)
+    id_reason = rules.first_reason(missing_id=F.isnull("post_id"))
+    is_sound = F.coalesce(entry_reason, id_reason).isNull()
     return rules.as_candidates(
-        with_latest_page(archive_entries(blog_pages), article_pages, page_fields(article_pages)),
-        reason,
+        with_latest_page(archive_entries(blog_pages), article_pages, _judged_pages(article_pages)),
+        F.coalesce(entry_reason, page_reason, id_reason),
+        F.col("payload"),
+        (is_sound & page_reason.isNotNull()).alias("awaits_page"),
         id=rules.record_id(settings.blog_source, F.col("post_id")),
         source=F.lit(settings.blog_source),
         author=F.col("author"),
         article_url=F.col("url"),
         title=F.col("title"),
         short_description=F.col("summary"),
-        created_at_utc=updated_at,
+        created_at_utc=F.col("updated"),
         tags=F.col("tags"),
         content=F.col("content"),
     )

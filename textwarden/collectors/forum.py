@@ -20,13 +20,19 @@ _POST = struct(
 )
 
 
+def _listing_of(post: DataType) -> DataType:
+    return struct(data=struct(after=STRING, children=ArrayType(struct(data=post))))
+
+
 def parsed_listing(post: DataType = _POST) -> Column:
-    """A listing's ``body`` as its ``items``, null if it is unreadable, and its ``next_cursor``."""
-    shape = struct(data=struct(after=STRING, children=ArrayType(struct(data=post))))
+    """A listing's ``body`` as its ``items``, null if it is unreadable, and its ``next_cursor``.
+
+    A child that holds no post is a null item.
+    """
     return bind(
-        parse_json("body", shape)["data"],
+        parse_json("body", _listing_of(post))["data"],
         lambda data: F.struct(
-            F.array_compact(data["children"]["data"]).alias("items"),
+            data["children"]["data"].alias("items"),
             F.when(data["after"] != "", data["after"]).alias("next_cursor"),
         ),
     )
@@ -39,8 +45,13 @@ def listings(forum_pages: DataFrame) -> DataFrame:
 
 
 def _posts_and_bad_listings(forum_pages: DataFrame) -> DataFrame:
-    items = rules.unnest_listings(listings(forum_pages))
-    return items.select("fetch_id", "fetched_at", "channel", "item_position", "item.*")
+    page = "fetch_id", "fetched_at", "channel"
+    originals = F.from_json("body", _listing_of(STRING))["data"]["children"]["data"]
+    parsed = rules.successful(forum_pages).select(
+        *page, "body", originals.alias("originals"), once(items=parsed_listing()["items"])
+    )
+    items = rules.unnest_listings(parsed).where(rules.is_bad_listing() | F.isnotnull("item"))
+    return items.select(*page, "item_position", "item.*", rules.json_payload())
 
 
 def posts(forum_pages: DataFrame) -> DataFrame:
@@ -65,6 +76,8 @@ def candidates(forum_pages: DataFrame, settings: CollectorSettings = DEFAULTS) -
     return rules.as_candidates(
         _posts_and_bad_listings(forum_pages),
         reason,
+        F.col("payload"),
+        F.lit(False).alias("awaits_page"),
         F.col("channel"),
         F.col("id").alias("post_id"),
         id=rules.record_id(settings.forum_source, F.col("id")),

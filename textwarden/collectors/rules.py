@@ -19,6 +19,7 @@ KEPT = "kept"
 REASONS = (
     "bad_listing",
     "missing_id",
+    "missing_title",
     "missing_url",
     "missing_summary",
     "missing_text",
@@ -26,9 +27,10 @@ REASONS = (
     "bad_time",
     "too_old",
     "no_page",
-    "no_body",
     "no_author",
     "no_footer",
+    "no_time",
+    "no_body",
     "too_short",
 )
 
@@ -99,6 +101,12 @@ def is_bad_listing() -> Column:
     return F.col("item_position") == 0
 
 
+def json_payload() -> Column:
+    """An item's whole JSON from its listing's ``originals``, or the unreadable ``body`` itself."""
+    original = F.get("originals", F.col("item_position") - 1)
+    return F.when(is_bad_listing(), F.col("body")).otherwise(original).alias("payload")
+
+
 def as_candidates(items: DataFrame, reason: Column, *extra: Column, **fields: Column) -> DataFrame:
     """Project listed items to the columns that every collector returns."""
     record = (fields[name].alias(name) for name in RECORD_FIELDS)

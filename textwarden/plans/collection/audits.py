@@ -44,7 +44,8 @@ def payload_items(
             F.explode(items).alias("item"),
         )
 
-    listed, posted = api.listed_items(_ANY_ITEM), forum.parsed_listing(_ANY_ITEM)["items"]
+    listed = api.listed_items(_ANY_ITEM)
+    posted = F.array_compact(forum.parsed_listing(_ANY_ITEM)["items"])
     api_items = unnest(api_pages, settings.api_source, api.EXPECTED_ATTRIBUTES, listed)
     posts = unnest(forum_pages, settings.forum_source, forum.EXPECTED_ATTRIBUTES, posted)
     kind = F.try_variant_get(F.col("item")["type_of"], "$", "string")

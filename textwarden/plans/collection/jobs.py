@@ -2,9 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -13,20 +11,15 @@ from textwarden.collectors import api, blog, forum
 from textwarden.collectors.rules import DEFAULTS, KEPT, REASONS, CollectorSettings, outcome
 from textwarden.functions import html
 from textwarden.functions.evaluation import once
-from textwarden.functions.times import utc_date
-from textwarden.schemas import INT, LONG, RECORD_FIELDS, STRING, struct
+from textwarden.schemas import LONG, RECORD_FIELDS
 from textwarden.sources.inputs import Inputs
-from textwarden.sources.keyed_table import KeyedTable
 from textwarden.sources.landing import LISTING_ORDER, RawFolder
-from textwarden.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 # Turns the fetched pages of a data folder into candidates.
 Collector = Callable[[Inputs, CollectorSettings], DataFrame]
 
-_DEAD_LETTER = struct(fetch_id=LONG, item_position=INT, url=STRING, reason=STRING, payload=STRING)
-
 
 def from_api(inputs: Inputs, settings: CollectorSettings = DEFAULTS) -> DataFrame:
     """The candidates of the article API."""
@@ -55,20 +48,13 @@ def kept_records(*candidates: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, kept)
 
 
-class Landing(NamedTuple):
-    """Each collector's number of items per outcome, and the earliest day that gained records."""
-
-    outcomes: dict[str, dict[str, int]]
-    first_day: date | None
-
-
 def collect(
     inputs: Inputs,
     raw: RawFolder,
     settings: CollectorSettings = DEFAULTS,
     names: Sequence[str] = tuple(COLLECTORS),
-) -> Landing:
-    """Land the records of the named collectors, and report what they kept and skipped.
+) -> dict[str, dict[str, int]]:
+    """Land the records of the named collectors, and return their items per outcome.
 
     All of them share one write, during which the items are counted, so pages are parsed once.
     """
@@ -79,27 +65,12 @@ def collect(
         COLLECTORS[name](inputs, settings).observe(observation, *counts)
         for name, observation in observed.items()
     ]
-    landed = Observation()
-    records = kept_records(*counted).observe(landed, F.min(utc_date("fetched_at")).alias("day"))
-    raw.land(records, collected_at="fetched_at")
+    raw.land(kept_records(*counted), collected_at="fetched_at")
     report = {}
     for name, observation in observed.items():
         report[name] = {ending: count for ending, count in observation.get.items() if count}
         log.info("collected %s: %s", name, report[name] or "nothing was listed")
-    return Landing(report, landed.get["day"])
-
-
-def dead_letter_table(warehouse: Warehouse) -> KeyedTable:
-    """Skipped API articles and unreadable listings, with their original JSON as ``payload``."""
-    return warehouse.table("quarantine/api_articles", _DEAD_LETTER, ["fetch_id", "item_position"])
-
-
-def store_dead_letters(api_candidates: DataFrame, table: KeyedTable) -> int:
-    """Keep what the API collector skipped so that it can be replayed; return how many there are."""
-    rejected = api_candidates.where(F.isnotnull("reason")).withColumnRenamed("article_url", "url")
-    count = table.upsert(rejected)
-    log.info("%d rejected articles and listings written to %s", count, table.path)
-    return count
+    return report
 
 
 def paragraph_texts(pages: DataFrame, settings: CollectorSettings = DEFAULTS) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textwarden.collectors import api, forum
+from textwarden.collectors import api, blog, forum
 from textwarden.collectors.rules import DEFAULTS, CollectorSettings, record_id
 from textwarden.operators.joins import lookup
 from textwarden.operators.paths import MAX_EDGES_IN_TASK, hop_counts
@@ -81,12 +81,13 @@ def unanswered_requests(
     """The requests that no attempt in their crawl got a usable answer to, for fetching again.
 
     ``target`` is the page number, cursor, day or url that was asked for. A JSON listing that came
-    back cut is no answer, while a 404 is one: there is nothing to fetch.
+    back cut is no answer, nor is a notice in place of an archive, while a 404 is one: there is
+    nothing to fetch.
     """
     kinds = {
         "api_listing": (api_pages, "page_num", api.listed_items()),
         "forum_listing": (forum_pages, "after_cursor", forum.parsed_listing()["items"]),
-        "blog_archive": (blog_pages, "for_date", F.col("html")),
+        "blog_archive": (blog_pages, "for_date", blog.archive_tag()),
         "article": (article_pages, "url", F.col("html")),
     }
     status = F.col("status")

@@ -1,11 +1,13 @@
 """Collection jobs and audits, run on a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textwarden.collectors import blog
-from textwarden.collectors.rules import DEFAULTS, is_bad_listing
+from textwarden.collectors.rules import DEFAULTS, is_bad_listing, successful
 from textwarden.operators.cleaning import parse_created_at
 from textwarden.plans.collection import audits, jobs, listings
+from textwarden.plans.collection.dead_letters import DeadLetters
 from textwarden.schemas import RECORD_FIELDS
 from textwarden.sources.inputs import Inputs
 from textwarden.sources.warehouse import Warehouse
@@ -21,6 +23,11 @@ def _all_candidates(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [collector(Inputs(spark, data_dir), DEFAULTS) for collector in jobs.COLLECTORS.values()]
 
 
+def _rejected_articles(spark: SparkSession, data_dir: str, collector: str) -> DataFrame:
+    letters = DeadLetters(Warehouse.scratch(spark)).store(collector, Inputs(spark, data_dir))
+    return letters.select("fetch_id", "item_position", F.col("article_url").alias("url"), "reason")
+
+
 def _payload_items(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return audits.payload_items(inputs.read_spread("api_pages"), inputs.read_spread("forum_pages"))
@@ -49,20 +56,46 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def html_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of the blog's archives as it stands there: id, title, link and summary."""
     entries = blog.archive_entries(Inputs(spark, data_dir).read_spread("blog_pages"))
-    return entries.where(~is_bad_listing()).drop("crawl_id", "fetched_at")
+    return entries.where(~is_bad_listing()).drop("crawl_id", "fetched_at", "payload")
 
 
 def normalise_html(spark: SparkSession, data_dir: str) -> DataFrame:
     """The author, tags, time and text of every fetched blog page, earlier fetches included."""
-    fields = blog.page_fields(Inputs(spark, data_dir).read_spread("article_pages"))
-    return fields.dropna(subset=["content"]).drop("has_page")
+    pages = successful(Inputs(spark, data_dir).read_spread("article_pages"))
+    fields = blog.page_fields(pages.where(F.col("source") == DEFAULTS.blog_source))
+    return fields.drop("has_page", "has_time")
 
 
 def rejected_api_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the skipped API articles as dead letters, and return each with its reason."""
-    table = jobs.dead_letter_table(Warehouse.scratch(spark))
-    jobs.store_dead_letters(jobs.from_api(Inputs(spark, data_dir)), table)
-    return table.read().drop("payload")
+    return _rejected_articles(spark, data_dir, "api")
+
+
+def rejected_blog_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the skipped blog articles as dead letters, and return each with its reason."""
+    return _rejected_articles(spark, data_dir, "blog")
+
+
+def rejected_forum_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the skipped forum posts as dead letters, and return each with its reason."""
+    letters = DeadLetters(Warehouse.scratch(spark)).store("forum", Inputs(spark, data_dir))
+    permalink = F.col("article_url").alias("permalink")
+    return letters.select("fetch_id", "item_position", "channel", "post_id", permalink, "reason")
+
+
+def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retry the articles skipped for their page with any crawl's pages, and land those recovered.
+
+    An article that is still without a page has only its place, id, source and url.
+    """
+    inputs, letters = Inputs(spark, data_dir), DeadLetters(Warehouse.scratch(spark))
+    for collector in ("api", "blog"):
+        letters.store(collector, inputs)
+    letters.replay(inputs.read("article_pages"))
+    from_page = [name for name in RECORD_FIELDS if name not in ("id", "source", "article_url")]
+    if_resolved = {name: F.when(F.isnotnull("page_fetch_id"), F.col(name)) for name in from_page}
+    place = F.col("fetch_id").alias("listing_fetch_id"), "item_position", "page_fetch_id"
+    return letters.replayable().withColumns(if_resolved).select(*place, *RECORD_FIELDS)
 
 
 def html_paragraph_text(spark: SparkSession, data_dir: str) -> DataFrame:

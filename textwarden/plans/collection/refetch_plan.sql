@@ -10,7 +10,8 @@ FROM (
            json_type(try_cast(body AS JSON), '$.data.children') = 'ARRAY' AS usable
     FROM forum_pages
     UNION ALL BY NAME
-    SELECT 'blog_archive' AS kind, for_date::VARCHAR AS target, *, html IS NOT NULL AS usable
+    SELECT 'blog_archive' AS kind, for_date::VARCHAR AS target, *,
+           regexp_matches(html, '<(?i:div)[^>]*\s(?i:id)\s*=\s*["'']?content["''\s>]') AS usable
     FROM blog_pages
     UNION ALL BY NAME
     SELECT 'article' AS kind, url AS target, *, html IS NOT NULL AS usable FROM article_pages

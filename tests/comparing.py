@@ -1,5 +1,6 @@
 """Comparing results as bags of rows."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable
 from contextlib import redirect_stdout
@@ -44,10 +45,10 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     )
 
 
-def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
+def run_sql(statement: str, folder: str, tables: Iterable[str]) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a statement over a data folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
+        for name in tables:
             path = Path(folder, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).to_view(name)
@@ -55,9 +56,11 @@ def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> int:
+def assert_matches_sql(
+    result: DataFrame, statement: str, folder: str, tables: Iterable[str] = tuple(INPUT_TABLES)
+) -> int:
     """A result has the columns and rows of a statement. Returns the number of rows."""
-    names, rows = run_sql(statement, folder)
+    names, rows = run_sql(statement, folder, tables)
     assert result.columns == names
     assert_same_rows(result, rows)
     return len(rows)
@@ -68,3 +71,9 @@ def plan_of(result: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         result.explain("formatted")
     return printed.getvalue()
+
+
+def shuffled_columns(result: DataFrame) -> set[str]:
+    """The names of the columns that cross any shuffle of a result's plan."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(result))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.building import frame, utc
-from tests.comparing import assert_same_rows, plan_of
+from tests.comparing import assert_same_rows, plan_of, shuffled_columns
 from textwarden.schemas import INT, STRING, TIMESTAMP, struct
 from textwarden.sources import folders
 from textwarden.sources.keyed_table import ByDay, KeyedTable
@@ -52,24 +52,58 @@ def test_random_upserts_through_folds_and_a_compaction(spark, like_a_cluster, st
             check(stored)
             stored.compact()
     check(stored)
-    check(replace(stored, max_broadcast_bytes=0))
+    for limit in (0, 1_000):
+        check(replace(stored, max_broadcast_bytes=limit))
 
 
 def test_changed_keys_are_broadcast_only_within_the_limit(spark, like_a_cluster, stored):
-    stored.upsert(rows_of(spark, "a"))
+    stored.upsert(rows_of(spark, "a", "x" * 1_000))
     stored.upsert(rows_of(spark, "x" * 1_000))
     within = plan_of(replace(stored, max_broadcast_bytes=2_000).read())
     assert "BroadcastHashJoin" in within and "hashpartitioning" not in within
     assert "Broadcast" not in plan_of(replace(stored, max_broadcast_bytes=1_000).read())
 
 
+@pytest.mark.parametrize("sequence", [(), ("time",)], ids=["last written", "greatest time"])
+@pytest.mark.parametrize("limit", [200, 10_000], ids=["few superseded", "few changed"])
+def test_reading_three_batches_shuffles_no_values_and_skips_days(
+    spark, like_a_cluster, stored, sequence, limit
+):
+    stored = replace(stored, sequence=sequence, max_broadcast_bytes=limit)
+    for value, keys in enumerate(["abc", "cdefg", "ghijk"]):
+        stored.upsert(frame(spark, COLUMNS, [(key, DAYS[value], value) for key in keys]))
+    assert "value" not in shuffled_columns(stored.read())
+
+    recent = stored.read_by_day().where((F.col("day") > DAYS[0].date()) & (F.col("time") > DAYS[0]))
+    scans = [part for part in plan_of(recent).split("\n\n") if "value:int" in part]
+    pruned = r"(?s)PartitionFilters: \[isnotnull\(day.*GreaterThan\(time"
+    assert len(scans) == 3 and all(re.search(pruned, scan) for scan in scans)
+    assert_same_rows(recent.select("key", "value"), zip("cdefghijk", [1] * 4 + [2] * 5))
+
+
+def test_an_upsert_of_nothing_adds_no_version(spark, stored):
+    for keys in ("a", ""):
+        stored.upsert(rows_of(spark, *keys))
+    assert len(list(Path(stored.path).glob("v*"))) == 1
+
+
+def test_a_table_without_a_key_is_appended_to_and_read_without_a_merge(spark, stored):
+    stored = replace(stored, key=())
+    for _ in range(2):
+        stored.upsert(rows_of(spark, "a"))
+    assert "Join" not in plan_of(stored.read()) and stored.read().count() == 2
+
+
 @pytest.mark.parametrize("changed", ["ac", "d"], ids=["edits", "only an insert"])
 def test_days_without_edits_stay_out_of_a_shuffled_merge(spark, like_a_cluster, stored, changed):
     before = [("a", DAYS[1], 0), ("b", DAYS[2], 0), ("c", None, 0), ("e", None, 0)]
     stored.upsert(frame(spark, COLUMNS, before))
     stored.upsert(rows_of(spark, *changed, value=1))
     merged = replace(stored, max_broadcast_bytes=0).read()
-    assert re.search(r"PartitionFilters: .*isnotnull\(day", plan_of(merged))
+    if changed == "d":
+        assert "Join" not in plan_of(merged)
+    else:
+        assert re.search(r"PartitionFilters: .*isnotnull\(day", plan_of(merged))
     kept = [row for row in before if row[0] not in changed]
     assert_same_rows(merged, kept + [(key, DAYS[0], 1) for key in changed])
 

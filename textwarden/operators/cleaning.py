@@ -7,11 +7,20 @@ from pyspark.sql import functions as F
 
 from textwarden.functions.times import parse_iso_time
 from textwarden.operators.dedupe import last_per_key
+from textwarden.schemas import DELIVERY, RECORD_FIELDS
 
 # The order in which landed records supersede one another.
 DELIVERY_ORDER = ("collected_at", "record_id")
 
 
+def with_delivery(
+    records: DataFrame, time: str, number: str, position: str | None = None, is_landed: bool = True
+) -> DataFrame:
+    """The record fields, and the named columns as a ``delivery`` that orders all kinds of input."""
+    delivery = F.struct(time, F.lit(is_landed), number, position or F.lit(None))
+    return records.select(*RECORD_FIELDS, delivery.cast(DELIVERY).alias("delivery"))
+
+
 def is_complete() -> Column:
     """Whether a record has an id and a content. Empty strings count as present."""
     return F.col("id").isNotNull() & F.col("content").isNotNull()

@@ -12,7 +12,8 @@ def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def _leaves_cores_idle(scan: DataFrame) -> bool:
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a scan keeps no more than half of the cores busy."""
     cores, tasks = _cores(scan), scan.rdd.getNumPartitions()
     if cores / 2 < tasks <= cores * _AMPLE_TASKS_PER_CORE:
         # A Parquet row group is read by one task, however many splits it spans. Finding the tasks
@@ -27,7 +28,7 @@ def spread(scan: DataFrame, *key: Column | str) -> DataFrame:
     This is meant for steps that cost far more per row than a shuffle does. A scan of many files or
     row groups is returned as it is.
     """
-    return scan.repartition(_cores(scan), *key) if _leaves_cores_idle(scan) else scan
+    return scan.repartition(_cores(scan), *key) if leaves_cores_idle(scan) else scan
 
 
 def gather(scan: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from textwarden.operators.matching import Matcher
 from textwarden.schemas import ENRICHED_FIELDS, LEXICON, MATCH_FIELDS
 from textwarden.scratch import materialise
 from textwarden.sources.keyed_table import KeyedTable
-from textwarden.sources.warehouse import TEXT_VERSION
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +32,7 @@ def register(enriched: DataFrame) -> DataFrame:
 
 def backfill(documents: DataFrame, matcher: Matcher, table: KeyedTable) -> DataFrame:
     """Replace the enriched table, benign rows included, and make it available by name."""
-    rows = table.replace(enrich(documents, matcher).withColumn(TEXT_VERSION, F.lit(0)))
+    rows = table.copy_from(enrich(documents, matcher))
     log.info("%d enriched rows written to %s", rows, table.path)
     return register(table.read())
 

@@ -13,14 +13,15 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from textwarden.functions.evaluation import bind, once
-from textwarden.functions.payloads import parse_json
+from textwarden.functions.evaluation import once
+from textwarden.functions.payloads import parse_text_records
+from textwarden.operators.cleaning import with_delivery
 from textwarden.operators.parallelism import gather
 from textwarden.schemas import RECORD
 from textwarden.sources import folders
 from textwarden.sources.inputs import file_stream
+from textwarden.sources.landing import is_landed_file
 
 # The order in which the records of chunk files supersede one another.
 FILE_ORDER = ("written_at", "file_id", "item_position")
@@ -32,18 +33,17 @@ _WHOLE_FILES = {
     "format": "binaryFile",
     "schema": "path string, modificationTime timestamp, length long, content binary",
     "pathGlobFilter": "*.json",
+    "recursiveFileLookup": True,
 }
+# Spark lists subfolders in parallel, but each folder in a single thread.
+_FILES_PER_SUBFOLDER = 1_000
 # A restored file keeps its original time (epoch microseconds) and its id in its name.
 _RESTORED_NAME = r"\Arestored_(-?\d+)_(-?\d+)\.json\z"
 
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Add ``records``, which is null unless the whole body is one JSON array of records."""
-    records = bind(
-        parse_json("body", ArrayType(RECORD)),
-        lambda items: F.when(F.forall(items, lambda item: item.isNotNull()), items),
-    )
-    return files.select("*", once(records=records))
+    return files.select("*", once(records=parse_text_records("body", RECORD)))
 
 
 def records_of(parsed_files: DataFrame) -> DataFrame:
@@ -52,6 +52,11 @@ def records_of(parsed_files: DataFrame) -> DataFrame:
     return numbered.withColumn("item_position", F.col("index") + 1).select(*FILE_ORDER, "record.*")
 
 
+def delivered_records(parsed_files: DataFrame) -> DataFrame:
+    """The ``records_of`` the files, each with its ``delivery``."""
+    return with_delivery(records_of(parsed_files), *FILE_ORDER, is_landed=False)
+
+
 def corrupt_files(parsed_files: DataFrame) -> DataFrame:
     """The files that could not be parsed, with their bodies."""
     return parsed_files.where(F.col("records").isNull()).drop("records")
@@ -61,8 +66,8 @@ def _describe(files: DataFrame) -> DataFrame:
     name = F.col("_metadata.file_name")
     modified_at = F.col("_metadata.file_modification_time")
     micros, file_id = (F.regexp_extract(name, _RESTORED_NAME, n).try_cast("long") for n in (1, 2))
-    return files.select(
-        F.coalesce(file_id, F.xxhash64(name, modified_at)).alias("file_id"),
+    return files.where(~is_landed_file()).select(
+        F.coalesce(file_id, F.xxhash64("path", modified_at)).alias("file_id"),
         name.alias("file_name"),
         F.coalesce(F.timestamp_micros(micros), modified_at).alias("written_at"),
         F.col("content").cast("string").alias("body"),
@@ -71,7 +76,7 @@ def _describe(files: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ChunkFolder:
-    """A folder of chunk files. A file counts as written when it was last modified."""
+    """Chunk files in a folder and its subfolders. A file counts as written when last modified."""
 
     spark: SparkSession
     path: str
@@ -88,7 +93,7 @@ class ChunkFolder:
         """Unpack an archived table of files into the folder, and return their number.
 
         Executors write the files. Each appears whole and under a name that depends only on its
-        row, so a task that runs twice leaves the same folder.
+        row, so a task that runs twice leaves the same folder. They are dealt out to subfolders.
         """
         folders.create(self.spark, self.path)
         uri = re.sub(r"\As3[an]:", "s3:", folders.full_uri(self.spark, self.path))
@@ -97,13 +102,16 @@ class ChunkFolder:
             file_system, folder = FileSystem.from_uri(uri)
             unfinished = f"{folder}/.{uuid.uuid4().hex}"
             for batch in batches:
-                for name, body in zip(batch["name"].to_pylist(), batch["body"].to_pylist()):
+                for part in batch["part"].unique().to_pylist():
+                    file_system.create_dir(f"{folder}/{part}")
+                for part, name, body in zip(*batch.to_pydict().values()):
                     with file_system.open_output_stream(unfinished) as file:
                         # Spark doesn't list files of no bytes, so they would escape quarantine.
                         file.write((body or "\n").encode())
-                    file_system.move(unfinished, f"{folder}/{name}")
+                    file_system.move(unfinished, f"{folder}/{part}/{name}")
                 yield pa.record_batch({"files": [batch.num_rows]})
 
         name = F.format_string("restored_%d_%d.json", F.unix_micros("written_at"), "file_id")
-        written = files.select(name.alias("name"), "body").mapInArrow(write_files, "files long")
-        return written.agg(F.sum("files")).first()[0] or 0
+        part = F.pmod(F.xxhash64("file_id"), F.lit(files.count() // _FILES_PER_SUBFOLDER + 1))
+        named = files.select(part.alias("part"), name.alias("name"), "body")
+        return named.mapInArrow(write_files, "files long").agg(F.sum("files")).first()[0] or 0

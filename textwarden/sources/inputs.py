@@ -18,9 +18,16 @@ _MAX_FILE_AGE = "36500d"
 _MIN_SPREAD_BYTES = 1024**2
 
 
-def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A stream reader whose batches are bounded by their bytes, or by ``files_per_batch``."""
-    reader = spark.readStream.option("maxFileAge", _MAX_FILE_AGE)
+def file_stream(
+    spark: SparkSession, files_per_batch: int | None = None, *, may_be_late: bool = True
+) -> DataStreamReader:
+    """A stream reader whose batches are bounded by their bytes, or by ``files_per_batch``.
+
+    If files ``may_be_late``, it reads them however old they are, and so remembers all their names.
+    """
+    reader = spark.readStream
+    if may_be_late:
+        reader = reader.option("maxFileAge", _MAX_FILE_AGE)
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.option("maxBytesPerTrigger", _BATCH_BYTES)

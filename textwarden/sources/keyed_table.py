@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from textwarden.functions.times import utc_date
+from textwarden.operators.parallelism import leaves_cores_idle
 from textwarden.operators.upsert import MAX_BROADCAST_BYTES, key_bytes, without_superseded
 from textwarden.schemas import DATE, LONG, struct
+from textwarden.scratch import materialise
 from textwarden.sources import folders
 from textwarden.sources.inputs import file_stream
 from textwarden.sources.versions import WRITES, WRITES_GLOB, Kind, Version, Versions
@@ -35,11 +38,12 @@ class KeyedTable:
     was. A table has one writer at a time, beside which ``compact`` may run.
 
     A ``key``, which is never null, may have several rows; they are replaced together. With
-    ``sequence``, the rows that are greatest by those columns count, whichever were written last.
+    ``sequence``, the rows that are greatest by those columns count, whichever were written last;
+    rows that lack those columns rank lowest. A table without a key is only appended to.
 
-    While the changed keys fit in ``max_broadcast_bytes``, reading doesn't shuffle the snapshot.
-    Beyond that, and until the table is compacted, it shuffles the days that hold a changed key,
-    or all rows if there is no ``partition``.
+    Readers find the superseded rows from the key columns alone and, if their keys fit in
+    ``max_broadcast_bytes``, drop them during the scan. Beyond that, and until the table is
+    compacted, they shuffle the days that hold such a row, or all rows if there is no ``partition``.
     """
 
     spark: SparkSession
@@ -61,63 +65,70 @@ class KeyedTable:
 
     def read_by_day(self) -> DataFrame:
         """The current rows with the partition column, a filter on which skips whole folders."""
-        return self._rows(self._versions()).drop(VERSION)
+        return self._merged(self._versions().current).drop(VERSION)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Every row that was or will be written, with the ``table_version`` that wrote it."""
         return (
-            file_stream(self.spark, files_per_batch)
+            # Versions are written one after the other, so the stream may forget their old files.
+            file_stream(self.spark, files_per_batch, may_be_late=False)
             .schema(struct(self.schema, **{VERSION: LONG}))
             .option("recursiveFileLookup", True)
             .parquet(f"{self.path}/{WRITES_GLOB}")
         )
 
-    def missed_by_stream(self) -> DataFrame | None:
-        """What a new stream has to start from if versions were removed: all current rows."""
-        versions = self._versions()
-        if versions.has_every_write():
-            return None
-        return self.read().withColumn(VERSION, F.lit(versions.last_number))
+    def stream_start(self) -> tuple[DataFrame, int]:
+        """The rows as of the last snapshot or fold, and its number: where a stream can go on."""
+        settled = self._versions().current
+        while settled and settled[-1].kind == Kind.CHANGES:
+            settled.pop()
+        return self._merged(settled), settled[-1].number if settled else 0
+
+    def replace(self, rows: DataFrame, *, as_they_lie: bool = False) -> int:
+        """Make ``rows`` the whole table, and return their number.
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole table, and return their number."""
-        return self._publish(rows, self._next(Kind.SNAPSHOT), lay_out=True)
+        Rows are gathered by day before they are written. ``as_they_lie`` saves that shuffle for
+        rows that come in the order of their days anyway, such as those scanned from another table.
+        """
+        return self._publish(rows, self._next(Kind.SNAPSHOT), as_they_lie)
 
     def copy_from(self, rows: DataFrame) -> int:
-        """Like ``replace``, but without the shuffle into day folders, which ``compact`` makes."""
-        return self._publish(rows, self._next(Kind.SNAPSHOT))
+        """Replace the table by the rows of a stored one, with a shuffle only to use idle cores."""
+        return self.replace(rows, as_they_lie=not leaves_cores_idle(rows))
 
-    def upsert(self, rows: DataFrame) -> int:
+    def upsert(self, rows: DataFrame, *, as_they_lie: bool = False) -> int:
         """Replace or insert the keys of ``rows``, and return the number of rows written.
 
-        The first upsert creates the table. Repeating an upsert changes nothing.
+        The first upsert creates the table; later ones add a version only if they have rows.
+        Repeating an upsert changes nothing, unless the table has no key.
         """
-        if not self.key:
-            raise ValueError(f"{self.path} has no key to upsert by")
         versions = self._versions()
         if versions.snapshot is None:
-            return self.replace(rows)
+            return self.replace(rows, as_they_lie=as_they_lie)
         if len(versions.change_sets) >= self.max_change_sets:
             newest = versions.worth_folding()
             folded = Version(versions.last_number, Kind.FOLDED, since=newest[0].number)
             self._publish(self._merged(newest), folded)
-        return self._publish(rows, Version(versions.last_number + 1, Kind.CHANGES))
+        return self._publish(rows, Version(versions.last_number + 1, Kind.CHANGES), as_they_lie)
 
     def compact(self) -> None:
         """Fold the change sets so far into a fresh snapshot. Readers see no difference."""
         versions = self._versions()
         if versions.change_sets or (versions.snapshot and versions.snapshot.kind in WRITES):
             compacted = Version(versions.last_number, Kind.COMPACTED)
-            self._publish(self._rows(versions), compacted, lay_out=True)
+            self._publish(self._merged(versions.current), compacted)
 
     def superseded_paths(self) -> list[str]:
         """Versions that ``read`` no longer needs. A stream that has yet to read them does."""
         return list(map(self._folder, self._versions().superseded()))
 
+    @property
+    def _day(self) -> list[str]:
+        return [self.partition.name] if self.partition else []
+
     @property
     def _stored_schema(self) -> StructType:
-        day = {self.partition.name: DATE} if self.partition else {}
-        return struct(self.schema, **{VERSION: LONG}, **day)
+        return struct(self.schema, **{VERSION: LONG}, **dict.fromkeys(self._day, DATE))
 
     @property
     def _order(self) -> list[str]:
@@ -132,62 +143,67 @@ class KeyedTable:
     def _folder(self, version: Version) -> str:
         return f"{self.path}/{version.name}"
 
-    def _scan(self, versions: list[Version]) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(*map(self._folder, versions))
+    def _scan(self, version: Version) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema).parquet(self._folder(version))
 
-    def _rows(self, versions: Versions) -> DataFrame:
-        if versions.snapshot is None:
+    def _merged(self, versions: list[Version]) -> DataFrame:
+        if not versions:
             return folders.no_rows(self.spark, self._stored_schema)
-        rows = self._scan([versions.snapshot])
-        return self._with_changes(rows, versions.change_sets) if versions.change_sets else rows
-
-    def _merged(self, change_sets: list[Version]) -> DataFrame:
-        rows = self._scan(change_sets)
-        if len(change_sets) == 1:
+        with folders.one_listing_task_per_core(self.spark):
+            oldest, *later = scans = list(map(self._scan, versions))
+        rows = reduce(DataFrame.union, scans)
+        if not (later and self.key):
             return rows
-        # A key's rows appear once per change set at most, so these window groups are small.
+        if sum(version.key_bytes for version in versions[1:]) > self.max_broadcast_bytes:
+            return self._without_listed(rows, self._superseded(rows))
+        # The keys of few changes are known to be small, which saves listing what they supersede.
+        rivals = reduce(DataFrame.union, later).select(*self.key, *self._order)
+        if self.sequence:
+            edited = oldest.join(F.broadcast(rivals), list(self.key), "left_semi")
+            rivals = rivals.union(edited.select(*rivals.columns).distinct())
+        return without_superseded(rows, F.broadcast(rivals), self.key, self._order)
+
+    def _superseded(self, rows: DataFrame) -> DataFrame:
+        """The key, version and day of the rows that no longer count."""
+        # A key's rows appear once per version at most, so these window groups are small.
         order = F.struct(*self._order)
-        is_last = order == F.max(order).over(Window.partitionBy(*self.key))
-        return rows.withColumn("_is_last", is_last).where("_is_last").drop("_is_last")
-
-    def _with_changes(self, snapshot: DataFrame, change_sets: list[Version]) -> DataFrame:
-        changes = self._merged(change_sets)
-        changed_keys = self._scan(change_sets).select(*self.key, *self._order)
-        if sum(version.key_bytes for version in change_sets) <= self.max_broadcast_bytes:
-            return self._merge(snapshot, changes, F.broadcast(changed_keys))
+        is_beaten = order < F.max(order).over(Window.partitionBy(*self.key))
+        beaten = rows.withColumn("_is_beaten", is_beaten).where("_is_beaten")
+        return materialise(beaten.select(*dict.fromkeys([*self.key, VERSION, *self._day])))
+
+    def _without_listed(self, rows: DataFrame, listed: DataFrame) -> DataFrame:
+        def without(part: DataFrame, marks: DataFrame) -> DataFrame:
+            return part.join(marks, [*self.key, VERSION], "left_anti").select(*rows.columns)
+
+        size, *days = listed.agg(key_bytes(self.key), *map(F.collect_set, self._day)).first()
+        if size <= self.max_broadcast_bytes:
+            return without(rows, F.broadcast(listed)) if size else rows
         if not self.partition:
-            return self._merge(snapshot, changes, changed_keys)
-        # Edits mostly concern recent days. A join of keys alone finds them and spares the others.
+            return without(rows, listed)
+        # Edits mostly concern recent days, and the others are spared.
         day = F.col(self.partition.name)
-        days = snapshot.join(changed_keys, list(self.key), "left_semi").agg(F.collect_set(day))
-        edited = day.isin(days.first()[0]) | day.isNull()
-        merged = self._merge(snapshot.where(edited), changes, changed_keys)
-        return snapshot.where(~edited).unionByName(merged)
-
-    def _merge(self, stored: DataFrame, changes: DataFrame, changed_keys: DataFrame) -> DataFrame:
-        if self.sequence:
-            rivals = stored.join(changed_keys, list(self.key), "left_semi")
-            changes = without_superseded(changes, rivals, self.key, self._order)
-        return without_superseded(stored, changed_keys, self.key, self._order).unionByName(changes)
+        edited = day.isin(*days) | day.isNull()
+        return rows.where(~edited).union(without(rows.where(edited), listed))
 
-    def _publish(self, rows: DataFrame, version: Version, *, lay_out: bool = False) -> int:
-        rows = rows.select(*self.schema.names).to(self.schema)
+    def _publish(self, rows: DataFrame, version: Version, as_they_lie: bool = False) -> int:
+        lacking = set(self.sequence) - set(rows.columns)
+        nulls = {name: F.lit(None).cast(self.schema[name].dataType) for name in lacking}
+        rows = rows.withColumns(nulls).select(*self.schema.names).to(self.schema)
         rows = rows.withColumn(VERSION, F.lit(version.number).cast("long"))
-        day_folders = []
         if self.partition:
             rows = rows.withColumn(self.partition.name, utc_date(self.partition.time))
-            if lay_out:
+            if not as_they_lie:
                 # Unlike a repartition, a rebalance splits a day that is too large for one task.
                 rows = rows.hint("rebalance", self.partition.name)
-                day_folders = [self.partition.name]
 
         staging = f"{self.path}/staging/{uuid.uuid4().hex}"
         written = Observation()
         measures = F.count("*").alias("rows"), key_bytes(self.key).alias("key_bytes")
-        rows.observe(written, *measures).write.partitionBy(day_folders).parquet(staging)
+        rows.observe(written, *measures).write.partitionBy(self._day).parquet(staging)
         if version.kind in WRITES and version != self._next(version.kind):
             raise RuntimeError(f"another writer changed {self.path}; nothing was published")
         size = written.get
-        published = self._folder(version._replace(key_bytes=size["key_bytes"]))
-        folders.rename(self.spark, staging, published)
+        if size["rows"] or version.kind != Kind.CHANGES:
+            published = self._folder(version._replace(key_bytes=size["key_bytes"]))
+            folders.rename(self.spark, staging, published)
         return size["rows"]

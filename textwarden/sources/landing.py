@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textwarden.functions.times import utc_date
+from textwarden.operators.cleaning import with_delivery
 from textwarden.schemas import DATE, INT, LONG, RECORD, RECORD_FIELDS, STRING, TIMESTAMP, struct
 from textwarden.sources import folders
+from textwarden.sources.inputs import file_stream
 
 # Where a record was listed. Of several records with one id, the one listed last wins.
 _LISTING = struct(fetched_at=TIMESTAMP, fetch_id=LONG, item_position=INT)
@@ -23,9 +25,18 @@ def _folder_label(text: str) -> Column:
     return F.substring(F.regexp_replace(text, r"[^\w.-]", "_"), 1, _MAX_LABEL_LENGTH)
 
 
+def is_landed_file() -> Column:
+    """Whether a scanned row comes from a landing. A filter on it leaves other files unopened."""
+    subfolders = "".join(f"/{name}=[^/]*" for name in _FOLDERS.names)
+    return F.col("_metadata.file_path").rlike(rf"{subfolders}/[^/]*\z")
+
+
 @dataclass(frozen=True)
 class RawFolder:
-    """Records as UTF-8 JSON lines, in a folder per source and day of collection."""
+    """Records as UTF-8 JSON lines, in a folder per source and day of collection.
+
+    Chunk files may lie beside those folders; a ``ChunkFolder`` of the same path reads them.
+    """
 
     spark: SparkSession
     path: str
@@ -48,6 +59,15 @@ class RawFolder:
     def read(self) -> DataFrame:
         """All landed records as written, with their ``ingest_date`` and place in a listing."""
         schema = struct(RECORD, _LISTING, _FOLDERS)
-        if not folders.names_in(self.spark, self.path):
+        names = folders.names_in(self.spark, self.path)
+        feeds = [f"{self.path}/{name}" for name in names if name.startswith("feed=")]
+        if not feeds:
             return folders.no_rows(self.spark, schema).drop("feed")
-        return self.spark.read.schema(schema).options(**_ISO_UTC).json(self.path).drop("feed")
+        reader = self.spark.read.schema(schema).options(basePath=self.path, **_ISO_UTC)
+        return reader.json(feeds).drop("feed")
+
+    def stream(self) -> DataFrame:
+        """The landed records, each with its ``delivery``, as a stream that reads each file once."""
+        reader = file_stream(self.spark).schema(struct(RECORD, _LISTING))
+        records = reader.options(recursiveFileLookup=True, **_ISO_UTC).json(self.path)
+        return with_delivery(records.where(is_landed_file()), *LISTING_ORDER)

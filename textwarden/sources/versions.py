@@ -64,13 +64,14 @@ class Versions:
                 first = version.since or version.number
                 self.change_sets = [it for it in self.change_sets if it.number < first] + [version]
 
+    @property
+    def current(self) -> list[Version]:
+        """The snapshot and its change sets; none if the table doesn't exist yet."""
+        return [self.snapshot, *self.change_sets] if self.snapshot else []
+
     def superseded(self) -> list[Version]:
         """The versions that the current rows don't depend on."""
-        return [it for it in self._all if it != self.snapshot and it not in self.change_sets]
-
-    def has_every_write(self) -> bool:
-        """Whether a stream that starts now finds all rows that were ever written."""
-        return sum(version.kind in WRITES for version in self._all) == self.last_number
+        return [it for it in self._all if it not in self.current]
 
     def worth_folding(self) -> list[Version]:
         """The newest change sets, from the first that is no larger than all after it together.

@@ -6,10 +6,19 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from textwarden.schemas import DAILY_COUNTS, DOCUMENT, ENRICHED, INPUT_TABLES, LEXICON, LONG, struct
+from textwarden.schemas import (
+    DAILY_COUNTS,
+    DELIVERY,
+    DOCUMENT,
+    ENRICHED,
+    INPUT_TABLES,
+    LEXICON,
+    LONG,
+    struct,
+)
 from textwarden.scratch import scratch_folder
 from textwarden.sources.chunk_files import ChunkFolder
 from textwarden.sources.keyed_table import ByDay, KeyedTable
@@ -72,8 +81,13 @@ class Warehouse:
 
     @property
     def text(self) -> KeyedTable:
-        """One row per document."""
-        return self.table("text_table", DOCUMENT, ["id"], partition=BY_PUBLICATION_DAY)
+        """One row per document. Its ``delivery`` keeps an older version from replacing it."""
+        schema = struct(DOCUMENT, delivery=DELIVERY)
+        return self.table("text_table", schema, ["id"], ["delivery"], BY_PUBLICATION_DAY)
+
+    def documents(self) -> DataFrame:
+        """The nine record fields of the text table."""
+        return self.text.read().drop("delivery")
 
     @property
     def lexicon(self) -> KeyedTable:
@@ -83,8 +97,9 @@ class Warehouse:
     @property
     def enriched(self) -> KeyedTable:
         """The matches of each document, or one benign row. They are replaced together."""
-        schema = struct(ENRICHED, **{TEXT_VERSION: LONG})
-        return self.table("enriched_table", schema, ["id"], [TEXT_VERSION])
+        sequence = {"delivery": DELIVERY, TEXT_VERSION: LONG}
+        schema = struct(ENRICHED, **sequence)
+        return self.table("enriched_table", schema, ["id"], list(sequence), BY_PUBLICATION_DAY)
 
     @property
     def applied_lexicon(self) -> KeyedTable:
@@ -94,7 +109,7 @@ class Warehouse:
     @property
     def matches(self) -> KeyedTable:
         """Every match ever found, by id and keyword. An edit withdraws none."""
-        return self.table("enriched_matches", ENRICHED, ["id", "keyword"])
+        return self.table("enriched_matches", ENRICHED, ["id", "keyword"], (), BY_PUBLICATION_DAY)
 
     @property
     def daily_counts(self) -> KeyedTable:

@@ -4,15 +4,19 @@ import logging
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.building import read_rows, table, utc, write_json
 from tests.comparing import assert_same_rows
 from textwarden.plans.ingestion import lexicon, quality, text
 from textwarden.scratch import materialise, scratch_folder
+from textwarden.sources import chunk_files
 from textwarden.sources.chunk_files import ChunkFolder
 from textwarden.sources.inputs import Inputs
+from textwarden.sources.keyed_table import KeyedTable
 from textwarden.sources.lexicon_files import read_revisions
+from textwarden.streaming.ingestion import ingest_unread
 
 
 def test_a_later_landing_adds_to_an_earlier_one_whatever_the_source_is_called(spark, warehouse):
@@ -42,12 +46,36 @@ def test_nothing_but_corrupt_files_gives_an_empty_table(warehouse):
     assert warehouse.text.exists() and warehouse.text.read().isEmpty()
 
 
-def test_restoring_files_twice_leaves_each_once(spark, awkward, tmp_path):
+def test_restoring_files_twice_leaves_each_in_one_subfolder(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(chunk_files, "_FILES_PER_SUBFOLDER", 10)
     files = Inputs(spark, awkward).read("raw_files").where(F.col("body") != "")
     chunks = ChunkFolder(spark, str(tmp_path / "with space and 100%"))
     for _ in range(2):
         chunks.restore(files)
     assert_same_rows(chunks.read().drop("file_name"), files.drop("file_name"))
+    assert len({path.parent for path in Path(chunks.path).rglob("*.json")}) > 2
+
+
+def test_a_failed_ingest_of_the_raw_folder_is_made_up_for_once(spark, warehouse, monkeypatch):
+    def land(day: str, *ids: str) -> None:
+        rows = [{"id": it, "content": day, "collected_at": utc(day)} for it in ids]
+        records = table(spark, "raw_records", rows).withColumnRenamed("collected_at", "fetched_at")
+        warehouse.raw.land(records, "fetched_at")
+
+    land("2025-03-02", "a")
+    ingest_unread(warehouse.raw, warehouse.text)
+    land("2024-01-01", "a", "b")
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.setattr(KeyedTable, "upsert", None)
+        ingest_unread(warehouse.raw, warehouse.text)
+    assert warehouse.documents().count() == 1
+
+    write_json(Path(warehouse.raw.path, "chunk.json"), '[{"id": "c", "content": "from a file"}]')
+    ingest_unread(warehouse.raw, warehouse.text)
+    expected = [("a", "2025-03-02"), ("b", "2024-01-01"), ("c", "from a file")]
+    assert_same_rows(warehouse.documents().select("id", "content"), expected)
+    monkeypatch.setattr(KeyedTable, "upsert", lambda *_: pytest.fail("something was read again"))
+    ingest_unread(warehouse.raw, warehouse.text)
 
 
 def test_corrupt_files_are_quarantined_with_their_bodies(spark, awkward, warehouse):

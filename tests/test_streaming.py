@@ -5,7 +5,7 @@ The documents and the failures are made up for the tests.
 
 import json
 import time
-from collections import Counter
+from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -72,7 +72,7 @@ def failing(warehouse, small_batches, monkeypatch):
     return runner
 
 
-@pytest.mark.parametrize("name", sorted(STREAMS - {"stream_first_alerts"}))
+@pytest.mark.parametrize("name", sorted(STREAMS - {"stream_first_alerts", "stream_nlp_enrich"}))
 def test_every_batch_can_be_redone(spark, awkward, failing, name):
     result = getattr(queries, name)(spark, awkward)
     assert assert_matches_sql(result, statement(f"streaming/{name}.sql"), awkward)
@@ -94,6 +94,38 @@ def test_an_alert_stays_with_the_batch_that_raised_it(spark, awkward, failing):
     assert failing.writes == {0: 2, 1: 2}
 
 
+def test_scores_follow_the_last_delivery_and_only_its_content(spark, awkward, failing):
+    tables, by_content = awkward_tables(), defaultdict(set)
+    deliveries = sorted(tables["raw_records"], key=itemgetter("collected_at", "record_id"))
+    versions = [row for row in tables["text_table"] + deliveries if row["content"] is not None]
+    latest = {row["id"]: row for row in versions if row["id"] is not None}
+    scores = queries.stream_nlp_enrich(spark, awkward).collect()
+    expected = [(identity, row.get("record_id")) for identity, row in latest.items()]
+    assert_same_rows([row[:2] for row in scores], expected)
+    for row in scores:
+        assert 0 <= row.threat_score <= 1 and row.emotion and row.topic in range(8)
+        by_content[latest[row.id]["content"]].add((row.threat_score, row.emotion))
+    assert all(len(found) == 1 for found in by_content.values())
+    assert failing.writes == {0: 2, 1: 2}
+
+
+def test_the_snapshot_is_enriched_where_it_lies(spark, warehouse, lexicon, monkeypatch):
+    def note_shuffled_ids(batch, *arguments):
+        shuffled.extend(row.id for row in batch.collect())
+        return last_per_key(batch, *arguments)
+
+    shuffled, last_per_key = [], enrichment.last_per_key
+    monkeypatch.setattr(enrichment, "last_per_key", note_shuffled_ids)
+    for ids, content in (("abc", "grab"), ("b", "withdrawn")):
+        rows = [{"id": identity, "content": content} for identity in ids]
+        warehouse.text.upsert(table(spark, "text_table", rows))
+    warehouse.lexicon.replace(lexicon)
+    update_enriched(warehouse)
+    found = warehouse.enriched.read().select("id", "keyword")
+    assert_same_rows(found, [("a", "grab"), ("b", None), ("c", "grab")])
+    assert shuffled == ["b"]
+
+
 def test_a_restart_reads_only_what_is_new(spark, tmp_path, warehouse, lexicon):
     runner, matcher = FailingRunner(warehouse.checkpoint("enrichment")), Matcher(lexicon)
     for arrived in (["a"], [], ["b"]):

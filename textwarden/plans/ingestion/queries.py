@@ -5,14 +5,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textwarden.functions.times import utc_date
-from textwarden.operators.cleaning import latest_documents
-from textwarden.operators.parallelism import spread
+from textwarden.operators.cleaning import DELIVERY_ORDER, latest_documents, with_delivery
 from textwarden.plans.ingestion import history, lexicon, profiles, quality, text
 from textwarden.schemas import RECORD_FIELDS
-from textwarden.sources.chunk_files import parse_files, records_of
+from textwarden.sources.chunk_files import ChunkFolder, parse_files, records_of
 from textwarden.sources.inputs import Inputs
+from textwarden.sources.landing import LISTING_ORDER
 from textwarden.sources.warehouse import Warehouse
+from textwarden.streaming.ingestion import ingest_unread
 
 # The day of a data folder's seventh daily run.
 FIRST_WEEK_END = datetime(2025, 3, 7, tzinfo=UTC)
@@ -21,7 +21,7 @@ FIRST_WEEK_END = datetime(2025, 3, 7, tzinfo=UTC)
 def land_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the records to a raw folder by source and day, and return them as read back."""
     records, raw = Inputs(spark, data_dir).read("raw_records"), Warehouse.scratch(spark).raw
-    raw.land(spread(records, "source", utc_date("collected_at")), collected_at="collected_at")
+    raw.land(records, collected_at="collected_at")
     return raw.read().select("ingest_date", *RECORD_FIELDS)
 
 
@@ -37,10 +37,10 @@ def dedupe_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the landed records into a copy of the text table, and return that table."""
-    inputs, table = Inputs(spark, data_dir), Warehouse.scratch(spark).text
-    table.copy_from(inputs.read("text_table"))
-    text.ingest(inputs.read("raw_records"), table)
-    return table.read()
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    warehouse.text.copy_from(inputs.read("text_table"))
+    text.ingest(with_delivery(inputs.read("raw_records"), *DELIVERY_ORDER), warehouse.text)
+    return warehouse.documents()
 
 
 def create_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def create_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     warehouse.chunks.restore(Inputs(spark, data_dir).read("raw_files"))
     text.ingest_chunks(warehouse.chunks, warehouse.text)
-    return warehouse.text.read()
+    return warehouse.documents()
 
 
 def ingest_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,19 @@ def ingest_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.text.copy_from(inputs.read("text_table"))
     warehouse.chunks.restore(inputs.read("raw_files"))
     text.ingest_chunks(warehouse.chunks, warehouse.text)
-    return warehouse.text.read()
+    return warehouse.documents()
+
+
+def ingest_raw_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert a raw folder of landed records and chunk files into a copy of the text table."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    as_listed = dict(zip(DELIVERY_ORDER, LISTING_ORDER))
+    records = inputs.read("raw_records").withColumnsRenamed(as_listed)
+    warehouse.raw.land(records, collected_at="fetched_at")
+    ChunkFolder(spark, warehouse.raw.path).restore(inputs.read("raw_files"))
+    warehouse.text.copy_from(inputs.read("text_table"))
+    ingest_unread(warehouse.raw, warehouse.text)
+    return warehouse.documents()
 
 
 def ingest_threat_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +85,7 @@ def text_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = text.change_feed_table(warehouse)
     warehouse.text.copy_from(inputs.read("text_table"))
     text.ingest_changes(inputs.read("raw_records"), warehouse.text, feed)
-    return feed.read()
+    return feed.read().drop("delivery")
 
 
 def compact_text_table(spark: SparkSession, data_dir: str) -> DataFrame:

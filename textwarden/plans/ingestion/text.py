@@ -1,30 +1,39 @@
 """Loading records into the text table."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from textwarden.functions.text import fingerprint
-from textwarden.operators.cleaning import DELIVERY_ORDER, drop_incomplete, latest_documents
+from textwarden.operators.cleaning import (
+    DELIVERY_ORDER,
+    drop_incomplete,
+    latest_documents,
+    with_delivery,
+)
 from textwarden.operators.joins import prefilter
 from textwarden.operators.upsert import upsert
-from textwarden.schemas import DOCUMENT, RECORD_FIELDS, STRING, struct
-from textwarden.sources.chunk_files import FILE_ORDER, ChunkFolder, parse_files, records_of
+from textwarden.schemas import DELIVERY, DOCUMENT, RECORD_FIELDS, STRING, struct
+from textwarden.sources.chunk_files import ChunkFolder, delivered_records, parse_files
 from textwarden.sources.keyed_table import KeyedTable
 from textwarden.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def ingest(records: DataFrame, table: KeyedTable, order: Sequence[str] = DELIVERY_ORDER) -> int:
-    """Upsert the last complete record of each id, and return how many documents that were.
+def last_deliveries(raw_records: DataFrame) -> DataFrame:
+    """Each id's last complete record as a row of the text table."""
+    return latest_documents(with_delivery(raw_records, *DELIVERY_ORDER), ["delivery"])
+
+
+def ingest(records: DataFrame, table: KeyedTable) -> int:
+    """Upsert each id's last complete record by ``delivery``; return how many documents that were.
 
     The table is created if it doesn't exist. After a failure it reads as it did before.
     """
     try:
-        ready = table.upsert(latest_documents(records, order))
+        ready = table.upsert(latest_documents(records, ["delivery"]))
     except Exception:
         log.error("ingestion failed; %s is unchanged", table.path)
         raise
@@ -36,7 +45,7 @@ def ingest_chunks(chunks: ChunkFolder, table: KeyedTable) -> int:
     """Ingest a folder of chunk files. A corrupt file gives no records and stops nothing."""
     seen, corrupt = Observation(), F.count_if(F.isnull("records")).alias("corrupt")
     files = parse_files(chunks.read()).observe(seen, corrupt)
-    ready = ingest(records_of(files), table, FILE_ORDER)
+    ready = ingest(delivered_records(files), table)
     # Adaptive execution drops a stage that yields no rows from the plan, and its count with it.
     if not ready:
         log.warning("no file in %s has a usable record", chunks.path)
@@ -52,15 +61,16 @@ def changed_documents(stored: DataFrame, raw_records: DataFrame) -> DataFrame:
     """
     digest = fingerprint(*RECORD_FIELDS)
     digests = prefilter(stored, raw_records, ["id"]).select("id", digest.alias("stored_digest"))
-    compared = latest_documents(raw_records).join(digests, "id", "left")
+    compared = last_deliveries(raw_records).join(digests, "id", "left")
     change = F.when(F.isnull("stored_digest"), "insert").otherwise("update")
     changed = compared.where(~digest.eqNullSafe(F.col("stored_digest")))
-    return changed.select(change.alias("change"), *RECORD_FIELDS)
+    return changed.select(change.alias("change"), *RECORD_FIELDS, "delivery")
 
 
 def change_feed_table(warehouse: Warehouse) -> KeyedTable:
     """The changes of the last incremental load. Its stream gives those of every load."""
-    return warehouse.table("text_changes", struct(struct(change=STRING), DOCUMENT))
+    schema = struct(struct(change=STRING), DOCUMENT, delivery=DELIVERY)
+    return warehouse.table("text_changes", schema)
 
 
 def ingest_changes(raw_records: DataFrame, table: KeyedTable, feed: KeyedTable) -> int:
@@ -80,7 +90,9 @@ def compact_deliveries(stored: DataFrame, raw_records: DataFrame, table: KeyedTa
     The manifest has a row per publication day: its documents, their total length, and how many
     earlier versions they superseded.
     """
-    table.replace(upsert(stored, latest_documents(raw_records), ["id"]))
+    if "delivery" not in stored.columns:
+        stored = stored.withColumn("delivery", F.lit(None).cast(DELIVERY))
+    table.replace(upsert(stored, last_deliveries(raw_records), ["id"]))
     delivered = drop_incomplete(raw_records).select("id", "record_id").distinct()
     versions = delivered.select("id").union(stored.select("id")).groupBy("id").count()
     return (

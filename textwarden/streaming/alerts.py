@@ -16,8 +16,8 @@ _HIT = struct(id=STRING, keyword=STRING)
 
 
 def alerts_table(warehouse: Warehouse) -> KeyedTable:
-    """The alerts raised so far, each with the record that raised it."""
-    return warehouse.table("alerts/raised", struct(_HIT, record_id=LONG), _KEY)
+    """The alerts raised so far, each with the record that raised it. None is ever replaced."""
+    return warehouse.table("alerts/raised", struct(_HIT, record_id=LONG))
 
 
 def known_hits_table(warehouse: Warehouse) -> KeyedTable:

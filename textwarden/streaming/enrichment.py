@@ -30,7 +30,7 @@ def upsert_matches(
     """
 
     def write(batch: DataFrame, _: int) -> int:
-        return table.upsert(enrich(batch, matcher, keep_benign=False))
+        return table.upsert(enrich(batch, matcher, keep_benign=False), as_they_lie=True)
 
     runner.run("enrichment", _document_columns(documents, table), write)
 
@@ -60,11 +60,18 @@ def keep_current(
 def follow_text_table(
     text: KeyedTable, matcher: Matcher, enriched: KeyedTable, runner: StreamRunner
 ) -> None:
-    """Keep the enriched table current with everything that is written to a text table."""
-    if not enriched.exists() and (missed := text.missed_by_stream()) is not None:
-        documents = missed.withColumnRenamed(VERSION, TEXT_VERSION)
-        enriched.replace(matcher.match(documents, keep_benign=True))
-    keep_current(text.stream().withColumnRenamed(VERSION, TEXT_VERSION), matcher, enriched, runner)
+    """Keep the enriched table current with everything that is written to a text table.
+
+    The first start matches the table's snapshot where it lies, as each id is in it only once, and
+    streams what was written since.
+    """
+    versions = text.stream()
+    if text.exists() and not enriched.exists():
+        documents, version = text.stream_start()
+        documents = documents.withColumnRenamed(VERSION, TEXT_VERSION)
+        enriched.copy_from(matcher.match(documents, keep_benign=True))
+        versions = versions.where(F.col(VERSION) > version)
+    keep_current(versions.withColumnRenamed(VERSION, TEXT_VERSION), matcher, enriched, runner)
 
 
 def revision_matches_table(warehouse: Warehouse) -> KeyedTable:
@@ -87,15 +94,15 @@ def lexicon_timeline(revisions: DataFrame, initial: DataFrame) -> DataFrame:
     return revised.drop("position").unionByName(first, allowMissingColumns=True)
 
 
-def match_by_revision(raw_records: DataFrame, timeline: DataFrame) -> DataFrame:
+def match_by_revision(raw_records: DataFrame, timeline: DataFrame, matcher: Matcher) -> DataFrame:
     """The matches of each complete record under the lexicon in force when it was collected.
 
-    Each text is searched once, for the entries of all revisions together.
+    Each text is searched once, by a ``matcher`` for the entries of all revisions together.
     """
     collected_at = F.col("collected_at")
     started = F.isnull("saved_at") | (F.col("saved_at") <= collected_at)
     running = F.isnull("replaced_at") | (collected_at < F.col("replaced_at"))
-    matches = Matcher(timeline).match(drop_incomplete(raw_records))
+    matches = matcher.match(drop_incomplete(raw_records))
     dated = lookup(matches, usable_entries(timeline), MATCH_FIELDS, "inner")
     in_force = dated.where(started & running)
     return in_force.select("record_id", "id", "revision", *MATCH_FIELDS).distinct()
@@ -111,7 +118,12 @@ def follow_revisions(
     """Match a stream of records while the lexicon changes; each batch reads the revisions."""
 
     def write(batch: DataFrame, _: int) -> int:
-        return table.upsert(match_by_revision(batch, lexicon_timeline(read_revisions(), initial)))
+        timeline = lexicon_timeline(read_revisions(), initial)
+        matcher = Matcher(timeline)
+        try:
+            return table.upsert(match_by_revision(batch, timeline, matcher))
+        finally:
+            matcher.release()
 
     texts = raw_records.select("id", "content", *DELIVERY_ORDER)
     runner.run("enrichment by revision", texts, write)

@@ -1,31 +1,26 @@
-"""Continuous ingestion of chunk files."""
+"""Ingestion that reads each file once, continuously or run by run."""
 
 import logging
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 
-from textwarden.operators.cleaning import latest_documents
 from textwarden.operators.parallelism import gather
-from textwarden.schemas import DOCUMENT, LONG, TIMESTAMP, struct
-from textwarden.sources.chunk_files import FILE_ORDER, corrupt_files, parse_files, records_of
+from textwarden.plans.ingestion.text import ingest
+from textwarden.sources import folders
+from textwarden.sources.chunk_files import (
+    ChunkFolder,
+    corrupt_files,
+    delivered_records,
+    parse_files,
+)
 from textwarden.sources.keyed_table import KeyedTable
-from textwarden.sources.warehouse import BY_PUBLICATION_DAY, Warehouse
+from textwarden.sources.landing import RawFolder
 from textwarden.streaming.runner import StreamRunner, cached
 
 log = logging.getLogger(__name__)
 
 
-def streamed_text_table(warehouse: Warehouse) -> KeyedTable:
-    """A text table that remembers each document's file, so that an older file can't replace it."""
-    return warehouse.table(
-        "streamed_text_table",
-        struct(DOCUMENT, file_id=LONG, written_at=TIMESTAMP),
-        key=["id"],
-        sequence=["written_at", "file_id"],
-        partition=BY_PUBLICATION_DAY,
-    )
-
-
 def ingest_files(
     files: DataFrame, table: KeyedTable, quarantine: KeyedTable, runner: StreamRunner
 ) -> None:
@@ -35,6 +30,20 @@ def ingest_files(
         with cached(parse_files(gather(batch))) as parsed:
             if corrupt := quarantine.upsert(corrupt_files(parsed)):
                 log.warning("batch %d: %d corrupt files were set aside", number, corrupt)
-            return table.upsert(latest_documents(records_of(parsed), FILE_ORDER))
+            return ingest(delivered_records(parsed), table)
 
     runner.run("file ingestion", files, write)
+
+
+def ingest_unread(raw: RawFolder, table: KeyedTable) -> None:
+    """Upsert the landings and chunk files of a raw folder that the table hasn't had, however old.
+
+    The table's folder keeps the record of what was read, which advances only after an upsert. So
+    a failed run is made up for by the next, and the order of landing doesn't matter.
+    """
+    if not folders.exists(raw.spark, raw.path):
+        raise FileNotFoundError(raw.path)
+    chunked = delivered_records(parse_files(ChunkFolder(raw.spark, raw.path).stream()))
+    source = sha256(folders.full_uri(raw.spark, raw.path).encode()).hexdigest()
+    runner = StreamRunner(f"{table.path}/ingested/{source}")
+    runner.run("raw ingestion", raw.stream().union(chunked), lambda batch, _: ingest(batch, table))

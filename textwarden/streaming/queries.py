@@ -1,13 +1,16 @@
 """The streaming jobs, run on a data folder until all of it is read."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textwarden.operators.cleaning import clean
 from textwarden.operators.matching import Matcher
+from textwarden.plans.learning.models import Models
+from textwarden.plans.learning.queries import TEST_FROM
 from textwarden.sources.inputs import Inputs
 from textwarden.sources.lexicon_files import current_lexicon
 from textwarden.sources.warehouse import Warehouse
-from textwarden.streaming import alerts, enrichment, ingestion, reports
+from textwarden.streaming import alerts, enrichment, ingestion, reports, scoring
 from textwarden.streaming.pairing import PagePairing
 from textwarden.streaming.runner import StreamRunner
 
@@ -50,10 +53,10 @@ def stream_mapping_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the raw JSON files as they appear, and return each document with its file."""
     inputs, warehouse, runner = _fresh_run(spark, data_dir)
-    table = ingestion.streamed_text_table(warehouse)
     warehouse.chunks.restore(inputs.read("raw_files"))
-    ingestion.ingest_files(warehouse.chunks.stream(), table, warehouse.corrupt_files, runner)
-    return table.read().drop("written_at")
+    files, table = warehouse.chunks.stream(), warehouse.text
+    ingestion.ingest_files(files, table, warehouse.corrupt_files, runner)
+    return table.read().withColumn("file_id", F.col("delivery.number")).drop("delivery")
 
 
 def stream_first_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +105,13 @@ def stream_pair_article_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pairing = PagePairing.in_warehouse(warehouse)
     pairing.follow(inputs.stream("api_pages"), inputs.stream("article_pages"), runner)
     return pairing.read()
+
+
+def stream_nlp_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn threat, emotion and topic models, then keep every document's scores current."""
+    inputs, warehouse, runner = _fresh_run(spark, data_dir)
+    stored, models = inputs.read_spread("text_table"), warehouse.path("models")
+    Models.learn(stored, inputs.read("review_labels"), TEST_FROM, models)
+    table = scoring.scores_table(warehouse)
+    scoring.keep_scores_current(stored, inputs.stream("raw_records"), models, table, runner)
+    return table.read().drop("collected_at")

@@ -5,26 +5,15 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+
+from textwarden.sources.folders import one_listing_task_per_core
 
 log = logging.getLogger(__name__)
 
 # Takes a batch and its number, writes it, and returns the number of rows written.
 BatchWriter = Callable[[DataFrame, int], int]
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-
-@contextmanager
-def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
-    """By default, a file stream runs one task per file of a batch just to look up its size."""
-    before = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, min(int(before), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(_LISTING_TASKS, before)
-
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -57,7 +46,7 @@ class StreamRunner:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(write_and_log).trigger(**trigger)
-        with _one_listing_task_per_core(stream.sparkSession):
+        with one_listing_task_per_core(stream.sparkSession):
             query = writer.option("checkpointLocation", self.checkpoint).start()
             try:
                 query.awaitTermination()

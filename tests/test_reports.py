@@ -71,14 +71,17 @@ def test_propagated_risk(spark, folder):
     assert all(risks == pytest.approx(expected[author], abs=1e-12) for author, *risks in found)
 
 
-def test_a_refreshed_report_equals_a_full_recount(spark, awkward, warehouse):
-    inputs, report = Inputs(spark, awkward), warehouse.daily_counts
+def test_a_refreshed_report_equals_a_full_recount_however_often(spark, awkward, warehouse):
+    inputs = Inputs(spark, awkward)
     stored, records = inputs.read("text_table"), inputs.read("raw_records")
-    matcher = inputs.matcher()
-    report.replace(daily.threat_counts(matcher.match(stored)))
-    daily.refresh_counts(report, stored, records, matcher)
+    matcher, some = inputs.matcher(), records.where("record_id % 2 = 0")
+    counts = daily.CountReport.in_warehouse(warehouse, matcher)
+    counts.recount(stored)
+    assert not counts.refresh(stored, some).isEmpty()
+    assert counts.refresh(stored, some).isEmpty()
+    counts.refresh(upsert(stored, latest_documents(some), ["id"]), records)
     merged = upsert(stored, latest_documents(records), ["id"])
-    assert_same_rows(report.read(), daily.threat_counts(matcher.match(merged)))
+    assert_same_rows(counts.report.read(), daily.threat_counts(matcher.match(merged)))
 
 
 def test_a_rescanned_table_equals_one_enriched_afresh(spark, awkward, warehouse):

@@ -1,5 +1,8 @@
 """The standing reports on the enriched table."""
 
+from __future__ import annotations
+
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,40 +14,72 @@ from textwarden.operators.cleaning import DELIVERY_ORDER, clean
 from textwarden.operators.dedupe import last_per_key
 from textwarden.operators.joins import prefilter
 from textwarden.operators.matching import Matcher
+from textwarden.schemas import DAILY_COUNTS, DATE, INT, LONG, STRING, STRINGS, TIMESTAMP, struct
 from textwarden.scratch import materialise
 from textwarden.sources.keyed_table import KeyedTable
+from textwarden.sources.warehouse import Warehouse
 
 COUNT_KEY = ("event_date", "source", "category")
 RECENT = timedelta(days=7)
 
+_CORRECTION = struct(
+    id=STRING,
+    sign=INT,
+    collected_at=TIMESTAMP,
+    record_id=LONG,
+    event_date=DATE,
+    source=STRING,
+    categories=STRINGS,
+)
+
 
 def event_date() -> Column:
     """The UTC day on which a document was published."""
     return utc_date("created_at_utc").alias("event_date")
 
 
+def event_counts(enriched: DataFrame) -> DataFrame:
+    """The ``events`` per day, source and category; the null category counts benign documents."""
+    return enriched.groupBy(event_date(), "source", "category").agg(F.count("*").alias("events"))
+
+
+def counts_of(events: DataFrame) -> DataFrame:
+    """The ``threat_counts``, from ``event_counts``."""
+    return events.where(F.isnotnull("category")).withColumnRenamed("events", "threat_count")
+
+
+def ratio_of(events: DataFrame) -> DataFrame:
+    """The ``threat_ratio``, from ``event_counts``."""
+    threats = F.when(F.isnotnull("category"), F.col("events")).otherwise(0)
+    totals = events.groupBy("event_date", "source").agg(
+        F.sum(threats).alias("threat_count"), F.sum("events").alias("total_events")
+    )
+    ratio = rounded_ratio(F.col("threat_count"), F.col("total_events"))
+    return totals.withColumn("threat_ratio", ratio)
+
+
 def threat_counts(enriched: DataFrame) -> DataFrame:
     """The number of matches per day, source and category."""
-    groups = enriched.where(F.isnotnull("category")).groupBy(event_date(), "source", "category")
-    return groups.agg(F.count("*").alias("threat_count"))
+    return counts_of(event_counts(enriched))
 
 
 def threat_ratio(enriched: DataFrame) -> DataFrame:
     """Per day and source, the share of matches among matches and benign documents."""
-    events = enriched.groupBy(event_date(), "source").agg(
-        F.count("category").alias("threat_count"), F.count("*").alias("total_events")
-    )
-    ratio = rounded_ratio(F.col("threat_count"), F.col("total_events"))
-    return events.withColumn("threat_ratio", ratio)
+    return ratio_of(enriched.withColumns({"event_date": event_date(), "events": F.lit(1)}))
+
+
+def period_start(as_of: datetime | None = None, period: timedelta = RECENT) -> Column:
+    """The instant that lies ``period`` before ``as_of`` or now."""
+    now = F.current_timestamp() if as_of is None else F.lit(as_of)
+    return F.timestamp_micros(F.unix_micros(now) - period // timedelta(microseconds=1))
 
 
 def latest_per_category(
     enriched: DataFrame, as_of: datetime | None = None, period: timedelta = RECENT
 ) -> DataFrame:
     """Each category's newest match, if it is no older than ``period`` before ``as_of`` or now."""
-    now = F.current_timestamp() if as_of is None else F.lit(as_of)
-    start = F.timestamp_micros(F.unix_micros(now) - period // timedelta(microseconds=1))
-    recent = enriched.where(F.isnotnull("category") & (F.col("created_at_utc") >= start))
+    is_recent = F.col("created_at_utc") >= period_start(as_of, period)
+    recent = enriched.where(F.isnotnull("category") & is_recent)
     return last_per_key(recent, ["category"], ["created_at_utc", "id", "keyword", "severity"])
 
 
@@ -62,42 +97,64 @@ def document_ratio(documents: DataFrame, matcher: Matcher) -> DataFrame:
     )
 
 
-def _count_changes(stored: DataFrame, raw_records: DataFrame, matcher: Matcher) -> DataFrame:
-    """A ``delta`` of 1 per match of a last delivery, and of -1 per match of the row it replaces."""
-
-    def categorised(documents: DataFrame, *kept: str) -> DataFrame:
-        categories = F.col("matches.category").alias("categories")
-        return matcher.annotate(documents).select("id", *kept, event_date(), "source", categories)
-
-    def deltas(documents: DataFrame, delta: int) -> DataFrame:
-        category = F.explode("categories").alias("category")
-        return documents.select("event_date", "source", category, F.lit(delta).alias("delta"))
-
-    deliveries = clean(raw_records)
-    arrived = last_per_key(categorised(deliveries, *DELIVERY_ORDER), ["id"], DELIVERY_ORDER)
-    flagged = categorised(prefilter(stored, raw_records, ["id"])).where(F.size("categories") > 0)
-    replaced = flagged.join(deliveries.select("id").distinct(), "id")
-    return deltas(arrived, 1).union(deltas(replaced, -1))
-
+@dataclass(frozen=True)
+class CountReport:
+    """The stored daily counts, which follow deliveries without a recount and without moving text.
 
-def refresh_counts(
-    report: KeyedTable, stored: DataFrame, raw_records: DataFrame, matcher: Matcher
-) -> DataFrame:
-    """Correct the count report over ``stored`` for new deliveries; return the counts that changed.
-
-    Delivered documents add their matches and the rows they replace take theirs away; no text is
-    shuffled. Groups that fall to zero leave the report. Call it once per set of deliveries, with
-    the documents as they were before.
+    The report is a ``baseline`` plus ``corrections``: per delivered id, the matches of its last
+    delivery and, with a negative sign, those of the row that the baseline counted. Corrections
+    are upserted, never added, so refreshing again with the same records changes nothing.
     """
-    before = report.read().withColumnRenamed("threat_count", "old_count")
-    old_count = F.zeroifnull(F.sum("old_count"))
-    counts = materialise(
-        before.unionByName(_count_changes(stored, raw_records, matcher), allowMissingColumns=True)
-        .groupBy(*COUNT_KEY)
-        .agg(
-            old_count.alias("old_count"),
-            (old_count + F.zeroifnull(F.sum("delta"))).alias("new_count"),
+
+    report: KeyedTable
+    baseline: KeyedTable
+    corrections: KeyedTable
+    matcher: Matcher
+
+    @classmethod
+    def in_warehouse(cls, warehouse: Warehouse, matcher: Matcher) -> CountReport:
+        """The report kept in a warehouse. After a change of lexicon it needs a ``recount``."""
+        baseline = warehouse.table("reports/count_baseline", DAILY_COUNTS)
+        key = ["id", "sign"]
+        corrections = warehouse.table("reports/count_corrections", _CORRECTION, key, DELIVERY_ORDER)
+        return cls(warehouse.daily_counts, baseline, corrections, matcher)
+
+    def recount(self, stored: DataFrame) -> None:
+        """Start anew from the matches of all stored documents."""
+        if self.corrections.exists():
+            self.corrections.replace(self.corrections.read().limit(0))
+        self.baseline.replace(threat_counts(self.matcher.match(stored)))
+        self.report.replace(self.baseline.read())
+
+    def refresh(self, stored: DataFrame, raw_records: DataFrame) -> DataFrame:
+        """Take in records that ``stored`` has yet to ingest, and return the counts that changed.
+
+        Groups that fall to zero leave the report.
+        """
+        deliveries = clean(raw_records)
+        added = last_per_key(self._signed(deliveries, 1, *DELIVERY_ORDER), ["id"], DELIVERY_ORDER)
+        ids = deliveries.select("id").distinct()
+        new_ids = ids.join(self.corrections.read(), "id", "left_anti")
+        counted = self._signed(prefilter(stored, raw_records, ["id"]), -1)
+        removed = counted.where(F.size("categories") > 0).join(new_ids, "id")
+        self.corrections.upsert(added.unionByName(removed, allowMissingColumns=True))
+
+        corrections = self.corrections.read().withColumn("category", F.explode("categories"))
+        after = self.baseline.read().union(corrections.select(*COUNT_KEY, "sign"))
+        before = self.report.read().withColumnRenamed("threat_count", "old_count")
+        counts = materialise(
+            before.unionByName(after, allowMissingColumns=True)
+            .groupBy(*COUNT_KEY)
+            .agg(
+                F.zeroifnull(F.sum("old_count")).alias("old_count"),
+                F.zeroifnull(F.sum("threat_count")).alias("new_count"),
+            )
         )
-    )
-    report.replace(counts.where("new_count > 0").withColumnRenamed("new_count", "threat_count"))
-    return counts.where(F.col("old_count") != F.col("new_count"))
+        current = counts.where("new_count > 0").withColumnRenamed("new_count", "threat_count")
+        self.report.replace(current)
+        return counts.where(F.col("old_count") != F.col("new_count"))
+
+    def _signed(self, documents: DataFrame, sign: int, *kept: str) -> DataFrame:
+        categories = F.col("matches.category").alias("categories")
+        columns = "id", F.lit(sign).alias("sign"), *kept, event_date(), "source", categories
+        return self.matcher.annotate(documents).select(*columns)

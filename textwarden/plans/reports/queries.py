@@ -43,10 +43,10 @@ def daily_document_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily counts, correct them for all deliveries, and return those that changed."""
-    inputs, report = Inputs(spark, data_dir), Warehouse.scratch(spark).daily_counts
-    stored, matcher = inputs.read("text_table"), inputs.matcher()
-    report.replace(daily.threat_counts(matcher.match(stored)))
-    return daily.refresh_counts(report, stored, inputs.read("raw_records"), matcher)
+    inputs = Inputs(spark, data_dir)
+    report = daily.CountReport.in_warehouse(Warehouse.scratch(spark), inputs.matcher())
+    report.recount(inputs.read("text_table"))
+    return report.refresh(inputs.read("text_table"), inputs.read("raw_records"))
 
 
 def threat_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,15 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import utc, write_folder, write_json
 from tests.comparing import assert_same_rows
 from textwarden.catalogue import all_queries
 from textwarden.cli import main
+from textwarden.plans.monitoring import schedule
 from textwarden.plans.monitoring.runs import StageFailed
+from textwarden.plans.reports.daily import threat_counts
 
 
 @pytest.fixture(autouse=True)
@@ -70,6 +73,7 @@ def test_watching_reads_each_file_once_however_old_it_is(run, warehouse, tmp_pat
     run("watch", "--chunks", chunks)
     write_json(chunks / "1.json", records(b="not read again"), minute=1)
     write_json(chunks / "2.json", records(a="second"), minute=2)
+    write_json(chunks / "late.json", records(b="older"), minute=0)
     write_json(chunks / "3.json", "[{", minute=-100 * 24 * 60)
     run("watch", "--chunks", chunks)
     documents = warehouse.text.read().select("id", "content")
@@ -89,6 +93,44 @@ def test_collecting_with_a_longer_lookback_and_own_source_names(run, warehouse,
     assert_same_rows(warehouse.lexicon.read(), [("theft", "grab", "high")])
 
 
+def test_a_dead_letter_is_replayed_and_ingested_once_its_page_is_there(run, warehouse, tmp_path):
+    fetch = {"fetch_id": 1, "crawl_id": 1, "fetched_at": utc("2025-03-02"), "status": 200}
+    item = {"type_of": "article", "id": 7, "url": "/7", "published_at": "2025-03-01T00:00:00"}
+    page = fetch | {"crawl_id": 2, "url": "/7", "html": f"<div id=article-body><p>{'x' * 60}</p>"}
+    listed = write_folder(tmp_path / "first", api_pages=[fetch | {"body": json.dumps([item])}])
+    fetched = write_folder(tmp_path / "second", article_pages=[page])
+    for _ in range(2):
+        run("rejects", "--data", listed)
+        run("replay", "--data", fetched)
+    run("ingest")
+    assert warehouse.raw.read().count() == 1
+    assert_same_rows(warehouse.documents().select("id"), [("api_example__7",)])
+
+
+def test_daily_runs_resume_after_a_failure(run, warehouse, tmp_path, monkeypatch):
+    def count_once(enriched):
+        monkeypatch.setattr(schedule, "threat_counts", None)
+        return threat_counts(enriched)
+
+    deliveries = [
+        record | {"record_id": day, "collected_at": utc(f"2025-07-0{day}")}
+        for day, record in enumerate(records(a="grab", b="grab"), start=1)
+    ]
+    data = write_folder(tmp_path / "data", raw_records=deliveries)
+    lexicon = tmp_path / "lexicon.json"
+    write_json(lexicon, configuration(theft="grab"))
+    monkeypatch.setattr(schedule, "threat_counts", count_once)
+    with pytest.raises(StageFailed, match="report for 2025-07-02"):
+        run("daily", "--data", data, "--lexicon", lexicon)
+    monkeypatch.setattr(schedule, "threat_counts", count_once)
+    run("daily", "--data", data, "--lexicon", lexicon)
+
+    done, day = schedule.Schedule(warehouse), F.day("run_date")
+    assert_same_rows(done.reports.read().select(day, "threat_count"), [(1, 1), (2, 2)])
+    outcomes = done.run_log.read().where("stage = 'report'").select(day, "succeeded", "rows")
+    assert_same_rows(outcomes, [(1, True, 1), (2, False, None), (2, True, 1)])
+
+
 def test_a_failed_stage_stops_the_later_ones(run, warehouse, tmp_path):
     write_json(tmp_path / "lexicon.json", configuration(theft="grab"))
     with pytest.raises(StageFailed, match="ingest files"):

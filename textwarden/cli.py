@@ -10,14 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from textwarden.catalogue import all_queries
 from textwarden.collectors.rules import CollectorSettings
+from textwarden.plans.collection.dead_letters import DeadLetters
+from textwarden.plans.collection.jobs import COLLECTORS
 from textwarden.plans.ingestion.lexicon import reload_lexicon
-from textwarden.plans.ingestion.text import ingest_chunks
 from textwarden.plans.monitoring import runs
+from textwarden.plans.monitoring.schedule import Schedule
 from textwarden.session import build_session
 from textwarden.sources.chunk_files import ChunkFolder
 from textwarden.sources.inputs import Inputs
+from textwarden.sources.landing import RawFolder
 from textwarden.sources.lexicon_files import read_revisions
 from textwarden.sources.warehouse import Warehouse
+from textwarden.streaming.ingestion import ingest_unread
 
 _PREVIEW_WIDTH = 60
 
@@ -33,6 +37,7 @@ _OPTIONS = {
     "--data": {"required": True, "help": "folder of the input tables"},
     "--warehouse": {"required": True, "help": "folder of the stored tables"},
     "--chunks": {"required": True, "help": "folder of JSON files that hold arrays of records"},
+    "--raw --chunks": {"help": "folder of landings and chunk files, if not the warehouse's own"},
     "--lexicon": {"required": True, "help": "the lexicon's JSON file, or a folder of revisions"},
     "--lookback-days": {
         "type": int,
@@ -64,16 +69,40 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=_PREVIEW_WIDTH)
 
 
+def _collector_settings(args: argparse.Namespace) -> CollectorSettings:
+    return CollectorSettings(args.lookback_days, args.min_length, *args.sources)
+
+
 def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn fetched pages into records, ingest them and reload the lexicon."""
-    settings = CollectorSettings(args.lookback_days, args.min_length, *args.sources)
     revisions, warehouse = read_revisions(spark, args.lexicon), Warehouse(spark, args.warehouse)
-    runs.collect_and_load(Inputs(spark, args.data), revisions, warehouse, settings)
+    runs.collect_and_load(Inputs(spark, args.data), revisions, warehouse, _collector_settings(args))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Upsert a folder of JSON files into the text table."""
-    ingest_chunks(ChunkFolder(spark, args.chunks), Warehouse(spark, args.warehouse).text)
+    """Upsert the landed records and chunk files that the text table hasn't had yet."""
+    warehouse = Warehouse(spark, args.warehouse)
+    ingest_unread(RawFolder(spark, args.raw) if args.raw else warehouse.raw, warehouse.text)
+
+
+def _rejects(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the listed items that the collectors skip as dead letters."""
+    letters = DeadLetters(Warehouse(spark, args.warehouse), _collector_settings(args))
+    for collector in COLLECTORS:
+        letters.store(collector, Inputs(spark, args.data))
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land the dead letters whose pages have been fetched since, ready for 'ingest'."""
+    letters = DeadLetters(Warehouse(spark, args.warehouse), _collector_settings(args))
+    letters.replay(Inputs(spark, args.data).read("article_pages"))
+
+
+def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry out the run of every past day of records that hasn't had its run."""
+    records = Inputs(spark, args.data).read("raw_records")
+    schedule, today = Schedule(Warehouse(spark, args.warehouse)), datetime.now(UTC).date()
+    schedule.catch_up(records, read_revisions(spark, args.lexicon), until=today)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -133,12 +162,15 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 _COLLECTOR_OPTIONS = ("--lookback-days", "--min-length", "--sources")
 _COMMANDS = {
     "collect": (_collect, "--data", "--lexicon", "--warehouse", *_COLLECTOR_OPTIONS),
-    "ingest": (_ingest, "--chunks", "--warehouse"),
+    "rejects": (_rejects, "--data", "--warehouse", *_COLLECTOR_OPTIONS),
+    "replay": (_replay, "--data", "--warehouse", *_COLLECTOR_OPTIONS),
+    "ingest": (_ingest, "--raw --chunks", "--warehouse"),
     "watch": (_watch, "--chunks", "--warehouse", "--interval"),
     "lexicon": (_lexicon, "--lexicon", "--warehouse"),
     "enrich": (_enrich, "--warehouse", "--interval"),
     "report": (_report, "--warehouse", "--as-of"),
     "monitor": (_monitor, "--chunks", "--lexicon", "--warehouse", "--as-of"),
+    "daily": (_daily, "--data", "--lexicon", "--warehouse"),
     "compact": (_compact, "--warehouse"),
     "sql": (_sql, "statement", "--warehouse", "--output"),
     "query": (_query, "name", "--data", "--date", "--output"),
@@ -153,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in options:
-            command.add_argument(option, **_OPTIONS[option])
+            command.add_argument(*option.split(), **_OPTIONS[option])
     return parser
 
 

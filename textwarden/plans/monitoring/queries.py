@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from textwarden.plans.monitoring import runs
+from textwarden.plans.monitoring.schedule import Schedule
 from textwarden.plans.reports.queries import END_OF_HISTORY
 from textwarden.sources.inputs import Inputs
 from textwarden.sources.warehouse import Warehouse
@@ -13,7 +14,7 @@ def collect_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     warehouse.text.copy_from(inputs.read("text_table"))
     runs.collect_and_load(inputs, inputs.read("mapping_files"), warehouse)
-    return warehouse.text.read()
+    return warehouse.documents()
 
 
 def monitor_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +25,11 @@ def monitor_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     revisions = inputs.read("mapping_files")
     reports = runs.monitor(warehouse.chunks, revisions, warehouse, END_OF_HISTORY)
     return reports["daily_threat_counts"]
+
+
+def scheduled_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry out one run for each day of records, and return the threat counts after every run."""
+    inputs, schedule = Inputs(spark, data_dir), Schedule(Warehouse.scratch(spark))
+    schedule.start_from(inputs.read("text_table"), inputs.read("threat_mapping"))
+    schedule.catch_up(inputs.read("raw_records"), inputs.read("mapping_files"))
+    return schedule.reports.read()

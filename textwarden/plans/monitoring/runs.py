@@ -9,18 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textwarden.collectors.rules import DEFAULTS, CollectorSettings
+from textwarden.functions.times import utc_date
 from textwarden.operators.matching import Matcher
 from textwarden.plans.collection.jobs import collect
 from textwarden.plans.enrichment.enriched_table import lexicon_changes, register, rescan
 from textwarden.plans.ingestion.lexicon import reload_lexicon
-from textwarden.plans.ingestion.text import ingest, ingest_chunks
+from textwarden.plans.ingestion.text import ingest_chunks
 from textwarden.plans.reports import daily
+from textwarden.schemas import ENRICHED_FIELDS
+from textwarden.scratch import materialise
 from textwarden.sources.chunk_files import ChunkFolder
 from textwarden.sources.inputs import Inputs
-from textwarden.sources.landing import LISTING_ORDER
 from textwarden.sources.warehouse import Warehouse
 from textwarden.streaming.enrichment import follow_text_table
-from textwarden.streaming.ingestion import ingest_files
+from textwarden.streaming.ingestion import ingest_files, ingest_unread
 from textwarden.streaming.runner import StreamRunner
 
 log = logging.getLogger(__name__)
@@ -50,13 +52,12 @@ def collect_and_load(
 ) -> None:
     """Land the records of all sources, ingest them from the raw folder, and reload the lexicon.
 
-    Days before this run's first are not read again, as nothing listed then can win.
+    What an earlier run landed but failed to ingest is ingested too.
     """
     with stage("collect"):
-        first_day = collect(inputs, warehouse.raw, settings).first_day
+        collect(inputs, warehouse.raw, settings)
     with stage("ingest records"):
-        records = warehouse.raw.read().where(F.col("ingest_date") >= F.lit(first_day))
-        ingest(records, warehouse.text, LISTING_ORDER)
+        ingest_unread(warehouse.raw, warehouse.text)
     with stage("reload lexicon"):
         reload_lexicon(revisions, warehouse.lexicon)
 
@@ -92,11 +93,14 @@ def register_views(warehouse: Warehouse) -> None:
 
 def deliver_reports(warehouse: Warehouse, as_of: datetime | None = None) -> dict[str, DataFrame]:
     """Store the three standing reports in the warehouse, and return them by name."""
-    enriched = register(warehouse.enriched.read())
+    enriched = warehouse.enriched.read_by_day()
+    events = materialise(daily.event_counts(register(enriched)))
+    recent_days = enriched.where(F.col("event_date") >= utc_date(daily.period_start(as_of)))
+    recent = recent_days.select(*ENRICHED_FIELDS)
     reports = {
-        "daily_threat_counts": daily.threat_counts(enriched),
-        "daily_threat_ratio": daily.threat_ratio(enriched),
-        "latest_threat_per_category": daily.latest_per_category(enriched, as_of),
+        "daily_threat_counts": daily.counts_of(events),
+        "daily_threat_ratio": daily.ratio_of(events),
+        "latest_threat_per_category": daily.latest_per_category(recent, as_of),
     }
     delivered = {}
     for name, report in reports.items():

@@ -2,15 +2,13 @@
 
 import os
 import random
-from pathlib import Path
 
-import duckdb
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.building import frame
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql
 from textwarden.llm.queries import VOCABULARY
 
 DOCUMENT = "doc_id long, text string"
@@ -65,8 +63,4 @@ def library_tokenizer() -> tokenizers.Tokenizer:
 
 
 def assert_matches_statement(result: DataFrame, statement: str, folder: str) -> None:
-    with duckdb.connect() as connection:
-        connection.read_parquet(str(Path(folder, "documents.parquet"))).to_view("documents")
-        expected = connection.sql(statement)
-        assert result.columns == expected.columns
-        assert_same_rows(result, expected.fetchall())
+    assert assert_matches_sql(result, statement, folder, ["documents"])

@@ -16,18 +16,23 @@ from textwarden.llm.tasks import DEALING_BYTES, map_chunks
 # This many hashes and counts take 2 MB in every task.
 _MAX_COMMON = 2**17
 _MIN_COUNT_IN_CHUNK = 3
+_CHUNK = (
+    "grams long, text_bytes long, "
+    "doc_id array<long>, size array<long>, gram array<long>, count array<long>"
+)
 
 
 @dataclass(frozen=True)
 class Census:
-    """The ``size`` per ``doc_id``, their total, and the commonest n-grams' counts by hash.
+    """The ``size`` per ``doc_id``, the corpus's totals, and the commonest n-grams' counts by hash.
 
     An n-gram is counted only in the chunks in which it recurs, so next to nothing is shuffled.
     Which n-grams are common decides how work is spread, never what its result is.
     """
 
     sizes: DataFrame
-    total: int
+    grams: int
+    text_bytes: int
     common: pd.Series
 
 
@@ -39,13 +44,13 @@ def take_census(texts: DataFrame, grams_of: Callable[[pa.Array], Ragged]) -> Cen
         distinct, counts = np.unique(grams.values, return_counts=True)
         recurs = counts >= _MIN_COUNT_IN_CHUNK
         columns = chunk["doc_id"], grams.sizes, distinct[recurs].view(np.int64), counts[recurs]
-        return [pa.ListArray.from_arrays([0, len(column)], column) for column in columns]
+        lists = (pa.ListArray.from_arrays([0, len(column)], column) for column in columns)
+        return [[len(grams.values)], [chunk["text"].nbytes], *lists]
 
-    schema = "doc_id array<long>, size array<long>, gram array<long>, count array<long>"
-    chunks = stored(map_chunks(texts, count, schema, DEALING_BYTES))
+    chunks = stored(map_chunks(texts, count, _CHUNK, DEALING_BYTES))
     sizes = chunks.select(F.inline(F.arrays_zip("doc_id", "size")))
     recurring = chunks.select(F.inline(F.arrays_zip("gram", "count")))
     totals = recurring.groupBy("gram").agg(F.sum("count").alias("count"))
     top = totals.orderBy(F.desc("count"), "gram").limit(_MAX_COMMON).toArrow()
     common = pd.Series(top["count"].to_numpy(), top["gram"].to_numpy().view(np.uint64))
-    return Census(sizes, sizes.agg(F.sum("size")).first()[0] or 0, common)
+    return Census(sizes, *chunks.groupBy().sum("grams", "text_bytes").fillna(0).first(), common)

@@ -181,7 +181,7 @@ class SetJoin:
             raise ValueError("the threshold must be above 0 and at most 1")
         exact = Fraction(threshold).limit_denominator(10_000)
         spark, census = texts.sparkSession, take_census(texts, sets_of)
-        buckets = bucket_count(spark, census.total, _POSTINGS_PER_BUCKET)
+        buckets = bucket_count(spark, census.grams, _POSTINGS_PER_BUCKET)
         post = partial(_post, sets_of=sets_of, common=census.common, buckets=buckets)
         rank = partial(_rank, common=census.common, buckets=buckets)
         with freeing_shuffles(spark), interim(spark) as store:

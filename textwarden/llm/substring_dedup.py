@@ -35,9 +35,9 @@ from textwarden.llm.tasks import (
 )
 
 _MINIMISER_WORDS = 4
-_WINDOWS_PER_BUCKET = 400_000
-# A bucket of the usual size has a third as many super-k-mers, and so is sorted in one go.
-_MAX_LOAD = 150_000
+# Super-k-mers take three times the bytes of their text, so a usual bucket is sorted in one go.
+_TEXT_BYTES_PER_BUCKET = 3 * 1024**2
+_MAX_LOAD_BYTES = 16 * 1024**2
 # Where a super-k-mer starts, how many words it has and how many bytes of them travel.
 _PLACE = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("words", "<i4"), ("bytes", "<i4")])
 _CUT_FIELDS = ["text", "n_words", "n_removed"]
@@ -92,8 +92,8 @@ def _decompress(column: pa.Array, dtype: np.dtype | type) -> np.ndarray:
 
 
 def _parcels(chunk: pa.RecordBatch, window: int, common: pd.Index, buckets: int) -> list:
-    """One row per bucket, with the places and the words of its super-k-mers."""
-    minimisers, places, strings = _super_kmers(chunk.sort_by("doc_id"), window, common)
+    """One row per bucket, with the places and words of its super-k-mers; ids must ascend."""
+    minimisers, places, strings = _super_kmers(chunk, window, common)
     _, firsts = np.unique(strings.dictionary_encode().indices.to_numpy(), return_index=True)
     is_copy = np.ones(len(places), bool)
     is_copy[firsts] = False
@@ -130,8 +130,10 @@ def _repeated_windows(words: Words, starts: np.ndarray, window: int) -> np.ndarr
         numbers, runs = keys & (2**bits - 1), run_bounds(keys >> bits)
         earliest = np.repeat(numbers[runs[:-1]], np.diff(runs))
         later = np.flatnonzero(numbers != earliest)
-        equal = pc.equal(text_of(numbers[later]), text_of(earliest[later]))
-        repeated[numbers[later]] = equal.to_numpy(zero_copy_only=False)
+        # Written out, all windows would take many times the memory of their words.
+        for part in np.array_split(later, window * len(later) // len(words.starts) + 1):
+            equal = pc.equal(text_of(numbers[part]), text_of(earliest[part]))
+            repeated[numbers[part]] = equal.to_numpy(zero_copy_only=False)
         keys = keys[later[~repeated[numbers[later]]]]
     return repeated
 
@@ -162,17 +164,17 @@ def _spans_in_bucket(parcels: Iterable[pa.RecordBatch], window: int) -> Iterator
     A bucket swollen by copies is sorted in several loads, and only first occurrences are carried
     from one to the next, so memory follows its distinct windows.
     """
-    load, added, limit = [], 0, _MAX_LOAD
+    load, added, limit = [], 0, _MAX_LOAD_BYTES
     for batch in parcels:
         places, strings = _unpack(batch)
         is_copy = places["bytes"] == 0
         copies = places[is_copy]
         yield [copies["doc_id"].copy(), copies["start"].copy(), copies["start"] + copies["words"]]
         load.append((places[~is_copy], strings.filter(~is_copy)))
-        added += len(places) - len(copies)
+        added += places["bytes"].sum()
         if added > limit:
             spans, carried = _sort_load(load, window)
-            load, added, limit = [carried], 0, max(limit, len(carried[0]))
+            load, added, limit = [carried], 0, max(limit, carried[1].nbytes)
             yield spans
     if added:
         yield _sort_load(load, window)[0]
@@ -194,9 +196,11 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
         raise ValueError("a window needs at least one word")
     gram = min(_MINIMISER_WORDS, window)
     census = take_census(texts, lambda column: _grams(Words.of(Ragged.of(column)), gram))
-    buckets = bucket_count(texts.sparkSession, census.total, _WINDOWS_PER_BUCKET)
+    buckets = bucket_count(texts.sparkSession, census.text_bytes, _TEXT_BYTES_PER_BUCKET)
     pack = partial(_parcels, window=window, common=census.common.index, buckets=buckets)
-    parcels = map_chunks(texts, pack, "bucket int, places binary, words binary", DEALING_BYTES)
+    # The order also makes a task that is redone send every super-k-mer where it went before.
+    in_order = texts.sortWithinPartitions("doc_id")
+    parcels = map_chunks(in_order, pack, "bucket int, places binary, words binary", DEALING_BYTES)
     find = partial(_spans_in_bucket, window=window)
     return stored(map_buckets(parcels, find, "doc_id long, start int, end int"))
 

@@ -25,9 +25,9 @@ def library():
     return library_tokenizer()
 
 
-@pytest.fixture(scope="module")
-def codec(library):
-    return Codec(json.loads(library.to_str()))
+@pytest.fixture(scope="module", params=["backtracking", "merging"])
+def codec(request, library):
+    return Codec(json.loads(library.to_str()), request.param)
 
 
 def assert_like_the_library(codec: Codec, library, texts: list[str]) -> None:

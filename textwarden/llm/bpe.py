@@ -12,6 +12,7 @@ import string
 from array import array
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from textwarden.llm.corpus import with_fields
 from textwarden.llm.tasks import chunked_udf
 
 TOKEN = np.dtype("<u4")
+Method = Literal["backtracking", "merging"]
+PieceEncoder = Callable[[str], list[int]]
 
 # The bytes that a byte-level vocabulary writes as themselves; the others follow from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -78,18 +81,31 @@ def _stems_and_marks(words: pa.Array) -> tuple[pa.Array, pa.Array]:
     return stems, substrings(spelled.values, stem_ends, spelled.bounds[1:]).view(words.type)
 
 
+def _backtracking(definition: dict) -> PieceEncoder:
+    vocabulary, suffix = definition["model"]["vocab"], definition["model"]["end_of_word_suffix"]
+    tokens = [
+        _ending(token.removesuffix(suffix)) if token.endswith(suffix) else token
+        for token in sorted(vocabulary, key=vocabulary.get)
+    ]
+    merges = [tuple(map(vocabulary.get, pair)) for pair in definition["model"]["merges"]]
+    encode = BacktrackingEncoder(tokens, merges).encode
+    return lambda symbols: encode(_ending(symbols))
+
+
+def _merging(definition: dict) -> PieceEncoder:
+    tokenize = tokenizers.Tokenizer.from_str(json.dumps(definition)).model.tokenize
+    return lambda symbols: [token.id for token in tokenize(symbols)]
+
+
+_METHODS = {"backtracking": _backtracking, "merging": _merging}
+
+
 class _KnownWords(dict):
     """The ids of the words met so far; a missing word is encoded on the spot."""
 
-    def __init__(self, definition: dict):
+    def __init__(self, definition: dict, encode: PieceEncoder):
         model, added = definition["model"], definition["added_tokens"]
-        vocabulary, suffix = model["vocab"], model["end_of_word_suffix"]
-        tokens = [
-            _ending(token.removesuffix(suffix)) if token.endswith(suffix) else token
-            for token in sorted(vocabulary, key=vocabulary.get)
-        ]
-        merges = [(vocabulary[left], vocabulary[right]) for left, right in model["merges"]]
-        self._encode = BacktrackingEncoder(tokens, merges).encode
+        self._encode = encode
         self._special = {token["content"]: token["id"] for token in added}
         alternatives = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
         self._around_special = re.compile(f"({alternatives or '(?!)'})").split
@@ -104,15 +120,15 @@ class _KnownWords(dict):
                 continue
             normalised = self._splitter.normalizer.normalize_str(part)
             for symbols, _ in self._splitter.pre_tokenizer.pre_tokenize_str(normalised):
-                yield from self._encode(_ending(symbols))
+                yield from self._encode(symbols)
 
     def __missing__(self, word: str) -> bytes:
         if not _LATIN_PIECE.fullmatch(word):
             ids = self._any_word(word)
         elif word.isascii():
-            ids = self._encode(_ending(word))
+            ids = self._encode(word)
         else:
-            ids = self._encode(_ending(word.encode().decode("latin-1").translate(_BYTE_SYMBOLS)))
+            ids = self._encode(word.encode().decode("latin-1").translate(_BYTE_SYMBOLS))
         if len(self) >= _MAX_KNOWN_WORDS:
             self.clear()
         packed = self[word] = array("I", ids).tobytes()
@@ -122,8 +138,8 @@ class _KnownWords(dict):
 class Codec:
     """Encodes and decodes columns inside one process."""
 
-    def __init__(self, definition: dict):
-        self._known = _KnownWords(definition)
+    def __init__(self, definition: dict, method: Method = "backtracking"):
+        self._known = _KnownWords(definition, _METHODS[method](definition))
         added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         ids = definition["model"]["vocab"] | added
         # The last row stays empty, for ids outside the vocabulary.
@@ -156,9 +172,13 @@ class Codec:
 
 
 class Tokenizer:
-    """A vocabulary file, read on the driver and shared with all tasks."""
+    """A vocabulary file, read on the driver and shared with all tasks.
+
+    Both methods give the same ids. Backtracking takes linear time on any word; merging is left to
+    the library's compiled code, which is faster on short ones.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, method: Method = "backtracking"):
         definition = Path(path).read_text(encoding="utf-8")
         _require_supported(json.loads(definition))
         shared = spark.sparkContext.broadcast({"definition": definition})
@@ -167,7 +187,7 @@ class Tokenizer:
             # A worker keeps a broadcast between tasks, and with it the words it has encoded.
             state = shared.value
             if "codec" not in state:
-                state["codec"] = Codec(json.loads(state["definition"]))
+                state["codec"] = Codec(json.loads(state["definition"]), method)
             return state["codec"]
 
         self.codec: Callable[[], Codec] = codec

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textwarden.llm.bpe import TOKEN, Tokenizer
+from textwarden.llm.bpe import TOKEN, Method, Tokenizer
 from textwarden.llm.exact_dedup import find_copies
 from textwarden.llm.html_extraction import extract_articles
 from textwarden.llm.jaccard_join import find_near_copies
@@ -31,9 +31,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(rows, rows.columns[0])
 
 
-def default_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> Tokenizer:
-    """The ``VOCABULARY`` in that folder, or else in the one that ``TOKENIZER_DIR`` names."""
-    return Tokenizer(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
+def default_tokenizer(spark: SparkSession, method: Method = "backtracking") -> Tokenizer:
+    """The ``VOCABULARY`` in the folder that ``TOKENIZER_DIR`` names."""
+    return Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), method)
 
 
 def _in_fold(fold: int, folds: int) -> Column:
@@ -47,7 +47,7 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(documents: DataFrame) -> DataFrame:
     """Where each piece of the documents lies in sequences of 2,048 tokens, and its ``ids``."""
-    tokenizer = default_tokenizer(documents.sparkSession)
+    tokenizer = default_tokenizer(documents.sparkSession, "merging")
     pieces = pieces_of(pack_documents(documents, tokenizer, END_OF_DOCUMENT))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(

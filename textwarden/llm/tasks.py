@@ -16,7 +16,7 @@ from textwarden.llm.arrays import bounds_of, run_bounds
 # The arrays made from a chunk of texts take some twenty times its size.
 CHUNK_BYTES = 2 * 1024**2
 # Chunks that are dealt out to buckets are larger, so that each bucket gets a fuller parcel.
-DEALING_BYTES = 6 * 1024**2
+DEALING_BYTES = 4 * 1024**2
 
 
 def _chunks(texts: pa.Array, size: int) -> Iterator[slice]:

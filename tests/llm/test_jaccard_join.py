@@ -74,17 +74,36 @@ def test_the_threshold_itself_and_short_empty_and_long_texts(spark):
     assert_like_brute_force(spark, [*map(" ".join, at_80_and_below + differ_at_the_end), *short])
 
 
-def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
-    def count_and_verify(join, meetings):
-        met.append(meetings.count())
-        return verified(join, meetings)
+@pytest.fixture
+def meetings(monkeypatch):
+    """The numbers of candidate rows that reach verification."""
 
-    met, verified, words = [], SetJoin._verified, prose(0, 100)
+    def count_and_verify(join, rows):
+        counts.append(rows.count())
+        return verified(join, rows)
+
+    counts, verified = [], SetJoin._verified
     monkeypatch.setattr(SetJoin, "_verified", count_and_verify)
-    texts = [" ".join([*words[: n % 100], str(n), *words[n % 100 + 1 :]]) for n in range(2_000)]
+    return counts
+
+
+def edited(words: list[str], mark: int, *places: int) -> str:
+    return " ".join(str(mark) if at in places else word for at, word in enumerate(words))
+
+
+def test_a_large_group_of_near_copies_takes_linear_work(spark, meetings):
+    texts = [edited(prose(0, 100), number, number % 100) for number in range(2_000)]
     found = find_near_copies(corpus(spark, texts + texts[:1] * 1_000))
     assert_same_rows(found.select("component_id").distinct(), [(0,)])
-    assert sum(met) < 25 * len(texts)
+    assert sum(meetings) < 25 * len(texts)
+
+
+def test_a_group_just_below_the_threshold_is_not_paired_up(spark, meetings):
+    steps = range(0, 70, 5)
+    places = [(10 + one, 80 + other, 150 + (one + other) % 70) for one in steps for other in steps]
+    texts = [edited(prose(0, 224), number, *at) for number, at in enumerate(places)]
+    assert_like_brute_force(spark, texts, percent=81)
+    assert meetings[0] > 0 and meetings[1] < 25 * len(texts)
 
 
 @settings(deadline=None, database=None)

@@ -41,10 +41,11 @@ SetsOf = Callable[[pa.Array], Ragged]
 
 _POSTINGS_PER_BUCKET = 1_500_000
 _POSTINGS = "bucket int, elements binary, owners binary"
-_SETS = "doc_id long, size long, shared long, tokens binary, prefix array<long>"
+_SETS = "doc_id long, size long, shared long, tokens binary, prefix array<long>, parity array<long>"
 _OWNER = np.dtype([("doc_id", "<i8"), ("size", "<i4")])
 _HASH_BITS = 56
 _SUFFIX_PARTS = 16
+_PARITY_WORDS = 8
 
 
 def _parcels(route: np.ndarray, elements: np.ndarray, owners: np.ndarray, buckets: int) -> list:
@@ -80,6 +81,14 @@ def _rank(parcels: Iterator[pa.RecordBatch], common: pd.Series, buckets: int) ->
     yield _parcels(mix(owners["doc_id"]), tokens, owners, buckets)
 
 
+def _parities(sets: Ragged) -> pa.Array:
+    """A bit for each fixed part of all tokens: whether a set has an odd number from that part."""
+    parts = 64 * _PARITY_WORDS
+    words, part = np.zeros(len(sets) * _PARITY_WORDS, np.int64), sets.values % parts
+    np.bitwise_xor.at(words, sets.owners * _PARITY_WORDS + part // 64, 1 << part % 64)
+    return pa.FixedSizeListArray.from_arrays(words, _PARITY_WORDS)
+
+
 def _gather(parcels: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[list]:
     """The ordered tokens and the prefix of each document that shares enough to have a partner."""
     tokens, owners = _unpack(parcels)
@@ -93,7 +102,7 @@ def _gather(parcels: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[
     prefixes = sets.where(np.arange(len(sets.values)) <= last_of_prefix)
     prefix = pa.ListArray.from_arrays(prefixes.bounds, prefixes.values)
     hopeful = np.flatnonzero(prefixes.sizes)
-    columns = owners["doc_id"], size, sets.sizes, sets.binary(), prefix
+    columns = owners["doc_id"], size, sets.sizes, sets.binary(), prefix, _parities(sets)
     yield [column.take(hopeful) for column in columns]
 
 
@@ -198,7 +207,7 @@ class SetJoin:
 
         A large group of near copies has quadratically many; ``components`` doesn't list them.
         """
-        postings = self._postings()
+        postings = self._with_parities(self._postings())
         return self._verified(self._meetings(postings, postings))
 
     def components(self) -> DataFrame:
@@ -211,7 +220,7 @@ class SetJoin:
         spark, postings = self.sets.sparkSession, self._postings()
         with freeing_shuffles(spark), interim(spark) as store:
             groups = store(_components(self._verified(self._pivot_meetings(postings))))
-            contested = store(_contested(postings, groups))
+            contested = store(self._with_parities(_contested(postings, groups)))
             links = self._verified(self._meetings_across(contested))
             return _components(links.union(groups).union(self.copies))
 
@@ -225,6 +234,9 @@ class SetJoin:
         placed = postings.withColumn("partition", F.explode(self.partitions_of(F.col("size"))))
         return placed.withColumn("token", F.xxhash64("token", "partition")).drop("partition")
 
+    def _with_parities(self, postings: DataFrame) -> DataFrame:
+        return postings.join(self.sets.select("doc_id", "shared", "parity"), "doc_id")
+
     def _needed(self, size: Column, other_size: Column) -> Column:
         """The least overlap at which sets of these sizes are similar."""
         share = self.threshold / (1 + self.threshold)
@@ -240,6 +252,15 @@ class SetJoin:
         by_position = F.least("rest", "other_rest") >= self._needed(size, other_size)
         return by_length & by_position & (F.col("doc_id") != F.col("other_doc_id"))
 
+    def _suffixes_may_suffice(self) -> Column:
+        """A suffix filter that needs no sets: they differ in each part where their parities do."""
+        differing = sum(
+            F.bit_count(F.col("parity")[word].bitwiseXOR(F.col("other_parity")[word]))
+            for word in range(_PARITY_WORDS)
+        )
+        needed = self._needed(F.col("size"), F.col("other_size"))
+        return F.col("shared") + F.col("other_shared") - differing >= 2 * needed
+
     def _meetings(self, larger: DataFrame, smaller: DataFrame) -> DataFrame:
         """Join postings with those of sets that are no larger, of which a shorter prefix does."""
         indexed = smaller.where(F.col("rest") >= self._needed(F.col("size"), F.col("size")))
@@ -247,7 +268,7 @@ class SetJoin:
             F.col("other_size").alias("size"), F.col("other_doc_id").alias("doc_id")
         )
         met = larger.join(_as_other(indexed, "token"), "token")
-        return met.where(in_order & self._may_be_similar())
+        return met.where(in_order & self._may_be_similar() & self._suffixes_may_suffice())
 
     def _pivot_meetings(self, postings: DataFrame) -> DataFrame:
         """A token's pivot is the set with the smallest share of rarer tokens: the most central."""

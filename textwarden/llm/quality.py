@@ -47,9 +47,12 @@ def _shares(kinds: Ragged, count: int) -> np.ndarray:
 
 
 def _repeated_share(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For each row, the share of its keys that equal the one before."""
+    """For each row, the share of its keys that equal the one before.
+
+    A short row counts as a whole passage, so that one doubled word doesn't look like a habit.
+    """
     sizes, runs = np.diff(bounds), np.diff(np.searchsorted(run_bounds(keys)[:-1], bounds))
-    return (sizes - runs) / np.maximum(sizes, 1)
+    return (sizes - runs) / np.maximum(sizes, PASSAGE_WORDS)
 
 
 def encode_passages(texts: pa.Array) -> Ragged:

@@ -77,7 +77,7 @@ def test_reading_three_batches_shuffles_no_values_and_skips_days(
     recent = stored.read_by_day().where((F.col("day") > DAYS[0].date()) & (F.col("time") > DAYS[0]))
     scans = [part for part in plan_of(recent).split("\n\n") if "value:int" in part]
     pruned = r"(?s)PartitionFilters: \[isnotnull\(day.*GreaterThan\(time"
-    assert len(scans) == 3 and all(re.search(pruned, scan) for scan in scans)
+    assert len(scans) == 2 and all(re.search(pruned, scan) for scan in scans)
     assert_same_rows(recent.select("key", "value"), zip("cdefghijk", [1] * 4 + [2] * 5))
 
 

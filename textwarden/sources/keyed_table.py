@@ -3,7 +3,6 @@
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -143,21 +142,23 @@ class KeyedTable:
     def _folder(self, version: Version) -> str:
         return f"{self.path}/{version.name}"
 
-    def _scan(self, version: Version) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(self._folder(version))
+    def _scan(self, versions: list[Version]) -> DataFrame:
+        # The option lets the day folders of several versions make up one scan.
+        reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+        with folders.one_listing_task_per_core(self.spark):
+            return reader.schema(self._stored_schema).parquet(*map(self._folder, versions))
 
     def _merged(self, versions: list[Version]) -> DataFrame:
         if not versions:
             return folders.no_rows(self.spark, self._stored_schema)
-        with folders.one_listing_task_per_core(self.spark):
-            oldest, *later = scans = list(map(self._scan, versions))
-        rows = reduce(DataFrame.union, scans)
-        if not (later and self.key):
-            return rows
+        if len(versions) == 1 or not self.key:
+            return self._scan(versions)
+        oldest, later = self._scan(versions[:1]), self._scan(versions[1:])
+        rows = oldest.union(later)
         if sum(version.key_bytes for version in versions[1:]) > self.max_broadcast_bytes:
             return self._without_listed(rows, self._superseded(rows))
         # The keys of few changes are known to be small, which saves listing what they supersede.
-        rivals = reduce(DataFrame.union, later).select(*self.key, *self._order)
+        rivals = later.select(*self.key, *self._order)
         if self.sequence:
             edited = oldest.join(F.broadcast(rivals), list(self.key), "left_semi")
             rivals = rivals.union(edited.select(*rivals.columns).distinct())

@@ -31,7 +31,8 @@ _SEQUENCES = (
     f"pieces array<struct<{', '.join(f'{name} long' for name in _PIECE_FIELDS)}>>"
 )
 _SEQUENCES_PER_BATCH = 512
-_TASKS_PER_MERGE = 64
+# Leftovers come longest first, so many windows must stay open for the short ones at the end.
+_MERGE_FACTOR = 32
 _room = attrgetter("room")
 
 
@@ -134,16 +135,13 @@ def pack_documents(
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         pieces = (_Piece(**row) for batch in batches for row in batch.to_pylist())
-        return _as_columns(_best_fit(pieces, length, open_windows * _TASKS_PER_MERGE))
+        return _as_columns(_best_fit(pieces, length, open_windows * _MERGE_FACTOR))
 
     number = F.monotonically_increasing_id()
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    packed = map_batches(texts, pack, _SEQUENCES).withColumns(
-        {"sequence_id": 2 * number, "merge": F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)}
-    )
-    packed = stored(packed)
-    leftovers = pieces_of(packed.where("is_leftover")).repartition("merge")
-    longest_first = leftovers.sortWithinPartitions("merge", F.desc("length"), "doc_id", "start")
+    packed = stored(map_batches(texts, pack, _SEQUENCES).withColumn("sequence_id", 2 * number))
+    leftovers = pieces_of(packed.where("is_leftover").repartition("sequence_id"))
+    longest_first = leftovers.sortWithinPartitions(F.desc("length"), "doc_id", "start")
     merged = map_batches(longest_first.select(*_PIECE_FIELDS[:-1], "ids"), merge, _SEQUENCES)
     merged = stored(merged.withColumn("sequence_id", 2 * number + 1))
     columns = "sequence_id", "ids", "pieces"

@@ -48,6 +48,10 @@ def test_the_query_returns_each_article(spark, sample):
         ("<article><p><a href=1>a</a> b</p><table><tr><td>c<td>d</table></article>", "a b c d"),
         ("<form><div class='has-sidebar'><div><p>a</div><nav>no</nav></div></form>", "a"),
         (f"<main><p>short post</main><div id=comments><div class=comment>{FILLER}", "short post"),
+        (f"<div class=col-4>no</div><div class=col-8>{FILLER}</div>", FILLER),
+        (f"<div>no</div><div>{FILLER}</div><div id=extra>no</div>", FILLER),
+        (f"<div class=part>{FILLER}</div>no<div class=part>end</div>", f"{FILLER} end"),
+        (f"<body>no<div><h1>a</h1><div class=entry>{FILLER}</div></div>", f"a {FILLER}"),
         ("<nav>no</nav><footer>no</footer>", ""),
         ("<footer><div><p>no</div></footer><article></article>", ""),
     ],
@@ -75,7 +79,7 @@ def test_the_host_overrules_a_page_with_a_short_article(spark, like_a_cluster, m
         (11, "http://other.example/", themed_page(11, "Brief.", FILLER)): FILLER,
     }
     pages = frame(spark, PAGE, [*pages, *others])
-    assert_same_rows(elect_paths(pages), [("news.example", ["body>div.p-#.x"])])
+    assert_same_rows(elect_paths(pages), [("news.example", ["body>div.p-*.x"])])
     found = extract_articles(pages, max_broadcast_bytes).select("page_id", "text")
     assert_same_rows(found, enumerate([*articles, *others.values()]))
 

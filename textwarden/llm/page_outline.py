@@ -35,10 +35,13 @@ _FURNITURE_TAGS = frozenset(
     "aside button dialog footer form header iframe menu nav select svg template".split()
 )
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
-    "social sponsor sponsored subscribe widget".split()
+    """
+    ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright disclaimer discussion foot footer
+    header login masthead menu modal nav navbar navigation newsletter notice pagination popup promo
+    related replies reply share side sidebar signup social sponsor sponsored subscribe teaser topbar
+    widget
+    """.split()
 )
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 
@@ -46,16 +49,20 @@ _PATH_STEPS = 8
 _MAX_STEP_CHARS = 100
 # What a container's score counts for in its parent, and what it counts for inside furniture.
 _INHERITED, _IN_FURNITURE = 0.7, 0.05
-_ARTICLE_BONUS, _NAME_BONUS = 2.2, 1.25
+_ARTICLE_BONUS, _HEADLINE_BONUS, _NAME_BONUS = 2.2, 1.8, 1.25
 _MAX_LINK_SHARE = 0.8
 
 
 @dataclass(eq=False)
 class Container:
-    """An element that may hold an article. Its ``path`` has the tags and classes leading to it."""
+    """An element that may hold an article.
+
+    Its ``path`` has the generalised tags and classes that lead to it, its ``label`` the exact ones.
+    """
 
     parent: Container | None
     path: tuple[str, ...]
+    label: str = ""
     is_furniture: bool = False
     bonus: float = 1.0
     discount: float = 1.0
@@ -71,17 +78,13 @@ class Container:
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, set[str], bool]:
-    """An element's step in a path, the words that name its purpose, and whether it is hidden.
-
-    Numbered classes are generalised, so that ``post-17`` and ``post-18`` make the same step.
-    """
+    """An element's label as in CSS, the words that name its purpose, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    classes = values.get("class", "")
-    general = {_NUMBERED.sub("#", name[:_MAX_STEP_CHARS]) for name in classes.split()}
-    naming = f"{classes} {values.get('id', '')} {values.get('role', '')}"
+    classes, identity = values.get("class", ""), values.get("id", "")
+    label = ".".join([tag, *sorted(classes.split())]) + (identity and f"#{identity}")
+    names = _NAME_PARTS.findall(f"{classes} {identity} {values.get('role', '')}")
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    step = ".".join([tag, *sorted(general)])[:_MAX_STEP_CHARS]
-    return step, set(map(str.lower, _NAME_PARTS.findall(naming))), is_hidden
+    return label[:_MAX_STEP_CHARS], set(map(str.lower, names)), is_hidden
 
 
 class Outline:
@@ -107,6 +110,8 @@ class Outline:
                     self._open[-1][1].link_chars += len(self._texts[-1].strip())
         self._end_block()
         self._add_up()
+        candidates = (each for each in self.containers if each.score and not each.is_furniture)
+        self._ranked = sorted(candidates, key=lambda each: -each.score)
 
     def _start(self, tag: str, attributes: str) -> None:
         container = self._open[-1][1]
@@ -122,6 +127,8 @@ class Outline:
             if tag in ("li", "td") and self._open[-1][0] == tag:
                 self._end(tag)
             container = self._open[-1][1]
+        if tag == "h1" and container.path and not container.label.startswith("body"):
+            container.bonus = max(container.bonus, _HEADLINE_BONUS)
         if tag in _EMPTY or tag == "svg" and attributes.endswith("/"):
             return
         if is_container or attributes and tag != "html":
@@ -131,7 +138,7 @@ class Outline:
 
     def _child(self, parent: Container, tag: str, attributes: str, is_container: bool) -> Container:
         """The container that an element opens. Any element can open one as furniture."""
-        step, names, is_hidden = _describe(tag, attributes) if attributes else (tag, set(), False)
+        label, names, is_hidden = _describe(tag, attributes) if attributes else (tag, set(), False)
         marks = names & _FURNITURE_NAMES | {tag} & _FURNITURE_TAGS
         if self._depths["article"]:
             # An article's own header holds its headline.
@@ -139,7 +146,9 @@ class Outline:
         is_furniture = is_hidden or bool(marks) and tag not in ("body", "main")
         if not (is_container or is_furniture):
             return parent
-        child = Container(parent, (*parent.path, step)[-_PATH_STEPS:], is_furniture)
+        # Numbers are generalised, so that post-17 and post-18 make the same step.
+        path = (*parent.path, _NUMBERED.sub("*", label))[-_PATH_STEPS:]
+        child = Container(parent, path, label, is_furniture)
         # A class, or a form, may well wrap a whole page. The other marks leave no doubt, unless an
         # article inside shows that an end tag is missing.
         is_certain = is_hidden or tag in marks and tag != "form"
@@ -192,16 +201,20 @@ class Outline:
 
     def best_path(self) -> str | None:
         """The path of the container with the best score; none if only furniture has text."""
-        candidates = [each for each in self.containers if each.score and not each.is_furniture]
-        return ">".join(max(candidates, key=lambda each: each.score).path) if candidates else None
+        return ">".join(self._ranked[0].path) if self._ranked else None
 
     def text_at(self, paths: Sequence[str | None]) -> str:
-        """The text, without furniture, of the containers at the first of ``paths`` that has any."""
-        for path in paths:
-            inside = set()
-            for each in self.containers:
-                if not each.is_furniture and (each.parent in inside or ">".join(each.path) == path):
-                    inside.add(each)
-            if text := " ".join(text for container, text in self.blocks if container in inside):
-                return text
-        return ""
+        """The text, without furniture, at the first of ``paths`` that has any.
+
+        Of several containers there the best counts, and any that its classes mark as its like.
+        """
+        found = [each for path in paths for each in self._ranked if ">".join(each.path) == path]
+        if not found:
+            return ""
+        best = found[0]
+        alike = {each for each in found if (each.path, each.label) == (best.path, best.label)}
+        inside = alike if "." in best.label else {best}
+        for each in self.containers:
+            if each.parent in inside and not each.is_furniture:
+                inside.add(each)
+        return " ".join(text for container, text in self.blocks if container in inside)

@@ -102,7 +102,7 @@ def test_a_dead_letter_is_replayed_and_ingested_once_its_page_is_there(run, ware
     for _ in range(2):
         run("rejects", "--data", listed)
         run("replay", "--data", fetched)
-    run("ingest")
+    run("ingest-raw")
     assert warehouse.raw.read().count() == 1
     assert_same_rows(warehouse.documents().select("id"), [("api_example__7",)])
 

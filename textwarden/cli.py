@@ -13,6 +13,7 @@ from textwarden.collectors.rules import CollectorSettings
 from textwarden.plans.collection.dead_letters import DeadLetters
 from textwarden.plans.collection.jobs import COLLECTORS
 from textwarden.plans.ingestion.lexicon import reload_lexicon
+from textwarden.plans.ingestion.text import ingest_chunks
 from textwarden.plans.monitoring import runs
 from textwarden.plans.monitoring.schedule import Schedule
 from textwarden.session import build_session
@@ -37,7 +38,7 @@ _OPTIONS = {
     "--data": {"required": True, "help": "folder of the input tables"},
     "--warehouse": {"required": True, "help": "folder of the stored tables"},
     "--chunks": {"required": True, "help": "folder of JSON files that hold arrays of records"},
-    "--raw --chunks": {"help": "folder of landings and chunk files, if not the warehouse's own"},
+    "--raw": {"help": "folder of landings and chunk files, if not the warehouse's own"},
     "--lexicon": {"required": True, "help": "the lexicon's JSON file, or a folder of revisions"},
     "--lookback-days": {
         "type": int,
@@ -80,6 +81,11 @@ def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Upsert a whole folder of JSON files into the text table, rewritten files included."""
+    ingest_chunks(ChunkFolder(spark, args.chunks), Warehouse(spark, args.warehouse).text)
+
+
+def _ingest_raw(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert the landed records and chunk files that the text table hasn't had yet."""
     warehouse = Warehouse(spark, args.warehouse)
     ingest_unread(RawFolder(spark, args.raw) if args.raw else warehouse.raw, warehouse.text)
@@ -93,7 +99,7 @@ def _rejects(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Land the dead letters whose pages have been fetched since, ready for 'ingest'."""
+    """Land the dead letters whose pages have been fetched since, ready for 'ingest-raw'."""
     letters = DeadLetters(Warehouse(spark, args.warehouse), _collector_settings(args))
     letters.replay(Inputs(spark, args.data).read("article_pages"))
 
@@ -164,7 +170,8 @@ _COMMANDS = {
     "collect": (_collect, "--data", "--lexicon", "--warehouse", *_COLLECTOR_OPTIONS),
     "rejects": (_rejects, "--data", "--warehouse", *_COLLECTOR_OPTIONS),
     "replay": (_replay, "--data", "--warehouse", *_COLLECTOR_OPTIONS),
-    "ingest": (_ingest, "--raw --chunks", "--warehouse"),
+    "ingest": (_ingest, "--chunks", "--warehouse"),
+    "ingest-raw": (_ingest_raw, "--raw", "--warehouse"),
     "watch": (_watch, "--chunks", "--warehouse", "--interval"),
     "lexicon": (_lexicon, "--lexicon", "--warehouse"),
     "enrich": (_enrich, "--warehouse", "--interval"),
@@ -185,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in options:
-            command.add_argument(*option.split(), **_OPTIONS[option])
+            command.add_argument(option, **_OPTIONS[option])
     return parser
 
 

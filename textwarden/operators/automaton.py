@@ -81,5 +81,5 @@ class BroadcastAutomaton:
         return rows.select("*", once(matches=self._find_entries(F.lower(text))))
 
     def release(self) -> None:
-        """Free the automaton on the driver and on all executors."""
+        """Free all copies of the automaton."""
         self._shared.destroy()

@@ -172,7 +172,7 @@ class LanguageModel:
 def learn_languages(labelled: DataFrame) -> LanguageModel:
     """Count the n-grams of every whole ``text`` by ``lang``; rows that lack either are skipped.
 
-    Tasks add up their own counts, and only the totals, of a fixed size, reach the driver.
+    Tasks add up their own counts, and only the totals, of a fixed size, are collected.
     """
     rows = labelled.select("lang", "text").dropna()
     sizes = sorted(rows.groupBy("lang").count().limit(_MAX_LANGUAGES + 1).collect())

@@ -98,7 +98,7 @@ def learn_quality(
     """Fit the network to the ``quality``, 0 or 1, that ``labels`` give some ``doc_id``.
 
     It learns from a sample, drawn by a hash of the id, of at most ``max_documents`` whole documents
-    with at most ``max_passages`` passages together, which bounds what reaches the driver. Other or
+    with at most ``max_passages`` passages together, which bounds what is collected. Other or
     null labels and those of unknown ids are ignored; of several for one id, the lowest counts, and
     of several texts the greatest. With nothing to learn from, the network scores everything 0.5.
     """

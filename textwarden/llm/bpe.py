@@ -46,8 +46,8 @@ _NORMALISERS = [
 _PIECES = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
 _LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _LATIN_PIECE = re.compile("[a-zß-öø-ÿ]+")
-# About 200 MB of words and their ids.
-_MAX_KNOWN_WORDS = 1_300_000
+# About 100 MB of words and their ids.
+_MAX_KNOWN_WORDS = 690_000
 
 
 def _require_supported(definition: dict) -> None:
@@ -129,9 +129,10 @@ class _KnownWords(dict):
             ids = self._encode(word)
         else:
             ids = self._encode(word.encode().decode("latin-1").translate(_BYTE_SYMBOLS))
-        if len(self) >= _MAX_KNOWN_WORDS:
-            self.clear()
-        packed = self[word] = array("I", ids).tobytes()
+        packed = array("I", ids).tobytes()
+        # Frequent words turn up early, so those that come once there is no room are rare ones.
+        if len(self) < _MAX_KNOWN_WORDS:
+            self[word] = packed
         return packed
 
 
@@ -172,7 +173,7 @@ class Codec:
 
 
 class Tokenizer:
-    """A vocabulary file, read on the driver and shared with all tasks.
+    """A vocabulary file, read once and shared with all tasks.
 
     Both methods give the same ids. Backtracking takes linear time on any word; merging is left to
     the library's compiled code, which is faster on short ones.

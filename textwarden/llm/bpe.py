@@ -46,8 +46,8 @@ _NORMALISERS = [
 _PIECES = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
 _LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _LATIN_PIECE = re.compile("[a-zß-öø-ÿ]+")
-# About 100 MB of words and their ids.
-_MAX_KNOWN_WORDS = 690_000
+# About 75 MB of words and their ids.
+_MAX_KNOWN_WORDS = 500_000
 
 
 def _require_supported(definition: dict) -> None:

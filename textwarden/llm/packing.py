@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from textwarden.llm.arrays import bounds_of
 from textwarden.llm.bpe import TOKEN, Tokenizer
 from textwarden.llm.corpus import stored
-from textwarden.llm.tasks import DEALING_BYTES, map_batches, text_chunks
+from textwarden.llm.tasks import map_batches, text_chunks
 
 _PIECE_FIELDS = ["doc_id", "start", "length", "doc_tokens", "offset"]
 _SEQUENCES = (
@@ -125,7 +125,7 @@ def pack_documents(
     codec, end = tokenizer.codec, np.array(end_id, TOKEN).tobytes()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]:
-        for chunk in text_chunks(batches, DEALING_BYTES):
+        for chunk in text_chunks(batches):
             ids = codec().encode(chunk["text"])
             for row, doc_id in enumerate(chunk["doc_id"].to_pylist()):
                 yield from _cut(doc_id, ids[row].tobytes() + end, length)

@@ -39,7 +39,7 @@ from textwarden.scratch import interim
 
 SetsOf = Callable[[pa.Array], Ragged]
 
-_POSTINGS_PER_BUCKET = 1_500_000
+_POSTINGS_PER_BUCKET = 1_000_000
 _POSTINGS = "bucket int, elements binary, owners binary"
 _SETS = "doc_id long, size long, shared long, tokens binary, prefix array<long>, parity array<long>"
 _OWNER = np.dtype([("doc_id", "<i8"), ("size", "<i4")])

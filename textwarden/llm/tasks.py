@@ -22,7 +22,10 @@ DEALING_BYTES = 4 * 1024**2
 def _chunks(texts: pa.Array, size: int) -> Iterator[slice]:
     """Stretches of whole rows that exceed ``size`` bytes by one row at most."""
     begins = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    return (slice(*pair) for pair in pairwise(run_bounds(begins // size).tolist()))
+    for start, end in pairwise(run_bounds(begins // size).tolist()):
+        yield slice(start, end)
+        # Left to itself, Arrow holds on to over 100 MB that earlier chunks have freed.
+        pa.default_memory_pool().release_unused()
 
 
 def chunked_udf(work: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:

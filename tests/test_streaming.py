@@ -126,6 +126,26 @@ def test_the_snapshot_is_enriched_where_it_lies(spark, warehouse, lexicon, monke
     assert shuffled == ["b"]
 
 
+def test_each_stored_document_is_searched_once(spark, warehouse, lexicon):
+    searched = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            searched.add(batch.num_rows)
+            yield batch
+
+    class CountingMatcher(Matcher):
+        def annotate(self, rows, text="content"):
+            return super().annotate(rows.mapInArrow(count, rows.schema), text)
+
+    days = [NOON + timedelta(days=it) for it in range(spark.sparkContext.defaultParallelism)]
+    rows = [{"id": str(day), "content": "grab", "created_at_utc": day} for day in days]
+    warehouse.text.upsert(table(spark, "text_table", rows))
+    runner, matcher = StreamRunner(warehouse.checkpoint("enrichment")), CountingMatcher(lexicon)
+    enrichment.follow_text_table(warehouse.text, matcher, warehouse.enriched, runner)
+    assert searched.value == warehouse.enriched.read().count() == len(rows)
+
+
 def test_a_restart_reads_only_what_is_new(spark, tmp_path, warehouse, lexicon):
     runner, matcher = FailingRunner(warehouse.checkpoint("enrichment")), Matcher(lexicon)
     for arrived in (["a"], [], ["b"]):

@@ -12,8 +12,13 @@ def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def has_few_tasks(rows: DataFrame) -> bool:
+    """Whether rows without a shuffle have tasks for half of the cores at most. None is read."""
+    return rows.rdd.getNumPartitions() <= _cores(rows) / 2
+
+
 def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a scan keeps no more than half of the cores busy."""
+    """Whether a plain scan keeps no more than half of the cores busy."""
     cores, tasks = _cores(scan), scan.rdd.getNumPartitions()
     if cores / 2 < tasks <= cores * _AMPLE_TASKS_PER_CORE:
         # A Parquet row group is read by one task, however many splits it spans. Finding the tasks

@@ -9,6 +9,7 @@ from textwarden.operators.cleaning import DELIVERY_ORDER, drop_incomplete
 from textwarden.operators.dedupe import last_per_key
 from textwarden.operators.joins import lookup
 from textwarden.operators.matching import Matcher, usable_entries
+from textwarden.operators.parallelism import has_few_tasks
 from textwarden.plans.enrichment.enriched_table import enrich
 from textwarden.schemas import ENRICHED, LONG, MATCH, MATCH_FIELDS, STRING, TIMESTAMP, struct
 from textwarden.sources.keyed_table import VERSION, KeyedTable
@@ -30,7 +31,8 @@ def upsert_matches(
     """
 
     def write(batch: DataFrame, _: int) -> int:
-        return table.upsert(enrich(batch, matcher, keep_benign=False), as_they_lie=True)
+        matches = enrich(batch, matcher, keep_benign=False)
+        return table.upsert(matches, as_they_lie=not has_few_tasks(batch))
 
     runner.run("enrichment", _document_columns(documents, table), write)
 
@@ -69,7 +71,7 @@ def follow_text_table(
     if text.exists() and not enriched.exists():
         documents, version = text.stream_start()
         documents = documents.withColumnRenamed(VERSION, TEXT_VERSION)
-        enriched.copy_from(matcher.match(documents, keep_benign=True))
+        enriched.replace(matcher.match(documents, keep_benign=True), as_they_lie=True)
         versions = versions.where(F.col(VERSION) > version)
     keep_current(versions.withColumnRenamed(VERSION, TEXT_VERSION), matcher, enriched, runner)
 

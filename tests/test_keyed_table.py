@@ -85,6 +85,7 @@ def test_an_upsert_of_nothing_adds_no_version(spark, stored):
     for keys in ("a", ""):
         stored.upsert(rows_of(spark, *keys))
     assert len(list(Path(stored.path).glob("v*"))) == 1
+    assert not list(Path(stored.path).glob("staging/*"))
 
 
 def test_a_table_without_a_key_is_appended_to_and_read_without_a_merge(spark, stored):

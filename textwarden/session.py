@@ -1,6 +1,7 @@
 """The Spark session that the command line and the tests run in."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,3 +28,16 @@ def build_session(
     chosen = {**_DEFAULTS, **(settings or {})}
     builder = SparkSession.builder.appName("textwarden").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings of a session until the block ends."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -1,12 +1,13 @@
 """Folders on whatever file system Spark is set up to use."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from textwarden.session import overriding
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -19,15 +20,10 @@ def _resolve(spark: SparkSession, folder: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-@contextmanager
-def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+def one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
     """By default, Spark runs a task for every single subfolder or streamed file that it lists."""
-    before = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, min(int(before), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(_LISTING_TASKS, before)
+    tasks = min(int(spark.conf.get(_LISTING_TASKS)), spark.sparkContext.defaultParallelism)
+    return overriding(spark, {_LISTING_TASKS: tasks})
 
 
 def full_uri(spark: SparkSession, folder: str) -> str:

@@ -14,11 +14,14 @@ from textwarden.operators.parallelism import leaves_cores_idle
 from textwarden.operators.upsert import MAX_BROADCAST_BYTES, key_bytes, without_superseded
 from textwarden.schemas import DATE, LONG, struct
 from textwarden.scratch import materialise
+from textwarden.session import overriding
 from textwarden.sources import folders
 from textwarden.sources.inputs import file_stream
 from textwarden.sources.versions import WRITES, WRITES_GLOB, Kind, Version, Versions
 
 VERSION = "table_version"
+# Even a small batch may span many days, whose files a single task would write one after the other.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
 
 
 class ByDay(NamedTuple):
@@ -34,7 +37,7 @@ class KeyedTable:
 
     An upsert writes only its own rows and doesn't read the snapshot, however large that is. Each
     version is written aside and published by one rename, so a failed write leaves the table as it
-    was. A table has one writer at a time, beside which ``compact`` may run.
+    was. A table has one writer at a time; if it has a key, ``compact`` may run beside that.
 
     A ``key``, which is never null, may have several rows; they are replaced together. With
     ``sequence``, the rows that are greatest by those columns count, whichever were written last;
@@ -68,13 +71,11 @@ class KeyedTable:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Every row that was or will be written, with the ``table_version`` that wrote it."""
-        return (
-            # Versions are written one after the other, so the stream may forget their old files.
-            file_stream(self.spark, files_per_batch, may_be_late=False)
-            .schema(struct(self.schema, **{VERSION: LONG}))
-            .option("recursiveFileLookup", True)
-            .parquet(f"{self.path}/{WRITES_GLOB}")
-        )
+        # Versions are written one after the other, so the stream may forget their old files.
+        reader = file_stream(self.spark, files_per_batch, may_be_late=False)
+        reader = reader.schema(struct(self.schema, **{VERSION: LONG}))
+        with folders.one_listing_task_per_core(self.spark):
+            return reader.parquet(f"{self.path}/{WRITES_GLOB}", recursiveFileLookup=True)
 
     def stream_start(self) -> tuple[DataFrame, int]:
         """The rows as of the last snapshot or fold, and its number: where a stream can go on."""
@@ -200,11 +201,15 @@ class KeyedTable:
         staging = f"{self.path}/staging/{uuid.uuid4().hex}"
         written = Observation()
         measures = F.count("*").alias("rows"), key_bytes(self.key).alias("key_bytes")
-        rows.observe(written, *measures).write.partitionBy(self._day).parquet(staging)
-        if version.kind in WRITES and version != self._next(version.kind):
-            raise RuntimeError(f"another writer changed {self.path}; nothing was published")
-        size = written.get
-        if size["rows"] or version.kind != Kind.CHANGES:
-            published = self._folder(version._replace(key_bytes=size["key_bytes"]))
-            folders.rename(self.spark, staging, published)
+        try:
+            with overriding(rows.sparkSession, _SMALL_TASKS if self.partition else {}):
+                rows.observe(written, *measures).write.partitionBy(self._day).parquet(staging)
+            if version.kind in WRITES and version != self._next(version.kind):
+                raise RuntimeError(f"another writer changed {self.path}; nothing was published")
+            size = written.get
+            if size["rows"] or version.kind != Kind.CHANGES:
+                published = self._folder(version._replace(key_bytes=size["key_bytes"]))
+                folders.rename(self.spark, staging, published)
+        finally:
+            folders.remove(self.spark, staging)
         return size["rows"]

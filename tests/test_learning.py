@@ -13,12 +13,38 @@ from textwarden.plans.learning import classifiers, entities, queries
 from textwarden.plans.learning.classifiers import TextClassifier
 from textwarden.plans.learning.topics import TopicModel
 from textwarden.sources.inputs import Inputs
+from textwarden.streaming.queries import stream_nlp_enrich
+
+
+def last_reviews(folder: str, label: str) -> dict[str, dict]:
+    reviews = sorted(read_rows(folder, "review_labels"), key=itemgetter("reviewed_at", "review_id"))
+    return {review["id"]: review for review in reviews if review[label] is not None}
+
+
+def area_under_roc(pairs: list[tuple]) -> float:
+    threats, others = ([score for verdict, score in pairs if verdict is it] for it in (True, False))
+    return fmean((a > b) + (a == b) / 2 for a in threats for b in others)
+
+
+def gain_over_commonest(pairs: list[tuple]) -> float:
+    commonest = max(Counter(label for label, _ in pairs).values()) / len(pairs)
+    return fmean(label == prediction for label, prediction in pairs) - commonest
+
+
+def purity(documents: list[dict], topics: dict[str, int]) -> float:
+    """The share of the forum's posts that are from the commonest channel of their topic."""
+    channels = defaultdict(Counter)
+    for row in documents:
+        channel = (row["tags"] or [None])[0]
+        if row["source"] == "forum_example" and channel not in (None, "everything"):
+            channels[topics[row["id"]]][channel] += 1
+    agreeing = sum(max(counts.values()) for counts in channels.values())
+    return agreeing / sum(counts.total() for counts in channels.values())
 
 
 def held_out(folder: str, label: str, result) -> list[tuple]:
     """Check that every document has its one row and split; return (label, prediction) of tests."""
-    reviews = sorted(read_rows(folder, "review_labels"), key=itemgetter("reviewed_at", "review_id"))
-    last = {review["id"]: review for review in reviews if review[label] is not None}
+    last = last_reviews(folder, label)
     splits = {it: "train" if last[it]["reviewed_at"] < queries.TEST_FROM else "test" for it in last}
     ids, rows = [row["id"] for row in read_rows(folder, "text_table")], result.collect()
     assert_same_rows([row[:2] for row in rows], [(it, splits.get(it, "unlabelled")) for it in ids])
@@ -32,14 +58,31 @@ def documents_of(spark, *texts: str):
 
 def test_threat_scores_rank_held_out_verdicts(spark, large_sample):
     pairs = held_out(large_sample, "is_threat", queries.threat_classifier(spark, large_sample))
-    threats, others = ([score for verdict, score in pairs if verdict is it] for it in (True, False))
-    assert fmean((a > b) + (a == b) / 2 for a in threats for b in others) >= 0.85
+    assert area_under_roc(pairs) >= 0.85
 
 
 def test_emotions_beat_the_commonest_label(spark, large_sample):
     pairs = held_out(large_sample, "emotion", queries.emotion_detection(spark, large_sample))
-    commonest = max(Counter(label for label, _ in pairs).values()) / len(pairs)
-    assert fmean(label == prediction for label, prediction in pairs) >= commonest + 0.15
+    assert gain_over_commonest(pairs) >= 0.15
+
+
+def test_saved_models_keep_their_quality_on_a_stream(spark, large_sample):
+    scores = {row.id: row for row in stream_nlp_enrich(spark, large_sample).collect()}
+    records = {row["record_id"]: row for row in read_rows(large_sample, "raw_records")}
+    delivered = {it.id: records[it.record_id] for it in scores.values() if it.record_id is not None}
+    stored = read_rows(large_sample, "text_table")
+    unedited = [it for it in stored if delivered.get(it["id"], it)["content"] == it["content"]]
+
+    def held_out_pairs(label: str, prediction: str) -> list[tuple]:
+        last = last_reviews(large_sample, label)
+        reviews = (last[it["id"]] for it in unedited if it["id"] in last)
+        tests = (it for it in reviews if it["reviewed_at"] >= queries.TEST_FROM)
+        return [(it[label], scores[it["id"]][prediction]) for it in tests]
+
+    assert area_under_roc(held_out_pairs("is_threat", "threat_score")) >= 0.85
+    assert gain_over_commonest(held_out_pairs("emotion", "emotion")) >= 0.15
+    topics = {it.id: it.topic for it in scores.values()}
+    assert min(purity(unedited, topics), purity(list(delivered.values()), topics)) >= 0.4
 
 
 def test_awkward_documents_get_a_score_that_depends_only_on_their_content(spark, awkward):
@@ -76,13 +119,7 @@ def test_topics_follow_the_forum_channels(spark, request, data, least_purity):
         assert len(weights) == 8 and min(weights) >= 0 and abs(sum(weights) - 1) < 1e-9
         assert topic == weights.index(max(weights))
 
-    topics, channels = {row.id: row.topic for row in rows}, defaultdict(Counter)
-    for row in documents:
-        channel = (row["tags"] or [None])[0]
-        if row["source"] == "forum_example" and channel not in (None, "everything"):
-            channels[topics[row["id"]]][channel] += 1
-    agreeing = sum(max(counts.values()) for counts in channels.values())
-    assert agreeing / sum(counts.total() for counts in channels.values()) >= least_purity
+    assert purity(documents, {row.id: row.topic for row in rows}) >= least_purity
 
 
 def test_a_saved_topic_model_scores_new_documents(spark, tmp_path):

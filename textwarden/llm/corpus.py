@@ -1,29 +1,24 @@
 """Steps on tables of documents that several operators share."""
 
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textwarden.operators.joins import MAX_BROADCAST_KEYS
 from textwarden.scratch import materialise
+from textwarden.session import overriding
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free the shuffles behind each write as soon as that is done.
 
     Otherwise the shuffle files of all phases of an operator would fill the disks at the same time.
     """
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return overriding(spark, {_RELEASE_SHUFFLES: "true"})
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -52,6 +52,16 @@ def test_the_query_returns_each_article(spark, sample):
         (f"<div>no</div><div>{FILLER}</div><div id=extra>no</div>", FILLER),
         (f"<div class=part>{FILLER}</div>no<div class=part>end</div>", f"{FILLER} end"),
         (f"<body>no<div><h1>a</h1><div class=entry>{FILLER}</div></div>", f"a {FILLER}"),
+        ("<div>no</div><article class='post tag-social category-ads'><p>a b c", "a b c"),
+        ("<div class='entry has-sidebar comments-open'><p>a<div class=comments>no</div>", "a"),
+        ("<article>a<div class='no-print ad'>no</div><p aria-hidden=true>no<p>b", "a b"),
+        ("<article>a<p style='DISPLAY: NONE'>no</p><video>no</video><p>b", "a b"),
+        (f"<article>a<div><div><div><p>{FILLER}</div></div></div><p>end", f"a {FILLER} end"),
+        (f"<div><section>{FILLER}</section><section id=z>end</section></div>no", f"{FILLER} end"),
+        (f"<body><section>{FILLER}</section><section>no</section>", FILLER),
+        (f"<div class=post><div class=post-header><h1>a</h1></div>{FILLER}</div>", f"a {FILLER}"),
+        ("<article><pre><span class=comment># a</span></pre><span class=comment>no", "# a"),
+        ("<article><h2 id=related-work>a</h2><p>b<h2 id=comments>no</h2>", "a b"),
         ("<nav>no</nav><footer>no</footer>", ""),
         ("<footer><div><p>no</div></footer><article></article>", ""),
     ],
@@ -84,6 +94,11 @@ def test_the_host_overrules_a_page_with_a_short_article(spark, like_a_cluster, m
     assert_same_rows(found, enumerate([*articles, *others.values()]))
 
 
+def test_pages_of_one_template_vote_alike_whatever_their_tags():
+    pages = [f"<article class='post post-{len(it)} tag-{it}'>{FILLER}" for it in ("ads", "boats")]
+    assert {Outline(page).best_path() for page in pages} == {"article.post.post-*"}
+
+
 def test_nulls_ties_repeated_rows_and_clashing_columns(spark):
     texts = {
         (None, None, "<p>🐍"): "🐍",

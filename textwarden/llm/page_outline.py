@@ -10,6 +10,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from html import unescape
+from itertools import filterfalse
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 # A comment, an element whose content is no text for the reader, a tag, or a declaration.
@@ -23,16 +24,21 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _NUMBERED = re.compile(r"[^\W_]*\d[^\W_]*")
+# Classes such as has-sidebar, tag-social or comments-open don't say what an element is.
+_DESCRIPTIVE = re.compile(r"\A(?:category|has|no|tag|with)[-_]|[-_](?:closed|enabled|open)\Z")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _CONTAINERS = frozenset("article body center div dl main ol section table td ul".split())
-_BLOCKS = frozenset(
-    "address blockquote br caption dd details dt figcaption figure h1 h2 h3 h4 h5 h6 hr li p pre "
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = _HEADINGS | frozenset(
+    "address blockquote br caption dd details dt figcaption figure hr li p pre "
     "summary th tr".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The tags, and the words in classes, ids and roles, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset(
-    "aside button dialog footer form header iframe menu nav select svg template".split()
+    "aside audio button canvas dialog footer form header iframe menu nav object select svg "
+    "template video".split()
 )
 _FURNITURE_NAMES = frozenset(
     """
@@ -43,7 +49,8 @@ _FURNITURE_NAMES = frozenset(
     widget
     """.split()
 )
-_ARTICLE_NAMES = frozenset("article content entry main post story".split())
+_ARTICLE_NAMES = frozenset("article entry post story".split())
+_CONTENT_NAMES = _ARTICLE_NAMES | {"content", "main"}
 
 _PATH_STEPS = 8
 _MAX_STEP_CHARS = 100
@@ -58,12 +65,14 @@ class Container:
     """An element that may hold an article.
 
     Its ``path`` has the generalised tags and classes that lead to it, its ``label`` the exact ones.
+    If it ``is_part`` of a larger text, its prose counts in full for its parent.
     """
 
     parent: Container | None
     path: tuple[str, ...]
     label: str = ""
     is_furniture: bool = False
+    is_part: bool = False
     bonus: float = 1.0
     discount: float = 1.0
     prose: float = 0.0
@@ -76,15 +85,29 @@ class Container:
         """The text outside links that it holds, the more directly the better."""
         return self.prose * self.bonus * self.discount
 
+    @property
+    def is_whole_page(self) -> bool:
+        """Whether it is the body, or what stands around that."""
+        return self.parent is None or self.label.startswith("body")
+
 
 def _describe(tag: str, attributes: str) -> tuple[str, set[str], bool]:
     """An element's label as in CSS, the words that name its purpose, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    classes, identity = values.get("class", ""), values.get("id", "")
-    label = ".".join([tag, *sorted(classes.split())]) + (identity and f"#{identity}")
-    names = _NAME_PARTS.findall(f"{classes} {identity} {values.get('role', '')}")
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return label[:_MAX_STEP_CHARS], set(map(str.lower, names)), is_hidden
+    classes = sorted(filterfalse(_DESCRIPTIVE.search, values.get("class", "").split()))
+    identity = values.get("id", "")
+    label = ".".join([tag, *classes]) + (identity and f"#{identity}")
+    purposes = [*classes, values.get("role", "")]
+    # The id of a heading, such as related-work, merely repeats its words.
+    if tag not in _HEADINGS or identity.isalpha():
+        purposes.append(identity)
+    names = set(map(str.lower, _NAME_PARTS.findall(" ".join(purposes))))
+    is_hidden = (
+        "hidden" in values
+        or values.get("aria-hidden") == "true"
+        or _INVISIBLE.search(values.get("style", "")) is not None
+    )
+    return label[:_MAX_STEP_CHARS], names, is_hidden
 
 
 class Outline:
@@ -127,7 +150,7 @@ class Outline:
             if tag in ("li", "td") and self._open[-1][0] == tag:
                 self._end(tag)
             container = self._open[-1][1]
-        if tag == "h1" and container.path and not container.label.startswith("body"):
+        if tag == "h1" and not container.is_whole_page:
             container.bonus = max(container.bonus, _HEADLINE_BONUS)
         if tag in _EMPTY or tag == "svg" and attributes.endswith("/"):
             return
@@ -136,19 +159,29 @@ class Outline:
         self._open.append((tag, container))
         self._depths[tag] += 1
 
+    def _furniture_marks(self, tag: str, names: set[str]) -> set[str]:
+        """The tag and the names of an element that tell it from the article where it stands."""
+        marks = {tag} & _FURNITURE_TAGS
+        # In a code listing, a class such as comment only picks a colour.
+        if tag != "span" or not (self._depths["pre"] or self._depths["code"]):
+            marks |= names & _FURNITURE_NAMES
+        # An article's own header holds its headline.
+        if self._depths["article"] or names & _ARTICLE_NAMES:
+            marks.discard("header")
+        return marks
+
     def _child(self, parent: Container, tag: str, attributes: str, is_container: bool) -> Container:
         """The container that an element opens. Any element can open one as furniture."""
         label, names, is_hidden = _describe(tag, attributes) if attributes else (tag, set(), False)
-        marks = names & _FURNITURE_NAMES | {tag} & _FURNITURE_TAGS
-        if self._depths["article"]:
-            # An article's own header holds its headline.
-            marks.discard("header")
+        marks = self._furniture_marks(tag, names)
         is_furniture = is_hidden or bool(marks) and tag not in ("body", "main")
         if not (is_container or is_furniture):
             return parent
         # Numbers are generalised, so that post-17 and post-18 make the same step.
         path = (*parent.path, _NUMBERED.sub("*", label))[-_PATH_STEPS:]
-        child = Container(parent, path, label, is_furniture)
+        is_plain_section = tag == "section" and "." not in label and not parent.is_whole_page
+        is_part = self._depths["article"] > 0 or is_plain_section
+        child = Container(parent, path, label, is_furniture, is_part)
         # A class, or a form, may well wrap a whole page. The other marks leave no doubt, unless an
         # article inside shows that an end tag is missing.
         is_certain = is_hidden or tag in marks and tag != "form"
@@ -158,7 +191,7 @@ class Outline:
             child.discount = child.discount or _IN_FURNITURE**2
         if tag == "article":
             child.bonus = _ARTICLE_BONUS
-        elif tag == "main" or names & _ARTICLE_NAMES:
+        elif tag == "main" or names & _CONTENT_NAMES:
             child.bonus = _NAME_BONUS
         self._end_block()
         self.containers.append(child)
@@ -194,7 +227,7 @@ class Outline:
                 container.is_furniture = True
             if not container.is_furniture:
                 parent = container.parent
-                parent.prose += _INHERITED * container.prose
+                parent.prose += container.prose * (1 if container.is_part else _INHERITED)
                 parent.chars += container.chars
                 parent.link_chars += container.link_chars
                 parent.links += container.links

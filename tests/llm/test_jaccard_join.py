@@ -123,5 +123,13 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     assert_same_rows(kept.select("doc_id", "text"), [(None, "a"), (least, "a"), (4, "b")])
 
 
+def test_ids_may_lie_any_distance_apart(spark):
+    ends = [(0, 255), (1, 257), (-9, 2**16), (5, 2**32 + 5), (-(2**63), 2**63 - 1)]
+    rows = [(doc_id, f"shared by {low}") for low, high in ends for doc_id in (low, high)]
+    by_pair = with_ids(spark, rows).repartitionByRange(len(ends), "text")
+    expected = [(doc_id, 1, low) for low, high in ends for doc_id in (low, high)]
+    assert_same_rows(find_near_copies(by_pair), expected)
+
+
 def test_an_empty_table(spark):
     assert find_near_copies(corpus(spark, [])).isEmpty()

@@ -19,6 +19,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ from textwarden.llm.tasks import (
     bucket_count,
     chunked_udf,
     deal,
+    map_batches,
     map_buckets,
     map_chunks,
 )
@@ -40,32 +42,43 @@ from textwarden.scratch import interim
 SetsOf = Callable[[pa.Array], Ragged]
 
 _POSTINGS_PER_BUCKET = 1_000_000
-_POSTINGS = "bucket int, elements binary, owners binary"
+_POSTINGS = "bucket int, least_owner long, elements binary, distances binary"
 _SETS = "doc_id long, size long, shared long, tokens binary, prefix array<long>, parity array<long>"
-_OWNER = np.dtype([("doc_id", "<i8"), ("size", "<i4")])
 _HASH_BITS = 56
 _SUFFIX_PARTS = 16
 _PARITY_WORDS = 8
 
 
 def _parcels(route: np.ndarray, elements: np.ndarray, owners: np.ndarray, buckets: int) -> list:
+    """The owners' ids travel as distances from the least, in as few bytes as the greatest needs."""
     order, bounds, bucket = deal(route, buckets)
-    return [bucket, *(Ragged(column.take(order), bounds).binary() for column in (elements, owners))]
+    least = owners.min(initial=np.iinfo(np.int64).max)
+    distances = (owners - least).view(np.uint64)
+    distances = distances.astype(np.min_scalar_type(distances.max(initial=0)))
+    packed = (Ragged(column.take(order), bounds).binary() for column in (elements, distances))
+    return [bucket, np.full(len(bucket), least), *packed]
 
 
 def _unpack(parcels: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    batch = pa.concat_batches(list(parcels))
-    return Ragged.of(batch["elements"], np.uint64).values, Ragged.of(batch["owners"], _OWNER).values
+    """The elements of some parcels, and the id of each one's owner."""
+    batch, elements, owners = pa.concat_batches(list(parcels)), [], []
+    counts = pc.binary_length(batch["elements"]).to_numpy() // 8
+    widths = pc.binary_length(batch["distances"]).to_numpy() // counts
+    for width in np.unique(widths):
+        alike = batch.filter(widths == width)
+        distances = Ragged.of(alike["distances"], f"<u{width}")
+        least = np.repeat(alike["least_owner"].to_numpy(), distances.sizes)
+        elements.append(Ragged.of(alike["elements"], np.uint64).values)
+        owners.append(least + distances.values.astype(np.int64))
+    return np.concatenate(elements), np.concatenate(owners)
 
 
 def _post(chunk: pa.RecordBatch, sets_of: SetsOf, common: pd.Series, buckets: int) -> list:
     """Deal each element to the bucket that counts it. Common ones, counted already, go anywhere."""
     sets = sets_of(chunk["text"])
-    owners = np.empty(len(sets), _OWNER)
-    owners["doc_id"], owners["size"] = chunk["doc_id"].to_numpy(), sets.sizes
-    owners, route = np.repeat(owners, sets.sizes), sets.values.copy()
+    owners, route = np.repeat(chunk["doc_id"].to_numpy(), sets.sizes), sets.values.copy()
     is_common = common.index.get_indexer(route) >= 0
-    route[is_common] = mix(owners["doc_id"][is_common])
+    route[is_common] = mix(owners[is_common])
     return _parcels(route, sets.values, owners, buckets)
 
 
@@ -78,7 +91,14 @@ def _rank(parcels: Iterator[pa.RecordBatch], common: pd.Series, buckets: int) ->
     shared = np.flatnonzero(frequency > 1)
     level = (3 * np.log2(frequency[shared])).astype(np.uint64)
     tokens, owners = level << _HASH_BITS | elements[shared] >> 64 - _HASH_BITS, owners.take(shared)
-    yield _parcels(mix(owners["doc_id"]), tokens, owners, buckets)
+    yield _parcels(mix(owners), tokens, owners, buckets)
+
+
+def _post_sizes(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[list]:
+    """Send each set's size where its tokens go. Having no frequency, it sorts before them all."""
+    for batch in batches:
+        owners = batch["doc_id"].to_numpy()
+        yield _parcels(mix(owners), batch["size"].to_numpy(), owners, buckets)
 
 
 def _parities(sets: Ragged) -> pa.Array:
@@ -92,17 +112,17 @@ def _parities(sets: Ragged) -> pa.Array:
 def _gather(parcels: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[list]:
     """The ordered tokens and the prefix of each document that shares enough to have a partner."""
     tokens, owners = _unpack(parcels)
-    order = np.argsort(owners["doc_id"])
-    bounds = run_bounds(owners["doc_id"][order])
-    sets = Ragged(tokens[order].view(np.int64), bounds).as_sets()
+    order = np.argsort(owners)
+    bounds = run_bounds(owners[order])
+    sized = Ragged(tokens[order].view(np.int64), bounds).as_sets()
+    size, sets = sized.values[sized.bounds[:-1]], sized.where(sized.values >> _HASH_BITS > 0)
     owners = owners[order[bounds[:-1]]]
-    size = owners["size"].astype(np.int64)
     least_overlap = -(-size * threshold.numerator // threshold.denominator)
     last_of_prefix = np.repeat(sets.bounds[1:] - least_overlap, sets.sizes)
     prefixes = sets.where(np.arange(len(sets.values)) <= last_of_prefix)
     prefix = pa.ListArray.from_arrays(prefixes.bounds, prefixes.values)
     hopeful = np.flatnonzero(prefixes.sizes)
-    columns = owners["doc_id"], size, sets.sizes, sets.binary(), prefix, _parities(sets)
+    columns = owners, size, sets.sizes, sets.binary(), prefix, _parities(sets)
     yield [column.take(hopeful) for column in columns]
 
 
@@ -196,7 +216,9 @@ class SetJoin:
         with freeing_shuffles(spark), interim(spark) as store:
             postings = map_chunks(texts, post, _POSTINGS, DEALING_BYTES)
             shared = store(map_buckets(postings, rank, _POSTINGS))
-            gathered = map_buckets(shared, partial(_gather, threshold=exact), _SETS)
+            non_empty = census.sizes.where(F.col("size") > 0)
+            sizes = map_batches(non_empty, partial(_post_sizes, buckets=buckets), _POSTINGS)
+            gathered = map_buckets(shared.union(sizes), partial(_gather, threshold=exact), _SETS)
             sets = store(_with_digest(gathered))
             copies = stored(_copies(sets))
             distinct = stored(sets.drop("digest").join(copies, "doc_id", "left_anti"))

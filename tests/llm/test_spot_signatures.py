@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -21,9 +22,13 @@ from textwarden.llm.spot_signatures import (
 )
 
 
-def signatures(text: str | None, chain: int = 3, distance: int = 1) -> set[tuple]:
+def signatures(text: str | None, chain: int = 3, distance: int = 1, gap: int = 16) -> set[tuple]:
     words = re.sub(f"[{re.escape(string.punctuation)}]", " ", (text or "").lower()).split()
-    spots = [at for at, word in enumerate(words) if word in COMMON_WORDS] or range(len(words))
+    common = [at for at, word in enumerate(words) if word in COMMON_WORDS]
+    between = (range(one + 1, other) for one, other in pairwise([-1, *common, len(words)]))
+    spots = common + [at for stretch in between if len(stretch) > gap for at in stretch]
+    if not gap < len(words) - len(common) <= gap * len(common):
+        spots = range(len(words))
     following = ([word for word in words[at + 1 :] if word not in COMMON_WORDS] for at in spots)
     chains = (rest[distance - 1 :: distance][:chain] for rest in following)
     return {(words[at], *links) for at, links in zip(spots, chains)}
@@ -34,11 +39,16 @@ def jumbles(seed: int, count: int) -> list[str]:
     return [" ".join(pick.choices(words, k=pick.randint(0, 25))) for _ in range(count)]
 
 
+def listing(name: str, count: int) -> list[str]:
+    return [f"{name}{number}" for number in range(count)]
+
+
+@pytest.mark.parametrize("gap", [3, 16])
 @pytest.mark.parametrize("chain, distance", [(3, 1), (2, 2), (1, 3)])
-def test_signatures_are_anchors_with_their_chains(chain, distance):
-    texts = [*jumbles(chain, 60), None]
-    found = Spotter(chain=chain, distance=distance)(pa.array(texts))
-    expected = [signatures(text, chain, distance) for text in texts]
+def test_signatures_are_anchors_with_their_chains(chain, distance, gap):
+    texts = [*jumbles(chain, 60), *map(" ".join, pairwise(jumbles(gap, 40))), None]
+    found = Spotter(chain=chain, distance=distance, max_gap=gap)(pa.array(texts))
+    expected = [signatures(text, chain, distance, gap) for text in texts]
     for one in range(len(texts)):
         for other in range(len(texts)):
             assert len({*found[one]} & {*found[other]}) == len(expected[one] & expected[other])
@@ -58,6 +68,20 @@ def test_likeness_ignores_the_frame_and_reads_to_the_end(spark):
     assert_same_rows(compared, [(*pair, expected) for pair, expected in pairs.items()])
 
 
+@pytest.mark.parametrize("line_words", [4, 60])
+def test_different_lists_that_share_a_line_of_prose_stay_apart(spark, line_words):
+    texts = [" ".join(listing(name, 100) + prose(1, line_words)) for name in ("kite", "hill")]
+    assert match_fingerprints(corpus(spark, texts)).isEmpty()
+
+
+@pytest.mark.parametrize("count", [8, 20, 100])
+def test_a_list_matches_its_copy_with_a_stray_common_word_anywhere(spark, count):
+    items = listing("kite", count)
+    copies = [[*items[:at], "the", *items[at:]] for at in range(count + 1)]
+    texts = [" ".join(words) for words in (items, *copies)]
+    assert_same_rows(match_fingerprints(corpus(spark, texts)), [(n, 0) for n in range(len(texts))])
+
+
 @pytest.mark.parametrize("percent", [30, 80, 100])
 def test_sizes_that_can_match_share_a_partition(spark, percent):
     rows = spark.range(1, 700).select("id", length_partitions(F.col("id"), percent / 100))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textwarden.llm.arrays import Ragged, Words, mix
+from textwarden.llm.arrays import Ragged, Words, mix, run_bounds
 from textwarden.llm.corpus import identified_texts, one_per_id
 from textwarden.llm.set_join import SetJoin, overlap
 from textwarden.llm.tasks import chunked_udf
@@ -42,13 +42,26 @@ def _word_hashes(texts: pa.Array) -> Ragged:
 class Spotter:
     """Makes signatures of ``chain`` content words, taking every ``distance``-th after an anchor.
 
-    Case and ASCII punctuation are ignored, and the end of a text cuts its last chains short. In a
-    text without any anchor, such as a list or one in another language, every word is one.
+    Case and ASCII punctuation are ignored, and the end of a text cuts its last chains short.
+
+    Where anchors are scarce, as in a list or another language, every word is one. That holds for
+    each stretch of more than ``max_gap`` content words, which is longer than a usual menu line. It
+    holds for a whole text if that has more than ``max_gap`` content words per anchor, or no more
+    than that in all, which are too few to tell prose from a frame.
     """
 
     anchors: frozenset[str] = COMMON_WORDS
     chain: int = 3
     distance: int = 1
+    max_gap: int = 16
+
+    def _lacks_anchors(self, words: Ragged, is_anchor: np.ndarray) -> np.ndarray:
+        """Whether each word stands in a stretch or a text that its anchors would not describe."""
+        stretches = np.diff(run_bounds(is_anchor, words.owners))
+        anchors = words.where(is_anchor).sizes
+        content = words.sizes - anchors
+        is_sparse = (content > self.max_gap * anchors) | (content <= self.max_gap)
+        return np.repeat(stretches > self.max_gap, stretches) | np.repeat(is_sparse, words.sizes)
 
     def __call__(self, texts: pa.Array) -> Ragged:
         """The ascending, distinct 64-bit signatures of each text."""
@@ -57,8 +70,7 @@ class Spotter:
         is_anchor = pd.Index(words.values).isin(anchors)
         positions = Ragged(np.arange(len(words.values)), words.bounds)
         content = words.where(~is_anchor)
-        lacks_anchors = np.repeat(content.sizes == words.sizes, words.sizes)
-        spots = positions.where(is_anchor | lacks_anchors)
+        spots = positions.where(is_anchor | self._lacks_anchors(words, is_anchor))
 
         signatures = words.values[spots.values]
         link = np.cumsum(~is_anchor)[spots.values] - 1

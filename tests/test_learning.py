@@ -1,5 +1,6 @@
 """Learned enrichment, measured on held-out labels. The small texts are made up for the tests."""
 
+import time
 from collections import Counter, defaultdict
 from operator import itemgetter
 from statistics import fmean
@@ -11,6 +12,8 @@ from tests.building import read_rows, table, utc
 from tests.comparing import assert_same_rows
 from textwarden.plans.learning import classifiers, entities, queries
 from textwarden.plans.learning.classifiers import TextClassifier
+from textwarden.plans.learning.names import mentions as mentions_in
+from textwarden.plans.learning.names import spellings
 from textwarden.plans.learning.topics import TopicModel
 from textwarden.sources.inputs import Inputs
 from textwarden.streaming.queries import stream_nlp_enrich
@@ -194,6 +197,34 @@ def test_short_forms_link_and_types_are_not_guessed(spark):
     assert_same_rows(found, expected)
 
 
+def test_names_of_many_words_are_linked(spark):
+    # The host and the firm are made up for the test.
+    host, firm = "secure-login.my-bank.example.com", "Royal Vexo Kite Trading Company Ltd"
+    documents = documents_of(
+        spark,
+        f"We saw {host} pose as {firm}, which Royal Vexo Kite denied.",
+        f"Ask {firm.lower()} about it.",
+    )
+    expected = [
+        ("0", host, "secure_login_my_bank_example_com"),
+        ("0", firm, "royal_vexo_kite_trading_company_ltd"),
+        ("0", "Royal Vexo Kite", "royal_vexo_kite_trading_company_ltd"),
+        ("1", firm.lower(), "royal_vexo_kite_trading_company_ltd"),
+    ]
+    found = entities.link_entities(documents).select("id", "mention", "entity_id")
+    assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("distinct", [1, 20_000])
+def test_a_very_long_name_and_its_beginning_are_found_quickly(distinct):
+    words = [f"Kite{number % distinct}" for number in range(20_000)]
+    name, beginning = " ".join(words), " ".join(words[:9_000]).lower()
+    text, started = f"{name}, or {beginning}", time.process_time()
+    found = mentions_in(text, {it.key: 1 for it in spellings(text)})
+    assert [(it.mention, it.is_short) for it in found] == [(name, False), (beginning, True)]
+    assert time.process_time() - started < 10
+
+
 def test_linking_agrees_with_held_out_marks(spark, large_sample):
     inputs, span = Inputs(spark, large_sample), itemgetter("id", "start_position", "end_position")
     reports, is_held_out = inputs.read_spread("reported_texts"), F.crc32("id") % 2 == 0

@@ -15,6 +15,7 @@ from textwarden.llm.page_outline import Outline
 
 PAGE = "page_id long, url string, html string"
 FILLER = " ".join(prose(0, 60))
+LINKS = "<li><a href=1>one</a><li><a href=2>two</a>"
 
 
 def article_of(html: str) -> str:
@@ -44,7 +45,13 @@ def test_the_query_returns_each_article(spark, sample):
         ("<title>no</title><style>p{}</style>bare text", "bare text"),
         ("<article><header><h1>a</h1></header><div><p>b c d e f</div></article>", "a b c d e f"),
         ("<article><p>a<div class='ad-slot'>no</div><form>no</form><p hidden>no<p>b", "a b"),
-        ("<article>a<ul><li><a href=1>no</a><li><a href=2>no</a></ul><ul><li>b<li>c</ul>", "a b c"),
+        (f"<article>a<ul>{LINKS}</ul><ul><li>b<li>c</ul>", "a one two b c"),
+        (f"<article>a<ul class=menu>{LINKS}</ul><ul><li>b<li>c</ul>", "a b c"),
+        (f"<article>a<ul role=navigation>{LINKS}</ul><nav><ul>{LINKS}</ul></nav>b", "a b"),
+        ("<article>a<table><tr><td><a href=1>b</a> <a href=2>cdefg</a></table>", "a b cdefg"),
+        (f"<div>no</div><article><h1>a</h1>{LINKS}</article>", "a one two"),
+        (f"<nav>no</nav><div><ul>{LINKS}</ul><ul>{LINKS}</ul></div>", "one two one two"),
+        (f"<body><ul>{LINKS * 50}</ul><div>a</div>", "a"),
         ("<article><p><a href=1>a</a> b</p><table><tr><td>c<td>d</table></article>", "a b c d"),
         ("<form><div class='has-sidebar'><div><p>a</div><nav>no</nav></div></form>", "a"),
         (f"<main><p>short post</main><div id=comments><div class=comment>{FILLER}", "short post"),
@@ -94,6 +101,18 @@ def test_the_host_overrules_a_page_with_a_short_article(spark, like_a_cluster, m
     assert_same_rows(found, enumerate([*articles, *others.values()]))
 
 
+def test_a_round_up_of_links_is_kept_at_the_path_of_its_host(spark):
+    articles = [" ".join(prose(n, 200)) for n in range(2)]
+    posts = [*articles, LINKS, f"<ul>{LINKS}</ul>"]
+    pages = [(n, "http://a.example", themed_page(n, post, FILLER)) for n, post in enumerate(posts)]
+    found = extract_articles(frame(spark, PAGE, pages)).select("page_id", "text")
+    assert_same_rows(found, enumerate([*articles, "one two", "one two"]))
+
+
+def test_a_page_of_nothing_but_links_casts_no_vote():
+    assert Outline(f"<body><ul>{LINKS}</ul>").best_path() is None
+
+
 def test_pages_of_one_template_vote_alike_whatever_their_tags():
     pages = [f"<article class='post post-{len(it)} tag-{it}'>{FILLER}" for it in ("ads", "boats")]
     assert {Outline(page).best_path() for page in pages} == {"article.post.post-*"}

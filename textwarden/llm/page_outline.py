@@ -65,7 +65,8 @@ class Container:
     """An element that may hold an article.
 
     Its ``path`` has the generalised tags and classes that lead to it, its ``label`` the exact ones.
-    If it ``is_part`` of a larger text, its prose counts in full for its parent.
+    If it ``is_part`` of a larger text, its prose counts in full for its parent. The text of the
+    lists of links that it is or holds is counted in ``listed_chars``.
     """
 
     parent: Container | None
@@ -73,17 +74,28 @@ class Container:
     label: str = ""
     is_furniture: bool = False
     is_part: bool = False
+    is_link_list: bool = False
     bonus: float = 1.0
     discount: float = 1.0
     prose: float = 0.0
     chars: int = 0
     link_chars: int = 0
     links: int = 0
+    listed_chars: int = 0
 
     @property
     def score(self) -> float:
-        """The text outside links that it holds, the more directly the better."""
-        return self.prose * self.bonus * self.discount
+        """The text outside links that it holds, the more directly the better.
+
+        A list of links may be a menu, so it scores only if something marks it as content.
+        """
+        may_be_menu = self.is_link_list and self.bonus == 1
+        return 0 if may_be_menu else self.prose * self.bonus * self.discount
+
+    @property
+    def merit(self) -> tuple[float, float]:
+        """Its score and, to decide between equals, the weight of its lists of links."""
+        return self.score, self.listed_chars * self.bonus * self.discount
 
     @property
     def is_whole_page(self) -> bool:
@@ -133,8 +145,8 @@ class Outline:
                     self._open[-1][1].link_chars += len(self._texts[-1].strip())
         self._end_block()
         self._add_up()
-        candidates = (each for each in self.containers if each.score and not each.is_furniture)
-        self._ranked = sorted(candidates, key=lambda each: -each.score)
+        candidates = (each for each in self.containers if not each.is_furniture and any(each.merit))
+        self._ranked = sorted(candidates, key=lambda each: each.merit, reverse=True)
 
     def _start(self, tag: str, attributes: str) -> None:
         container = self._open[-1][1]
@@ -219,29 +231,35 @@ class Outline:
             self._texts.clear()
 
     def _add_up(self) -> None:
-        """Hand scores up from the innermost containers. A list of links counts as furniture."""
+        """Hand scores up from the innermost containers. A list of links adds to no score."""
         for container in self.containers:
             container.prose = max(container.chars - container.link_chars, container.chars / 100)
         for container in reversed(self.containers[1:]):
+            if container.is_furniture:
+                continue
+            parent = container.parent
             if container.links > 1 and container.link_chars > _MAX_LINK_SHARE * container.chars:
-                container.is_furniture = True
-            if not container.is_furniture:
-                parent = container.parent
+                container.is_link_list = True
+                container.listed_chars += container.chars
+            else:
                 parent.prose += container.prose * (1 if container.is_part else _INHERITED)
                 parent.chars += container.chars
                 parent.link_chars += container.link_chars
                 parent.links += container.links
+            parent.listed_chars += container.listed_chars
 
     def best_path(self) -> str | None:
-        """The path of the container with the best score; none if only furniture has text."""
-        return ">".join(self._ranked[0].path) if self._ranked else None
+        """The path of the container with the best score; none if no container scores."""
+        return ">".join(self._ranked[0].path) if self._ranked and self._ranked[0].score else None
 
     def text_at(self, paths: Sequence[str | None]) -> str:
         """The text, without furniture, at the first of ``paths`` that has any.
 
         Of several containers there the best counts, and any that its classes mark as its like.
+        Lists of links are kept. If no path has text, the page's own best container stands in.
         """
         found = [each for path in paths for each in self._ranked if ">".join(each.path) == path]
+        found = found or self._ranked
         if not found:
             return ""
         best = found[0]

@@ -10,6 +10,7 @@ from tests import brute_force
 from tests.awkward import LEXICON
 from tests.building import frame, lexicon_rows, read_rows, table
 from tests.comparing import assert_same_rows, plan_of
+from textwarden.operators import anchor_join
 from textwarden.operators.matching import BroadcastLimits, Matcher
 from textwarden.plans.enrichment.disguises import disguised_matches
 from textwarden.plans.enrichment.occurrences import snippets
@@ -100,6 +101,24 @@ def test_space_delimited_patterns_can_be_joined_by_their_words(spark):
     assert_same_rows(found, [(text, brute_force.matches(text, lexicon)) for text in texts])
 
 
+@pytest.mark.parametrize("length, words", [(2, 30), (3, 10), (5, 30)])
+def test_patterns_that_only_share_words_with_a_text_do_not_meet_it(
+    spark, monkeypatch, length, words
+):
+    pick, vocabulary = random.Random(length), [f"w{number}" for number in range(words)]
+    patterns = sorted({f" {' '.join(pick.choices(vocabulary, k=length))} " for _ in range(900)})
+    texts = [f" {' '.join(pick.sample(vocabulary, words))}{it}" for it in patterns[:20]]
+    lexicon = lexicon_rows(*(("name", it, "low") for it in patterns))
+    entries = table(spark, "threat_mapping", lexicon)
+    matcher = Matcher(entries, space_delimited=True, limits=METHODS["join"])
+    found = matcher.annotate(texts_table(spark, texts)).drop("id")
+    assert_same_rows(found, [(text, brute_force.matches(text, lexicon)) for text in texts])
+
+    monkeypatch.setattr(anchor_join, "_confirmed", lambda _, candidates: candidates["entry"])
+    unconfirmed = matcher.annotate(texts_table(spark, texts))
+    assert unconfirmed.agg(F.max(F.size("matches"))).first()[0] <= words + length
+
+
 def test_a_lexicon_without_patterns_flags_nothing(spark):
     entries = lexicon_rows(("x", "", None), ("x", None, None))
     matcher = Matcher(table(spark, "threat_mapping", entries))

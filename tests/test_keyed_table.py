@@ -81,6 +81,17 @@ def test_reading_three_batches_shuffles_no_values_and_skips_days(
     assert_same_rows(recent.select("key", "value"), zip("cdefghijk", [1] * 4 + [2] * 5))
 
 
+@pytest.mark.parametrize("sequence", [(), ("time",)], ids=["last written", "greatest time"])
+def test_a_narrow_read_gives_the_current_rows_and_broadcasts_nothing(spark, stored, sequence):
+    stored = replace(stored, sequence=sequence)
+    assert stored.read_narrow("value").isEmpty()
+    stored.upsert(frame(spark, COLUMNS, [("a", DAYS[2], 1), ("b", None, 2), ("c", None, 3)]))
+    stored.upsert(frame(spark, COLUMNS, [("a", None, 4), ("b", DAYS[0], 5), ("b", DAYS[0], 6)]))
+    assert_same_rows(stored.read_narrow("value"), zip([1 if sequence else 4, 3, 5, 6]))
+    assert "Broadcast" not in plan_of(stored.read_narrow("value"))
+    assert "value" not in shuffled_columns(stored.read_narrow("time"))
+
+
 def test_an_upsert_of_nothing_adds_no_version(spark, stored):
     for keys in ("a", ""):
         stored.upsert(rows_of(spark, *keys))

@@ -78,7 +78,7 @@ class Schedule:
             return enriched.upsert(Matcher(lexicon.read()).match(documents, keep_benign=True))
 
         def report() -> int:
-            counts = threat_counts(enriched.read())
+            counts = threat_counts(enriched.read_narrow("created_at_utc", "source", "category"))
             return self.reports.upsert(counts.withColumn("run_date", F.lit(day)))
 
         stages = {"ingest": ingest, "reload lexicon": reload, "enrich": enrich, _LAST_STAGE: report}

@@ -69,6 +69,17 @@ class KeyedTable:
         """The current rows with the partition column, a filter on which skips whole folders."""
         return self._merged(self._versions().current).drop(VERSION)
 
+    def read_narrow(self, *columns: str) -> DataFrame:
+        """A few small ``columns`` of the current rows, merged by shuffling them with their keys.
+
+        Nothing is broadcast, so this suits a job that reads the table again after every upsert:
+        ``read`` would send the keys of all changes so far through the driver each time.
+        """
+        versions = self._versions().current
+        if len(versions) < 2 or not self.key:
+            return self._merged(versions).select(*columns)
+        return self._contested(self._scan(versions)).where(~F.col("_is_beaten")).select(*columns)
+
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Every row that was or will be written, with the ``table_version`` that wrote it."""
         # Versions are written one after the other, so the stream may forget their old files.
@@ -165,12 +176,16 @@ class KeyedTable:
             rivals = rivals.union(edited.select(*rivals.columns).distinct())
         return without_superseded(rows, F.broadcast(rivals), self.key, self._order)
 
-    def _superseded(self, rows: DataFrame) -> DataFrame:
-        """The key, version and day of the rows that no longer count."""
+    def _contested(self, rows: DataFrame) -> DataFrame:
+        """Add ``_is_beaten``: whether a row no longer counts."""
         # A key's rows appear once per version at most, so these window groups are small.
         order = F.struct(*self._order)
         is_beaten = order < F.max(order).over(Window.partitionBy(*self.key))
-        beaten = rows.withColumn("_is_beaten", is_beaten).where("_is_beaten")
+        return rows.withColumn("_is_beaten", is_beaten)
+
+    def _superseded(self, rows: DataFrame) -> DataFrame:
+        """The key, version and day of the rows that no longer count."""
+        beaten = self._contested(rows).where("_is_beaten")
         return materialise(beaten.select(*dict.fromkeys([*self.key, VERSION, *self._day])))
 
     def _without_listed(self, rows: DataFrame, listed: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from textwarden.sources import chunk_files
 from textwarden.sources.chunk_files import ChunkFolder
 from textwarden.sources.inputs import Inputs
 from textwarden.sources.keyed_table import KeyedTable
+from textwarden.sources.landing import RawFolder
 from textwarden.sources.lexicon_files import read_revisions
 from textwarden.streaming.ingestion import ingest_unread
 
@@ -78,6 +79,36 @@ def test_a_failed_ingest_of_the_raw_folder_is_made_up_for_once(spark, warehouse,
     ingest_unread(warehouse.raw, warehouse.text)
 
 
+def landed_record(spark, raw: RawFolder, name: str) -> None:
+    rows = [{"id": name, "content": "landed", "collected_at": utc("2025-03-01")}]
+    records = table(spark, "raw_records", rows).withColumnRenamed("collected_at", "fetched_at")
+    raw.land(records, "fetched_at")
+
+
+def test_chunk_files_are_ingested_once_however_old_and_no_stream_tracks_them(spark, warehouse):
+    def add_and_ingest(name: str, minute: int) -> None:
+        path = Path(warehouse.raw.path, "old pages", f"chunk-{name}.json")
+        write_json(path, [{"id": name, "content": "chunked"}], minute)
+        ingest_unread(warehouse.raw, warehouse.text)
+
+    landed_record(spark, warehouse.raw, "a")
+    for name, minute in [("b", 5), ("c", 1), ("b", 9)]:
+        add_and_ingest(name, minute)
+
+    folder = Path(warehouse.text.path)
+    writes = [spark.read.parquet(str(it)).collect() for it in sorted(folder.glob("v*"))]
+    assert [sorted(row.id for row in rows) for rows in writes] == [["a", "b"], ["c"]]
+    tracked = "".join(it.read_text() for it in folder.glob("ingested/*/sources/*/[0-9]*"))
+    assert "feed=" in tracked and "chunk-" not in tracked
+
+
+def test_landings_in_a_subfolder_of_the_raw_folder_are_ingested(spark, warehouse):
+    for name, subfolder in [("a", ""), ("b", "/2024/moved")]:
+        landed_record(spark, RawFolder(spark, warehouse.raw.path + subfolder), name)
+        ingest_unread(warehouse.raw, warehouse.text)
+    assert_same_rows(warehouse.documents().select("id"), zip("ab"))
+
+
 def test_corrupt_files_are_quarantined_with_their_bodies(spark, awkward, warehouse):
     audit = quality.audit_files(Inputs(spark, awkward).read("raw_files"), warehouse.corrupt_files)
     corrupt = {row.file_id for row in audit.where("corrupt").collect()}
@@ -132,6 +163,7 @@ def test_scratch_rows_go_to_the_folder_that_the_session_names(spark, tmp_path, s
 
 
 def test_a_cluster_gets_no_local_scratch_folder(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "get", lambda _, key, default=None: default)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

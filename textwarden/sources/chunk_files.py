@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textwarden.functions.evaluation import once
@@ -62,7 +62,7 @@ def corrupt_files(parsed_files: DataFrame) -> DataFrame:
     return parsed_files.where(F.col("records").isNull()).drop("records")
 
 
-def _describe(files: DataFrame) -> DataFrame:
+def _describe(files: DataFrame, *more: Column) -> DataFrame:
     name = F.col("_metadata.file_name")
     modified_at = F.col("_metadata.file_modification_time")
     micros, file_id = (F.regexp_extract(name, _RESTORED_NAME, n).try_cast("long") for n in (1, 2))
@@ -71,9 +71,32 @@ def _describe(files: DataFrame) -> DataFrame:
         name.alias("file_name"),
         F.coalesce(F.timestamp_micros(micros), modified_at).alias("written_at"),
         F.col("content").cast("string").alias("body"),
+        *more,
     )
 
 
+class FolderListing:
+    """The JSON files in a folder and its subfolders, listed once however often they are used."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._files = spark.read.load(path, **_WHOLE_FILES)
+        self._uri = F.col("_metadata.file_path").alias("uri")
+        self._modified = F.unix_micros("_metadata.file_modification_time")
+
+    def entries(self) -> DataFrame:
+        """Each file's ``uri`` and when it was ``modified``, in microseconds. None is opened."""
+        return gather(self._files.select(self._uri, self._modified.alias("modified")))
+
+    def chunk_files(self, modified_from: int, except_for: DataFrame) -> DataFrame:
+        """The table of the chunk files from that time on whose ``uri`` is not in ``except_for``.
+
+        Older files aren't opened.
+        """
+        recent = gather(_describe(self._files.where(self._modified >= modified_from), self._uri))
+        # Stored paths compress so well that Spark would broadcast millions of them.
+        return recent.join(except_for.hint("merge"), "uri", "left_anti").drop("uri")
+
+
 @dataclass(frozen=True)
 class ChunkFolder:
     """Chunk files in a folder and its subfolders. A file counts as written when last modified."""

@@ -1,6 +1,7 @@
 """The raw folder, where collectors leave their records for ingestion."""
 
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,16 +20,16 @@ LISTING_ORDER = tuple(_LISTING.names)
 _FOLDERS = struct(feed=STRING, ingest_date=DATE)
 _ISO_UTC = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
 _MAX_LABEL_LENGTH = 100
+_LANDED_PATH = "".join(f"/{name}=[^/]*" for name in _FOLDERS.names) + r"/[^/]*\z"
 
 
 def _folder_label(text: str) -> Column:
     return F.substring(F.regexp_replace(text, r"[^\w.-]", "_"), 1, _MAX_LABEL_LENGTH)
 
 
-def is_landed_file() -> Column:
+def is_landed_file(uri: str = "_metadata.file_path") -> Column:
     """Whether a scanned row comes from a landing. A filter on it leaves other files unopened."""
-    subfolders = "".join(f"/{name}=[^/]*" for name in _FOLDERS.names)
-    return F.col("_metadata.file_path").rlike(rf"{subfolders}/[^/]*\z")
+    return F.col(uri).rlike(_LANDED_PATH)
 
 
 @dataclass(frozen=True)
@@ -66,8 +67,23 @@ class RawFolder:
         reader = self.spark.read.schema(schema).options(basePath=self.path, **_ISO_UTC)
         return reader.json(feeds).drop("feed")
 
-    def stream(self) -> DataFrame:
-        """The landed records, each with its ``delivery``, as a stream that reads each file once."""
+    def has_nested_landings(self, files: DataFrame) -> bool:
+        """Whether the ``uri`` of any of its files is that of a landing in another raw folder."""
+
+        def depth(uri: str) -> int:
+            return urlsplit(uri).path.rstrip("/").count("/")
+
+        roots = files.where(is_landed_file("uri")).select(F.regexp_replace("uri", _LANDED_PATH, ""))
+        own_depth = depth(folders.full_uri(self.spark, self.path))
+        # Of two different folders, at most one is this one.
+        return any(depth(root) != own_depth for (root,) in roots.distinct().head(2))
+
+    def stream(self, *, may_be_nested: bool = True) -> DataFrame:
+        """The landed records, each with its ``delivery``, as a stream that reads each file once.
+
+        If landings ``may_be_nested`` in any subfolder, it lists and remembers all chunk files too.
+        """
+        path = self.path if may_be_nested else f"{self.path}/feed=*"
         reader = file_stream(self.spark).schema(struct(RECORD, _LISTING))
-        records = reader.options(recursiveFileLookup=True, **_ISO_UTC).json(self.path)
+        records = reader.options(recursiveFileLookup=True, **_ISO_UTC).json(path)
         return with_delivery(records.where(is_landed_file()), *LISTING_ORDER)

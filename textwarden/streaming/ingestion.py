@@ -4,18 +4,21 @@ import logging
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from textwarden.operators.parallelism import gather
 from textwarden.plans.ingestion.text import ingest
+from textwarden.schemas import STRING, struct
+from textwarden.scratch import interim
 from textwarden.sources import folders
 from textwarden.sources.chunk_files import (
-    ChunkFolder,
+    FolderListing,
     corrupt_files,
     delivered_records,
     parse_files,
 )
 from textwarden.sources.keyed_table import KeyedTable
-from textwarden.sources.landing import RawFolder
+from textwarden.sources.landing import RawFolder, is_landed_file
 from textwarden.streaming.runner import StreamRunner, cached
 
 log = logging.getLogger(__name__)
@@ -35,15 +38,43 @@ def ingest_files(
     runner.run("file ingestion", files, write)
 
 
+def _ingest_landings(
+    raw: RawFolder, table: KeyedTable, others: DataFrame | None, may_be_nested: bool
+) -> None:
+    """Upsert the unread landings, and the records of ``others`` in the same write."""
+
+    def write(batch: DataFrame, _: int) -> int:
+        nonlocal others
+        if others is not None:
+            batch, others = batch.union(others), None
+        return ingest(batch, table)
+
+    source = sha256(folders.full_uri(raw.spark, raw.path).encode()).hexdigest()
+    runner = StreamRunner(f"{table.path}/ingested/{source}")
+    runner.run("raw ingestion", raw.stream(may_be_nested=may_be_nested), write)
+    if others is not None:
+        ingest(others, table)
+
+
 def ingest_unread(raw: RawFolder, table: KeyedTable) -> None:
     """Upsert the landings and chunk files of a raw folder that the table hasn't had, however old.
 
     The table's folder keeps the record of what was read, which advances only after an upsert. So
     a failed run is made up for by the next, and the order of landing doesn't matter.
+
+    Chunk files are small and many, so their record is a table. A stream would list them over and
+    over, and keep its record in the driver's memory.
     """
     if not folders.exists(raw.spark, raw.path):
         raise FileNotFoundError(raw.path)
-    chunked = delivered_records(parse_files(ChunkFolder(raw.spark, raw.path).stream()))
-    source = sha256(folders.full_uri(raw.spark, raw.path).encode()).hexdigest()
-    runner = StreamRunner(f"{table.path}/ingested/{source}")
-    runner.run("raw ingestion", raw.stream().union(chunked), lambda batch, _: ingest(batch, table))
+    record = KeyedTable(raw.spark, f"{table.path}/ingested/chunk_files", struct(uri=STRING))
+    listing, known = FolderListing(raw.spark, raw.path), record.read()
+    with interim(raw.spark) as keep:
+        files = keep(listing.entries())
+        unread = files.where(~is_landed_file("uri")).join(known.hint("merge"), "uri", "left_anti")
+        oldest, chunked = unread.agg(F.min("modified")).first()[0], None
+        if oldest is not None:
+            chunked = delivered_records(parse_files(listing.chunk_files(oldest, known)))
+        _ingest_landings(raw, table, chunked, raw.has_nested_landings(files))
+        if chunked is not None:
+            record.upsert(unread)

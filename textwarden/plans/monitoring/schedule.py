scheduled_daily_runs: read a backlog's records once, not once per day

Symptom: When several days were due and their records lay mixed in the same files, every run scanned the other days' records too.
Evidence: For 180,000 records over 14 days, ingestion scanned raw_records 14 times and read 1,102,669 rows; for 18,000 records in one file it read 252,168.
Fix: If more than three days are due and the files mix them, copy the due records once to a scratch folder per day. Time-ordered input and short backlogs are read as before, and an unreadable day still fails only its own run.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1429 -> 1341 s, shuffle 3.95 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 8.25 -> 5.45 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 172 -> 176 MB; at 6 GB of input CPU 3451 -> 2781 s, shuffle 23.39 -> 17.86 GB, spill 0.00 -> 0.00 GB, read 46.95 -> 32.26 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 436 -> 604 MB; with hot keys, at 1 GB of input CPU 1389 -> 1240 s, shuffle 3.41 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 7.75 -> 5.01 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 172 -> 176 MB.

@@ -1,16 +1,16 @@
 """Running the monitor day after day on the same tables, and catching up after an outage."""
 
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textwarden.functions.times import utc_date
 from textwarden.operators.matching import Matcher
 from textwarden.plans.enrichment.enriched_table import backfill
 from textwarden.plans.ingestion.lexicon import reload_lexicon
 from textwarden.plans.ingestion.text import last_deliveries
+from textwarden.plans.monitoring.backlog import Backlog, end_of, workspace
 from textwarden.plans.monitoring.runs import stage
 from textwarden.plans.reports.daily import threat_counts
 from textwarden.schemas import BOOLEAN, DAILY_COUNTS, DATE, LONG, STRING, TIMESTAMP, struct
@@ -53,16 +53,12 @@ class Schedule:
     ) -> list[date]:
         """Carry out, in order, the unfinished runs before ``until``, and return their days."""
         finished = self.run_log.read().where(F.col("succeeded") & (F.col("stage") == _LAST_STAGE))
-        days = raw_records.select(utc_date("collected_at").alias("run_date")).distinct()
-        unfinished = days.join(finished, "run_date", "left_anti").collect()
-        due = sorted(row.run_date for row in unfinished if row.run_date < until)
-        for day in due:
-            start = datetime.combine(day, time(), UTC)
-            end, collected_at = start + timedelta(days=1), F.col("collected_at")
-            records = raw_records.where((collected_at >= start) & (collected_at < end))
-            with cached(last_deliveries(records)) as documents:
-                self._run(day, documents, revisions.where(F.col("saved_at") < end))
-        return due
+        with workspace(self.warehouse.spark) as scratch:
+            backlog = Backlog(raw_records, finished, until, scratch)
+            for day in backlog.days:
+                with cached(last_deliveries(backlog.records(day))) as documents:
+                    self._run(day, documents, revisions.where(F.col("saved_at") < end_of(day)))
+        return backlog.days
 
     def _run(self, day: date, documents: DataFrame, revisions: DataFrame) -> None:
         lexicon, enriched = self.warehouse.lexicon, self.warehouse.enriched

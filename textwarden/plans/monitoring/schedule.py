scheduled_daily_runs: count each enriched row once in a backlog

Symptom: Every run's report read and shuffled the whole enriched table, so a catch-up cost the table's size times the number of days.
Evidence: With 120,000 stored documents and 180,000 records, the 14 reports read 3,433,860 rows in 3,258 tasks, shuffled 99 MB and took 51.0 s of task CPU.
Fix: The first report counts the whole table and each later one only what its run wrote, grouped by the day on which the document is next delivered. A report adds up the counts that still hold. Days older than a stored delivery, and backlogs of up to three days, are counted in full as before.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1429 -> 1341 s, shuffle 3.95 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 8.25 -> 5.45 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 172 -> 176 MB; at 6 GB of input CPU 3451 -> 2781 s, shuffle 23.39 -> 17.86 GB, spill 0.00 -> 0.00 GB, read 46.95 -> 32.26 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 436 -> 604 MB; with hot keys, at 1 GB of input CPU 1389 -> 1240 s, shuffle 3.41 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 7.75 -> 5.01 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 172 -> 176 MB.

@@ -11,6 +11,7 @@ from textwarden.plans.enrichment.enriched_table import backfill
 from textwarden.plans.ingestion.lexicon import reload_lexicon
 from textwarden.plans.ingestion.text import last_deliveries
 from textwarden.plans.monitoring.backlog import Backlog, end_of, workspace
+from textwarden.plans.monitoring.counting import Recount, counters
 from textwarden.plans.monitoring.runs import stage
 from textwarden.plans.reports.daily import threat_counts
 from textwarden.schemas import BOOLEAN, DAILY_COUNTS, DATE, LONG, STRING, TIMESTAMP, struct
@@ -55,12 +56,13 @@ class Schedule:
         finished = self.run_log.read().where(F.col("succeeded") & (F.col("stage") == _LAST_STAGE))
         with workspace(self.warehouse.spark) as scratch:
             backlog = Backlog(raw_records, finished, until, scratch)
-            for day in backlog.days:
+            for day, counter in counters(self.warehouse.enriched, backlog, scratch).items():
+                saved = revisions.where(F.col("saved_at") < end_of(day))
                 with cached(last_deliveries(backlog.records(day))) as documents:
-                    self._run(day, documents, revisions.where(F.col("saved_at") < end_of(day)))
+                    self._run(day, documents, saved, counter)
         return backlog.days
 
-    def _run(self, day: date, documents: DataFrame, revisions: DataFrame) -> None:
+    def _run(self, day: date, documents: DataFrame, revisions: DataFrame, counter: Recount) -> None:
         lexicon, enriched = self.warehouse.lexicon, self.warehouse.enriched
 
         def ingest() -> int:
@@ -74,7 +76,7 @@ class Schedule:
             return enriched.upsert(Matcher(lexicon.read()).match(documents, keep_benign=True))
 
         def report() -> int:
-            counts = threat_counts(enriched.read_narrow("created_at_utc", "source", "category"))
+            counts = counter.add_up(day, threat_counts(counter.uncounted(day)))
             return self.reports.upsert(counts.withColumn("run_date", F.lit(day)))
 
         stages = {"ingest": ingest, "reload lexicon": reload, "enrich": enrich, _LAST_STAGE: report}

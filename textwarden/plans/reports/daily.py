@@ -21,6 +21,8 @@ from textwarden.sources.warehouse import Warehouse
 
 COUNT_KEY = ("event_date", "source", "category")
 RECENT = timedelta(days=7)
+# An optional column of enriched rows: the day on which a new delivery will replace them.
+REPLACED_ON = "replaced_on"
 
 _CORRECTION = struct(
     id=STRING,
@@ -39,8 +41,14 @@ def event_date() -> Column:
 
 
 def event_counts(enriched: DataFrame) -> DataFrame:
-    """The ``events`` per day, source and category; the null category counts benign documents."""
-    return enriched.groupBy(event_date(), "source", "category").agg(F.count("*").alias("events"))
+    """The ``events`` per day, source and category; the null category counts benign documents.
+
+    Rows that have a ``replaced_on`` column are counted by that too.
+    """
+    key = [event_date(), "source", "category"]
+    if REPLACED_ON in enriched.columns:
+        key.append(REPLACED_ON)
+    return enriched.groupBy(*key).agg(F.count("*").alias("events"))
 
 
 def counts_of(events: DataFrame) -> DataFrame:

@@ -80,6 +80,15 @@ class KeyedTable:
             return self._merged(versions).select(*columns)
         return self._contested(self._scan(versions)).where(~F.col("_is_beaten")).select(*columns)
 
+    def last_version(self) -> int:
+        """The number of the last write; 0 if the table doesn't exist yet."""
+        return self._versions().last_number
+
+    def written_after(self, version: int) -> DataFrame:
+        """The rows of all later writes, whether or not they still count."""
+        writes = self._versions().writes_after(version)
+        return self._scan(writes) if writes else folders.no_rows(self.spark, self._stored_schema)
+
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Every row that was or will be written, with the ``table_version`` that wrote it."""
         # Versions are written one after the other, so the stream may forget their old files.

@@ -69,6 +69,10 @@ class Versions:
         """The snapshot and its change sets; none if the table doesn't exist yet."""
         return [self.snapshot, *self.change_sets] if self.snapshot else []
 
+    def writes_after(self, number: int) -> list[Version]:
+        """The later versions that brought new rows, even if they have been repackaged since."""
+        return [it for it in self._all if it.kind in WRITES and it.number > number]
+
     def superseded(self) -> list[Version]:
         """The versions that the current rows don't depend on."""
         return [it for it in self._all if it not in self.current]

scheduled_daily_runs: rewrite and compile the lexicon only when it changes

Symptom: Every run wrote the newest lexicon revision again, counted it and built a new matcher, even when the run before had just done so.
Evidence: Over 14 runs with 7 revisions, the lexicon took 69 scans and 97 stages.
Fix: Each run still audits the saved revisions, but within one catch-up keeps the table, its row count and its matcher unless the newest readable revision was saved since the run before.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1429 -> 1341 s, shuffle 3.95 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 8.25 -> 5.45 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 172 -> 176 MB; at 6 GB of input CPU 3451 -> 2781 s, shuffle 23.39 -> 17.86 GB, spill 0.00 -> 0.00 GB, read 46.95 -> 32.26 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 436 -> 604 MB; with hot keys, at 1 GB of input CPU 1389 -> 1240 s, shuffle 3.41 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 7.75 -> 5.01 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 172 -> 176 MB.

@@ -1,11 +1,13 @@
 """Loading the lexicon's configuration file into the lexicon table."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textwarden.functions.text import is_empty
+from textwarden.operators.matching import Matcher
 from textwarden.schemas import SEVERITIES
 from textwarden.sources.keyed_table import KeyedTable
 from textwarden.sources.lexicon_files import lexicon_rows, parse_revisions
@@ -33,16 +35,20 @@ def audit_revisions(revisions: DataFrame) -> DataFrame:
     )
 
 
-def reload_lexicon(revisions: DataFrame, table: KeyedTable) -> int | None:
+def reload_lexicon(
+    revisions: DataFrame, table: KeyedTable, loaded_until: datetime | None = None
+) -> int | None:
     """Replace the table by the newest readable revision, and return that revision.
 
-    If none is readable, the table is left as it is and the result is ``None``.
+    If none is readable, the table is left as it is and the result is ``None``. The same holds if
+    the newest was saved before ``loaded_until``, the time up to which the table is current.
     """
     readable, revision = F.col("readable"), F.col("revision")
+    is_new = F.col("saved_at") >= loaded_until if loaded_until else F.lit(True)
     summary = (
         audit_revisions(revisions)
         .agg(
-            F.max(F.when(readable, F.struct("revision", "rejected"))).alias("newest"),
+            F.max(F.when(readable, F.struct("revision", is_new, "rejected"))).alias("newest"),
             F.count_if(~readable).alias("unreadable"),
             F.max(F.when(~readable, revision)).alias("last_unreadable"),
         )
@@ -57,7 +63,35 @@ def reload_lexicon(revisions: DataFrame, table: KeyedTable) -> int | None:
     if summary.newest is None:
         log.warning("no lexicon revision is readable; %s is unchanged", table.path)
         return None
-    chosen, rejected = summary.newest
+    chosen, needs_loading, rejected = summary.newest
+    if not needs_loading:
+        log.info("lexicon revision %d is still the newest; %s is unchanged", chosen, table.path)
+        return None
     entries = table.replace(lexicon_rows(parse_revisions(revisions.where(revision == chosen))))
     log.info("lexicon revision %d: %d entries loaded, %d rejected", chosen, entries, rejected)
     return chosen
+
+
+class LexiconInForce:
+    """A lexicon table through a series of reloads. It is read anew only when it has changed."""
+
+    def __init__(self, revisions: DataFrame, table: KeyedTable):
+        self._revisions, self._table = revisions, table
+        self._loaded_until: datetime | None = None
+        self._matcher: Matcher | None = None
+        self._rows = 0
+
+    def reload(self, until: datetime) -> int:
+        """Move on to the revisions saved before ``until``; return the table's number of rows."""
+        saved = self._revisions.where(F.col("saved_at") < until)
+        loaded = reload_lexicon(saved, self._table, self._loaded_until)
+        if loaded is not None or self._loaded_until is None:
+            self._rows, self._matcher = self._table.read().count(), None
+        self._loaded_until = until
+        return self._rows
+
+    def matcher(self) -> Matcher:
+        """A matcher for the table as the last reload left it."""
+        if self._matcher is None:
+            self._matcher = Matcher(self._table.read())
+        return self._matcher

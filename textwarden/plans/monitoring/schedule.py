@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from textwarden.operators.matching import Matcher
 from textwarden.plans.enrichment.enriched_table import backfill
-from textwarden.plans.ingestion.lexicon import reload_lexicon
+from textwarden.plans.ingestion.lexicon import LexiconInForce
 from textwarden.plans.ingestion.text import last_deliveries
 from textwarden.plans.monitoring.backlog import Backlog, end_of, workspace
 from textwarden.plans.monitoring.counting import Recount, counters
@@ -54,26 +54,27 @@ class Schedule:
     ) -> list[date]:
         """Carry out, in order, the unfinished runs before ``until``, and return their days."""
         finished = self.run_log.read().where(F.col("succeeded") & (F.col("stage") == _LAST_STAGE))
+        lexicon = LexiconInForce(revisions, self.warehouse.lexicon)
         with workspace(self.warehouse.spark) as scratch:
             backlog = Backlog(raw_records, finished, until, scratch)
             for day, counter in counters(self.warehouse.enriched, backlog, scratch).items():
-                saved = revisions.where(F.col("saved_at") < end_of(day))
                 with cached(last_deliveries(backlog.records(day))) as documents:
-                    self._run(day, documents, saved, counter)
+                    self._run(day, documents, lexicon, counter)
         return backlog.days
 
-    def _run(self, day: date, documents: DataFrame, revisions: DataFrame, counter: Recount) -> None:
-        lexicon, enriched = self.warehouse.lexicon, self.warehouse.enriched
+    def _run(
+        self, day: date, documents: DataFrame, lexicon: LexiconInForce, counter: Recount
+    ) -> None:
+        enriched = self.warehouse.enriched
 
         def ingest() -> int:
             return self.warehouse.text.upsert(documents)
 
         def reload() -> int:
-            reload_lexicon(revisions, lexicon)
-            return lexicon.read().count()
+            return lexicon.reload(end_of(day))
 
         def enrich() -> int:
-            return enriched.upsert(Matcher(lexicon.read()).match(documents, keep_benign=True))
+            return enriched.upsert(lexicon.matcher().match(documents, keep_benign=True))
 
         def report() -> int:
             counts = counter.add_up(day, threat_counts(counter.uncounted(day)))

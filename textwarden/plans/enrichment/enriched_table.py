scheduled_daily_runs: match the stored documents once in a backfill

Symptom: To see whether its write would leave cores idle, a backfill ran the matcher over all documents, and then ran it again for the write.
Evidence: On 120,000 documents that look took 6.1 s of task CPU, against 7.9 s for the write itself.
Fix: Look at the plain scan of the documents, which reads no column. enrich_with_benign and rescan_after_mapping_change share the step.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1429 -> 1341 s, shuffle 3.95 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 8.25 -> 5.45 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 172 -> 176 MB; at 6 GB of input CPU 3451 -> 2781 s, shuffle 23.39 -> 17.86 GB, spill 0.00 -> 0.00 GB, read 46.95 -> 32.26 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 436 -> 604 MB; with hot keys, at 1 GB of input CPU 1389 -> 1240 s, shuffle 3.41 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 7.75 -> 5.01 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 172 -> 176 MB.

@@ -32,7 +32,7 @@ def register(enriched: DataFrame) -> DataFrame:
 
 def backfill(documents: DataFrame, matcher: Matcher, table: KeyedTable) -> DataFrame:
     """Replace the enriched table, benign rows included, and make it available by name."""
-    rows = table.copy_from(enrich(documents, matcher))
+    rows = table.copy_from(enrich(documents, matcher), scan=documents)
     log.info("%d enriched rows written to %s", rows, table.path)
     return register(table.read())
 

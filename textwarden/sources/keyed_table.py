@@ -112,9 +112,13 @@ class KeyedTable:
         """
         return self._publish(rows, self._next(Kind.SNAPSHOT), as_they_lie)
 
-    def copy_from(self, rows: DataFrame) -> int:
-        """Replace the table by the rows of a stored one, with a shuffle only to use idle cores."""
-        return self.replace(rows, as_they_lie=not leaves_cores_idle(rows))
+    def copy_from(self, rows: DataFrame, *, scan: DataFrame | None = None) -> int:
+        """Replace the table by the rows of a stored one, with a shuffle only to use idle cores.
+
+        If the rows are computed from a ``scan``, name it, or the look for idle cores may compute
+        them a second time.
+        """
+        return self.replace(rows, as_they_lie=not leaves_cores_idle(rows if scan is None else scan))
 
     def upsert(self, rows: DataFrame, *, as_they_lie: bool = False) -> int:
         """Replace or insert the keys of ``rows``, and return the number of rows written.

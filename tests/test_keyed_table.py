@@ -92,6 +92,36 @@ def test_a_narrow_read_gives_the_current_rows_and_broadcasts_nothing(spark, stor
     assert "value" not in shuffled_columns(stored.read_narrow("time"))
 
 
+def test_a_snapshot_without_its_sequence_is_scanned_once(spark, like_a_cluster, stored):
+    stored = replace(stored, sequence=["value"])
+    stored.replace(rows_of(spark, "a", "a", "b", "c", "c", "", None).drop("value"))
+    stored.upsert(rows_of(spark, "a", "", None, value=2))
+    stored.upsert(rows_of(spark, "a", value=1))
+    stored.upsert(frame(spark, COLUMNS, [("a", None, 0), ("b", None, 0)]).drop("value"))
+
+    kept = [("a", 2), ("c", None), ("c", None), ("", 2), (None, None), (None, 2)]
+    expected = [(key, DAYS[0], value) for key, value in kept] + [("b", None, None)]
+    assert_same_rows(stored.read(), expected)
+    assert "LeftSemi" not in plan_of(stored.read())
+
+
+@pytest.mark.parametrize("lacking", [[], ["value"]], ids=["whole sequence", "part of it"])
+def test_a_snapshot_with_a_sequence_beats_an_older_change(spark, stored, lacking):
+    stored = replace(stored, sequence=["time", "value"])
+    stored.replace(frame(spark, COLUMNS, [("a", DAYS[1], 0)]).drop(*lacking))
+    stored.upsert(rows_of(spark, "a", "b"))
+    assert_same_rows(stored.read().drop("value"), [("a", DAYS[1]), ("b", DAYS[0])])
+
+
+def test_a_compaction_keeps_the_sequence_that_its_snapshot_lacked(spark, stored):
+    stored = replace(stored, sequence=["value"])
+    stored.replace(rows_of(spark, "a").drop("value"))
+    stored.upsert(rows_of(spark, "a", value=2))
+    stored.compact()
+    stored.upsert(rows_of(spark, "a", value=1))
+    assert_same_rows(stored.read(), rows_of(spark, "a", value=2))
+
+
 def test_an_upsert_of_nothing_adds_no_version(spark, stored):
     for keys in ("a", ""):
         stored.upsert(rows_of(spark, *keys))

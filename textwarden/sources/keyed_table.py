@@ -184,7 +184,8 @@ class KeyedTable:
             return self._without_listed(rows, self._superseded(rows))
         # The keys of few changes are known to be small, which saves listing what they supersede.
         rivals = later.select(*self.key, *self._order)
-        if self.sequence:
+        # Rows without a sequence beat no later ones, so they needn't be searched for rivals.
+        if self.sequence and not versions[0].unranked:
             edited = oldest.join(F.broadcast(rivals), list(self.key), "left_semi")
             rivals = rivals.union(edited.select(*rivals.columns).distinct())
         return without_superseded(rows, F.broadcast(rivals), self.key, self._order)
@@ -217,6 +218,7 @@ class KeyedTable:
 
     def _publish(self, rows: DataFrame, version: Version, as_they_lie: bool = False) -> int:
         lacking = set(self.sequence) - set(rows.columns)
+        unranked = bool(lacking) and lacking == set(self.sequence)
         nulls = {name: F.lit(None).cast(self.schema[name].dataType) for name in lacking}
         rows = rows.withColumns(nulls).select(*self.schema.names).to(self.schema)
         rows = rows.withColumn(VERSION, F.lit(version.number).cast("long"))
@@ -236,8 +238,8 @@ class KeyedTable:
                 raise RuntimeError(f"another writer changed {self.path}; nothing was published")
             size = written.get
             if size["rows"] or version.kind != Kind.CHANGES:
-                published = self._folder(version._replace(key_bytes=size["key_bytes"]))
-                folders.rename(self.spark, staging, published)
+                published = version._replace(key_bytes=size["key_bytes"], unranked=unranked)
+                folders.rename(self.spark, staging, self._folder(published))
         finally:
             folders.remove(self.spark, staging)
         return size["rows"]

@@ -1,7 +1,8 @@
 """The version folders of a keyed table. Their names are all the metadata that a table has.
 
 ``v00000007-5120b-changes`` is the seventh write, an upsert whose keys take 5,120 bytes. A folder
-that only repackages earlier writes has the number of the last of them.
+that only repackages earlier writes has the number of the last of them. ``unranked`` before the
+kind says that the rows were written without the table's sequence columns.
 """
 
 import re
@@ -23,7 +24,7 @@ class Kind(StrEnum):
 WRITES = (Kind.SNAPSHOT, Kind.CHANGES)
 WRITES_GLOB = f"v*-{{{','.join(WRITES)}}}"
 
-_NAME = re.compile(rf"v(\d+)-(\d+)b-({'|'.join(Kind)})(\d*)")
+_NAME = re.compile(rf"v(\d+)-(\d+)b-(unranked-)?({'|'.join(Kind)})(\d*)")
 
 
 class Version(NamedTuple):
@@ -33,18 +34,20 @@ class Version(NamedTuple):
     kind: Kind
     since: int = 0
     key_bytes: int = 0
+    unranked: bool = False
 
     @property
     def name(self) -> str:
         """The name of the folder."""
-        return f"v{self.number:08d}-{self.key_bytes}b-{self.kind}{self.since or ''}"
+        kind = f"unranked-{self.kind}" if self.unranked else self.kind
+        return f"v{self.number:08d}-{self.key_bytes}b-{kind}{self.since or ''}"
 
 
 def _in_order(names: Iterable[str]) -> list[Version]:
     parts = (match.groups() for match in map(_NAME.fullmatch, names) if match)
     found = (
-        Version(int(number), Kind(kind), int(since or 0), int(key_bytes))
-        for number, key_bytes, kind, since in parts
+        Version(int(number), Kind(kind), int(since or 0), int(key_bytes), bool(unranked))
+        for number, key_bytes, unranked, kind, since in parts
     )
     return sorted(found, key=lambda it: (it.number, list(Kind).index(it.kind), -it.since))
 

scheduled_daily_runs: don't gather the running counts into fewer tasks

Symptom: With adaptive coalescing off, bounding the counts table's number of files made each task run many final aggregations.
Evidence: With 211 shuffle partitions, the largest task reported 613 MB, against 51 MB without the bound.
Fix: Write the counts in the partitions that they come in.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1429 -> 1341 s, shuffle 3.95 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 8.25 -> 5.45 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 172 -> 176 MB; at 6 GB of input CPU 3451 -> 2781 s, shuffle 23.39 -> 17.86 GB, spill 0.00 -> 0.00 GB, read 46.95 -> 32.26 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 436 -> 604 MB; with hot keys, at 1 GB of input CPU 1389 -> 1240 s, shuffle 3.41 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 7.75 -> 5.01 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 172 -> 176 MB.

@@ -66,8 +66,7 @@ class RunningCount(Recount):
         return rows.withColumn(REPLACED_ON, F.max(REPLACED_ON).over(Window.partitionBy("id")))
 
     def add_up(self, day: date, counts: DataFrame) -> DataFrame:
-        # Every later report opens these files, so there must not be one per shuffle partition.
-        self._counts.upsert(counts.coalesce(self._counts.spark.sparkContext.defaultParallelism))
+        self._counts.upsert(counts)
         self._counted_version = self._enriched.last_version()
         current = self._counts.read().where(F.isnull(REPLACED_ON) | (F.col(REPLACED_ON) > day))
         return current.groupBy(*COUNT_KEY).agg(F.sum("threat_count").alias("threat_count"))
